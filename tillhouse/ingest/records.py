@@ -1,10 +1,14 @@
-"""Reading CSV records as sale lines, strictly or leniently. Each record is judged on its own."""
+"""Reading CSV records as sale lines, strictly or leniently. Each record is judged on its own.
+
+Work that is the same for all 50 fields is done on their array. Spelled out per field, it would
+generate a method too large for the JVM to compile, which more than doubles the time.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.csv_fields import split_sql, typed_sql, unquoted_sql, well_formed_sql
 from tillhouse.functions.text import cleaned_sql
@@ -13,6 +17,15 @@ from tillhouse.schemas import RAW_SALES, TEXT, TEXT_LIMITS, WIDENED_SALES
 FIELD_COUNT = len(RAW_SALES.columns)
 POSITION = ("folder", "file_name", "record_no")
 
+_TEXT_OF = {name: f"get(_texts, {index})" for index, name in enumerate(RAW_SALES.columns)}
+_NUMBERS_AND_DATES = [column.name for column in RAW_SALES.schema if column.dataType != TEXT]
+_UNREADABLE = {
+    name: f"{name} IS NULL AND {_TEXT_OF[name]} IS NOT NULL" for name in _NUMBERS_AND_DATES
+}
+_SALE_COLUMNS = [
+    name if name in _NUMBERS_AND_DATES else f"{text} AS {name}" for name, text in _TEXT_OF.items()
+]
+
 
 def in_csv_file() -> Column:
     return F.col("file_name").endswith(".csv")
@@ -29,23 +42,27 @@ def judge(records: DataFrame) -> DataFrame:
     ``reason`` is null for a valid record. Otherwise it is the first that applies of ``quoting``,
     ``field_count`` and ``value``; for the last, ``column_name`` is the leftmost misfit.
     """
-    misfits = " ".join(
-        f"WHEN {misfit} THEN '{column.name}'"
-        for column in RAW_SALES.schema
-        if (misfit := _misfit_sql(column))
+    limits = ", ".join(str(TEXT_LIMITS.get(name, "NULL")) for name in RAW_SALES.columns)
+    too_long = "(text, most) -> octet_length(text) > most AND length(text) > most"
+    first_too_long = f"array_position(zip_with(_texts, array({limits}), {too_long}), true)"
+    first_unreadable = " ".join(
+        f"WHEN {unreadable} THEN {RAW_SALES.columns.index(name) + 1}"
+        for name, unreadable in _UNREADABLE.items()
     )
-    fault = (
-        f"CASE WHEN NOT _well_formed THEN 'quoting' "
-        f"WHEN _field_count != {FIELD_COUNT} THEN 'field_count' END"
+    misfit = F.expr(f"int(least(nullif(_too_long, 0), CASE {first_unreadable} END))")
+    broken = F.when(~F.col("_well_formed"), "quoting").when(
+        F.size("_texts") != FIELD_COUNT, "field_count"
     )
-    checked = _with_values(_with_texts(records), RAW_SALES.schema).selectExpr(
-        "*", f"{fault} AS _fault", f"CASE {misfits} END AS _misfit"
-    )
-    return checked.selectExpr(
-        *records.columns,
-        "coalesce(_fault, CASE WHEN _misfit IS NOT NULL THEN 'value' END) AS reason",
-        "CASE WHEN _fault IS NULL THEN _misfit END AS column_name",
-        *RAW_SALES.columns,
+    names = F.split(F.lit(",".join(RAW_SALES.columns)), ",")
+    verdict = {
+        "reason": broken.when(misfit.isNotNull(), "value"),
+        "column_name": F.when(broken.isNull(), F.element_at(names, misfit)),
+    }
+    return (
+        _with_texts(records, unquoted_sql("field"))
+        .selectExpr("*", f"{first_too_long} AS _too_long", *_values(RAW_SALES.schema))
+        .withColumns(verdict)
+        .selectExpr(*records.columns, *verdict, *_SALE_COLUMNS)
     )
 
 
@@ -61,43 +78,28 @@ def read_leniently(records: DataFrame) -> DataFrame:
     Text has no length limit. A number or date that can't be read becomes null, and
     ``nulled_fields`` counts these per record.
     """
-    texts = _with_texts(records.where(is_data_record()))
-    cleaned = texts.where(f"_well_formed AND _field_count = {FIELD_COUNT}").selectExpr(
-        *POSITION, *(f"{cleaned_sql(_text(name))} AS {_text(name)}" for name in RAW_SALES.columns)
-    )
-    unreadable = (_misfit_sql(column) for column in WIDENED_SALES if column.dataType != TEXT)
-    nulled = " + ".join(f"int({misfit})" for misfit in unreadable)
-    return _with_values(cleaned, WIDENED_SALES).selectExpr(
-        *POSITION, *RAW_SALES.columns, f"{nulled} AS nulled_fields"
+    nulled = f"size(filter(array({', '.join(_UNREADABLE.values())}), unreadable -> unreadable))"
+    return (
+        _with_texts(records.where(is_data_record()), cleaned_sql(unquoted_sql("field")))
+        .where(f"_well_formed AND size(_texts) = {FIELD_COUNT}")
+        .selectExpr("*", *_values(WIDENED_SALES))
+        .selectExpr(*POSITION, *_SALE_COLUMNS, f"{nulled} AS nulled_fields")
     )
 
 
-def _text(name: str) -> str:
-    return f"_text_{name}"
-
-
-def _with_texts(records: DataFrame) -> DataFrame:
-    # Exploding a single element keeps later filters from repeating the split once per field.
-    split = records.selectExpr("*", f"explode(array({split_sql('record_text')})) AS _fields")
-    return split.selectExpr(
-        *records.columns,
-        f"{well_formed_sql('record_text', '_fields')} AS _well_formed",
-        "size(_fields) AS _field_count",
-        *(
-            f"{unquoted_sql(f'get(_fields, {index})')} AS {_text(name)}"
-            for index, name in enumerate(RAW_SALES.columns)
-        ),
+def _with_texts(records: DataFrame, text_of_field: str) -> DataFrame:
+    """Add ``_well_formed`` and the array ``_texts``, made by an expression over ``field``."""
+    parts = (
+        f"struct({well_formed_sql('record_text', 'fields')} AS _well_formed, "
+        f"transform(fields, field -> {text_of_field}) AS _texts)"
     )
+    # Generating one row per record keeps later filters from repeating the split once per field.
+    split_once = f"transform(array({split_sql('record_text')}), fields -> {parts})"
+    return records.selectExpr("*", f"inline({split_once})")
 
 
-def _with_values(texts: DataFrame, schema: StructType) -> DataFrame:
-    values = (f"{typed_sql(_text(column.name), column.dataType)} AS {column.name}" for column in schema)
-    return texts.selectExpr("*", *values)
-
-
-def _misfit_sql(column: StructField) -> str | None:
-    if column.dataType != TEXT:
-        return f"({_text(column.name)} IS NOT NULL AND {column.name} IS NULL)"
-    if column.name in TEXT_LIMITS:
-        return f"length({column.name}) > {TEXT_LIMITS[column.name]}"
-    return None
+def _values(schema: StructType) -> list[str]:
+    return [
+        f"{typed_sql(_TEXT_OF[name], schema[name].dataType)} AS {name}"
+        for name in _NUMBERS_AND_DATES
+    ]

@@ -54,13 +54,10 @@ def late_sale_routing(closing_days: int = 30) -> StreamJob:
     """
 
     def commit(records: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-        dated_sales = (
-            judge_data_records(records)
-            .withColumn("delay_days", F.datediff(F.col("arrived_at").cast("date"), "sale_date"))
-            .where("reason IS NULL AND sale_date IS NOT NULL")
-        )
+        delay = F.datediff(F.col("arrived_at").cast("date"), "sale_date")
         late = F.col("delay_days") > closing_days
-        with cached(dated_sales) as sales:
+        with cached(judge_data_records(records).withColumn("delay_days", delay)) as judged:
+            sales = judged.where("reason IS NULL AND sale_date IS NOT NULL")
             timely = sales.where(~late).selectExpr(
                 "sale_date", "1 AS lines", "sale_total_price AS revenue", "delay_days"
             )

@@ -24,7 +24,8 @@ DAYS = [
 POOLS: dict[Any, list] = {
     schemas.TEXT: [
         *(None, None, "", "  ", "a", "a", " a ", "A", "a\t", "a\u00a0", "NULL", "(none)"),
-        *("\u00e9", "e\u0301", "\u00c9", "\uff5e", "\U0001f43e", 'x,"y"', "l1\r\nl2", "back\\", "a||b"),
+        *("\u00e9", "e\u0301", "\u00c9", "\uff5e", "\U0001f43e"),
+        *('x,"y"', "l1\r\nl2", "back\\", "a||b"),
     ],
     schemas.INT: [None, 0, 1, 1, 2, 3, -2, 2**31 - 1, -(2**31)],
     schemas.BIGINT: [None, 1, 1, 2, 3, -7, 2**63 - 1, -(2**63)],
@@ -93,13 +94,17 @@ def _records(chance: random.Random, raw_sales: list[Values]) -> list[Values]:
     ]
     odd = [csv_line(**{name: text}) for name, texts in ODD_FIELDS.items() for text in texts]
     long_text = csv_line(product_description='"' + 'word, ""word""\n' * 5000 + '"')
+    twice_wrong, early = csv_line(id="x", sale_date="x"), datetime(2023, 11, 1)
     return [
         *csv_file("good", "a.csv", HEADER, *good[:40], long_text),
-        *csv_file("good", "b.csv", "\ufeff" + HEADER, *good[30:60], arrived_at=datetime(2023, 11, 1)),
+        *csv_file("good", "b.csv", "\ufeff" + HEADER, *good[30:60], arrived_at=early),
         *csv_file("good", "c.csv", '"open', *good[60:70]),
         *csv_file("good", "headless.csv", HEADER, *good[70:75])[1:],
+        *csv_file("resent", "c.csv", HEADER, *good[60:70], arrived_at=early),
+        *csv_file("resent", "c again.csv", HEADER, *good[60:70]),
+        *csv_file("resent", "c reversed.csv", HEADER, *reversed(good[60:70])),
         *csv_file("good", "OLD.CSV", HEADER, "not a sale"),
-        *csv_file("damaged", "a.csv", HEADER, *odd, "", HEADER, "1,2", csv_line(id="x", sale_date="x")),
+        *csv_file("damaged", "a.csv", HEADER, *odd, "", HEADER, "1,2", twice_wrong),
         *csv_file("damaged", "b.csv", "\ufeff\ufeff" + HEADER, *good[75:]),
         *csv_file("", ".csv", HEADER),
         *csv_file("no csv", "a.csv.bak", HEADER, good[0]),
@@ -116,7 +121,7 @@ def _star(chance: random.Random) -> dict[str, list[Values]]:
     for product in tables["dim_products"][30:]:
         product["category"] = chance.choice([None, "a", "b"])
 
-    date_keys = [None, 19990101, *map(day_key, DAYS)]
+    date_keys = [None, 19990101, 19990229, -5, 2**40, *map(day_key, DAYS)]
 
     def line(**fixed: Any) -> dict[str, Any]:
         members = {key: chance.choice(names) for key, names in keys.items()}
@@ -125,7 +130,8 @@ def _star(chance: random.Random) -> dict[str, list[Values]]:
 
     lines = [line() for _ in range(400)]
     for day, size in zip(DAYS[3:], (150, 110, 90, 70, 5, 5, 4)):
-        lines += [line(customer_key="k0", store_key="k0", date_key=day_key(day)) for _ in range(size)]
+        basket = {"customer_key": "k0", "store_key": "k0", "date_key": day_key(day)}
+        lines += [line(**basket) for _ in range(size)]
     without_values = {"sale_quantity": None, "sale_total_price": None, "product_price": None}
     for row in lines:
         if "k9" in row.values() or row["date_key"] == 20200229:

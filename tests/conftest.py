@@ -9,27 +9,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
-from tests.support import write_extract
-from tillhouse.session import session_settings
-
-# Makes small tables behave like large ones: no broadcasts, and no merging of shuffle partitions.
-# The time zone is far from UTC, as no result may depend on it.
-AS_ON_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "5",
-    "spark.sql.session.timeZone": "Pacific/Kiritimati",
-}
+from tests.support import AS_ON_A_CLUSTER, session_with, write_extract
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session in which, as on a cluster, a task that fails gets another attempt."""
+    quick_to_warm_up = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", quick_to_warm_up)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
@@ -39,10 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark: SparkSession) -> SparkSession:
+    return session_with(spark, AS_ON_A_CLUSTER)
+
+
 @pytest.fixture
-def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
-    with session_settings(spark, AS_ON_A_CLUSTER):
-        yield spark
+def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture(scope="session")

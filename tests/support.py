@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
@@ -24,6 +25,23 @@ INPUT_TABLES = (RAW_SALES, CSV_RECORDS, *STAR_TABLES)
 HEADER = ",".join(RAW_SALES.columns)
 SQL_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
+# Makes small tables behave like large ones: no broadcasts, and no merging of shuffle partitions.
+# The time zone is far from UTC, as no result may depend on it.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+}
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own in the same application."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
 def arrow_table(table: Table, rows: Iterable[Values]) -> pa.Table:
     """Rows given as dictionaries: missing columns are null, and amounts may be text or integers."""
@@ -97,6 +115,16 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict[Any, Any]:
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in collected}
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return run_sql(data_dir, sql)[1]
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows that DuckDB gives."""
     with duckdb.connect() as connection:
@@ -104,9 +132,9 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
             path = f"{data_dir}/{table.name}.parquet"
             connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{path}'")
         result = connection.sql(sql)
-        types = (str(kind).lower() for kind in result.types)
-        columns = [(name, SQL_TYPE_NAMES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        return columns, result.fetchall()
+        spelled = (str(kind).lower() for kind in result.types)
+        types = (SQL_TYPE_NAMES.get(kind, kind) for kind in spelled)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

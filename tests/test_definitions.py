@@ -1,10 +1,18 @@
-"""Every query that has a SQL definition returns what that SQL does."""
+"""Every query that has a SQL definition returns what that SQL does.
+
+On tables this small a query mostly waits for its plans, so several are checked at once, and each
+test collects the outcome of one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
-from tests.support import assert_matches_sql
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, session_with
 from tillhouse.catalog import named_queries
 from tillhouse.definitions import sql_definitions
 from tillhouse.errors import NoSalesError
@@ -12,24 +20,46 @@ from tillhouse.errors import NoSalesError
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 NEED_SALES = {"build_star_schema", "refresh_warehouse", "resume_warehouse_refresh"}
+SETTINGS = {"sample": {}, "awkward": AS_ON_A_CLUSTER, "empty": {}}
+CASES = [
+    (tables, name)
+    for tables in SETTINGS
+    for name in QUERIES
+    if name in DEFINITIONS or tables == "empty"
+]
+
+
+def check(spark: SparkSession, tables: str, folder: str, name: str) -> None:
+    spark = session_with(spark, SETTINGS[tables])
+    if tables == "empty" and name in NEED_SALES:
+        with pytest.raises(NoSalesError):
+            QUERIES[name](spark, folder)
+    elif name in DEFINITIONS:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, DEFINITIONS[name])
+    else:
+        assert QUERIES[name](spark, folder).collect() == []
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, DEFINITIONS[name])
+@pytest.fixture(scope="module")
+def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_query_returns_what_it_is_defined_to
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for tables, _ in selected}
+    yield {
+        (tables, name): pool.submit(check, spark, tables, folders[tables], name)
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_awkward_tables_in_many_partitions(cluster_like, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](cluster_like, awkward_dir), awkward_dir, DEFINITIONS[name])
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_returns_what_it_is_defined_to(outcomes, tables, name):
+    outcomes[tables, name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in NEED_SALES:
-        with pytest.raises(NoSalesError):
-            QUERIES[name](spark, empty_dir)
-    elif name in DEFINITIONS:
-        assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, DEFINITIONS[name])
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+def test_every_definition_belongs_to_a_query():
+    assert set(DEFINITIONS) <= set(QUERIES)

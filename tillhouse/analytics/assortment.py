@@ -10,12 +10,13 @@ from tillhouse.functions.measures import money, or_zero, ratio, sales_totals
 from tillhouse.operators.communities import communities
 from tillhouse.operators.cooccurrence import Cooccurrence, cooccurrence
 from tillhouse.operators.groups import with_group_figures
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.pagerank import bipartite_pagerank
 from tillhouse.reports.products import BEST_SELLING, product_totals
 from tillhouse.sources.scratch import stage
-from tillhouse.star.lines import dated, with_category
+from tillhouse.star.lines import dated
 
 
 def category_leaders(
@@ -33,7 +34,7 @@ def category_leaders(
         *(F.desc_nulls_last(name) for name in BEST_SELLING)
     )
     return (
-        with_category(totals, dim_products)
+        look_up(totals, dim_products, product_category="category")
         .withColumn("category_rank", F.dense_rank().over(best_first))
         .where(F.col("category_rank") <= ranks)
         .select(
@@ -71,19 +72,20 @@ def abc_classes(fact_sales: DataFrame, a_percent: int = 80, b_percent: int = 95)
 def bought_together(fact_sales: DataFrame) -> DataFrame:
     """The product pairs that share at least two baskets, and their lift over chance."""
     pairs, products, baskets = _baskets(fact_sales)
+    counted = spread_join(
+        pairs.withColumn("pair", F.xxhash64("item_a", "item_b")),
+        products.toDF("item_a", "baskets_a"),
+        products.toDF("item_b", "baskets_b"),
+        spread_by="pair",
+    )
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return (
-        pairs.toDF("product_a", "product_b", "pair_baskets")
-        .join(products.toDF("product_a", "baskets_a"), "product_a")
-        .join(products.toDF("product_b", "baskets_b"), "product_b")
-        .select(
-            "product_a",
-            "product_b",
-            "pair_baskets",
-            "baskets_a",
-            "baskets_b",
-            (F.col("pair_baskets") * float(baskets) / by_chance).alias("lift"),
-        )
+    return counted.select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        F.col("shared").alias("pair_baskets"),
+        "baskets_a",
+        "baskets_b",
+        (F.col("shared") * float(baskets) / by_chance).alias("lift"),
     )
 
 
@@ -135,4 +137,5 @@ def graph_importance(
 def _baskets(fact_sales: DataFrame) -> Cooccurrence:
     """A basket is what one customer bought in one store on one day."""
     with_date = fact_sales.where(F.col("date_key").isNotNull())
-    return cooccurrence(with_date, ["customer_key", "store_key", "date_key"], "product_key")
+    basket = ["customer_key", "store_key", "date_key"]
+    return cooccurrence(with_date, basket, item="product_key", line="sale_key")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.operators.joins import look_up
-from tillhouse.star.lines import dated, with_category
+from tillhouse.star.entities import STORE
+from tillhouse.star.lines import dated, described, with_category
 
 # 2**15 registers give a standard error of 0.6%, so 5% is more than eight of them.
 HLL_LOG_REGISTERS = 15
@@ -26,7 +26,7 @@ def distinct_buyers(
     A country's overall figure is the union of its monthly sketches.
     """
     months = (
-        look_up(dated(fact_sales, dim_dates), dim_stores, store_country="country")
+        described(dated(fact_sales, dim_dates), STORE.lookup(dim_stores, "country"))
         .groupBy("store_country", month_start("date").alias("period_start"))
         .agg(
             F.count(F.lit(1)).alias("lines"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import cleaned_sql
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.groups import with_group_figures
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.sources.scratch import stage
 
 
@@ -20,19 +21,19 @@ def resolve_persons(dim_customers: DataFrame) -> DataFrame:
     chain of links of any length. The graph's nodes are those values and a row is an edge between
     its two, so an email that millions of rows share makes no pairs of them.
     """
+    source_id = F.col("source_customer_id").cast("string")
     rows = dim_customers.select(
         "customer_key",
         F.concat(F.lit("email:"), _folded("email")).alias("email"),
-        F.concat(
-            F.lit("name:"), F.col("source_customer_id").cast("string"), F.lit(":"), _folded("last_name")
-        ).alias("name"),
+        F.concat(F.lit("name:"), source_id, F.lit(":"), _folded("last_name")).alias("name"),
     )
-    components = connected_components(rows.select("email", "name").dropna())
+    components = connected_components(stage(rows.select("email", "name").dropna().distinct()))
     alone = F.concat(F.lit("row:"), "customer_key")
+    nodes = rows.select("customer_key", F.coalesce("email", "name", alone).alias("node"))
     persons = stage(
-        rows.select("customer_key", F.coalesce("email", "name", alone).alias("node"))
-        .join(components, "node", "left")
-        .select("customer_key", F.coalesce("component", "node").alias("person"))
+        spread_join(nodes, components, spread_by="customer_key").select(
+            "customer_key", F.coalesce("component", "node").alias("person")
+        )
     )
     return with_group_figures(
         persons,

@@ -1,4 +1,4 @@
-"""Analyses over a folder of Parquet tables."""
+"""Analyses over the tables at an address."""
 
 from __future__ import annotations
 
@@ -7,82 +7,82 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import assortment, customers, estimates, trends
 from tillhouse.analytics.identities import resolve_persons
 from tillhouse.schemas import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, DIM_STORES, FACT_SALES
-from tillhouse.sources.extract import Extract, read_tables
+from tillhouse.sources.addresses import read_table, read_tables
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     """Sales by year, product category and store country, with every subtotal."""
-    tables = read_tables(spark, data_dir, FACT_SALES, DIM_DATES, DIM_PRODUCTS, DIM_STORES)
+    tables = read_tables(spark, source, FACT_SALES, DIM_DATES, DIM_PRODUCTS, DIM_STORES)
     return trends.sales_cube(*tables)
 
 
-def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_rolling_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Each store's revenue per day, over 7 and 28 days, and in the year so far."""
-    return trends.rolling_revenue(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES))
+    return trends.rolling_revenue(*read_tables(spark, source, FACT_SALES, DIM_DATES))
 
 
-def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """How each category's revenue per trading day varies over the calendar months."""
-    return trends.seasonality(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES, DIM_PRODUCTS))
+    return trends.seasonality(*read_tables(spark, source, FACT_SALES, DIM_DATES, DIM_PRODUCTS))
 
 
-def monthly_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_category_leaders(spark: SparkSession, source: str) -> DataFrame:
     """The products of the three best sales ranks in each category and month."""
-    tables = read_tables(spark, data_dir, FACT_SALES, DIM_DATES, DIM_PRODUCTS)
+    tables = read_tables(spark, source, FACT_SALES, DIM_DATES, DIM_PRODUCTS)
     return assortment.category_leaders(*tables)
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of revenue."""
-    return assortment.abc_classes(Extract(spark, data_dir).read(FACT_SALES))
+    return assortment.abc_classes(read_table(spark, source, FACT_SALES))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of products that share baskets, and how much more often than by chance."""
-    return assortment.bought_together(Extract(spark, data_dir).read(FACT_SALES))
+    return assortment.bought_together(read_table(spark, source, FACT_SALES))
 
 
-def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_communities(spark: SparkSession, source: str) -> DataFrame:
     """Products grouped into communities that sell together, for range and shelf planning."""
-    return assortment.product_communities(*read_tables(spark, data_dir, FACT_SALES, DIM_PRODUCTS))
+    return assortment.product_communities(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
 
 
-def product_graph_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_graph_importance(spark: SparkSession, source: str) -> DataFrame:
     """Product popularity by position in the graph of who bought what."""
-    return assortment.graph_importance(Extract(spark, data_dir).read(FACT_SALES))
+    return assortment.graph_importance(read_table(spark, source, FACT_SALES))
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     """Customers scored 1 to 5 by recency, frequency and amount of their purchases."""
-    return customers.rfm_scores(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES))
+    return customers.rfm_scores(*read_tables(spark, source, FACT_SALES, DIM_DATES))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """How many customers of each first month return later, and what they spend."""
-    return customers.cohort_retention(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES))
+    return customers.cohort_retention(*read_tables(spark, source, FACT_SALES, DIM_DATES))
 
 
-def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_purchase_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's visits, with the gap before each and the amount spent so far."""
-    return customers.purchase_gaps(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES))
+    return customers.purchase_gaps(*read_tables(spark, source, FACT_SALES, DIM_DATES))
 
 
-def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_customer_identities(spark: SparkSession, source: str) -> DataFrame:
     """The person behind each row of the customer dimension."""
-    return resolve_persons(Extract(spark, data_dir).read(DIM_CUSTOMERS))
+    return resolve_persons(read_table(spark, source, DIM_CUSTOMERS))
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct buyers per store country and month, and over all months."""
-    tables = read_tables(spark, data_dir, FACT_SALES, DIM_DATES, DIM_STORES)
+    tables = read_tables(spark, source, FACT_SALES, DIM_DATES, DIM_STORES)
     return estimates.distinct_buyers(*tables)
 
 
-def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_bill_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the bill in each category."""
-    return estimates.bill_quantiles(*read_tables(spark, data_dir, FACT_SALES, DIM_PRODUCTS))
+    return estimates.bill_quantiles(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, source: str) -> DataFrame:
     """The products with at least half a percent of all lines, with estimated counts."""
-    return estimates.frequent_products(Extract(spark, data_dir).read(FACT_SALES))
+    return estimates.frequent_products(read_table(spark, source, FACT_SALES))

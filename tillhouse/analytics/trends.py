@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money, or_zero, ratio, sales_totals
+from tillhouse.functions.measures import money, or_zero, ratio, sales_totals, summed
 from tillhouse.operators.joins import look_up
-from tillhouse.star.lines import dated, with_category
+from tillhouse.star.entities import PRODUCT, STORE
+from tillhouse.star.lines import dated, described
 
 CUBE_AXES = ("year", "product_category", "store_country")
 
@@ -20,8 +21,12 @@ def sales_cube(
     ``rolled_up`` tells a subtotal from a real null: it adds 4, 2 and 1 for the axes left out. Lines
     are reduced to one row per cell and customer before the cube multiplies them by eight.
     """
-    lines = look_up(with_category(fact_sales, dim_products), dim_dates, "year")
-    lines = look_up(lines, dim_stores, store_country="country")
+    lines = described(
+        fact_sales,
+        dim_dates.select("date_key", "year"),
+        STORE.lookup(dim_stores, "country"),
+        PRODUCT.lookup(dim_products, "category"),
+    )
     figures = {
         "orders_count": F.sum("lines"),
         "customer_count": F.count_distinct("customer_key"),
@@ -70,11 +75,13 @@ def seasonality(fact_sales: DataFrame, dim_dates: DataFrame, dim_products: DataF
         .agg(F.count(F.lit(1)).alias("trading_days"))
         .withColumn("all_days", F.sum("trading_days").over(Window.partitionBy()))
     )
-    lines = with_category(dated(fact_sales, dim_dates), dim_products)
+    products = sales_totals(dated(fact_sales, dim_dates), "product_key", month)
     whole_revenue = F.sum("revenue").over(Window.partitionBy("product_category"))
     daily_revenue = money("revenue") / F.col("trading_days")
     return (
-        sales_totals(lines, "product_category", month)
+        look_up(products, dim_products, product_category="category")
+        .groupBy("product_category", "month")
+        .agg(*summed("revenue"))
         .join(F.broadcast(twelve_months), "month")
         .select(
             "product_category",

@@ -1,4 +1,4 @@
-"""All queries by name. Each takes a session and a folder of Parquet tables and returns its rows."""
+"""All queries by name. Each takes a session and the address of its tables, and returns rows."""
 
 from __future__ import annotations
 

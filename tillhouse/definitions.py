@@ -1,8 +1,8 @@
 """What the queries return, stated in plain SQL for DuckDB.
 
 Each package keeps ``sql/<query>.sql`` beside its code, and the tests hold the Spark jobs to it. The
-SQL is written for clarity, not for scale. ``{{name}}`` stands for the shared piece ``_name.sql``, or
-for the SQL of another query.
+SQL is written for clarity, not for scale. ``{{name}}`` stands for the shared piece ``_name.sql``,
+or for the SQL of another query.
 """
 
 from __future__ import annotations

@@ -1,13 +1,25 @@
 """Failures that a scheduler may want to tell apart."""
 
 
-class NoSalesError(RuntimeError):
+class JobError(RuntimeError):
+    """A job refused to go on. Its message says why, and needs no stack trace."""
+
+
+class SettingsError(JobError):
+    """A setting is missing, or an address names the wrong kind of place."""
+
+
+class NoSalesError(JobError):
     """There are no sale lines to build from; going on would empty the tables."""
 
 
-class ConcurrentChangeError(RuntimeError):
+class MissingTableError(JobError):
+    """A warehouse lacks a table, as the job that writes it hasn't run yet."""
+
+
+class ConcurrentChangeError(JobError):
     """Another job changed the warehouse after this one opened it."""
 
 
-class RowCountError(RuntimeError):
+class RowCountError(JobError):
     """A database holds another number of rows than was sent to it."""

@@ -32,7 +32,8 @@ def well_formed_sql(record: str, fields: str) -> str:
 def unquoted_sql(field: str) -> str:
     """The text that a well-formed field stands for."""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""
+    quoted = f"""startswith({field}, '"')"""
+    return f"CASE WHEN {quoted} THEN {inner} WHEN {field} != '' THEN {field} END"
 
 
 def typed_sql(text: str, data_type: T.DataType) -> str:

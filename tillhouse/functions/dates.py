@@ -11,6 +11,13 @@ def date_key(day: Column | str) -> Column:
     return F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: str) -> Column:
+    """The date that a ``date_key`` spells, or null if there is none in the years 1 to 9999."""
+    year, month, day = f"{key} DIV 10000", f"{key} DIV 100 % 100", f"{key} % 100"
+    spelled = f"concat_ws('-', lpad({year}, 4, '0'), {month}, {day})"
+    return F.when(F.col(key).between(1_01_01, 9999_12_31), F.expr(spelled)).try_cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

@@ -32,14 +32,18 @@ def clean_text(rows: DataFrame) -> DataFrame:
     )
 
 
-def content_key(names: Iterable[str]) -> Column:
-    """Hex SHA-256 of the columns joined by ``||``, with null as empty text. Never null.
+def key_text(values: Iterable[str]) -> Column:
+    """SQL expressions of type string joined by ``||``, with null as empty text. Never null.
 
     Values that contain the separator can collide: ``('a||b', 'c')`` and ``('a', 'b||c')``. Stored
     keys depend on this form, so it stays; ``quality.keys`` counts the collisions.
     """
-    parts = ", ".join(f"coalesce(CAST(`{name}` AS STRING), '')" for name in names)
-    return F.expr(f"sha2(concat_ws('{KEY_SEPARATOR}', {parts}), 256)")
+    return F.expr(f"array_join(array({', '.join(values)}), '{KEY_SEPARATOR}', '')")
+
+
+def content_key(text: Column) -> Column:
+    """The key for a ``key_text``: its SHA-256 in lower-case hex."""
+    return F.sha2(text, 256)
 
 
 def row_digest(names: Iterable[str]) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.star.entities import keyed_sales
+from tillhouse.schemas import AMOUNT
+from tillhouse.star.entities import PRODUCT
 
 
 def price_history(raw_sales: DataFrame) -> DataFrame:
@@ -16,9 +17,9 @@ def price_history(raw_sales: DataFrame) -> DataFrame:
     best-selling product is bounded by the calendar.
     """
     days = (
-        keyed_sales(raw_sales.where("sale_date IS NOT NULL AND product_price IS NOT NULL"))
-        .groupBy("product_key", "sale_date")
-        .agg(F.max("product_price").alias("price"), F.count(F.lit(1)).alias("lines"))
+        raw_sales.where("sale_date IS NOT NULL AND product_price IS NOT NULL")
+        .groupBy(PRODUCT.key_column(), "sale_date")
+        .agg(F.max("product_price").cast(AMOUNT).alias("price"), F.count(F.lit(1)).alias("lines"))
     )
     by_day = Window.partitionBy("product_key").orderBy("sale_date")
     by_version = Window.partitionBy("product_key").orderBy("version")

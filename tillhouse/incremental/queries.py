@@ -1,7 +1,7 @@
-"""Merge jobs over a folder that holds a stored star and a new wide extract.
+"""Merge jobs over a source that holds a stored star and a new wide extract.
 
-The folder is only read. Each job works on a copy in ``target``, made on its first run, and takes
-the folder's address as the name of the batch, so running it again merges nothing twice.
+The source is only read. Each job works on a copy in ``target``, made on its first run, and takes
+the source's address as the name of the batch, so running it again merges nothing twice.
 """
 
 from __future__ import annotations
@@ -10,72 +10,80 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import totals
 from tillhouse.incremental.history import price_history
+from tillhouse.incremental.repair import restore_members
 from tillhouse.incremental.star import append_facts, merge_star
 from tillhouse.incremental.upserts import upsert_dimension
-from tillhouse.schemas import DIM_DATES, FACT_SALES, RAW_SALES, STAR_TABLES
-from tillhouse.sources.extract import Extract
-from tillhouse.sources.warehouse import Batch, open_warehouse
+from tillhouse.schemas import DIM_DATES, DIMENSION_TABLES, FACT_SALES, RAW_SALES, STAR_TABLES
+from tillhouse.sources.addresses import open_source, open_warehouse, read_table
+from tillhouse.sources.warehouse import Batch
 from tillhouse.star.entities import CUSTOMER, PRODUCT, Entity
 
 
-def merge_star_increment(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def merge_star_increment(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the extract into the star, offer it a second time, and list how each table grew."""
-    source, warehouse = Extract(spark, data_dir), open_warehouse(spark, target)
-    batch = Batch(f"star from {source.folder}")
-    warehouse.copy_from(source, *STAR_TABLES)
-    merge_star(source.read(RAW_SALES), warehouse, batch)
-    growth = merge_star(source.read(RAW_SALES), open_warehouse(spark, warehouse.root), batch)
+    stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
+    batch = _batch("star", source)
+    warehouse.copy_from(stored, *STAR_TABLES)
+    merge_star(stored.read(RAW_SALES), warehouse, batch)
+    growth = merge_star(stored.read(RAW_SALES), open_warehouse(spark, warehouse.root), batch)
     return spark.createDataFrame(growth)
 
 
-def append_fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def append_fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the extract to the fact table under new sale keys, and return the whole table."""
-    source, warehouse = Extract(spark, data_dir), open_warehouse(spark, target)
-    warehouse.copy_from(source, FACT_SALES)
-    append_facts(source.read(RAW_SALES), warehouse, Batch(f"facts from {source.folder}"))
+    stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
+    warehouse.copy_from(stored, FACT_SALES)
+    append_facts(stored.read(RAW_SALES), warehouse, _batch("facts", source))
     return warehouse.read(FACT_SALES)
 
 
-def upsert_dim_customers(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def upsert_dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the extract into the customer dimension, and return it with each row's action."""
-    return _upsert(spark, data_dir, target, CUSTOMER)
+    return _upsert(spark, source, target, CUSTOMER)
 
 
-def upsert_dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_dim_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the extract into the product dimension, and return it with each row's action."""
-    return _upsert(spark, data_dir, target, PRODUCT)
+    return _upsert(spark, source, target, PRODUCT)
 
 
-def merge_time_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def merge_time_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the extract into the monthly totals of the star, and return the monthly report."""
-    source, warehouse = Extract(spark, data_dir), open_warehouse(spark, target)
-    batch = Batch(f"months from {source.folder}")
-    totals.start_month_totals(source.read(FACT_SALES), source.read(DIM_DATES), warehouse)
-    totals.merge_month_totals(source.read(RAW_SALES), warehouse, batch)
+    stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
+    batch = _batch("months", source)
+    totals.start_month_totals(stored.read(FACT_SALES), stored.read(DIM_DATES), warehouse)
+    totals.merge_month_totals(stored.read(RAW_SALES), warehouse, batch)
     return totals.monthly_report(warehouse)
 
 
-def merge_product_ranking(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def merge_product_ranking(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the extract into the product totals of the star, and return the moves in rank."""
-    source, warehouse = Extract(spark, data_dir), open_warehouse(spark, target)
-    batch = Batch(f"products from {source.folder}")
-    totals.start_product_totals(source.read(FACT_SALES), warehouse)
-    totals.merge_product_totals(source.read(RAW_SALES), warehouse, batch)
+    stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
+    batch = _batch("products", source)
+    totals.start_product_totals(stored.read(FACT_SALES), warehouse)
+    totals.merge_product_totals(stored.read(RAW_SALES), warehouse, batch)
     return totals.ranking_moves(warehouse)
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_missing_members(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Rebuild lost dimension rows from the extract, and list every key that had no row."""
+    stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
+    warehouse.copy_from(stored, *DIMENSION_TABLES)
+    return restore_members(stored.read(FACT_SALES), stored.read(RAW_SALES), warehouse)
+
+
+def product_price_history(spark: SparkSession, source: str) -> DataFrame:
     """The periods in which each product of the extract kept its price."""
-    return price_history(Extract(spark, data_dir).read(RAW_SALES))
+    return price_history(read_table(spark, source, RAW_SALES))
+
+
+def _batch(merged_into: str, source: str) -> Batch:
+    return Batch(f"{merged_into} from {source.rstrip('/')}")
 
 
-def _upsert(spark: SparkSession, data_dir: str, target: str | None, entity: Entity) -> DataFrame:
-    source, warehouse = Extract(spark, data_dir), open_warehouse(spark, target)
-    warehouse.copy_from(source, entity.table)
-    return upsert_dimension(source.read(RAW_SALES), warehouse, entity)
+def _upsert(spark: SparkSession, source: str, target: str | None, entity: Entity) -> DataFrame:
+    stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
+    warehouse.copy_from(stored, entity.table)
+    return upsert_dimension(stored.read(RAW_SALES), warehouse, entity)

@@ -32,7 +32,8 @@ def merge_star(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> list
         members = dimension_tables(raw_sales)
         matches = {table: Observation() for table in members}
         unseen = {
-            table: _unseen(rows, warehouse, table, matches[table]) for table, rows in members.items()
+            table: _unseen(rows, warehouse, table, matches[table])
+            for table, rows in members.items()
         }
         written = warehouse.write({**unseen, FACT_SALES: _next_facts(raw_sales, warehouse)})
         growth = [
@@ -56,7 +57,10 @@ def append_facts(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> No
 
 
 def _next_facts(raw_sales: DataFrame, warehouse: Warehouse) -> DataFrame:
-    (last_key,) = warehouse.read_or_empty(FACT_SALES).agg(F.max("sale_key")).first()
+    if not warehouse.has(FACT_SALES):
+        return facts(raw_sales)
+    # Every append continues the keys, so the greatest is among the rows written last.
+    (last_key,) = warehouse.read_last_written(FACT_SALES).agg(F.max("sale_key")).first()
     return facts(raw_sales, after=last_key or 0)
 
 

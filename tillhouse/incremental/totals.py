@@ -16,7 +16,7 @@ from tillhouse.reports.periods import monthly_totals, with_monthly_figures
 from tillhouse.reports.products import BEST_SELLING, product_totals
 from tillhouse.schemas import AMOUNT_SUM, BIGINT, DATE, INT, TEXT, Required, Table, columns
 from tillhouse.sources.warehouse import Batch, Warehouse
-from tillhouse.star.entities import keyed_sales
+from tillhouse.star.entities import PRODUCT
 
 # In both tables ``added_lines`` and ``previous_rank`` describe the latest merge.
 MONTH_TOTALS = Table(
@@ -62,7 +62,8 @@ def merge_month_totals(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch)
         return
     stored = warehouse.read_or_empty(MONTH_TOTALS).withColumn("added_lines", F.lit(0))
     added = months_of(raw_sales).withColumn("added_lines", F.col("lines"))
-    merged = union_all([stored, added]).groupBy("period_start").agg(*summed(*MEASURES, "added_lines"))
+    both = union_all([stored, added])
+    merged = both.groupBy("period_start").agg(*summed(*MEASURES, "added_lines"))
     warehouse.update(replace={MONTH_TOTALS: merged}, batch=batch)
 
 
@@ -97,7 +98,7 @@ def merge_product_totals(raw_sales: DataFrame, warehouse: Warehouse, batch: Batc
     """Add a batch to the product totals and rank them again."""
     if warehouse.contains(batch):
         return
-    added = sales_totals(keyed_sales(raw_sales), "product_key")
+    added = sales_totals(raw_sales, PRODUCT.key_column())
     merged = (
         union_all([warehouse.read_or_empty(PRODUCT_TOTALS), added])
         .groupBy("product_key")

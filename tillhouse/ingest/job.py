@@ -11,6 +11,7 @@ from tillhouse.errors import NoSalesError
 from tillhouse.functions.measures import or_zero
 from tillhouse.ingest.audit import LOADABLE, folder_outcomes
 from tillhouse.ingest.records import is_data_record, judge, judge_data_records
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.schemas import BIGINT, RAW_SALES, TEXT, Table, columns, joined
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import RowCounts, Store, Tables
@@ -49,8 +50,10 @@ def load_folders(records: DataFrame, target: Store, *, require_rows: bool = True
     if require_rows and not rows:
         raise NoSalesError(f"no sale lines to load; {failed_folders} folders failed")
 
-    accepted = folders.where(loadable).select("folder")
-    sales = judged.where(is_data_record()).join(accepted, "folder", "left_semi")
+    sales = judged.where(is_data_record())
+    if failed_folders:
+        failed = folders.where(~loadable).select("folder")
+        sales = spread_join(sales, failed, spread_by="record_no", how="left_anti")
     written = target.replace({LOADED_SALES: sales, LOAD_LOG: folders})
     log.info("loaded %d rows from %d CSV files", rows, files)
     if failed_folders:

@@ -1,4 +1,4 @@
-"""Load jobs over a Parquet table of CSV records."""
+"""Load jobs over a folder of CSV files, or over a Parquet table of their records."""
 
 from __future__ import annotations
 
@@ -7,31 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.ingest.audit import audit_files
 from tillhouse.ingest.job import LOADED_SALES, QUARANTINE, load_folders, load_valid_records
 from tillhouse.ingest.records import read_leniently
-from tillhouse.sources.extract import read_records
-from tillhouse.sources.warehouse import open_warehouse
+from tillhouse.ingest.resends import resent_files
+from tillhouse.sources.addresses import open_store, read_records
 
 
-def load_csv_folders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_csv_folders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load each folder whole or not at all, and return the written wide table."""
-    warehouse = open_warehouse(spark, target)
-    load_folders(read_records(spark, data_dir), warehouse, require_rows=False)
-    return warehouse.read(LOADED_SALES).drop("file_name", "record_no")
+    store = open_store(spark, target)
+    load_folders(read_records(spark, source), store, require_rows=False)
+    return store.read(LOADED_SALES).drop("file_name", "record_no")
 
 
-def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """Per file: header, record counts and whether its folder would load."""
-    return audit_files(read_records(spark, data_dir))
+    return audit_files(read_records(spark, source))
 
 
 def quarantine_csv_records(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Load every valid record, and return the written quarantine table of the others."""
-    warehouse = open_warehouse(spark, target)
-    load_valid_records(read_records(spark, data_dir), warehouse)
-    return warehouse.read(QUARANTINE)
+    store = open_store(spark, target)
+    load_valid_records(read_records(spark, source), store)
+    return store.read(QUARANTINE)
 
 
-def load_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_lenient(spark: SparkSession, source: str) -> DataFrame:
     """Clean and type the records, turning unreadable numbers and dates into null."""
-    return read_leniently(read_records(spark, data_dir))
+    return read_leniently(read_records(spark, source))
+
+
+def resent_csv_files(spark: SparkSession, source: str) -> DataFrame:
+    """Files that repeat the records of an earlier file, each with that original."""
+    return resent_files(read_records(spark, source))

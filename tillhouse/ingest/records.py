@@ -49,18 +49,19 @@ def judge(records: DataFrame) -> DataFrame:
         f"WHEN {unreadable} THEN {RAW_SALES.columns.index(name) + 1}"
         for name, unreadable in _UNREADABLE.items()
     )
-    misfit = F.expr(f"int(least(nullif(_too_long, 0), CASE {first_unreadable} END))")
+    first_misfit = F.expr(f"int(least(nullif(_too_long, 0), CASE {first_unreadable} END))")
     broken = F.when(~F.col("_well_formed"), "quoting").when(
         F.size("_texts") != FIELD_COUNT, "field_count"
     )
     names = F.split(F.lit(",".join(RAW_SALES.columns)), ",")
     verdict = {
-        "reason": broken.when(misfit.isNotNull(), "value"),
-        "column_name": F.when(broken.isNull(), F.element_at(names, misfit)),
+        "reason": broken.when(F.col("_misfit").isNotNull(), "value"),
+        "column_name": F.when(broken.isNull(), F.element_at(names, F.col("_misfit"))),
     }
     return (
         _with_texts(records, unquoted_sql("field"))
         .selectExpr("*", f"{first_too_long} AS _too_long", *_values(RAW_SALES.schema))
+        .withColumn("_misfit", first_misfit)
         .withColumns(verdict)
         .selectExpr(*records.columns, *verdict, *_SALE_COLUMNS)
     )

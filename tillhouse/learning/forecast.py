@@ -89,7 +89,7 @@ def recorded_days(trading_days: list[int]) -> np.ndarray:
 
 
 def extrapolate(days: np.ndarray, lines: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-    """The expected lines on the days ``ahead``, from a ridge-penalised fit that favours recent days.
+    """The expected lines on the days ``ahead``, from a ridge fit that favours recent days.
 
     The penalty pulls a thin series towards its mean. One-off peaks are damped, and no forecast
     exceeds twice the best day so far.

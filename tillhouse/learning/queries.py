@@ -1,4 +1,4 @@
-"""Models over a folder of Parquet tables.
+"""Models over the tables at an address.
 
 The default days hold back the last weeks of 2023, so that predictions can be judged against them.
 """
@@ -15,37 +15,37 @@ from tillhouse.learning.recommendations import recommendations
 from tillhouse.learning.repeat_purchase import repeat_purchases
 from tillhouse.learning.segments import customer_segments
 from tillhouse.schemas import DIM_DATES, DIM_PRODUCTS, FACT_SALES
-from tillhouse.sources.extract import read_tables
+from tillhouse.sources.addresses import read_tables
 
 
-def learn_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_customer_segments(spark: SparkSession, source: str) -> DataFrame:
     """Five customer segments, learned from recency, frequency and amount of purchases."""
-    return customer_segments(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES))
+    return customer_segments(*read_tables(spark, source, FACT_SALES, DIM_DATES))
 
 
 def forecast_daily_sales(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 12, 4)
+    spark: SparkSession, source: str, cutoff: date = date(2023, 12, 4)
 ) -> DataFrame:
     """Each category's daily lines for the four weeks from ``cutoff``, beside what happened."""
-    tables = read_tables(spark, data_dir, FACT_SALES, DIM_DATES, DIM_PRODUCTS)
+    tables = read_tables(spark, source, FACT_SALES, DIM_DATES, DIM_PRODUCTS)
     return daily_forecast(*tables, cutoff=cutoff, horizon_days=28)
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1)
+    spark: SparkSession, source: str, cutoff: date = date(2023, 10, 1)
 ) -> DataFrame:
     """Each customer's chance of buying again in the quarter from ``cutoff``."""
-    tables = read_tables(spark, data_dir, FACT_SALES, DIM_DATES)
+    tables = read_tables(spark, source, FACT_SALES, DIM_DATES)
     return repeat_purchases(*tables, cutoff=cutoff, horizon_days=92)
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1)
+    spark: SparkSession, source: str, cutoff: date = date(2023, 10, 1)
 ) -> DataFrame:
     """Ten products for each customer that they had not bought before ``cutoff``."""
-    return recommendations(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES), cutoff=cutoff)
+    return recommendations(*read_tables(spark, source, FACT_SALES, DIM_DATES), cutoff=cutoff)
 
 
-def fit_rating_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_rating_demand(spark: SparkSession, source: str) -> DataFrame:
     """Per category, how much rating and price each explain a product's sales volume."""
-    return demand_models(*read_tables(spark, data_dir, FACT_SALES, DIM_PRODUCTS))
+    return demand_models(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))

@@ -1,4 +1,4 @@
-"""Communities in a weighted graph, by the local moves of the Louvain method (Blondel et al., 2008)."""
+"""Communities in a weighted graph, by Louvain's local moves (Blondel et al., 2008)."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import with_group_figures
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import stage, stage_measured
 
-# If all nodes moved at once, neighbours could swap places for ever, so one in five waits.
-WAITING_ONE_IN = 5
+# If all nodes moved at once, neighbours could swap places for ever, so one in three waits.
+WAITING_ONE_IN = 3
 SETTLED_SHARE = 0.01
 
 
@@ -20,41 +21,45 @@ def communities(edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 20)
     Every node starts alone and keeps moving to the neighbouring community that raises modularity
     most, until nearly all are content. A higher ``resolution`` gives smaller communities.
     """
-    forward = stage(edges.toDF("node", "neighbour", "weight"))
-    links = forward.union(forward.select("neighbour", "node", "weight"))
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    nodes, total_degree = stage_measured(
-        degrees.withColumn("community", F.col("node")), F.sum("degree")
+    both_ways = "stack(2, a, b, b, a) AS (node, neighbour)"
+    links = stage(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
+    degrees, total_degree = stage_measured(
+        links.groupBy("node").agg(F.sum("weight").alias("degree")), F.sum("degree")
     )
+    links = stage(spread_join(links, degrees, spread_by="neighbour"))
+    nodes = degrees.withColumns({"community": F.col("node"), "volume": F.col("degree")})
     for sweep in range(max_sweeps if total_degree else 0):
-        waits = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(WAITING_ONE_IN)) == 0
-        moved = _best_communities(links, nodes, resolution / total_degree).select(
-            "node",
-            "degree",
-            F.when(waits, F.col("current")).otherwise(F.col("best")).alias("community"),
-            (F.col("best") != F.col("current")).cast("int").alias("restless"),
+        waits = F.pmod(F.xxhash64(F.lit(f"sweep {sweep}"), "node"), F.lit(WAITING_ONE_IN)) == 0
+        moved, restless_share = stage_measured(
+            _best_communities(links, nodes, resolution / total_degree).select(
+                "node",
+                "degree",
+                F.when(waits, F.col("current")).otherwise(F.col("best")).alias("community"),
+                (F.col("best") != F.col("current")).cast("int").alias("restless"),
+            ),
+            F.avg("restless"),
         )
-        nodes, restless_share = stage_measured(moved, F.avg("restless"))
         if restless_share <= SETTLED_SHARE:
-            break
+            return moved.select("node", "community")
+        nodes = stage(with_group_figures(moved, ["community"], "node", volume=(F.sum, "degree")))
     return nodes.select("node", "community")
 
 
 def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
     """Per node, its ``current`` community and the ``best`` one: most weight beyond chance."""
-    placed = with_group_figures(
-        nodes.select("node", "degree", "community"), ["community"], "node", volume=(F.sum, "degree")
-    )
-    neighbours = placed.select(F.col("node").alias("neighbour"), "community", "volume")
+    neighbours = nodes.select(F.col("node").alias("neighbour"), "community", "volume")
+    offers = spread_join(links, neighbours, spread_by="node", how="inner")
+    # A node joins only communities heavier than itself, so two that are alone don't swap.
+    heavier = F.struct("volume", "community") > F.struct("degree", "node")
     options = (
-        union_all([links.join(neighbours, "neighbour"), placed])
-        .groupBy("node", "community", "volume")
-        .agg(F.zeroifnull(F.sum("weight")).alias("weight"))
-        .join(nodes.select("node", "degree", F.col("community").alias("current")), "node")
+        union_all([offers, nodes.withColumn("stays", F.lit(True))])
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), (F.count("stays") > 0).alias("stays"))
+        .where(F.col("stays") | heavier)
     )
-    stays = F.col("community") == F.col("current")
-    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    others_volume = F.col("volume") - F.when(F.col("stays"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.lit(chance) * F.col("degree") * others_volume
-    return options.groupBy("node", "degree", "current").agg(
-        F.max_by("community", F.struct(gain, stays, "community")).alias("best")
+    return options.groupBy("node", "degree").agg(
+        F.max_by("community", "stays").alias("current"),
+        F.max_by("community", F.struct(gain, "stays", "community")).alias("best"),
     )

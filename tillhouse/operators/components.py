@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node takes the name of whichever comes first in a fresh hash order among itself
-and its neighbours. The graph shrinks by a constant factor each time, so a chain of any length needs
-only logarithmically many passes, and finished components drop out of the work.
+In each pass every node takes the name of whichever comes first in a hash order among itself and its
+neighbours. With each fresh order the graph shrinks by a constant factor, so a chain of any length
+needs only logarithmically many passes, and finished components drop out of the work. An order is
+kept for two passes: the first gives a hub the first name around it, the second spreads that name.
 """
 
 from __future__ import annotations
@@ -10,23 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.sources.scratch import stage, stage_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node in a two-column table of undirected edges."""
+    """``(node, component)`` for every node in a two-column table of distinct undirected edges."""
     edges, remaining = edges.toDF("a", "b"), None
     renamings = []
     while remaining != 0:
-        renamings.append(stage(_first_in_neighbourhood(edges, seed=len(renamings))))
+        renamings.append(stage(_first_in_neighbourhood(edges, seed=len(renamings) // 2)))
         edges, remaining = stage_counted(_contract(edges, renamings[-1]))
 
     # Going backwards joins each table only with the smaller ones that came after it.
     components = renamings.pop()
     for earlier in reversed(renamings):
-        components = earlier.join(components.toDF("name", "final"), "name", "left").select(
-            "node", F.coalesce("final", "name")
-        )
+        renamed = spread_join(earlier, components.toDF("name", "final"), spread_by="node")
+        components = stage(renamed.select("node", F.coalesce("final", "name").alias("name")))
     return components.toDF("node", "component")
 
 
@@ -39,9 +40,9 @@ def _first_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    new_names = (renaming.toDF(end, f"new_{end}") for end in "ab")
     return (
-        edges.join(renaming.toDF("a", "new_a"), "a")
-        .join(renaming.toDF("b", "new_b"), "b")
+        spread_join(edges.withColumn("edge", F.xxhash64("a", "b")), *new_names, spread_by="edge")
         .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()

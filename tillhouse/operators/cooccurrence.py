@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import with_group_figures
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.sources.scratch import stage, stage_counted
 
 SMALL_BASKET_LINES = 64
@@ -23,31 +24,37 @@ TILE_ITEMS = 128
 
 
 class Cooccurrence(NamedTuple):
-    """``pairs`` (item_a, item_b, shared) with a before b, ``items`` (item, baskets), and the total."""
+    """``pairs`` (item_a, item_b, shared) with a before b, ``items`` (item, baskets), the total."""
 
     pairs: DataFrame
     items: DataFrame
     baskets: int
 
 
-def cooccurrence(lines: DataFrame, basket: Sequence[str], item: str) -> Cooccurrence:
-    """Count baskets per item and per repeated pair; an item counts once in a basket."""
+def cooccurrence(lines: DataFrame, basket: Sequence[str], item: str, line: str) -> Cooccurrence:
+    """Count baskets per item and per repeated pair; an item counts once in a basket.
+
+    The arguments name the columns that identify a basket, an item and a line.
+    """
     lines = lines.select(
-        F.xxhash64(*basket).alias("slot"), F.struct(*basket).alias("basket"), F.col(item).alias("item")
+        F.xxhash64(*basket).alias("slot"),
+        F.struct(*basket).alias("basket"),
+        F.col(item).alias("item"),
+        F.col(line).alias("line"),
     )
     # Sizes are taken per hash, which shuffles little. A collision only makes a basket seem large.
     large, any_large = stage_counted(
         lines.groupBy("slot").count().where(F.col("count") > SMALL_BASKET_LINES)
     )
     small, baskets = stage_counted(
-        (lines.join(large, "slot", "left_anti") if any_large else lines)
+        (spread_join(lines, large, spread_by="line", how="left_anti") if any_large else lines)
         .groupBy("basket")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
     pairs, members = _pairs_within(small), small.select(F.explode("items").alias("item"))
     if any_large:
         contents = stage(
-            lines.join(large, "slot")
+            spread_join(lines, large, spread_by="line", how="inner")
             .select(F.struct("count", "basket").alias("basket"), "item")
             .distinct()
         )
@@ -57,7 +64,7 @@ def cooccurrence(lines: DataFrame, basket: Sequence[str], item: str) -> Cooccurr
     else:
         counted = _count(pairs)
     items = members.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
-    return Cooccurrence(counted.where(F.col("shared") >= 2), stage(items), baskets)
+    return Cooccurrence(stage(counted.where(F.col("shared") >= 2)), stage(items), baskets)
 
 
 def _count(pairs: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def look_up(rows: DataFrame, dimension: DataFrame, *kept: str, **renamed: str) -
     """Add columns of a dimension by its first column, null where it lacks the key.
 
     ``renamed`` maps new names to the dimension's. There is no broadcast hint, as dimensions grow
-    with the data: Spark broadcasts by measured size and otherwise splits hot keys adaptively.
+    with the data. ``rows`` should be reduced to few per key; if not, use ``hot_keys.spread_join``.
     """
     key = dimension.columns[0]
     wanted = [F.col(source).alias(name) for name, source in renamed.items()]

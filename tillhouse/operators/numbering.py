@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
-from tillhouse.operators.ordered import row_number
+from tillhouse.sources.scratch import stage
 
 ROWS_PER_RANGE = 2_000_000
+# These two bound the sample, the borders and the counts, however many rows there are.
 MAX_RANGES = 100_000
 SAMPLES_PER_RANGE = 50
-TOLERATED_IMBALANCE = 2.0
 
 
 def number_rows(
@@ -29,29 +29,28 @@ def number_rows(
     """Number all rows from ``after + 1``, ascending with nulls first.
 
     Borders are drawn on ``order``, which should be cheap to read; ``tie_breaks`` may be costly and
-    are computed once. If one value of ``order`` is too frequent to fit a range, the rows are
-    numbered by ``ordered.row_number``, which can cut through ties at the price of a staged copy.
-    ``rows`` is read several times and must not change meanwhile.
+    are computed once. Only if one value of ``order`` fills a whole range are the rows staged, each
+    with an id, so that borders can fall even between identical copies. ``rows`` is read several
+    times and must not change meanwhile.
     """
-    total = rows.count()
+    kept, total = rows.columns, rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(math.ceil(total / ROWS_PER_RANGE), cores, 2), MAX_RANGES)
-    borders = _borders(rows.select(*order), total, ranges)
-    ranged = _with_range(rows, order, borders)
 
+    key = order
+    borders = _borders(rows.select(*key), total, ranges)
+    if len(set(borders)) < len(borders):
+        rows = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        key = [*order, *tie_breaks, "_copy"]
+        borders = _borders(rows.select(*key), total, ranges)
+
+    ranged = _with_range(rows, key, borders)
     counted = dict(ranged.groupBy("_range").count().collect())
     sizes = [counted.get(index, 0) for index in range(len(borders) + 1)]
-    if max(sizes) > TOLERATED_IMBALANCE * max(total / ranges, SAMPLES_PER_RANGE):
-        numbered = row_number(rows, name, [*order, *tie_breaks])
-        return numbered.withColumn(name, F.col(name) + after)
-
     offsets = _constant_array([str(start) for start in accumulate([after, *sizes])], LongType())
     in_range = Window.partitionBy("_range").orderBy(*order, *tie_breaks)
-    return (
-        ranged.repartitionById(len(sizes), "_range")
-        .withColumn(name, F.get(offsets, "_range") + F.row_number().over(in_range))
-        .drop("_range")
-    )
+    number = F.get(offsets, "_range") + F.row_number().over(in_range)
+    return ranged.repartitionById(len(sizes), "_range").select(*kept, number.alias(name))
 
 
 def _borders(keys: DataFrame, total: int, ranges: int) -> list[str]:
@@ -67,16 +66,19 @@ def _borders(keys: DataFrame, total: int, ranges: int) -> list[str]:
     return [border for _, border in sorted(tiles.collect())]
 
 
-def _with_range(rows: DataFrame, order: Sequence[str], borders: list[str]) -> DataFrame:
+def _with_range(rows: DataFrame, key: Sequence[str], borders: list[str]) -> DataFrame:
     """Add ``_range``, the number of borders below the row's key, by binary search."""
-    known = _constant_array(borders, rows.select(*order).schema)
-    key = F.struct(*order)
+    known = _constant_array(borders, rows.select(*key).schema)
     steps = [2**bit for bit in reversed(range(len(borders).bit_length()))]
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(known, below + step - 1) < key, below + step).otherwise(below)
+    def search(value: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(known, below + step - 1) < value, below + step).otherwise(below)
+
+        return F.aggregate(F.lit(steps or [1]), F.lit(0), advance)
 
-    return rows.withColumn("_range", F.aggregate(F.lit(steps or [1]), F.lit(0), advance))
+    # Passed through an array of one, the key is built once per row instead of once per step.
+    return rows.withColumn("_range", F.transform(F.array(F.struct(*key)), search)[0])
 
 
 def _constant_array(json_items: list[str], item_type: DataType) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 
@@ -51,12 +52,13 @@ def _numbered(pairs: DataFrame, side: str) -> DataFrame:
 
 
 def _numbered_edges(pairs: DataFrame, nodes: dict[str, DataFrame]) -> DataFrame:
-    ends = []
+    lookups, ends = [], []
     for side, opposite in zip(nodes, reversed(nodes)):
-        pairs = pairs.join(nodes[side].toDF(side, f"{side}_degree", f"{side}_node"), side)
-        shard = F.pmod(F.xxhash64(opposite), _shards(f"{side}_degree"))
+        lookups.append(nodes[side].toDF(side, f"{side}_degree", f"{side}_node"))
+        shard = F.pmod(F.xxhash64(f"{opposite}_node"), _shards(f"{side}_degree"))
         ends += [F.col(f"{side}_node").alias(side), shard.alias(f"{side}_shard")]
-    return stage(pairs.select(*ends))
+    edges = pairs.withColumn("edge", F.xxhash64(*nodes))
+    return stage(spread_join(edges, *lookups, spread_by="edge").select(*ends))
 
 
 def _shards(degree: str) -> Column:

@@ -1,4 +1,4 @@
-"""Jobs of several stages over a folder of Parquet tables."""
+"""Jobs of several stages over the tables at an address."""
 
 from __future__ import annotations
 
@@ -7,48 +7,47 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.refresh import Refresh
-from tillhouse.plans.transfer import embedded_database
 from tillhouse.reports.job import STORE_SALES, TIME_SALES
 from tillhouse.schemas import FACT_SALES
-from tillhouse.sources.database import Database, DatabaseSettings, database_setting
-from tillhouse.sources.extract import Extract, read_records
+from tillhouse.sources.addresses import open_source, open_warehouse, read_records, read_table
+from tillhouse.sources.database import Database
+from tillhouse.sources.database_settings import DatabaseSettings, database_setting
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.warehouse import Warehouse, open_warehouse
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Go from CSV records to report tables, and list the fourteen written tables."""
     warehouse = open_warehouse(spark, target)
     refresh = Refresh(warehouse, warehouse, warehouse, scratch_path(spark, "journal"))
-    refresh.run(read_records(spark, data_dir))
+    refresh.run(read_records(spark, source))
     return refresh.summary().drop("written_by_run")
 
 
 def resume_warehouse_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Refresh from the wide table in two runs, and list which run wrote each table.
 
     The first run stops after two reports. The second knows of it only what is on disk.
     """
-    wide, journal = Extract(spark, data_dir), scratch_path(spark, "journal")
+    wide, journal = open_source(spark, source), scratch_path(spark, "journal")
     warehouse = open_warehouse(spark, target)
     Refresh(wide, warehouse, warehouse, journal).run(reports=[TIME_SALES, STORE_SALES])
 
-    reopened = Warehouse(spark, warehouse.root)
+    reopened = open_warehouse(spark, warehouse.root)
     restart = Refresh(wide, reopened, reopened, journal)
     restart.run()
     return restart.summary().drop("stage")
 
 
-def transfer_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_database_tables(spark: SparkSession, source: str) -> DataFrame:
     """Write the fact table to a database, replacing an earlier one, and read it back.
 
     The settings ``spark.tillhouse.database.*`` give address, credentials and ``table``. Without an
     address, a local session uses an embedded database.
     """
-    settings = DatabaseSettings.named(spark, "database") or embedded_database(spark)
-    name = database_setting(spark, "database", "table") or FACT_SALES.name
+    settings = DatabaseSettings.named(spark, "database") or DatabaseSettings.embedded(spark)
+    name = database_setting(spark, "database", "table", FACT_SALES.name)
     database, table = Database(spark, settings), replace(FACT_SALES, name=name)
-    database.replace({table: Extract(spark, data_dir).read(FACT_SALES)})
-    return database.read(table)
+    database.replace({table: read_table(spark, source, FACT_SALES)})
+    return database.scan(table)

@@ -45,18 +45,21 @@ class Refresh:
         application = star.spark.sparkContext.applicationId
         self._journal.create_json(f"run-{self.number}.json", {"application": application})
 
-    def run(self, records: DataFrame | None = None, reports: Iterable[Report] = REPORTS) -> None:
+    def run(
+        self, records: DataFrame | None = None, reports: Iterable[Report] = REPORTS
+    ) -> RowCounts:
         """Do the open stages, from CSV ``records`` or else from the wide table as it stands.
 
-        A run that is limited to some ``reports`` leaves their stage open for the next one.
+        A run that is limited to some ``reports`` leaves their stage open for the next one. The
+        result counts the rows of the tables that this run wrote.
         """
         wide, star, target = self._stores.values()
-        reports = tuple(reports)
+        reports, written = tuple(reports), {}
         if records is not None:
-            self._stage("load", lambda: load_folders(records, wide))
-        self._stage("star", lambda: write_star(wide, star))
+            written |= self._stage("load", lambda: load_folders(records, wide))
+        written |= self._stage("star", lambda: write_star(wide, star))
         whole = set(reports) == set(REPORTS)
-        self._stage("reports", lambda: write_reports(star, target, reports), finishes=whole)
+        return written | self._stage("reports", lambda: write_reports(star, target, reports), whole)
 
     def summary(self) -> DataFrame:
         """The tables of the finished stages: rows, the run that wrote them, and their revenue."""
@@ -67,13 +70,14 @@ class Refresh:
             for table in STAGE_TABLES[stage]
         )
 
-    def _stage(self, stage: str, job: Callable[[], RowCounts], finishes: bool = True) -> None:
+    def _stage(self, stage: str, job: Callable[[], RowCounts], finishes: bool = True) -> RowCounts:
         if earlier := self._finished_by(stage):
             log.info("stage %s was finished by run %d", stage, earlier)
-            return
+            return {}
         written = job()
         if finishes:
             self._journal.create_json(f"{stage}.json", {"run": self.number, "rows": written})
+        return written
 
     def _finished_by(self, stage: str) -> int | None:
         entry = f"{stage}.json"

@@ -1,35 +1,21 @@
-"""Moving tables into a relational database."""
+"""Moving tables between extracts, warehouses and databases."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
-from urllib.parse import unquote, urlparse
-
-from pyspark.sql import SparkSession
 
 from tillhouse.schemas import Table
-from tillhouse.sources.database import Database, DatabaseSettings
-from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.store import RowCounts, Source
+from tillhouse.sources.store import RowCounts, Source, Store
+
+log = logging.getLogger(__name__)
 
 
 def transfer(
-    source: Source, database: Database, tables: Iterable[Table], *, append: bool = False
+    source: Source, target: Store, tables: Iterable[Table], *, append: bool = False
 ) -> RowCounts:
-    """Copy tables to the database, replacing them or adding to prepared ones."""
+    """Copy tables, replacing those of ``target`` or adding to them."""
     rows = {table: source.read(table) for table in tables}
-    return database.append(rows) if append else database.replace(rows)
-
-
-def embedded_database(spark: SparkSession) -> DatabaseSettings:
-    """A throw-away Derby database, for trying jobs out without a server.
-
-    It lives inside this Spark process and opens no port, so executors elsewhere can't reach it.
-    """
-    place = urlparse(scratch_path(spark, "database"))
-    single_process = spark.sparkContext.master.partition("[")[0] == "local"
-    if not single_process or place.scheme not in ("", "file"):
-        raise RuntimeError("an embedded database needs local mode; set the address of a database")
-    path = unquote(place.path)
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}.log")
-    return DatabaseSettings(f"jdbc:derby:{path};create=true")
+    written = target.append(rows) if append else target.replace(rows)
+    log.info("%s %s", "appended" if append else "wrote", written)
+    return written

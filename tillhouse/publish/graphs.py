@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money, or_zero, sales_totals
-from tillhouse.operators.joins import look_up, union_all
+from tillhouse.operators.hot_keys import spread_join
+from tillhouse.operators.joins import union_all
 from tillhouse.reports.job import REPORTS, Report
 from tillhouse.schemas import BIGINT, DOUBLE, FACT_SALES, TEXT, Required, Table, columns, joined
 from tillhouse.sources.store import Source, Tables
@@ -67,7 +68,7 @@ def list_report_nodes(published: Source) -> DataFrame:
         )
         for report, table in REPORT_NODES.items()
     )
-    return look_up(nodes, published.read(GROUP_NODES), "links").select(
+    return spread_join(nodes, published.read(GROUP_NODES), spread_by="node_id").select(
         "node_id", "label", "group_node", or_zero("links").alias("group_links"), "revenue"
     )
 

@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, summed
 from tillhouse.operators.joins import labels, union_all
-from tillhouse.star.entities import (
-    CUSTOMER,
-    ENTITIES,
-    PRODUCT,
-    SELLER,
-    Entity,
-    cleaned_sales,
-    keyed_sales,
-)
+from tillhouse.star.entities import CUSTOMER, ENTITIES, PRODUCT, SELLER, Entity, cleaned_sales
 
 
 def source_id_conflicts(raw_sales: DataFrame) -> DataFrame:
@@ -66,7 +58,7 @@ def key_collisions(raw_sales: DataFrame) -> DataFrame:
 
 def attribute_conflicts(raw_sales: DataFrame) -> DataFrame:
     """The members and attributes for which lines give different values; null counts as one."""
-    lines = keyed_sales(raw_sales)
+    lines = cleaned_sales(raw_sales)
     values = union_all(
         _attribute_values(lines, entity) for entity in ENTITIES if entity.attributes
     )
@@ -95,5 +87,5 @@ def _members(lines: DataFrame, entity: Entity) -> DataFrame:
 def _attribute_values(lines: DataFrame, entity: Entity) -> DataFrame:
     as_text = (F.col(name).cast("string") for name in entity.attributes)
     return lines.select(
-        F.lit(entity.name).alias("entity"), F.col(entity.key).alias("member_key"), *as_text
+        F.lit(entity.name).alias("entity"), entity.key_column().alias("member_key"), *as_text
     ).unpivot(["entity", "member_key"], entity.attributes, "attribute", "value")

@@ -30,7 +30,7 @@ SHOWN_FOR_COPIES = (
 
 
 def rule_failures(raw_sales: DataFrame) -> DataFrame:
-    """Per rule: the lines checked, those that fail, and their revenue. One pass checks all rules."""
+    """Per rule: the lines checked, those that fail, and their revenue, all from one pass."""
     outcomes = [
         F.struct(
             F.lit(rule).alias("rule"),

@@ -20,8 +20,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     kinds: dict[type, list[str]] = {}
     for column in rows.schema:
-        whole_number = isinstance(column.dataType, T.IntegralType)
-        kinds.setdefault(T.LongType if whole_number else type(column.dataType), []).append(column.name)
+        kind = T.LongType if isinstance(column.dataType, T.IntegralType) else type(column.dataType)
+        kinds.setdefault(kind, []).append(column.name)
     profiles = union_all(
         _value_counts(rows, names)
         .groupBy("column")

@@ -1,50 +1,56 @@
-"""Quality checks over a folder of Parquet tables."""
+"""Quality checks over the tables at an address."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import keys, lines, star
+from tillhouse.quality.gaps import sales_gaps
 from tillhouse.quality.profile import profile_columns
-from tillhouse.schemas import RAW_SALES
-from tillhouse.sources.extract import Extract
+from tillhouse.schemas import DIM_DATES, FACT_SALES, RAW_SALES
+from tillhouse.sources.addresses import open_source, read_table, read_tables
 
 
-def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     """Missing values, padding, distinct values and range of every wide column."""
-    return profile_columns(Extract(spark, data_dir).read(RAW_SALES))
+    return profile_columns(read_table(spark, source, RAW_SALES))
 
 
-def source_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_id_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Source ids that stand for more than one customer, seller or product."""
-    return keys.source_id_conflicts(Extract(spark, data_dir).read(RAW_SALES))
+    return keys.source_id_conflicts(read_table(spark, source, RAW_SALES))
 
 
-def dimension_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_attribute_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Attributes on which the lines of one customer or product disagree."""
-    return keys.attribute_conflicts(Extract(spark, data_dir).read(RAW_SALES))
+    return keys.attribute_conflicts(read_table(spark, source, RAW_SALES))
 
 
-def hash_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Per dimension, the different members that share a content key."""
-    return keys.key_collisions(Extract(spark, data_dir).read(RAW_SALES))
+    return keys.key_collisions(read_table(spark, source, RAW_SALES))
 
 
-def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_raw_rows(spark: SparkSession, source: str) -> DataFrame:
     """Sale lines that were loaded more than once, with the revenue of the extra copies."""
-    return lines.repeated_lines(Extract(spark, data_dir).read(RAW_SALES))
+    return lines.repeated_lines(read_table(spark, source, RAW_SALES))
 
 
-def validate_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_sale_lines(spark: SparkSession, source: str) -> DataFrame:
     """Counts of wide rows with missing measures, returns, wrong totals or impossible dates."""
-    return lines.rule_failures(Extract(spark, data_dir).read(RAW_SALES))
+    return lines.rule_failures(read_table(spark, source, RAW_SALES))
 
 
-def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_star_integrity(spark: SparkSession, source: str) -> DataFrame:
     """Fact keys without a dimension row, and members without sales."""
-    return star.integrity(Extract(spark, data_dir))
+    return star.integrity(open_source(spark, source))
 
 
-def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_report_totals(spark: SparkSession, source: str) -> DataFrame:
     """The reports' group totals against the fact table."""
-    return star.reconcile_totals(Extract(spark, data_dir))
+    return star.reconcile_totals(open_source(spark, source))
+
+
+def store_sales_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Unusually long spells without sales in a store, which point to lost deliveries."""
+    return sales_gaps(*read_tables(spark, source, FACT_SALES, DIM_DATES))

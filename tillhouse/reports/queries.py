@@ -1,4 +1,4 @@
-"""Reports over a folder of Parquet tables."""
+"""Reports over the tables at an address."""
 
 from __future__ import annotations
 
@@ -16,126 +16,130 @@ from tillhouse.schemas import (
     FACT_SALES,
     RAW_SALES,
 )
-from tillhouse.sources.extract import Extract, read_tables
-from tillhouse.sources.warehouse import open_warehouse
+from tillhouse.sources.addresses import open_source, open_store, read_table, read_tables
 
 
-def build_report_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def build_report_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the six report tables and list their sizes, revenue and last rank."""
-    warehouse = open_warehouse(spark, target)
-    write_reports(Extract(spark, data_dir), warehouse)
-    return report_summary(warehouse)
+    store = open_store(spark, target)
+    write_reports(open_source(spark, source), store)
+    return report_summary(store)
 
 
-def report_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_product_sales(spark: SparkSession, source: str) -> DataFrame:
     """Units, revenue, rating, sales rank and category revenue of each product sold."""
-    return products.product_report(_products_sold(spark, data_dir))
+    return products.product_report(_products_sold(spark, source))
 
 
-def report_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_customer_sales(spark: SparkSession, source: str) -> DataFrame:
     """Purchases, average bill, rank and country size of each customer."""
-    return customers.customer_report(*read_tables(spark, data_dir, FACT_SALES, DIM_CUSTOMERS))
+    return customers.customer_report(*read_tables(spark, source, FACT_SALES, DIM_CUSTOMERS))
 
 
-def report_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_time_sales(spark: SparkSession, source: str) -> DataFrame:
     """Monthly totals, the change from the month before and yearly totals."""
-    return periods.time_report(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES))
+    return periods.time_report(*read_tables(spark, source, FACT_SALES, DIM_DATES))
 
 
-def report_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_store_sales(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, average bill and rank of each store, with the revenue of its city and country."""
-    return stores.store_report(*read_tables(spark, data_dir, FACT_SALES, DIM_STORES))
+    return stores.store_report(*read_tables(spark, source, FACT_SALES, DIM_STORES))
 
 
-def report_supplier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_supplier_sales(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, units, average price and rank of each supplier, with its country's revenue."""
-    return suppliers.supplier_report(*read_tables(spark, data_dir, FACT_SALES, DIM_SUPPLIERS))
+    return suppliers.supplier_report(*read_tables(spark, source, FACT_SALES, DIM_SUPPLIERS))
 
 
-def report_product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_product_quality(spark: SparkSession, source: str) -> DataFrame:
     """Rating and review ranks of each product sold, with the correlation of rating and units."""
-    return ratings.quality_report(_products_sold(spark, data_dir))
+    return ratings.quality_report(_products_sold(spark, source))
 
 
-def report_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_seller_sales(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, customers and ranks of each seller."""
-    return sellers.seller_report(*read_tables(spark, data_dir, FACT_SALES, DIM_SELLERS))
+    return sellers.seller_report(*read_tables(spark, source, FACT_SALES, DIM_SELLERS))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, source: str) -> DataFrame:
     """The products of the ten best sales ranks."""
-    return products.top_products(*read_tables(spark, data_dir, FACT_SALES, DIM_PRODUCTS))
+    return products.top_products(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
 
 
-def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Revenue and its share per product category."""
-    return products.category_revenue(*read_tables(spark, data_dir, FACT_SALES, DIM_PRODUCTS))
+    return products.category_revenue(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
 
 
-def product_rating_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_rating_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Mean rating and number of reviews of each product, over all its wide rows."""
-    return ratings.ratings_over_lines(Extract(spark, data_dir).read(RAW_SALES))
+    return ratings.ratings_over_lines(read_table(spark, source, RAW_SALES))
 
 
-def rating_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_extremes(spark: SparkSession, source: str) -> DataFrame:
     """The products sold that have the highest and the lowest rating."""
-    return ratings.rating_extremes(_products_sold(spark, data_dir))
+    return ratings.rating_extremes(_products_sold(spark, source))
 
 
-def rating_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_sales_correlation(spark: SparkSession, source: str) -> DataFrame:
     """Correlation of rating and units sold, overall and per category."""
-    return ratings.rating_sales_correlation(_products_sold(spark, data_dir))
+    return ratings.rating_sales_correlation(_products_sold(spark, source))
 
 
-def top_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_reviewed_products(spark: SparkSession, source: str) -> DataFrame:
     """The products sold that hold the ten best ranks by number of reviews."""
-    return ratings.top_reviewed(_products_sold(spark, data_dir))
+    return ratings.top_reviewed(_products_sold(spark, source))
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_return_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Units sold, units returned and refunds of each product, beside its rating."""
+    return ratings.return_rates(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
+
+
+def top_customers(spark: SparkSession, source: str) -> DataFrame:
     """The customers of the ten best ranks by purchases."""
-    return customers.top_customers(*read_tables(spark, data_dir, FACT_SALES, DIM_CUSTOMERS))
+    return customers.top_customers(*read_tables(spark, source, FACT_SALES, DIM_CUSTOMERS))
 
 
-def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_country(spark: SparkSession, source: str) -> DataFrame:
     """How customers are spread over countries."""
-    return customers.customers_by_country(Extract(spark, data_dir).read(DIM_CUSTOMERS))
+    return customers.customers_by_country(read_table(spark, source, DIM_CUSTOMERS))
 
 
-def period_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_revenue_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Months, quarters and years against the period before and the year before."""
-    return periods.period_comparison(*read_tables(spark, data_dir, FACT_SALES, DIM_DATES))
+    return periods.period_comparison(*read_tables(spark, source, FACT_SALES, DIM_DATES))
 
 
-def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stores(spark: SparkSession, source: str) -> DataFrame:
     """The stores of the five best ranks by revenue."""
-    return stores.top_stores(*read_tables(spark, data_dir, FACT_SALES, DIM_STORES))
+    return stores.top_stores(*read_tables(spark, source, FACT_SALES, DIM_STORES))
 
 
-def sales_by_city_and_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_city_and_country(spark: SparkSession, source: str) -> DataFrame:
     """Sales per store city and country, with subtotals."""
-    return stores.sales_by_place(*read_tables(spark, data_dir, FACT_SALES, DIM_STORES))
+    return stores.sales_by_place(*read_tables(spark, source, FACT_SALES, DIM_STORES))
 
 
-def store_bill_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_bill_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Mean, exact median and exact 90th percentile of each store's bills."""
-    return stores.bill_distribution(Extract(spark, data_dir).read(FACT_SALES))
+    return stores.bill_distribution(read_table(spark, source, FACT_SALES))
 
 
-def top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_suppliers(spark: SparkSession, source: str) -> DataFrame:
     """The suppliers of the five best ranks by revenue."""
-    return suppliers.top_suppliers(*read_tables(spark, data_dir, FACT_SALES, DIM_SUPPLIERS))
+    return suppliers.top_suppliers(*read_tables(spark, source, FACT_SALES, DIM_SUPPLIERS))
 
 
-def supplier_assortment_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_assortment_prices(spark: SparkSession, source: str) -> DataFrame:
     """Mean, least and greatest price over each supplier's products."""
-    return suppliers.assortment_prices(Extract(spark, data_dir).read(FACT_SALES))
+    return suppliers.assortment_prices(read_table(spark, source, FACT_SALES))
 
 
-def sales_by_supplier_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_supplier_country(spark: SparkSession, source: str) -> DataFrame:
     """Sales and their share per supplier country."""
-    return suppliers.sales_by_country(*read_tables(spark, data_dir, FACT_SALES, DIM_SUPPLIERS))
+    return suppliers.sales_by_country(*read_tables(spark, source, FACT_SALES, DIM_SUPPLIERS))
 
 
-def _products_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.products_sold(*read_tables(spark, data_dir, FACT_SALES, DIM_PRODUCTS))
+def _products_sold(spark: SparkSession, source: str) -> DataFrame:
+    return products.products_sold(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))

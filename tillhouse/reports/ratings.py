@@ -1,4 +1,4 @@
-"""Product quality: ratings, reviews and how they go with sales."""
+"""Product quality: ratings, reviews, returns and how they go with sales."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import correlation, money, or_zero, ratio
-from tillhouse.operators.joins import join_with_nulls, labels, union_all
+from tillhouse.operators.joins import join_with_nulls, labels, look_up, union_all
 from tillhouse.operators.ordered import dense_rank, top_ranks
 from tillhouse.schemas import REPORT_PRODUCT_QUALITY
 from tillhouse.sources.scratch import stage
-from tillhouse.star.entities import keyed_sales
+from tillhouse.star.entities import PRODUCT
 
 
 def quality_report(sold: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def quality_report(sold: DataFrame) -> DataFrame:
 
     Every row also carries the correlation of rating and units sold over all products.
     """
-    ranked = dense_rank(sold.drop("pet_category", "product_brand"), "reviews_rank", ["reviews_count"])
+    products = sold.drop("pet_category", "product_brand")
+    ranked = dense_rank(products, "reviews_rank", ["reviews_count"])
     # A decimal(3,2) has at most 1,999 values, so one task can rank them and all can hold them.
     rating_ranks = (
         ranked.select("rating")
@@ -91,17 +92,35 @@ def ratings_over_lines(raw_sales: DataFrame) -> DataFrame:
 
     Every row repeats the number of reviews so far, so the greatest counts, not the sum.
     """
-    return (
-        keyed_sales(raw_sales)
-        .groupBy("product_key")
-        .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count("product_rating").alias("rated_lines"),
-            ratio(F.sum("product_rating"), F.count("product_rating")).alias("avg_rating"),
-            F.min("product_rating").cast("double").alias("min_rating"),
-            F.max("product_rating").cast("double").alias("max_rating"),
-            F.max("product_reviews").cast("long").alias("reviews_count"),
-        )
+    return raw_sales.groupBy(PRODUCT.key_column()).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count("product_rating").alias("rated_lines"),
+        ratio(F.sum("product_rating"), F.count("product_rating")).alias("avg_rating"),
+        F.min("product_rating").cast("double").alias("min_rating"),
+        F.max("product_rating").cast("double").alias("max_rating"),
+        F.max("product_reviews").cast("long").alias("reviews_count"),
+    )
+
+
+def return_rates(fact_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Each product's returns, which the other reports net against its sales.
+
+    A return is a line with a negative quantity. The rate is null if no unit was sold.
+    """
+    quantity = F.col("sale_quantity")
+    totals = fact_sales.groupBy("product_key").agg(
+        or_zero(F.sum(F.when(quantity > 0, quantity))).alias("units_sold"),
+        or_zero(-F.sum(F.when(quantity < 0, quantity))).alias("units_returned"),
+        money(-F.sum(F.when(quantity < 0, F.col("sale_total_price")))).alias("refunded"),
+    )
+    return look_up(totals, dim_products, "rating", product_name="name").select(
+        "product_key",
+        "product_name",
+        F.col("rating").cast("double"),
+        "units_sold",
+        "units_returned",
+        ratio("units_returned", "units_sold").alias("return_rate"),
+        "refunded",
     )
 
 

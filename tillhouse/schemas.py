@@ -55,6 +55,15 @@ class Table:
         """The first column, which identifies a row in star and report tables."""
         return self.columns[0]
 
+    @property
+    def ddl(self) -> str:
+        """The columns as ``CREATE TABLE`` lists them."""
+        return ", ".join(
+            f"`{column.name}` {column.dataType.simpleString()}"
+            + ("" if column.nullable else " NOT NULL")
+            for column in self.schema
+        )
+
     def shape(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, in declared order and type."""
         return rows.selectExpr(*(f"{_cast(column)} AS `{column.name}`" for column in self.schema))

@@ -22,13 +22,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method; with this limit Spark generates several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh, or one batch of a stream, generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; master, memory and partition counts are left to ``spark-submit``."""
+    """The running session, or a new one. Master, memory and partitions are ``spark-submit``'s."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map=chosen)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

@@ -67,7 +67,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
 
 
 def _split_openings(marked: DataFrame) -> DataFrame:
-    """Per split: whether it opens inside quotes, and the record that is open or last ended there."""
+    """Per split: whether it opens inside quotes, and the record open or last ended there."""
     in_file = Window.partitionBy("path").orderBy("split")
     starts = F.when(F.col("opens_quoted") == 1, F.col("odd")).otherwise(F.col("even"))
     # Each runaway split becomes an invalid record of its own, so that no record grows unbounded.

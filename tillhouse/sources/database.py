@@ -4,10 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-import os
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +13,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tillhouse.errors import RowCountError
 from tillhouse.schemas import Table
+from tillhouse.sources.database_settings import DatabaseSettings
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import RowCounts, Tables
 
 log = logging.getLogger(__name__)
@@ -24,46 +23,6 @@ BATCH_ROWS = 1000
 WRITE_ATTEMPTS = 3
 
 
-@dataclass(frozen=True)
-class DatabaseSettings:
-    """How to reach a database.
-
-    ``options`` go to Spark's JDBC source as they are. ``create_options`` follows ``CREATE TABLE``;
-    ``{order}`` in it stands for the table's sort key, as in ``ENGINE = MergeTree ORDER BY ({order})``.
-    """
-
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    namespace: str = ""
-    connections: int = 8
-    create_options: str = ""
-
-    @classmethod
-    def named(cls, spark: SparkSession, name: str) -> DatabaseSettings | None:
-        """The settings of the database called ``name``, or none if it has no address."""
-        url = database_setting(spark, name, "url")
-        if not url:
-            return None
-        options = {
-            option: value
-            for option in ("user", "password", "driver", "isolationLevel")
-            if (value := database_setting(spark, name, option))
-        }
-        return cls(
-            url,
-            options,
-            namespace=database_setting(spark, name, "namespace"),
-            connections=int(database_setting(spark, name, "connections") or cls.connections),
-            create_options=database_setting(spark, name, "createOptions"),
-        )
-
-
-def database_setting(spark: SparkSession, name: str, option: str) -> str:
-    """``spark.tillhouse.<name>.<option>``, or else the variable ``TILLHOUSE_<NAME>_<OPTION>``."""
-    from_environment = os.environ.get(f"tillhouse_{name}_{option}".upper(), "")
-    return spark.conf.get(f"spark.tillhouse.{name}.{option}", from_environment)
-
-
 class _KeyRange(NamedTuple):
     least: int
     greatest: int
@@ -79,6 +38,10 @@ class Database:
         self._options = {"fetchsize": str(BATCH_ROWS), **settings.options}
 
     def read(self, table: Table) -> DataFrame:
+        """A staged copy of the table, so that a job's many passes cost the database only one."""
+        return stage(self.scan(table))
+
+    def scan(self, table: Table) -> DataFrame:
         """The table, read in ranges of its first column that hold about equally many rows."""
         name = self._qualified(table.name)
         key = self._quoted_columns(name)[table.key]
@@ -97,6 +60,8 @@ class Database:
         )
 
     def replace(self, tables: Tables) -> RowCounts:
+        if self.settings.namespace and self.settings.create_namespace:
+            self.execute(self.settings.create_namespace.format(namespace=self.settings.namespace))
         return {
             table.name: self._fill(self._qualified(table.name), table, rows)
             for table, rows in tables.items()
@@ -124,6 +89,10 @@ class Database:
     def execute(self, statement: str) -> None:
         """Run one statement in the database."""
         java = self.spark._jvm.java
+        if "driver" in self._options:
+            # Makes a JDBC library that came with ``--jars`` known to Java's own registry.
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self._options["driver"])
         properties = java.util.Properties()
         for option in ("user", "password"):
             if option in self._options:
@@ -158,8 +127,8 @@ class Database:
         while crowded := [r for r in ranges if r.rows > 1.5 * fair and r.least < r.greatest]:
             borders = {part.least for part in ranges}
             for least, greatest, rows in crowded:
-                pieces = math.ceil(rows / fair)
-                borders.update(least + 1 + (greatest - least) * i // pieces for i in range(1, pieces))
+                pieces, span = math.ceil(rows / fair), greatest - least
+                borders.update(least + 1 + span * i // pieces for i in range(1, pieces))
             ranges = _packed(self._count_ranges(name, key, sorted(borders)), fair)
         return ranges
 

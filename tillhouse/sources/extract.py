@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import CSV_RECORDS, Table
+from tillhouse.schemas import Table
+from tillhouse.sources.files import Folder
 
 
 class Extract:
@@ -14,25 +15,8 @@ class Extract:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def has(self, table: Table) -> bool:
+        return Folder(self.spark, self.folder).has(f"{table.name}.parquet")
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of one extract, in the order asked for."""
-    extract = Extract(spark, folder)
-    return [extract.read(table) for table in tables]
-
-
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract's CSV records, ready to be parsed on all cores."""
-    return over_all_cores(Extract(spark, folder).read(CSV_RECORDS))
-
-
-def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal a plain scan out to all cores if it has too few splits; a large scan is left alone.
-
-    This pays only ahead of work that costs much more per row than moving the row does.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import SettingsError
 from tillhouse.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named:
         return named
     if not runs_on_one_machine(spark):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
 
@@ -46,7 +47,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[place]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **write_options: Any) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     The result outlives any executor and has no lineage. It also has a true size, so Spark
@@ -54,7 +55,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -22,6 +22,8 @@ class Source(Protocol):
 
 
 class Store(Source, Protocol):
-    """Also replaces tables, and says how many rows it wrote to each."""
+    """Also replaces tables or adds to them, and says how many rows it wrote to each."""
 
     def replace(self, tables: Tables) -> RowCounts: ...
+
+    def append(self, tables: Tables) -> RowCounts: ...

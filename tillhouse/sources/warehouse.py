@@ -1,4 +1,4 @@
-"""A folder of tables that change together or not at all.
+"""A folder of Parquet tables that change together or not at all.
 
 Spark writes every table into a folder of its own that nothing refers to yet. One small numbered
 manifest then names the folders that make up each table::
@@ -9,6 +9,9 @@ manifest then names the folders that make up each table::
 A job that dies before its manifest leaves the earlier tables as they were. The manifest also
 remembers the batches it contains, which is what makes merges and streams safe to repeat. Nothing
 here deletes files; ``superseded`` lists the folders that an operator may expire.
+
+Any number of jobs may read, but only one should write at a time. A writer that finds itself
+overtaken fails without changing anything.
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.errors import ConcurrentChangeError
+from tillhouse.errors import ConcurrentChangeError, MissingTableError
 from tillhouse.schemas import Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.store import RowCounts, Source, Tables
 
 MANIFESTS = "_manifests"
@@ -55,10 +58,26 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/{MANIFESTS}")
+        self.reload()
+
+    def reload(self) -> None:
+        """Move on to the latest version, with whatever other jobs have committed meanwhile."""
         committed = [name for name in self._manifests.names() if name[0].isdigit()]
         empty = {"version": 0, "tables": {}, "batches": {}}
         self._manifest = self._manifests.read_json(committed[-1]) if committed else empty
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
+    def tables(self) -> list[Table]:
+        """All tables, as they were declared by the jobs that created them."""
+        return [
+            Table(name, StructType.fromDDL(entry["ddl"]), tuple(entry["order"]), entry["format"])
+            for name, entry in self._manifest["tables"].items()
+        ]
+
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
@@ -66,14 +85,17 @@ class Warehouse:
         return self._manifest["tables"][table.name]["rows"] if self.has(table) else 0
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table now, for tools that read its files directly."""
+        """The folders that hold the table now, oldest first, for tools that read its files."""
         if not self.has(table):
-            raise LookupError(f"{self.root} has no table {table.name}")
+            raise MissingTableError(f"{self.root} has no table {table.name}")
         return [f"{self.root}/{name}" for name in self._manifest["tables"][table.name]["folders"]]
 
     def read(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(table.schema).format(table.file_format)
-        return reader.load(self.folders(table))
+        return self.spark.read.load(self.folders(table), table.file_format, table.schema)
+
+    def read_last_written(self, table: Table) -> DataFrame:
+        """The rows of the latest append that had any, or all if the table was replaced since."""
+        return self.spark.read.load(self.folders(table)[-1], table.file_format, table.schema)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table, or no rows if nothing has been written to it yet."""
@@ -93,6 +115,9 @@ class Warehouse:
     def replace(self, tables: Tables) -> RowCounts:
         return self.update(replace=tables)
 
+    def append(self, tables: Tables) -> RowCounts:
+        return self.update(append=tables)
+
     def copy_from(self, source: Source, *tables: Table) -> RowCounts:
         """Take over those of the tables that this warehouse doesn't have yet."""
         missing = {table: source.read(table) for table in tables if not self.has(table)}
@@ -128,12 +153,12 @@ class Warehouse:
         outcome: Any = None,
     ) -> None:
         """Make written segments visible, and record that they hold ``batch``."""
+        replace, append = replace or {}, append or {}
         manifest = copy.deepcopy(self._manifest)
         manifest["version"] += 1
-        for table, segment in (replace or {}).items():
-            manifest["tables"][table.name] = {"folders": [segment.folder], "rows": segment.rows}
-        for table, segment in (append or {}).items():
-            entry = manifest["tables"].setdefault(table.name, {"folders": [], "rows": 0})
+        manifest["tables"].update({table.name: _empty_entry(table) for table in replace})
+        for table, segment in {**replace, **append}.items():
+            entry = manifest["tables"].setdefault(table.name, _empty_entry(table))
             if segment.rows or not entry["folders"]:
                 entry["folders"].append(segment.folder)
                 entry["rows"] += segment.rows
@@ -165,6 +190,6 @@ class Warehouse:
         return Segment(folder, written.get["rows"])
 
 
-def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
-    """The warehouse at ``root``, or without one a new one that lasts as long as the application."""
-    return Warehouse(spark, root or scratch_path(spark, "warehouse"))
+def _empty_entry(table: Table) -> dict[str, Any]:
+    layout = {"ddl": table.ddl, "order": table.order, "format": table.file_format}
+    return {**layout, "folders": [], "rows": 0}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.star.entities import Entity, cleaned_sales, keyed_sales
+from tillhouse.star.entities import Entity, cleaned_sales
 
 
 def dimension(raw_sales: DataFrame, entity: Entity) -> DataFrame:
@@ -29,7 +29,7 @@ def dimension(raw_sales: DataFrame, entity: Entity) -> DataFrame:
 def newest_members(raw_sales: DataFrame, entity: Entity) -> DataFrame:
     """One row per key, wholly from its newest line; on one day the greatest values win."""
     newest = F.max(F.struct("sale_date", *entity.wide_columns.values())).alias("member")
-    return _as_dimension(keyed_sales(raw_sales).groupBy(entity.key).agg(newest), entity)
+    return _as_dimension(cleaned_sales(raw_sales).groupBy(entity.key_column()).agg(newest), entity)
 
 
 def date_dimension(raw_sales: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.text import clean_text, content_key
+from tillhouse.functions.text import clean_text, content_key, key_text
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,17 @@ class Entity:
         """The wide columns outside the key, which can differ between a member's lines."""
         return [column for column in self.wide_columns.values() if column not in self.identity]
 
+    def key_text(self) -> Column:
+        return key_text(f"trim(CAST({name} AS STRING))" for name in self.identity)
+
     def key_column(self) -> Column:
-        """The key of a cleaned wide row."""
-        return content_key(self.identity).alias(self.key)
+        """The key of a wide row, which is the same whether or not the row has been cleaned."""
+        return content_key(self.key_text()).alias(self.key)
+
+    def lookup(self, dimension: DataFrame, *columns: str) -> DataFrame:
+        """The dimension's key and some of its columns, under their names in the wide table."""
+        named = (f"{column} AS {self.wide_columns[column]}" for column in columns)
+        return dimension.selectExpr(self.key, *named)
 
 
 CUSTOMER = Entity(
@@ -130,9 +139,14 @@ def cleaned_sales(raw_sales: DataFrame) -> DataFrame:
 
 
 def keyed_sales(raw_sales: DataFrame) -> DataFrame:
-    """Cleaned wide rows with the five content keys and the date key.
-
-    Spark reads and hashes only what the caller goes on to use.
-    """
-    keys = [entity.key_column() for entity in ENTITIES]
-    return cleaned_sales(raw_sales).select("*", *keys, date_key("sale_date").alias("date_key"))
+    """Cleaned wide rows with the five content keys and the date key."""
+    # Spelled out one by one beside 50 columns, the hashes would generate a method too large for
+    # the JVM to compile. Applied to an array, they let Spark split that method up.
+    hashes = F.transform(F.array(*(entity.key_text() for entity in ENTITIES)), content_key)
+    keys = {entity.key: F.col("_keys")[index] for index, entity in enumerate(ENTITIES)}
+    return (
+        cleaned_sales(raw_sales)
+        .withColumn("_keys", hashes)
+        .withColumns({**keys, "date_key": date_key("sale_date")})
+        .drop("_keys")
+    )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_key
 from tillhouse.operators.numbering import number_rows
 from tillhouse.schemas import FACT_SALES
-from tillhouse.star.entities import ENTITIES, keyed_sales
+from tillhouse.star.entities import ENTITIES
 
 # The order of sale keys. With the tie breaks it covers every column, so reruns agree.
 SALE_ORDER = (
@@ -23,6 +25,8 @@ TIE_BREAKS = (*(entity.key for entity in ENTITIES), "product_price")
 
 def facts(raw_sales: DataFrame, after: int = 0) -> DataFrame:
     """Every line with its dimension keys and a sale key, running on from ``after`` without gaps."""
-    lines = keyed_sales(raw_sales).withColumnRenamed("id", "source_row_id")
-    unnumbered = lines.select(*SALE_ORDER, *TIE_BREAKS)
+    keys = {entity.key: entity.key_column() for entity in ENTITIES}
+    unnumbered = raw_sales.withColumns(
+        {"source_row_id": F.col("id"), "date_key": date_key("sale_date"), **keys}
+    ).select(*SALE_ORDER, *TIE_BREAKS)
     return FACT_SALES.shape(number_rows(unnumbered, "sale_key", SALE_ORDER, TIE_BREAKS, after))

@@ -26,11 +26,10 @@ def dimension_tables(raw_sales: DataFrame) -> Tables:
 def write_star(source: Source, target: Store) -> RowCounts:
     """Replace the star in ``target`` with one built from the wide table of ``source``."""
     raw_sales = source.read(RAW_SALES)
-    rows_read = raw_sales.count()
-    if not rows_read:
+    if raw_sales.isEmpty():
         raise NoSalesError(f"{RAW_SALES.name} has no rows")
     written = target.replace({**dimension_tables(raw_sales), FACT_SALES: facts(raw_sales)})
-    log.info("read %d sale lines and wrote %s", rows_read, written)
+    log.info("read %d sale lines and wrote %s", written[FACT_SALES.name], written)
     return written
 
 

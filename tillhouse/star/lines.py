@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.hot_keys import spread_join
+from tillhouse.schemas import DIM_DATES, FACT_SALES
 from tillhouse.sources.store import Source
 from tillhouse.star.entities import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
 
@@ -25,21 +25,25 @@ def dated(rows: DataFrame, dim_dates: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(dim_dates.select("date_key", "date")), "date_key")
 
 
-def with_category(rows: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """The rows with ``product_category``; a missing product counts as having none."""
-    return look_up(rows, dim_products, product_category="category")
+def described(lines: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """Every fact row with the columns of the lookups, null where one lacks the row's key."""
+    return spread_join(lines, *lookups, spread_by="sale_key")
+
+
+def with_category(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The fact rows with ``product_category``; a missing product counts as having none."""
+    return described(lines, PRODUCT.lookup(dim_products, "category"))
 
 
 def flatten(star: Source) -> DataFrame:
     """Every line once, with the readable columns of all six dimensions in place of its keys."""
-    lines = look_up(
-        star.read(schemas.FACT_SALES), star.read(schemas.DIM_DATES), "weekday", sale_date="date"
-    )
-    added = []
-    for entity, columns in READABLE_COLUMNS.items():
-        renamed = {f"{entity.name}_{column}": column for column in columns}
-        lines = look_up(lines, star.read(entity.table), **renamed)
-        added += renamed
-    return lines.select(
-        "sale_key", "sale_date", "weekday", *added, "sale_quantity", "sale_total_price"
-    )
+    lookups = [
+        star.read(DIM_DATES).select("date_key", F.col("date").alias("sale_date"), "weekday"),
+        *(
+            entity.lookup(star.read(entity.table), *columns)
+            for entity, columns in READABLE_COLUMNS.items()
+        ),
+    ]
+    added = [name for lookup in lookups for name in lookup.columns[1:]]
+    lines = described(star.read(FACT_SALES), *lookups)
+    return lines.select("sale_key", *added, "sale_quantity", "sale_total_price")

@@ -1,12 +1,11 @@
-"""Star schema jobs over a folder of Parquet tables."""
+"""Star schema jobs over the tables at an address."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import RAW_SALES
-from tillhouse.sources.extract import Extract
-from tillhouse.sources.warehouse import open_warehouse
+from tillhouse.sources.addresses import open_source, open_store, read_table
 from tillhouse.star import entities, snowflake
 from tillhouse.star.dimensions import date_dimension, dimension
 from tillhouse.star.facts import facts
@@ -14,62 +13,62 @@ from tillhouse.star.job import star_summary, write_star
 from tillhouse.star.lines import flatten
 
 
-def clean_keyed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_keyed_sales(spark: SparkSession, source: str) -> DataFrame:
     """The wide table with cleaned text, the five content keys and the date key."""
-    return entities.keyed_sales(Extract(spark, data_dir).read(RAW_SALES))
+    return entities.keyed_sales(read_table(spark, source, RAW_SALES))
 
 
-def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_customers(spark: SparkSession, source: str) -> DataFrame:
     """The customer dimension of the wide table."""
-    return dimension(Extract(spark, data_dir).read(RAW_SALES), entities.CUSTOMER)
+    return dimension(read_table(spark, source, RAW_SALES), entities.CUSTOMER)
 
 
-def build_dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_sellers(spark: SparkSession, source: str) -> DataFrame:
     """The seller dimension of the wide table."""
-    return dimension(Extract(spark, data_dir).read(RAW_SALES), entities.SELLER)
+    return dimension(read_table(spark, source, RAW_SALES), entities.SELLER)
 
 
-def build_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_products(spark: SparkSession, source: str) -> DataFrame:
     """The product dimension of the wide table."""
-    return dimension(Extract(spark, data_dir).read(RAW_SALES), entities.PRODUCT)
+    return dimension(read_table(spark, source, RAW_SALES), entities.PRODUCT)
 
 
-def build_dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_stores(spark: SparkSession, source: str) -> DataFrame:
     """The store dimension of the wide table."""
-    return dimension(Extract(spark, data_dir).read(RAW_SALES), entities.STORE)
+    return dimension(read_table(spark, source, RAW_SALES), entities.STORE)
 
 
-def build_dim_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_suppliers(spark: SparkSession, source: str) -> DataFrame:
     """The supplier dimension of the wide table."""
-    return dimension(Extract(spark, data_dir).read(RAW_SALES), entities.SUPPLIER)
+    return dimension(read_table(spark, source, RAW_SALES), entities.SUPPLIER)
 
 
-def build_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_dates(spark: SparkSession, source: str) -> DataFrame:
     """The date dimension of the wide table."""
-    return date_dimension(Extract(spark, data_dir).read(RAW_SALES))
+    return date_dimension(read_table(spark, source, RAW_SALES))
 
 
-def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fact_sales(spark: SparkSession, source: str) -> DataFrame:
     """The fact table of the wide table, with sale keys from 1."""
-    return facts(Extract(spark, data_dir).read(RAW_SALES))
+    return facts(read_table(spark, source, RAW_SALES))
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the seven star tables and list their sizes and key ranges."""
-    warehouse = open_warehouse(spark, target)
-    write_star(Extract(spark, data_dir), warehouse)
-    return star_summary(warehouse)
+    store = open_store(spark, target)
+    write_star(open_source(spark, source), store)
+    return star_summary(store)
 
 
 def build_snowflake_places(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Write shared city and country tables and list where each store and supplier lies."""
-    warehouse = open_warehouse(spark, target)
-    warehouse.replace(snowflake.snowflake_tables(Extract(spark, data_dir)))
-    return snowflake.member_places(warehouse)
+    store = open_store(spark, target)
+    store.replace(snowflake.snowflake_tables(open_source(spark, source)))
+    return snowflake.member_places(store)
 
 
-def flatten_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_star(spark: SparkSession, source: str) -> DataFrame:
     """Every sale line with readable columns from all six dimensions."""
-    return flatten(Extract(spark, data_dir))
+    return flatten(open_source(spark, source))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.text import content_key
-from tillhouse.operators.joins import look_up, union_all
+from tillhouse.functions.text import content_key, key_text
+from tillhouse.operators.hot_keys import spread_join
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import TEXT, Required, Table, columns, joined
 from tillhouse.sources.store import Source, Tables
 from tillhouse.star.entities import STORE, SUPPLIER, Entity
@@ -49,15 +50,14 @@ def member_places(snowflake: Source) -> DataFrame:
         )
         for entity, table in MEMBER_TABLES.items()
     )
-    in_cities = look_up(members, snowflake.read(CITIES), "city", "country_key")
-    return look_up(in_cities, snowflake.read(COUNTRIES), "country").select(
-        "member_type", "member_key", "city_key", "country_key", "city", "country"
-    )
+    for places in (CITIES, COUNTRIES):
+        members = spread_join(members, snowflake.read(places), spread_by="member_key")
+    return members.select("member_type", "member_key", "city_key", "country_key", "city", "country")
 
 
 def _with_place_keys(members: DataFrame) -> DataFrame:
     return (
         members.withColumns({name: F.nullif(name, F.lit("")) for name in ("city", "country")})
-        .withColumn("country_key", content_key(["country"]))
-        .withColumn("city_key", content_key(["country_key", "city"]))
+        .withColumn("country_key", content_key(key_text(["country"])))
+        .withColumn("city_key", content_key(key_text(["country_key", "city"])))
     )

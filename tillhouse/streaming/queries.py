@@ -1,4 +1,4 @@
-"""Streaming jobs replayed over a folder of Parquet tables, with a stop between deliveries."""
+"""Streaming jobs replayed over the tables at an address, with one stop and restart."""
 
 from __future__ import annotations
 
@@ -6,46 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.measures import money
 from tillhouse.schemas import DIM_CUSTOMERS
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.addresses import open_source
 from tillhouse.streaming import records, sales
 from tillhouse.streaming.runner import replay
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Load CSV records as they arrive, and list what each file gave."""
-    return records.ingested_files(replay(records.csv_ingest(), Extract(spark, data_dir)))
+    return records.ingested_files(replay(records.csv_ingest(), open_source(spark, source)))
 
 
-def stream_late_sale_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_sale_routing(spark: SparkSession, source: str) -> DataFrame:
     """Close each day after 30 days, and list its timely and its late sales."""
-    return records.daily_timeliness(replay(records.late_sale_routing(), Extract(spark, data_dir)))
+    return records.daily_timeliness(replay(records.late_sale_routing(), open_source(spark, source)))
 
 
-def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_load(spark: SparkSession, source: str) -> DataFrame:
     """Grow a star from a stream of wide rows, and list its members with their lines."""
-    return sales.member_line_counts(replay(sales.star_load(), Extract(spark, data_dir)))
+    return sales.member_line_counts(replay(sales.star_load(), open_source(spark, source)))
 
 
-def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_sales(spark: SparkSession, source: str) -> DataFrame:
     """Drop resent lines from a stream, and return the table of first occurrences."""
-    warehouse = replay(sales.distinct_sales(), Extract(spark, data_dir))
+    warehouse = replay(sales.distinct_sales(), open_source(spark, source))
     return warehouse.read_or_empty(sales.DISTINCT_SALES)
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
     """Keep monthly figures from a stream, and return their table."""
-    warehouse = replay(sales.monthly_sales(), Extract(spark, data_dir))
+    warehouse = replay(sales.monthly_sales(), open_source(spark, source))
     return warehouse.read_or_empty(sales.MONTHLY_SALES)
 
 
-def stream_store_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_sliding_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Keep each store's revenue over sliding four-week windows, and return their table."""
-    warehouse = replay(sales.store_sliding_revenue(), Extract(spark, data_dir))
+    warehouse = replay(sales.store_sliding_revenue(), open_source(spark, source))
     return warehouse.read_or_empty(sales.STORE_WINDOWS)
 
 
-def stream_new_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_customer_sales(spark: SparkSession, source: str) -> DataFrame:
     """Split streaming sales between known and new customers, by month and country."""
-    source = Extract(spark, data_dir)
-    warehouse = replay(sales.new_customer_sales(source.read(DIM_CUSTOMERS)), source)
+    stored = open_source(spark, source)
+    warehouse = replay(sales.new_customer_sales(stored.read(DIM_CUSTOMERS)), stored)
     return warehouse.read_or_empty(sales.CUSTOMER_MIX).withColumn("revenue", money("revenue"))

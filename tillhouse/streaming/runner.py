@@ -7,29 +7,39 @@ skipped, so every file takes effect exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+import posixpath
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import Table
 from tillhouse.session import session_settings
-from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.addresses import open_warehouse
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import Source
-from tillhouse.sources.warehouse import Batch, Warehouse, open_warehouse
+from tillhouse.sources.warehouse import Batch, Warehouse
+
+# By default Spark silently passes over a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``prepare`` transforms the stream of ``source`` rows, and ``commit`` stores each batch."""
+    """A job over a stream of ``source`` rows, of which it ``uses`` some or all columns.
+
+    ``prepare`` transforms the stream, and ``commit`` stores each batch of the result.
+    """
 
     name: str
     source: Table
     commit: Callable[[DataFrame, Warehouse, Batch], object]
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    uses: Sequence[str] = ("*",)
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
 
@@ -40,18 +50,22 @@ class StreamJob:
         *,
         every: str | None = None,
         files_per_batch: int | None = None,
+        file_pattern: str = "*",
     ) -> StreamingQuery:
         """Take up the Parquet files below ``inbox`` where the last run left off.
 
         With an interval such as ``every="1 minute"`` the job keeps watching. Without, it stops
-        once it has caught up.
+        once it has caught up. Files whose names don't fit ``file_pattern`` wait for a later run.
         """
-        reader = warehouse.spark.readStream.schema(self.source.schema)
+        options = {"recursiveFileLookup": True, "pathGlobFilter": file_pattern}
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            options["maxFilesPerTrigger"] = files_per_batch
+        reader = warehouse.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **options)
+        stream = reader.schema(self.source.schema).parquet(inbox).select(*self.uses)
 
         def commit_once(rows: DataFrame, number: int) -> None:
             batch = Batch(self.name, number)
+            warehouse.reload()
             if warehouse.contains(batch):
                 # Spark saves a batch's state only if the batch is read to its end.
                 rows.write.format("noop").mode("overwrite").save()
@@ -61,7 +75,7 @@ class StreamJob:
         # A stream copies the session's settings as it starts, so they can be put back at once.
         with session_settings(warehouse.spark, self.settings):
             return (
-                self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
+                self.prepare(stream)
                 .writeStream.outputMode(self.output_mode)
                 .foreachBatch(commit_once)
                 .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
@@ -70,21 +84,25 @@ class StreamJob:
             )
 
 
-def replay(job: StreamJob, source: Source, deliveries: int = 3) -> Warehouse:
+def replay(job: StreamJob, source: Source, batches: int = 3) -> Warehouse:
     """Feed a stored table through the job into a new warehouse, to see what the job makes of it.
 
-    The rows arrive in several deliveries. The job stops after each and resumes for the next.
+    The job stops after the first file, resumes from its checkpoint and takes the other files in
+    the remaining batches.
     """
-    spark = source.spark
-    pending, inbox = (Folder(spark, scratch_path(spark, name)) for name in ("pending", "inbox"))
-    delivery = F.monotonically_increasing_id() % deliveries
-    rows = source.read(job.source).withColumn("delivery", delivery)
-    rows.write.partitionBy("delivery").parquet(pending.uri)
-
-    inbox.create()
-    root = open_warehouse(spark, None).root
-    for number in range(deliveries):
-        if pending.has(f"delivery={number}"):
-            pending.move(f"delivery={number}", inbox.child(str(number)))
-            job.start(inbox.uri, Warehouse(spark, root)).awaitTermination()
-    return Warehouse(spark, root)
+    warehouse = open_warehouse(source.spark, None)
+    first, *others = _files_of(source.read(job.source).select(*job.uses), at_least=batches)
+    inbox, name = posixpath.split(first)
+    job.start(inbox, warehouse, file_pattern=re.sub(r"\W", r"\\\g<0>", name)).awaitTermination()
+    per_batch = math.ceil(len(others) / max(batches - 1, 1))
+    job.start(inbox, warehouse, files_per_batch=per_batch).awaitTermination()
+    return warehouse
+
+
+def _files_of(rows: DataFrame, at_least: int) -> list[str]:
+    """Files in one folder that hold the rows: their own if there are enough, or else a copy's."""
+    files = rows.inputFiles()
+    if len(files) < at_least or len({posixpath.dirname(path) for path in files}) > 1:
+        pieces = at_least * rows.sparkSession.sparkContext.defaultParallelism
+        files = stage(rows, maxRecordsPerFile=math.ceil(rows.count() / pieces)).inputFiles()
+    return sorted(unquote(path) for path in files)

@@ -6,8 +6,10 @@ The state of the figures grows with the calendar, not with the volume of sales.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,11 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Batch, Warehouse
-from tillhouse.star.entities import keyed_sales
+from tillhouse.star.entities import CUSTOMER, STORE
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.streaming.tables import with_rows_replaced, with_totals_added
 
 WINDOW_WEEKS = 4
-COPY_SALTS = 64
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -101,13 +102,19 @@ def distinct_sales() -> StreamJob:
     """Append each cleaned line the first time it comes, however much later a copy follows.
 
     The state holds digests, on disk. Streaming deduplication doesn't combine rows before its
-    shuffle, so a salted pass thins out a flood of one line before all its copies meet.
+    shuffle, so each task first drops the copies that it sees itself. A flood of one line then
+    never reaches the single task that holds its digest.
     """
 
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            digests = rows.column("digest")
+            yield rows.take(pc.index_in(digests.unique(), digests))
+
     def prepare(raw_sales: DataFrame) -> DataFrame:
-        keys = {"digest": row_digest(RAW_SALES.columns), "salt": F.spark_partition_id() % COPY_SALTS}
-        keyed = clean_text(raw_sales).withColumns(keys)
-        return keyed.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).drop(*keys)
+        keyed = clean_text(raw_sales).withColumn("digest", row_digest(RAW_SALES.columns))
+        thinned = keyed.mapInArrow(without_nearby_copies, keyed.schema)
+        return thinned.dropDuplicates(["digest"]).drop("digest")
 
     def commit(first_seen: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
         warehouse.update(append={DISTINCT_SALES: first_seen}, batch=batch)
@@ -127,7 +134,8 @@ def monthly_sales() -> StreamJob:
             average_bill().alias("average_order_value"),
         )
 
-    return _running_figures(MONTHLY_SALES, ["period_start"], prepare)
+    uses = ["sale_date", "sale_quantity", "sale_total_price"]
+    return _running_figures(MONTHLY_SALES, ["period_start"], prepare, uses)
 
 
 def store_sliding_revenue() -> StreamJob:
@@ -136,8 +144,10 @@ def store_sliding_revenue() -> StreamJob:
     def prepare(raw_sales: DataFrame) -> DataFrame:
         monday = F.date_sub("sale_date", F.weekday("sale_date"))
         starts = F.array(*(F.date_sub(monday, 7 * back) for back in range(WINDOW_WEEKS)))
-        lines = keyed_sales(raw_sales.where(F.col("sale_date").isNotNull())).select(
-            "store_key", "sale_total_price", F.explode(starts).alias("window_start")
+        lines = (
+            raw_sales.where(F.col("sale_date").isNotNull())
+            .select(STORE.key_column(), "sale_date", "sale_total_price")
+            .withColumn("window_start", F.explode(starts))
         )
         return lines.groupBy("store_key", "window_start").agg(
             F.date_add("window_start", 7 * WINDOW_WEEKS).alias("window_end"),
@@ -145,7 +155,8 @@ def store_sliding_revenue() -> StreamJob:
             money(F.sum("sale_total_price")).alias("revenue"),
         )
 
-    return _running_figures(STORE_WINDOWS, ["store_key", "window_start"], prepare)
+    uses = [*STORE.identity, "sale_date", "sale_total_price"]
+    return _running_figures(STORE_WINDOWS, ["store_key", "window_start"], prepare, uses)
 
 
 def new_customer_sales(dim_customers: DataFrame) -> StreamJob:
@@ -158,8 +169,8 @@ def new_customer_sales(dim_customers: DataFrame) -> StreamJob:
 
     def prepare(raw_sales: DataFrame) -> DataFrame:
         month = month_start("sale_date").alias("period_start")
-        return keyed_sales(raw_sales).select(
-            "customer_key", month, "customer_country", "sale_total_price"
+        return clean_text(raw_sales).select(
+            CUSTOMER.key_column(), month, "customer_country", "sale_total_price"
         )
 
     def commit(lines: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
@@ -170,11 +181,15 @@ def new_customer_sales(dim_customers: DataFrame) -> StreamJob:
         totals = with_totals_added(warehouse.read_or_empty(CUSTOMER_MIX), added, keys)
         warehouse.update(replace={CUSTOMER_MIX: totals}, batch=batch)
 
-    return StreamJob("new_customer_sales", RAW_SALES, commit, prepare)
+    uses = [*CUSTOMER.identity, "sale_date", "sale_total_price"]
+    return StreamJob("new_customer_sales", RAW_SALES, commit, prepare, uses)
 
 
 def _running_figures(
-    table: Table, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    table: Table,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    uses: Sequence[str],
 ) -> StreamJob:
     """A job that upserts into ``table`` the groups that each batch changes."""
 
@@ -182,4 +197,4 @@ def _running_figures(
         current = with_rows_replaced(warehouse.read_or_empty(table), changed, keys)
         warehouse.update(replace={table: current}, batch=batch)
 
-    return StreamJob(table.name, RAW_SALES, commit, aggregate, output_mode="update")
+    return StreamJob(table.name, RAW_SALES, commit, aggregate, uses, output_mode="update")

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import union_all
 
 
 def with_rows_replaced(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert ``changed`` into ``stored``, reading it once, as the output of a stateful stream needs."""
+    """Upsert ``changed`` into ``stored``, reading it only once, as stateful streams require."""
     both = union_all([stored.withColumn("_age", F.lit(1)), changed.withColumn("_age", F.lit(0))])
     newest = (F.min_by(name, "_age").alias(name) for name in stored.columns if name not in keys)
     return both.groupBy(*keys).agg(*newest)

@@ -54,9 +54,9 @@ def average_bill() -> Column:
     return or_zero(ratio("revenue", "bills"))
 
 
-def revenue_share(fact_sales: DataFrame) -> Column:
-    """``revenue`` as a share of that of all lines, which costs a scan of one narrow column."""
-    return ratio(or_zero("revenue"), fact_sales.agg(F.sum("sale_total_price")).scalar())
+def revenue_share(groups: DataFrame) -> Column:
+    """``revenue`` as a share of its sum over ``groups``, which this reads once more."""
+    return ratio(or_zero("revenue"), groups.agg(F.sum("revenue")).scalar())
 
 
 def varies(value: Column | str) -> Column:

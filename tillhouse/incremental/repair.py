@@ -33,7 +33,9 @@ def restore_members(fact_sales: DataFrame, raw_sales: DataFrame, warehouse: Ware
         for entity in ENTITIES
     }
     found[DIM_DATES] = _missing_dates(orphans[DIM_DATES], warehouse.read(DIM_DATES))
-    warehouse.append(found)
+    written = warehouse.write(found)
+    if any(segment.rows for segment in written.values()):
+        warehouse.commit(append=written)
     return union_all(_outcome(table, keys, warehouse) for table, keys in orphans.items())
 
 

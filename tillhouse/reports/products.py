@@ -10,6 +10,7 @@ from tillhouse.operators.groups import with_group_figures
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import dense_rank, top_ranks
 from tillhouse.schemas import REPORT_PRODUCT_SALES
+from tillhouse.sources.scratch import stage
 
 # Best-selling means most units; revenue settles ties.
 BEST_SELLING = ("quantity", "revenue")
@@ -66,17 +67,17 @@ def top_products(fact_sales: DataFrame, dim_products: DataFrame, ranks: int = 10
     )
 
 
-def category_revenue(fact_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Totals and revenue share per category. Products without one form a group of their own."""
-    return (
-        products_sold(fact_sales, dim_products)
-        .groupBy("product_category")
-        .agg(F.count(F.lit(1)).alias("product_count"), *summed("quantity", "revenue"))
-        .select(
-            "product_category",
-            "product_count",
-            or_zero("quantity").alias("total_quantity_sold"),
-            money("revenue").alias("total_revenue"),
-            revenue_share(fact_sales).alias("revenue_share"),
+def category_revenue(sold: DataFrame) -> DataFrame:
+    """Totals and revenue share of ``products_sold`` per category; none is a group of its own."""
+    categories = stage(
+        sold.groupBy("product_category").agg(
+            F.count(F.lit(1)).alias("product_count"), *summed("quantity", "revenue")
         )
     )
+    return categories.select(
+        "product_category",
+        "product_count",
+        or_zero("quantity").alias("total_quantity_sold"),
+        money("revenue").alias("total_revenue"),
+        revenue_share(categories).alias("revenue_share"),
+    )

@@ -68,7 +68,7 @@ def top_products(spark: SparkSession, source: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Revenue and its share per product category."""
-    return products.category_revenue(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
+    return products.category_revenue(_products_sold(spark, source))
 
 
 def product_rating_reviews(spark: SparkSession, source: str) -> DataFrame:

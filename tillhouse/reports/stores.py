@@ -20,6 +20,7 @@ from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import dense_rank, top_ranks
 from tillhouse.operators.quantiles import quantile, value_positions
 from tillhouse.schemas import REPORT_STORE_SALES
+from tillhouse.sources.scratch import stage
 
 
 def store_report(fact_sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
@@ -65,19 +66,19 @@ def sales_by_place(fact_sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
         .when(F.grouping("store_city") == 1, "country")
         .otherwise("city")
     )
-    return (
+    places = stage(
         _store_totals(fact_sales, dim_stores)
         .rollup("store_country", "store_city")
         .agg(level.alias("level"), F.count(F.lit(1)).alias("stores"), *summed("lines", "revenue"))
-        .select(
-            "level",
-            "store_country",
-            "store_city",
-            F.col("stores").alias("store_count"),
-            F.col("lines").alias("orders_count"),
-            money("revenue").alias("revenue"),
-            revenue_share(fact_sales).alias("revenue_share"),
-        )
+    )
+    return places.select(
+        "level",
+        "store_country",
+        "store_city",
+        F.col("stores").alias("store_count"),
+        F.col("lines").alias("orders_count"),
+        money("revenue").alias("revenue"),
+        revenue_share(places.where(F.col("level") == "all")).alias("revenue_share"),
     )
 
 

@@ -17,6 +17,7 @@ from tillhouse.operators.groups import with_group_figures
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import dense_rank, top_ranks
 from tillhouse.schemas import REPORT_SUPPLIER_SALES
+from tillhouse.sources.scratch import stage
 
 
 def supplier_report(fact_sales: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
@@ -53,17 +54,17 @@ def top_suppliers(fact_sales: DataFrame, dim_suppliers: DataFrame, ranks: int =
 
 def sales_by_country(fact_sales: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
     """Totals and revenue share per supplier country; no country is a group of its own."""
-    return (
+    countries = stage(
         _described(_supplier_totals(fact_sales), dim_suppliers)
         .groupBy("supplier_country")
         .agg(F.count(F.lit(1)).alias("supplier_count"), *summed("quantity", "revenue"))
-        .select(
-            "supplier_country",
-            "supplier_count",
-            or_zero("quantity").alias("total_quantity_sold"),
-            money("revenue").alias("total_revenue"),
-            revenue_share(fact_sales).alias("revenue_share"),
-        )
+    )
+    return countries.select(
+        "supplier_country",
+        "supplier_count",
+        or_zero("quantity").alias("total_quantity_sold"),
+        money("revenue").alias("total_revenue"),
+        revenue_share(countries).alias("revenue_share"),
     )
 
 

@@ -7,29 +7,27 @@ quotes precedes it in its file; that is counted within each split and carried ov
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.schemas import CSV_RECORDS
+from tillhouse.sources.files import Folder
 
 # A split with this much text in which no record starts lies behind a quote that was never closed.
 RUNAWAY_BYTES = 32 * 1024 * 1024
 
 
-def read_csv_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The records of all files at or below ``paths``; a file's ``folder`` is its parent's URI.
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files in or below ``folder``; a file's ``folder`` is its parent's URI.
 
     Lines end in LF or CRLF. A file that isn't named ``*.csv`` gives one empty record 0, so that
     audits see it. Like every Spark source this skips empty files and names that begin with ``.`` or
     ``_``. If there is no file at all, ``FileNotFoundError`` is raised.
     """
-    files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    if files.isEmpty():
-        raise FileNotFoundError(f"no files to load in {paths}")
-    lines = files.select(
+    if not Folder(spark, folder).has_files():
+        raise FileNotFoundError(f"no files to load in {folder}")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -31,6 +31,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def has_files(self) -> bool:
+        """Whether there is any file at any depth."""
+        return self._fs.exists(self._path) and self._fs.listFiles(self._path, True).hasNext()
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._entry(name))
         try:

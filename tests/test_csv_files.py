@@ -17,8 +17,10 @@ from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv_records
 
 
-@pytest.fixture(scope="module")
-def small_splits(spark):
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """A session in which every file counts as large and is cut into many splits."""
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
     return session_with(spark, {"spark.sql.files.maxPartitionBytes": "97"})
 
 
@@ -28,13 +30,14 @@ def write_file(path: Path, *records: str, line_end: str = "\n") -> None:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_survive_any_split_of_their_file(small_splits, tmp_path, line_end):
+@pytest.mark.parametrize("session", ["spark", "small_splits"])
+def test_records_are_the_same_however_their_file_is_read(request, session, tmp_path, line_end):
     fields = ["", "a", '""', '"x,""y"""', '"l1\nl2"', '"l1\r\n\n"', "é\U0001f43e", "back\\"]
     chance = random.Random(6)
     records = [",".join(chance.choices(fields, k=chance.randint(1, 4))) for _ in range(150)]
     records.insert(70, '"' + "longer than a split\n" * 30 + '"')
     write_file(tmp_path / "a b+c%20.csv", *records, line_end=line_end)
-    found = read_csv_records(small_splits, str(tmp_path))
+    found = read_csv_records(request.getfixturevalue(session), str(tmp_path))
     assert by_key(found, "record_no", "file_name", "record_text") == {
         number: ("a b+c%20.csv", text) for number, text in enumerate(records)
     }
@@ -49,6 +52,13 @@ def test_an_unclosed_quote_does_not_gather_the_rest_of_a_file(small_splits, tmp_
     assert max(map(len, texts.values())) < 200
 
 
+def test_a_record_may_hold_any_number_of_quotes_and_end_unclosed(spark, tmp_path):
+    records = ['"' + '""\n' * 50_000 + '"', 'last,"cut\noff']
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    texts = by_key(read_csv_records(spark, str(tmp_path)), "record_no", "record_text")
+    assert texts == dict(enumerate(records))
+
+
 def test_values_are_loaded_as_written(spark, tmp_path, warehouse):
     line = csv_line(
         id=" +7 ",

@@ -39,6 +39,11 @@ def test_dense_rank_of_one_value_that_spans_all_ranges(cluster_like):
     assert [row.rank for row in dense_rank(rows, "rank", ["x"]).collect()] == [1] * 200
 
 
+def test_every_task_ranks_about_equally_many_rows_of_a_hot_value(cluster_like):
+    rows = cluster_like.range(20_000, numPartitions=16).selectExpr("if(id % 2 = 0, 5, id) AS x")
+    assert largest_partition_share(dense_rank(rows, "rank", ["x"])) < 0.3
+
+
 @pytest.mark.parametrize("ranks", [1, 3, 100])
 def test_top_ranks_keeps_all_ties(scores, ranks):
     window = Window.orderBy(F.desc_nulls_last("x"), F.desc_nulls_last("y"))

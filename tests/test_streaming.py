@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, by_key
+from tests.support import HEADER, arrow_table, assert_matches_sql, by_key, csv_line
 from tillhouse.definitions import sql_definitions
 from tillhouse.schemas import FACT_SALES, RAW_SALES
 from tillhouse.sources.extract import Extract
@@ -78,6 +78,18 @@ def test_a_file_that_was_written_years_ago_still_corrects_its_month(tmp_path, wa
     assert months == {date(2024, 3, 1): 5.0}
 
 
+def test_real_csv_files_are_loaded_once_as_they_arrive(tmp_path, warehouse):
+    inbox, job = tmp_path / "in", records.on_csv_files(records.csv_ingest())
+    inbox.mkdir()
+    # The records are made up for the test, and the second is damaged on purpose.
+    content = "\n".join([HEADER, csv_line(product_name='"two\nlines"'), csv_line(id="x")])
+    for name, text in {"a [1] 5%.csv": content, "empty.csv": "", "b.csv": content}.items():
+        (inbox / name).write_text(text)
+        job.start(str(inbox), warehouse).awaitTermination()
+    counts = by_key(records.ingested_files(warehouse), "file_name", "loaded_rows", "rejected_rows")
+    assert counts == {"a [1] 5%.csv": (1, 1), "b.csv": (1, 1)}
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "stage", lambda *_, **__: pytest.fail("the table was copied"))
     extract = tmp_path / "an extract"

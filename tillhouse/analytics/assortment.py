@@ -98,10 +98,12 @@ def product_communities(
     is no sign of belonging together. A product without such a link is a community alone. A
     community is named by its least product key and comes with its size and revenue.
     """
-    found = communities(_baskets(fact_sales).pairs, resolution).toDF("product_key", "found")
+    # Products travel as 64-bit hashes. A collision would only put two of them in one community.
+    links = _baskets(fact_sales).pairs.select(F.xxhash64("item_a"), F.xxhash64("item_b"), "shared")
+    products = product_totals(fact_sales).withColumn("node", F.xxhash64("product_key"))
     members = stage(
-        look_up(product_totals(fact_sales), found, "found").select(
-            "product_key", "revenue", F.coalesce("found", "product_key").alias("community")
+        look_up(products, communities(links, resolution), "community").select(
+            "product_key", "revenue", F.coalesce("community", "node").alias("community")
         )
     )
     grouped = with_group_figures(

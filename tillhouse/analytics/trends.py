@@ -19,7 +19,8 @@ def sales_cube(
     """Totals and exact distinct customers for every subset of year, category and store country.
 
     ``rolled_up`` tells a subtotal from a real null: it adds 4, 2 and 1 for the axes left out. Lines
-    are reduced to one row per cell and customer before the cube multiplies them by eight.
+    are reduced to one row per cell and customer first. With each customer's rows in one task, their
+    eight copies are counted where they are made; Spark's own ``cube`` would shuffle them all.
     """
     lines = described(
         fact_sales,
@@ -27,20 +28,25 @@ def sales_cube(
         STORE.lookup(dim_stores, "country"),
         PRODUCT.lookup(dim_products, "category"),
     )
-    figures = {
-        "orders_count": F.sum("lines"),
-        "customer_count": F.count_distinct("customer_key"),
-        "quantity": or_zero(F.sum("quantity")),
-        "revenue": money(F.sum("revenue")),
+    weights = {axis: 2**place for place, axis in enumerate(reversed(CUBE_AXES))}
+    kept = {
+        axis: F.when(F.col("rolled_up").bitwiseAND(weight) == 0, F.col(axis))
+        for axis, weight in weights.items()
     }
     return (
         sales_totals(lines, *CUBE_AXES, "customer_key")
-        .cube(*CUBE_AXES)
+        .repartition("customer_key")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_AXES))))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *CUBE_AXES, "customer_key")
+        .agg(*summed("lines", "quantity", "revenue"))
+        .groupBy("rolled_up", *CUBE_AXES)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(figure.alias(name) for name, figure in figures.items()),
+            F.sum("lines").alias("orders_count"),
+            F.count(F.lit(1)).alias("customer_count"),
+            or_zero(F.sum("quantity")).alias("quantity"),
+            money(F.sum("revenue")).alias("revenue"),
         )
-        .select("rolled_up", *CUBE_AXES, *figures)
     )
 
 

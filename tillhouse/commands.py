@@ -39,12 +39,12 @@ REPORT_SHAPES = {
 }
 SALES_GRAPH = "sales-graph"
 STREAMS = {
-    "csv-ingest": records.csv_ingest,
-    "late-sales": records.late_sale_routing,
-    "star": sales.star_load,
-    "distinct": sales.distinct_sales,
-    "monthly": sales.monthly_sales,
-    "store-windows": sales.store_sliding_revenue,
+    "csv-ingest": records.on_csv_files(records.csv_ingest()),
+    "csv-late-sales": records.on_csv_files(records.late_sale_routing()),
+    "star": sales.star_load(),
+    "distinct": sales.distinct_sales(),
+    "monthly": sales.monthly_sales(),
+    "store-windows": sales.store_sliding_revenue(),
 }
 NEW_CUSTOMERS = "new-customers"
 
@@ -99,9 +99,9 @@ def transfer(spark: SparkSession, args: Namespace) -> RowCounts:
 
 
 def stream(spark: SparkSession, args: Namespace) -> RowCounts:
-    """Keep warehouse tables current from the Parquet files that arrive in a folder."""
+    """Keep tables current from arriving files: CSV for the csv jobs, else wide rows in Parquet."""
     if args.job != NEW_CUSTOMERS:
-        job = STREAMS[args.job]()
+        job = STREAMS[args.job]
     elif args.known:
         job = sales.new_customer_sales(read_table(spark, args.known, DIM_CUSTOMERS))
     else:

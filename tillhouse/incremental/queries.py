@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.incremental import totals
 from tillhouse.incremental.history import price_history
 from tillhouse.incremental.repair import restore_members
-from tillhouse.incremental.star import append_facts, merge_star
+from tillhouse.incremental.star import append_facts, growth_summary, merge_star
 from tillhouse.incremental.upserts import upsert_dimension
 from tillhouse.schemas import DIM_DATES, DIMENSION_TABLES, FACT_SALES, RAW_SALES, STAR_TABLES
 from tillhouse.sources.addresses import open_source, open_warehouse, read_table
@@ -25,8 +25,8 @@ def merge_star_increment(spark: SparkSession, source: str, target: str | None =
     batch = _batch("star", source)
     warehouse.copy_from(stored, *STAR_TABLES)
     merge_star(stored.read(RAW_SALES), warehouse, batch)
-    growth = merge_star(stored.read(RAW_SALES), open_warehouse(spark, warehouse.root), batch)
-    return spark.createDataFrame(growth)
+    warehouse.reload()
+    return growth_summary(warehouse, merge_star(stored.read(RAW_SALES), warehouse, batch))
 
 
 def append_fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

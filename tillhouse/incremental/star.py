@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import FACT_SALES, Table
+from tillhouse.operators.joins import union_all
+from tillhouse.schemas import FACT_SALES, STAR_TABLES, Table
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.star.facts import facts
 from tillhouse.star.job import dimension_tables
@@ -19,7 +20,6 @@ class TableGrowth(NamedTuple):
     table_name: str
     rows_before: int
     rows_inserted: int
-    rows_after: int
     keys_matched: int
 
 
@@ -41,7 +41,6 @@ def merge_star(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> list
                 table.name,
                 warehouse.row_count(table),
                 segment.rows,
-                warehouse.row_count(table) + segment.rows,
                 matches[table].get["keys"] if table in matches else 0,
             )
             for table, segment in written.items()
@@ -50,6 +49,21 @@ def merge_star(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> list
     return [TableGrowth(*figures) for figures in warehouse.outcome(batch)]
 
 
+def growth_summary(warehouse: Warehouse, growth: list[TableGrowth]) -> DataFrame:
+    """The figures of a merge, with ``rows_after`` counted in the tables as they are now."""
+    tables = {table.name: table for table in STAR_TABLES}
+    return union_all(
+        warehouse.read(tables[name]).selectExpr(
+            f"'{name}' AS table_name",
+            f"{before}L AS rows_before",
+            f"{inserted}L AS rows_inserted",
+            "count(*) AS rows_after",
+            f"{matched}L AS keys_matched",
+        )
+        for name, before, inserted, matched in growth
+    )
+
+
 def append_facts(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append the lines to the fact table alone, unless the warehouse contains the batch."""
     if not warehouse.contains(batch):

@@ -87,10 +87,10 @@ def _count_with_large_baskets(small_pairs: DataFrame, contents: DataFrame) -> Da
         .join(left_out.toDF("item_b", "left_by_b"), "item_b", "left")
     )
     # The smaller of the two baskets left is the only one that can hold both items uncounted.
-    a_left_first = F.col("left_by_a") <= F.col("left_by_b")
+    left_by_a, left_by_b = F.col("left_by_a"), F.col("left_by_b")
     to_check = {
-        "basket": F.least("left_by_a", "left_by_b"),
-        "item": F.when(a_left_first, F.col("item_b")).when(~a_left_first, F.col("item_a")),
+        "basket": F.when(left_by_a <= left_by_b, left_by_a).when(left_by_b < left_by_a, left_by_b),
+        "item": F.when(left_by_a <= left_by_b, F.col("item_b")).otherwise(F.col("item_a")),
     }
     return (
         candidates.withColumns(to_check)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.joins import join_with_nulls
+from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.sources.scratch import stage, stage_measured
 
 
@@ -105,12 +106,14 @@ def top_ranks(rows: DataFrame, name: str, by: Sequence[str], ranks: int) -> Data
 
 
 def _in_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # The input partition is the last sort key, so that a border can fall inside a huge tie.
+    # The input partition is the last sort key, so that a border can fall inside a huge tie. Left
+    # to itself, a window over ``_range`` would hash it and give some tasks several ranges.
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*within, *order, "_origin")
         .drop("_origin")
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(shuffle_tasks(rows), "_range")
     )
 
 

@@ -1,21 +1,25 @@
-"""How large Spark expects a table to be, known without running a job."""
+"""Choices that depend on how large a table is, made from Spark's own figures without a job."""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
-BYTES_PER_CORE = 16 * 1024 * 1024
+SCANNED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate: close for a scan of files, and far too high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark expects the rows to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _plan(rows).stats().sizeInBytes() <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(rows) <= limit
+def shuffle_tasks(rows: DataFrame) -> int:
+    """``spark.sql.shuffle.partitions``, or fewer if the rows come from small tables.
+
+    This is for shuffles whose partitions adaptive execution can't merge.
+    """
+    return min(_settings(rows).numShufflePartitions(), max(_cores(rows), _filled_tasks(rows)))
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
@@ -23,5 +27,22 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
 
     This pays only ahead of work that costs much more per row than moving the row does.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if planned_bytes(scan) < cores * BYTES_PER_CORE else scan
+    return scan.repartition(_cores(scan)) if _filled_tasks(scan) < _cores(scan) else scan
+
+
+def _filled_tasks(rows: DataFrame) -> int:
+    scans = _plan(rows).collectLeaves()
+    scanned = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    return scanned // SCANNED_BYTES_PER_TASK
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _plan(rows: DataFrame) -> Any:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _settings(rows: DataFrame) -> Any:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

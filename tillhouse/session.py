@@ -16,24 +16,29 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One refresh, or one batch of a stream, generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# These make jobs faster; no result depends on them. They yield to the cluster's own settings.
+TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method; with this limit Spark generates several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # One refresh, or one batch of a stream, generates more classes than the default of 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Most of a fact row is hex digits, which the default codec leaves at their full size.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master, memory and partitions are ``spark-submit``'s."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    builder = SparkSession.builder.appName("tillhouse").config(map=chosen)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    """Start a session; master, memory and partition counts are left to ``spark-submit``."""
+    chosen = {**START_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

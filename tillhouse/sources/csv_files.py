@@ -1,50 +1,80 @@
 """Real CSV files as a table of records, with large files split over many tasks.
 
-Quoted fields may hold line breaks, and Spark's own multi-line reader then needs one task per file.
-Here files are read as plain lines instead. A line starts a record exactly if an even number of
+A small file is cut into records by the task that reads it, without a shuffle. For a large one that
+would be too much, and as quoted fields may hold line breaks, Spark's own CSV reader can't split it
+either. It is read as plain lines instead. A line starts a record exactly if an even number of
 quotes precedes it in its file; that is counted within each split and carried over between splits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import CSV_RECORDS
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, literal_glob
 
+SMALL_FILE_BYTES = 32 * 1024 * 1024
 # A split with this much text in which no record starts lies behind a quote that was never closed.
 RUNAWAY_BYTES = 32 * 1024 * 1024
 
+# Each match runs from the end of the last one to the next line break that is outside quotes.
+RECORD = r'\G(?!\z)([^"\n]*+(?:"[^"]*+"?[^"\n]*+)*+)\n?'
 
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files in or below ``folder``; a file's ``folder`` is its parent's URI.
 
-    Lines end in LF or CRLF. A file that isn't named ``*.csv`` gives one empty record 0, so that
-    audits see it. Like every Spark source this skips empty files and names that begin with ``.`` or
-    ``_``. If there is no file at all, ``FileNotFoundError`` is raised.
-    """
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``records_of`` all files in or below a folder; ``FileNotFoundError`` if there is none."""
     if not Folder(spark, folder).has_files():
         raise FileNotFoundError(f"no files to load in {folder}")
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
-    is_csv = F.col("path").endswith(".csv")
-    others = lines.where(~is_csv).select("path", "arrived_at").distinct()
-    records = _join_lines(_number_records(lines.where(is_csv))).unionByName(
-        others.withColumns({"record_no": F.lit(0), "record_text": F.lit("")})
-    )
+    return records_of(spark, [folder])
+
+
+def records_of(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of the files at or below ``paths``; a file's ``folder`` is its parent's URI.
+
+    Lines end in LF or CRLF, and ``arrived_at`` is the file's last change in UTC. A file that isn't
+    named ``*.csv`` is not read and gives one empty record 0, so that audits see it. Like every
+    Spark source this skips empty files and names that begin with ``.`` or ``_``.
+    """
+    is_csv = F.col("_metadata.file_name").endswith(".csv")
+    is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
+
+    def scan(wanted: Column, file_format: str, *content: Column | str, **options) -> DataFrame:
+        reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
+        return (
+            reader.load([literal_glob(path) for path in paths])
+            .where(wanted)
+            .select(
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_modification_time").alias("arrived_at"),
+                *content,
+            )
+        )
+
+    cut = F.posexplode(F.regexp_extract_all("value", F.lit(RECORD)))
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = scan(is_csv & ~is_small, "text", split, F.col("value").alias("line"), lineSep="\n")
+    small = scan(is_csv & is_small, "text", cut.alias("record_no", "record_text"), wholetext=True)
+    others = scan(~is_csv, "binaryFile", F.expr("0 AS record_no"), F.expr("'' AS record_text"))
+    return _as_table(union_all([small, _join_lines(_number_records(lines)), others]))
+
+
+def _as_table(records: DataFrame) -> DataFrame:
     # Paths come as URIs, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    named = {
-        "folder": F.regexp_replace(path, r"/[^/]*\z", ""),
-        "file_name": F.substring_index(path, "/", -1),
+    name, text = F.substring_index(path, "/", -1), F.col("record_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    finished = {
+        "folder": F.left(path, F.length(path) - F.length(name) - 1),
+        "file_name": name,
+        "record_text": without_return,
+        "arrived_at": F.convert_timezone(None, F.lit("UTC"), "arrived_at"),
     }
-    return CSV_RECORDS.shape(records.withColumns(named))
+    return CSV_RECORDS.shape(records.withColumns(finished))
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
@@ -86,7 +116,7 @@ def _split_openings(marked: DataFrame) -> DataFrame:
 
 def _join_lines(numbered: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    text = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
+    text = F.array_join(in_order["line"], "\n")
     return numbered.groupBy("path", "arrived_at", "record_no").agg(text.alias("record_text"))
 
 

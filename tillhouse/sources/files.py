@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path, as Spark takes every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder addressed by URI, through the Hadoop file system that Spark itself uses."""
 

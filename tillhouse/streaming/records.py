@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
 from tillhouse.functions.measures import money, or_zero
 from tillhouse.ingest.job import LOADED_SALES, QUARANTINE, sort_out
 from tillhouse.ingest.records import judge_data_records
 from tillhouse.operators.joins import union_all
-from tillhouse.schemas import AMOUNT_SUM, BIGINT, CSV_RECORDS, DATE, INT, Table, columns, joined
+from tillhouse.schemas import (
+    AMOUNT_SUM,
+    BIGINT,
+    CSV_RECORDS,
+    DATE,
+    INT,
+    TEXT,
+    Table,
+    columns,
+    joined,
+)
+from tillhouse.sources.csv_files import records_of
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.streaming.runner import StreamJob
@@ -20,6 +32,25 @@ TIMELY_DAYS = Table(
     columns(sale_date=DATE, lines=BIGINT, revenue=AMOUNT_SUM, delay_days=INT),
 )
 CORRECTIONS = Table("late_sale_corrections", joined(LOADED_SALES.schema, columns(delay_days=INT)))
+ARRIVING_FILES = Table(
+    "arriving_files",
+    columns(path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType()),
+    file_format="binaryFile",
+)
+
+
+def on_csv_files(job: StreamJob) -> StreamJob:
+    """One of the jobs below, for an inbox of real CSV files instead of Parquet files of records.
+
+    The stream carries only the names of a batch's files, so that large ones can still be split.
+    """
+
+    def commit(files: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+        paths = [row.path for row in files.collect()]
+        if paths:
+            job.commit(records_of(warehouse.spark, paths), warehouse, batch)
+
+    return StreamJob(f"{job.name}_from_files", ARRIVING_FILES, commit, uses=["path"])
 
 
 def csv_ingest() -> StreamJob:

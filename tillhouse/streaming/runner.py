@@ -9,23 +9,26 @@ from __future__ import annotations
 
 import math
 import posixpath
-import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.schemas import Table
 from tillhouse.session import session_settings
 from tillhouse.sources.addresses import open_warehouse
+from tillhouse.sources.files import literal_glob
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import Source
 from tillhouse.sources.warehouse import Batch, Warehouse
 
 # By default Spark silently passes over a file that is a week older than the newest one it has seen.
 MAX_FILE_AGE = "36500d"
+# A stream keeps a state store per shuffle partition, and saves each of them with every batch.
+STATE_STORES = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class StreamJob:
         files_per_batch: int | None = None,
         file_pattern: str = "*",
     ) -> StreamingQuery:
-        """Take up the Parquet files below ``inbox`` where the last run left off.
+        """Take up the files below ``inbox`` where the last run left off.
 
         With an interval such as ``every="1 minute"`` the job keeps watching. Without, it stops
         once it has caught up. Files whose names don't fit ``file_pattern`` wait for a later run.
@@ -61,7 +64,7 @@ class StreamJob:
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
         reader = warehouse.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **options)
-        stream = reader.schema(self.source.schema).parquet(inbox).select(*self.uses)
+        stream = reader.load(inbox, self.source.file_format, self.source.schema).select(*self.uses)
 
         def commit_once(rows: DataFrame, number: int) -> None:
             batch = Batch(self.name, number)
@@ -91,9 +94,11 @@ def replay(job: StreamJob, source: Source, batches: int = 3) -> Warehouse:
     the remaining batches.
     """
     warehouse = open_warehouse(source.spark, None)
-    first, *others = _files_of(source.read(job.source).select(*job.uses), at_least=batches)
+    rows = source.read(job.source).select(*job.uses)
+    job = replace(job, settings={STATE_STORES: str(shuffle_tasks(rows)), **job.settings})
+    first, *others = _files_of(rows, at_least=batches)
     inbox, name = posixpath.split(first)
-    job.start(inbox, warehouse, file_pattern=re.sub(r"\W", r"\\\g<0>", name)).awaitTermination()
+    job.start(inbox, warehouse, file_pattern=literal_glob(name)).awaitTermination()
     per_batch = math.ceil(len(others) / max(batches - 1, 1))
     job.start(inbox, warehouse, files_per_batch=per_batch).awaitTermination()
     return warehouse

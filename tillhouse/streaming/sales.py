@@ -7,6 +7,7 @@ The state of the figures grows with the calendar, not with the volume of sales.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,7 +36,7 @@ from tillhouse.schemas import (
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.star.entities import CUSTOMER, STORE
-from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.runner import STATE_STORES, StreamJob
 from tillhouse.streaming.tables import with_rows_replaced, with_totals_added
 
 WINDOW_WEEKS = 4
@@ -135,7 +136,9 @@ def monthly_sales() -> StreamJob:
         )
 
     uses = ["sale_date", "sale_quantity", "sale_total_price"]
-    return _running_figures(MONTHLY_SALES, ["period_start"], prepare, uses)
+    job = _running_figures(MONTHLY_SALES, ["period_start"], prepare, uses)
+    # The state is a row per month, so a few stores are enough for any volume of sales.
+    return replace(job, settings={STATE_STORES: "4"})
 
 
 def store_sliding_revenue() -> StreamJob:

@@ -12,7 +12,7 @@ from tests.support import HEADER, arrow_table, csv_line
 from tillhouse import cli
 from tillhouse.catalog import named_queries
 from tillhouse.schemas import RAW_SALES
-from tillhouse.sources.database_settings import DatabaseSettings
+from tillhouse.sources.database_settings import embedded_url
 
 
 @pytest.fixture
@@ -54,7 +54,7 @@ def test_from_csv_files_to_a_query_and_published_documents(tillhouse, delivery,
 
 
 def test_every_stage_can_live_in_a_database(spark, tillhouse, delivery, tmp_path, monkeypatch):
-    monkeypatch.setenv("TILLHOUSE_SHOP_URL", DatabaseSettings.embedded(spark).url)
+    monkeypatch.setenv("TILLHOUSE_SHOP_URL", embedded_url(spark))
     monkeypatch.setenv("TILLHOUSE_SOURCE", "db:shop")
     monkeypatch.setenv("TILLHOUSE_TARGET", "db:shop")
     assert tillhouse("load", source=delivery)["raw_sales"] == 3
@@ -82,6 +82,12 @@ def test_streamed_and_merged_lines_survive_compaction(tillhouse, tmp_path):
     assert tillhouse("stream", "star", source=inbox, target=house)["fact_sales"] == 4
 
 
+def test_a_query_that_writes_tables_can_keep_them(tillhouse, tiny_dir, tmp_path):
+    places = {"source": tiny_dir, "keep_in": tmp_path / "house", "output": tmp_path / "answer"}
+    tillhouse("query", "upsert_dim_products", **places)
+    assert list(tillhouse("tables", source=tmp_path / "house")["tables"]) == ["dim_products"]
+
+
 def test_a_refused_job_explains_itself_and_fails(tillhouse, tmp_path, capsys):
     assert cli.main(["load", f"--source={tmp_path}", f"--target={tmp_path / 'warehouse'}"]) == 1
     assert "no files to load" in capsys.readouterr().err

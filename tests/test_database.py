@@ -18,12 +18,12 @@ from tillhouse.plans.queries import transfer_database_tables
 from tillhouse.schemas import DIM_DATES, DIM_PRODUCTS, FACT_SALES
 from tillhouse.sources.addresses import read_table
 from tillhouse.sources.database import Database
-from tillhouse.sources.database_settings import DatabaseSettings
+from tillhouse.sources.database_settings import DatabaseSettings, embedded_url
 
 
 @pytest.fixture(scope="module")
 def embedded(spark) -> DatabaseSettings:
-    return DatabaseSettings.embedded(spark)
+    return DatabaseSettings.named(spark, "embedded", embedded_url(spark))
 
 
 @pytest.fixture
@@ -62,11 +62,20 @@ def test_unevenly_spread_keys_are_read_in_even_parts(spark, database):
     assert largest_partition_share(scanned) < 0.25
 
 
-def test_a_table_with_the_wrong_number_of_rows_is_an_error(spark, database, monkeypatch):
+def test_one_table_with_doubled_rows_keeps_all_from_being_replaced(spark, database, monkeypatch):
+    products = frame(spark, DIM_PRODUCTS, [{"product_key": "a"}, {"product_key": "b"}])
+    database.replace({DIM_PRODUCTS: products})
     facts = frame(spark, FACT_SALES, fact_rows({}, {}))
     monkeypatch.setattr(facts, "count", lambda: 1)
     with pytest.raises(RowCountError):
-        database.replace({FACT_SALES: facts})
+        database.replace({DIM_PRODUCTS: products.limit(1), FACT_SALES: facts})
+
+    assert database.read(DIM_PRODUCTS).count() == 2
+    in_namespace = f"""(
+        SELECT tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid)
+        WHERE schemaname = '{database.settings.namespace.upper()}'
+    ) t"""
+    assert spark.read.jdbc(database.settings.url, in_namespace).collect() == [("DIM_PRODUCTS",)]
 
 
 def test_the_transfer_takes_database_and_table_from_settings(spark, embedded, tiny_dir):
@@ -85,4 +94,3 @@ def test_settings_come_from_the_session_or_else_the_environment(spark, monkeypat
     assert settings.options == {"user": "loader", "password": "made-up", "isolationLevel": "NONE"}
     assert "MergeTree" in settings.create_options
     assert "made-up" not in repr(settings)
-    assert DatabaseSettings.named(session, "unnamed") is None

@@ -54,8 +54,12 @@ def test_cooccurrence_counts_baskets_of_every_size(cluster_like, monkeypatch, si
     found = baskets.cooccurrence(frame, ["visit"], "good", "no")
 
     pairs = Counter(pair for items in contents for pair in combinations(sorted(set(items)), 2))
-    assert_same_rows(found.pairs.collect(), [(*pair, n) for pair, n in pairs.items() if n > 1])
-    assert dict(found.items.collect()) == Counter(item for _, item in set(lines))
+    names = by_key(found.items, "item", "name")
+    assert_same_rows(
+        [(names[a], names[b], shared) for a, b, shared in found.pairs.collect()],
+        [(*pair, shared) for pair, shared in pairs.items() if shared > 1],
+    )
+    assert by_key(found.items, "name", "baskets") == Counter(item for _, item in set(lines))
     assert found.baskets == len(sizes)
 
 

@@ -74,14 +74,14 @@ def bought_together(fact_sales: DataFrame) -> DataFrame:
     pairs, products, baskets = _baskets(fact_sales)
     counted = spread_join(
         pairs.withColumn("pair", F.xxhash64("item_a", "item_b")),
-        products.toDF("item_a", "baskets_a"),
-        products.toDF("item_b", "baskets_b"),
+        products.toDF("item_a", "product_a", "baskets_a"),
+        products.toDF("item_b", "product_b", "baskets_b"),
         spread_by="pair",
     )
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return counted.select(
-        F.col("item_a").alias("product_a"),
-        F.col("item_b").alias("product_b"),
+        "product_a",
+        "product_b",
         F.col("shared").alias("pair_baskets"),
         "baskets_a",
         "baskets_b",
@@ -98,12 +98,13 @@ def product_communities(
     is no sign of belonging together. A product without such a link is a community alone. A
     community is named by its least product key and comes with its size and revenue.
     """
-    # Products travel as 64-bit hashes. A collision would only put two of them in one community.
-    links = _baskets(fact_sales).pairs.select(F.xxhash64("item_a"), F.xxhash64("item_b"), "shared")
-    products = product_totals(fact_sales).withColumn("node", F.xxhash64("product_key"))
+    pairs, products, _ = _baskets(fact_sales)
+    found = products.join(communities(pairs, resolution).toDF("item", "found"), "item")
+    placed = found.select(F.col("name").alias("product_key"), "found")
+    community = F.struct("found", F.when(F.col("found").isNull(), F.col("product_key")))
     members = stage(
-        look_up(products, communities(links, resolution), "community").select(
-            "product_key", "revenue", F.coalesce("community", "node").alias("community")
+        look_up(product_totals(fact_sales), placed, "found").select(
+            "product_key", "revenue", community.alias("community")
         )
     )
     grouped = with_group_figures(

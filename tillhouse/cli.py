@@ -88,6 +88,7 @@ def build_parser() -> ArgumentParser:
     query.epilog = f"queries:\n{commands.query_list()}"
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result")
+    query.add_argument("--keep-in", help="warehouse for the tables that the query builds")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -131,7 +132,12 @@ def tables(spark: SparkSession, args: Namespace) -> dict[str, Any]:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query; show its first rows, or write all of them to a new Parquet folder."""
-    result = named_queries()[args.name](spark, args.source)
+    run = named_queries()[args.name]
+    if args.keep_in:
+        if "target" not in inspect.signature(run).parameters:
+            raise SettingsError(f"{args.name} has no tables to keep")
+        run = partial(run, target=args.keep_in)
+    result = run(spark, args.source)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import with_group_figures
 from tillhouse.operators.hot_keys import spread_join
+from tillhouse.operators.ordered import row_number
+from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.sources.scratch import stage, stage_counted
 
 SMALL_BASKET_LINES = 64
@@ -24,7 +26,11 @@ TILE_ITEMS = 128
 
 
 class Cooccurrence(NamedTuple):
-    """``pairs`` (item_a, item_b, shared) with a before b, ``items`` (item, baskets), the total."""
+    """Counts of baskets, in which items go by numbers that follow the order of their names.
+
+    ``pairs`` has ``item_a``, a greater ``item_b`` and the baskets ``shared``. ``items`` has each
+    ``item`` with its ``name`` and its ``baskets``. The last field counts all baskets.
+    """
 
     pairs: DataFrame
     items: DataFrame
@@ -34,37 +40,37 @@ class Cooccurrence(NamedTuple):
 def cooccurrence(lines: DataFrame, basket: Sequence[str], item: str, line: str) -> Cooccurrence:
     """Count baskets per item and per repeated pair; an item counts once in a basket.
 
-    The arguments name the columns that identify a basket, an item and a line.
+    The arguments name the columns that identify a basket, an item and a line. None may be null.
     """
-    lines = lines.select(
-        F.xxhash64(*basket).alias("slot"),
-        F.struct(*basket).alias("basket"),
-        F.col(item).alias("item"),
-        F.col(line).alias("line"),
+    # Two hashes make 128 bits, at which even a trillion baskets don't collide.
+    hashes = (F.xxhash64(F.lit(half), *basket).alias(half) for half in ("high", "low"))
+    named = lines.select(F.struct(*hashes), item, line).toDF("basket", "name", "line")
+    numbers = stage(row_number(named.select("name").distinct(), "item", ["name"]))
+    lines = stage(spread_join(named, numbers, spread_by="line").drop("name"))
+
+    large, large_baskets = stage_counted(
+        lines.groupBy("basket").count().where(F.col("count") > SMALL_BASKET_LINES)
     )
-    # Sizes are taken per hash, which shuffles little. A collision only makes a basket seem large.
-    large, any_large = stage_counted(
-        lines.groupBy("slot").count().where(F.col("count") > SMALL_BASKET_LINES)
-    )
-    small, baskets = stage_counted(
-        (spread_join(lines, large, spread_by="line", how="left_anti") if any_large else lines)
-        .groupBy("basket")
+    small, small_baskets = stage_counted(
+        spread_join(lines, large, spread_by="line", how="left_anti")
+        .groupBy("basket.high", "basket.low")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("items")
     )
     pairs, members = _pairs_within(small), small.select(F.explode("items").alias("item"))
-    if any_large:
+    if large_baskets:
         contents = stage(
             spread_join(lines, large, spread_by="line", how="inner")
-            .select(F.struct("count", "basket").alias("basket"), "item")
+            .select(F.struct("count", "basket.*").alias("basket"), "item")
             .distinct()
         )
-        baskets += contents.select("basket").distinct().count()
         members = members.union(contents.select("item"))
         counted = _count_with_large_baskets(pairs, contents)
     else:
         counted = _count(pairs)
-    items = members.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
-    return Cooccurrence(stage(counted.where(F.col("shared") >= 2)), stage(items), baskets)
+    items = numbers.join(members.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")), "item")
+    repeated = counted.where(F.col("shared") >= 2)
+    return Cooccurrence(stage(repeated), stage(items), small_baskets + large_baskets)
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -107,15 +113,18 @@ def _tiled_pairs(contents: DataFrame) -> DataFrame:
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    paired = blocks.select(
-        "basket", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "items"
+    # A tile grows when it is unpacked, so its size on the way must not decide the number of tasks.
+    tile = ["basket", F.least("block", "other"), F.greatest("block", "other")]
+    tiles = (
+        blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.struct(*tile).alias("tile"), "items")
+        .repartition(shuffle_tasks(contents), "tile")
+        .groupBy("tile")
+        .agg(F.collect_list("items").alias("sides"))
     )
-    rows = paired.toDF("basket", "row", "column", "row_items").where("row < column")
-    columns = paired.toDF("basket", "column", "row", "column_items").where("row < column")
-    across = (
-        rows.join(columns, ["basket", "row", "column"])
-        .select(F.explode("row_items").alias("x"), "column_items")
-        .select("x", F.explode("column_items").alias("y"))
+    return (
+        tiles.select(F.explode(F.col("sides")[0]).alias("x"), "sides")
+        .withColumn("y", F.explode(F.element_at("sides", -1)))
+        .where((F.size("sides") == 2) | (F.col("x") < F.col("y")))
         .select(F.least("x", "y"), F.greatest("x", "y"))
     )
-    return _pairs_within(blocks).union(across)

@@ -11,7 +11,7 @@ from tillhouse.reports.job import STORE_SALES, TIME_SALES
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.addresses import open_source, open_warehouse, read_records, read_table
 from tillhouse.sources.database import Database
-from tillhouse.sources.database_settings import DatabaseSettings, database_setting
+from tillhouse.sources.database_settings import DatabaseSettings, database_setting, embedded_url
 from tillhouse.sources.scratch import scratch_path
 
 
@@ -46,8 +46,8 @@ def transfer_database_tables(spark: SparkSession, source: str) -> DataFrame:
     The settings ``spark.tillhouse.database.*`` give address, credentials and ``table``. Without an
     address, a local session uses an embedded database.
     """
-    settings = DatabaseSettings.named(spark, "database") or DatabaseSettings.embedded(spark)
-    name = database_setting(spark, "database", "table", FACT_SALES.name)
-    database, table = Database(spark, settings), replace(FACT_SALES, name=name)
+    url = database_setting(spark, "database", "url") or embedded_url(spark)
+    database = Database(spark, DatabaseSettings.named(spark, "database", url))
+    table = replace(FACT_SALES, name=database_setting(spark, "database", "table", FACT_SALES.name))
     database.replace({table: read_table(spark, source, FACT_SALES)})
     return database.scan(table)

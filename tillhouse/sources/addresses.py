@@ -63,8 +63,4 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open_database(spark: SparkSession, address: str) -> Database:
-    name = address.removeprefix(DATABASE_PREFIX)
-    settings = DatabaseSettings.named(spark, name)
-    if settings is None:
-        raise SettingsError(f"set spark.tillhouse.{name}.url to the JDBC address of {address}")
-    return Database(spark, settings)
+    return Database(spark, DatabaseSettings.named(spark, address.removeprefix(DATABASE_PREFIX)))

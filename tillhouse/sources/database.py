@@ -1,18 +1,25 @@
-"""Tables in a relational database, read and written over several JDBC connections."""
+"""Tables in a relational database, read and written over several JDBC connections.
+
+Spark's tasks commit one by one, and a task that is lost after its commit runs again. So they write
+to draft tables. Only when every draft holds the right number of rows are all of them handed over,
+in one transaction if the database has transactions. A failed write changes no table.
+"""
 
 from __future__ import annotations
 
 import logging
-import math
 import uuid
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable
+from contextlib import suppress
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StringType
 
 from tillhouse.errors import RowCountError
 from tillhouse.schemas import Table
+from tillhouse.sources import key_ranges
 from tillhouse.sources.database_settings import DatabaseSettings
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import RowCounts, Tables
@@ -23,14 +30,8 @@ BATCH_ROWS = 1000
 WRITE_ATTEMPTS = 3
 
 
-class _KeyRange(NamedTuple):
-    least: int
-    greatest: int
-    rows: int
-
-
 class Database:
-    """A store whose tables are replaced one at a time, unlike those of a warehouse."""
+    """The tables of one database, or of one namespace in it."""
 
     def __init__(self, spark: SparkSession, settings: DatabaseSettings) -> None:
         self.spark = spark
@@ -43,140 +44,120 @@ class Database:
 
     def scan(self, table: Table) -> DataFrame:
         """The table, read in ranges of its first column that hold about equally many rows."""
-        name = self._qualified(table.name)
-        key = self._quoted_columns(name)[table.key]
-        key_type = table.schema[table.key].dataType
+        name, parts = self._name_of(table), self.settings.connections
+        key, key_type = self._quoted_columns(name)[table.key], table.schema[table.key].dataType
+        conditions = None
         if isinstance(key_type, IntegralType):
-            borders = [str(part.least) for part in self._even_ranges(name, key)[1:]]
+            conditions = key_ranges.by_number(self._ask, name, key, parts)
         elif isinstance(key_type, StringType):
-            key, borders = f"CAST({key} AS VARCHAR(64))", _hash_borders(self.settings.connections)
-        else:
-            borders = []
-        predicates = _range_predicates(key, borders)
-        return table.shape(
-            self.spark.read.jdbc(
-                self.settings.url, name, predicates=predicates, properties=self._options
-            )
-        )
+            conditions = key_ranges.by_hash(key, parts)
+        return table.shape(self._select(name, conditions))
 
     def replace(self, tables: Tables) -> RowCounts:
+        """Put new tables in the place of those with the same names, if there are any."""
+
+        def swap(table: Table, draft: str) -> list[str]:
+            name = self._name_of(table)
+            # Not every database knows DROP TABLE IF EXISTS, so the table is made to exist.
+            self._write(name, table, tables[table].limit(0), mode="ignore")
+            rename = self.settings.rename_table.format(draft=draft, name=table.name, full_name=name)
+            return [f"DROP TABLE {name}", rename]
+
         if self.settings.namespace and self.settings.create_namespace:
             self.execute(self.settings.create_namespace.format(namespace=self.settings.namespace))
-        return {
-            table.name: self._fill(self._qualified(table.name), table, rows)
-            for table, rows in tables.items()
-        }
+        return self._publish(tables, swap)
 
     def append(self, tables: Tables) -> RowCounts:
-        """Add rows to prepared tables.
-
-        The rows are gathered in a table of their own and handed over in one statement, so a task
-        that fails or runs twice leaves nothing behind in the prepared table.
-        """
-        written = {}
-        for table, rows in tables.items():
-            name = self._qualified(table.name)
-            gathered = f"{name}_{uuid.uuid4().hex[:12]}"
-            into = self._column_list(name, table)
-            written[table.name] = self._fill(gathered, table, rows)
-            try:
-                taken = self._column_list(gathered, table)
-                self.execute(f"INSERT INTO {name} ({into}) SELECT {taken} FROM {gathered}")
-            finally:
-                self.execute(f"DROP TABLE {gathered}")
-        return written
+        """Add rows to prepared tables, which keep their own types, indexes and constraints."""
 
-    def execute(self, statement: str) -> None:
-        """Run one statement in the database."""
-        java = self.spark._jvm.java
-        if "driver" in self._options:
-            # Makes a JDBC library that came with ``--jars`` known to Java's own registry.
-            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-            jdbc.DriverRegistry.register(self._options["driver"])
-        properties = java.util.Properties()
-        for option in ("user", "password"):
-            if option in self._options:
-                properties.setProperty(option, self._options[option])
-        connection = java.sql.DriverManager.getConnection(self.settings.url, properties)
+        def insert(table: Table, draft: str) -> list[str]:
+            name = self._name_of(table)
+            into, taken = self._column_list(name, table), self._column_list(draft, table)
+            copy = f"INSERT INTO {name} ({into}) SELECT {taken} FROM {draft}"
+            return [copy, f"DROP TABLE {draft}"]
+
+        return self._publish(tables, insert)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in the database, all or none of them if it has transactions."""
+        atomic = self._options.get("isolationLevel") != "NONE"
+        connection = self._connect()
         try:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(not atomic)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            if atomic:
+                connection.commit()
+        except Py4JJavaError:
+            if atomic:
+                connection.rollback()
+            raise
         finally:
             connection.close()
 
-    def _fill(self, name: str, table: Table, rows: DataFrame) -> int:
-        """Write a table anew, and again if a task that had committed was lost and ran twice."""
-        order = ", ".join(table.order or [table.key])
+    def _publish(self, tables: Tables, hand_over: Callable[[Table, str], list[str]]) -> RowCounts:
+        drafts, statements, written = [], [], {}
+        try:
+            for table, rows in tables.items():
+                drafts.append(f"{self._name_of(table)}_{uuid.uuid4().hex[:12]}")
+                written[table.name] = self._fill(drafts[-1], table, rows)
+                statements += hand_over(table, drafts[-1])
+            self.execute(*statements)
+        except Exception:
+            for draft in drafts:
+                with suppress(Py4JJavaError):
+                    self.execute(f"DROP TABLE {draft}")
+            raise
+        return written
+
+    def _fill(self, draft: str, table: Table, rows: DataFrame) -> int:
         sent = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            table.enforce(rows).write.options(
-                batchsize=BATCH_ROWS,
-                numPartitions=self.settings.connections,
-                createTableOptions=self.settings.create_options.replace("{order}", order),
-            ).jdbc(self.settings.url, name, mode="overwrite", properties=self._options)
-            [(stored,)] = self._ask(f"SELECT COUNT(*) AS n FROM {name}")
+            self._write(draft, table, rows, mode="overwrite")
+            [(stored,)] = self._ask(f"SELECT COUNT(*) AS n FROM {draft}")
             if stored == sent:
-                log.info("wrote %d rows to %s", stored, name)
+                log.info("wrote %d rows for %s", stored, self._name_of(table))
                 return stored
-            log.warning("%s holds %d rows instead of %d", name, stored, sent)
-        raise RowCountError(f"{name} is still wrong after {WRITE_ATTEMPTS} attempts")
-
-    def _even_ranges(self, name: str, key: str) -> list[_KeyRange]:
-        """Cut crowded key ranges finer until none is, letting the database do the counting."""
-        ranges = self._count_ranges(name, key, [])
-        fair = max(sum(part.rows for part in ranges) / self.settings.connections, BATCH_ROWS)
-        while crowded := [r for r in ranges if r.rows > 1.5 * fair and r.least < r.greatest]:
-            borders = {part.least for part in ranges}
-            for least, greatest, rows in crowded:
-                pieces, span = math.ceil(rows / fair), greatest - least
-                borders.update(least + 1 + span * i // pieces for i in range(1, pieces))
-            ranges = _packed(self._count_ranges(name, key, sorted(borders)), fair)
-        return ranges
-
-    def _count_ranges(self, name: str, key: str, borders: list[int]) -> list[_KeyRange]:
-        cases = " ".join(f"WHEN {key} < {border} THEN {i}" for i, border in enumerate(borders))
-        piece = f"CASE {cases} ELSE {len(borders)} END" if borders else "0"
-        keys = f"SELECT {key} AS k, {piece} AS piece FROM {name} WHERE {key} IS NOT NULL"
-        query = f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({keys}) t GROUP BY piece"
-        return sorted(_KeyRange(*numbers) for numbers in self._ask(query))
+            log.warning("%s holds %d rows instead of %d", draft, stored, sent)
+        raise RowCountError(f"{draft} is still wrong after {WRITE_ATTEMPTS} attempts")
+
+    def _write(self, name: str, table: Table, rows: DataFrame, mode: str) -> None:
+        order = ", ".join(table.order or [table.key])
+        table.enforce(rows).write.options(
+            batchsize=BATCH_ROWS,
+            numPartitions=self.settings.connections,
+            createTableOptions=self.settings.create_options.replace("{order}", order),
+        ).jdbc(self.settings.url, name, mode, self._options)
+
+    def _select(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
+        url = self.settings.url
+        return self.spark.read.jdbc(url, relation, predicates=conditions, properties=self._options)
 
     def _ask(self, query: str) -> list[tuple[int, ...]]:
         """The few rows of integers that an aggregate query gives."""
-        answer = self.spark.read.jdbc(self.settings.url, f"({query}) q", properties=self._options)
-        return [tuple(int(value) for value in row) for row in answer.collect()]
+        return [tuple(map(int, row)) for row in self._select(f"({query}) q").collect()]
+
+    def _connect(self) -> Any:
+        jvm = self.spark._jvm
+        if "driver" in self._options:
+            # Makes a JDBC library that came with ``--jars`` known to Java's own registry.
+            jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self._options["driver"])
+        credentials = jvm.java.util.Properties()
+        for option in ("user", "password"):
+            if option in self._options:
+                credentials.setProperty(option, self._options[option])
+        return jvm.java.sql.DriverManager.getConnection(self.settings.url, credentials)
 
     def _quoted_columns(self, name: str) -> dict[str, str]:
         """How to write each column of a stored table in SQL, by its name in lower case."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.settings.url)
-        stored = self.spark.read.jdbc(self.settings.url, name, properties=self._options)
-        return {column.lower(): dialect.quoteIdentifier(column) for column in stored.columns}
+        stored = self._select(name).columns
+        return {column.lower(): dialect.quoteIdentifier(column) for column in stored}
 
     def _column_list(self, name: str, table: Table) -> str:
         quoted = self._quoted_columns(name)
         return ", ".join(quoted[column] for column in table.columns)
 
-    def _qualified(self, name: str) -> str:
-        return f"{self.settings.namespace}.{name}" if self.settings.namespace else name
-
-
-def _packed(ranges: list[_KeyRange], limit: float) -> list[_KeyRange]:
-    """Join neighbouring ranges while they stay within ``limit`` rows."""
-    packed: list[_KeyRange] = []
-    for part in ranges:
-        if packed and packed[-1].rows + part.rows <= limit:
-            packed[-1] = _KeyRange(packed[-1].least, part.greatest, packed[-1].rows + part.rows)
-        else:
-            packed.append(part)
-    return packed
-
-
-def _hash_borders(parts: int) -> list[str]:
-    """Text keys are hex hashes, so their first digits cut them evenly."""
-    return [f"'{0x10000 * i // parts:04x}'" for i in range(1, parts)]
-
-
-def _range_predicates(key: str, borders: list[str]) -> list[str]:
-    """Conditions of which every row meets exactly one."""
-    if not borders:
-        return ["1 = 1"]
-    inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(borders))
-    return [f"({key} < {borders[0]} OR {key} IS NULL)", *inner, f"{key} >= {borders[-1]}"]
+    def _name_of(self, table: Table) -> str:
+        return f"{self.settings.namespace}.{table.name}" if self.settings.namespace else table.name

@@ -12,7 +12,11 @@ from pyspark.sql import SparkSession
 from tillhouse.errors import SettingsError
 from tillhouse.sources.scratch import scratch_path
 
-DEFAULTS = {"connections": "8", "createNamespace": "CREATE SCHEMA IF NOT EXISTS {namespace}"}
+DEFAULTS = {
+    "connections": "8",
+    "createNamespace": "CREATE SCHEMA IF NOT EXISTS {namespace}",
+    "renameTable": "ALTER TABLE {draft} RENAME TO {name}",
+}
 # Other defaults for some kinds of database, by the word after ``jdbc:`` in the address.
 DEFAULTS_BY_KIND = {
     "clickhouse": {
@@ -21,8 +25,9 @@ DEFAULTS_BY_KIND = {
         "createOptions": (
             "ENGINE = MergeTree ORDER BY ({order}) SETTINGS data_type_default_nullable = 1"
         ),
+        "renameTable": "RENAME TABLE {draft} TO {full_name}",
     },
-    "derby": {"createNamespace": ""},
+    "derby": {"createNamespace": "", "renameTable": "RENAME TABLE {draft} TO {name}"},
 }
 
 
@@ -32,21 +37,23 @@ class DatabaseSettings:
 
     ``options`` go to Spark's JDBC source as they are. ``create_namespace`` is run before a write.
     ``create_options`` follows ``CREATE TABLE``; ``{order}`` in it stands for the table's sort key.
+    ``rename_table`` gives a ``{draft}`` its ``{name}``, or with the namespace its ``{full_name}``.
     """
 
     url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    namespace: str = ""
-    connections: int = 8
-    create_namespace: str = ""
-    create_options: str = ""
+    options: Mapping[str, str] = field(repr=False)
+    namespace: str
+    connections: int
+    create_namespace: str
+    create_options: str
+    rename_table: str
 
     @classmethod
-    def named(cls, spark: SparkSession, name: str) -> DatabaseSettings | None:
-        """The settings of the database called ``name``, or none if it has no address."""
-        url = database_setting(spark, name, "url")
+    def named(cls, spark: SparkSession, name: str, url: str = "") -> DatabaseSettings:
+        """The settings of the database called ``name``; a given ``url`` overrules its address."""
+        url = url or database_setting(spark, name, "url")
         if not url:
-            return None
+            raise SettingsError(f"set spark.tillhouse.{name}.url to a JDBC address")
         kind = url.removeprefix("jdbc:").partition(":")[0]
         defaults = {**DEFAULTS, **DEFAULTS_BY_KIND.get(kind, {})}
 
@@ -61,21 +68,22 @@ class DatabaseSettings:
             connections=int(setting("connections")),
             create_namespace=setting("createNamespace"),
             create_options=setting("createOptions"),
+            rename_table=setting("renameTable"),
         )
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> DatabaseSettings:
-        """A throw-away Derby database, for trying jobs out without a server.
-
-        It lives inside this Spark process and opens no port, so executors elsewhere can't reach it.
-        """
-        place = urlparse(scratch_path(spark, "database"))
-        single_process = spark.sparkContext.master.partition("[")[0] == "local"
-        if not single_process or place.scheme not in ("", "file"):
-            raise SettingsError("an embedded database needs local mode; set a database address")
-        path = unquote(place.path)
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}.log")
-        return cls(f"jdbc:derby:{path};create=true")
+
+def embedded_url(spark: SparkSession) -> str:
+    """The address of a throw-away Derby database, for trying jobs out without a server.
+
+    It lives inside this Spark process and opens no port, so executors elsewhere can't reach it.
+    """
+    place = urlparse(scratch_path(spark, "database"))
+    single_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if not single_process or place.scheme not in ("", "file"):
+        raise SettingsError("an embedded database needs local mode; set the address of a database")
+    path = unquote(place.path)
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}.log")
+    return f"jdbc:derby:{path};create=true"
 
 
 def database_setting(spark: SparkSession, name: str, option: str, default: str = "") -> str:

@@ -58,14 +58,15 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/{MANIFESTS}")
-        self.reload()
-
-    def reload(self) -> None:
-        """Move on to the latest version, with whatever other jobs have committed meanwhile."""
         committed = [name for name in self._manifests.names() if name[0].isdigit()]
         empty = {"version": 0, "tables": {}, "batches": {}}
         self._manifest = self._manifests.read_json(committed[-1]) if committed else empty
 
+    def reload(self) -> None:
+        """Move on to the latest version, with whatever other jobs have committed meanwhile."""
+        while self._manifests.has(following := _manifest_name(self.version + 1)):
+            self._manifest = self._manifests.read_json(following)
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -165,7 +166,7 @@ class Warehouse:
         if batch is not None:
             manifest["batches"][batch.name] = {"sequence": batch.sequence, "outcome": outcome}
         try:
-            self._manifests.create_json(f"{manifest['version']:010d}.json", manifest)
+            self._manifests.create_json(_manifest_name(manifest["version"]), manifest)
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root} changed; start the job again") from error
         self._manifest = manifest
@@ -190,6 +191,10 @@ class Warehouse:
         return Segment(folder, written.get["rows"])
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _empty_entry(table: Table) -> dict[str, Any]:
     layout = {"ddl": table.ddl, "order": table.order, "format": table.file_format}
     return {**layout, "folders": [], "rows": 0}

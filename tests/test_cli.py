@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,9 +90,15 @@ def test_a_query_that_writes_tables_can_keep_them(tillhouse, tiny_dir, tmp_path)
     assert list(tillhouse("tables", source=tmp_path / "house")["tables"]) == ["dim_products"]
 
 
-def test_a_refused_job_explains_itself_and_fails(tillhouse, tmp_path, capsys):
-    assert cli.main(["load", f"--source={tmp_path}", f"--target={tmp_path / 'warehouse'}"]) == 1
-    assert "no files to load" in capsys.readouterr().err
+@pytest.mark.parametrize(("job", "reason"), [("load", "no files"), ("star", "no table raw_sales")])
+def test_a_refused_job_explains_itself_and_fails(tillhouse, tmp_path, capsys, job, reason):
+    assert cli.main([job, f"--source={tmp_path}", f"--target={tmp_path / 'warehouse'}"]) == 1
+    assert reason in capsys.readouterr().err
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, flags=re.MULTILINE) == list(named_queries())
 
 
 def test_the_help_describes_every_query(capsys):

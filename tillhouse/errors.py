@@ -14,7 +14,7 @@ class NoSalesError(JobError):
 
 
 class MissingTableError(JobError):
-    """A warehouse lacks a table, as the job that writes it hasn't run yet."""
+    """A folder lacks a table: its address is wrong, or the job that writes it hasn't run yet."""
 
 
 class ConcurrentChangeError(JobError):

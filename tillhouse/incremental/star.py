@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.schemas import FACT_SALES, STAR_TABLES, Table
+from tillhouse.schemas import DIMENSION_TABLES, FACT_SALES, STAR_TABLES, Table
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.star.facts import facts
-from tillhouse.star.job import dimension_tables
+from tillhouse.star.job import star_tables
 
 
 class TableGrowth(NamedTuple):
@@ -29,13 +29,13 @@ def merge_star(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> list
     A batch that the warehouse contains changes nothing and gives the figures of its first merge.
     """
     if not warehouse.contains(batch):
-        members = dimension_tables(raw_sales)
-        matches = {table: Observation() for table in members}
+        tables = star_tables(raw_sales, after=_last_sale_key(warehouse))
+        matches = {table: Observation() for table in DIMENSION_TABLES}
         unseen = {
-            table: _unseen(rows, warehouse, table, matches[table])
-            for table, rows in members.items()
+            table: _unseen(tables[table], warehouse, table, matched)
+            for table, matched in matches.items()
         }
-        written = warehouse.write({**unseen, FACT_SALES: _next_facts(raw_sales, warehouse)})
+        written = warehouse.write({**tables, **unseen})
         growth = [
             TableGrowth(
                 table.name,
@@ -67,15 +67,15 @@ def growth_summary(warehouse: Warehouse, growth: list[TableGrowth]) -> DataFrame
 def append_facts(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append the lines to the fact table alone, unless the warehouse contains the batch."""
     if not warehouse.contains(batch):
-        warehouse.update(append={FACT_SALES: _next_facts(raw_sales, warehouse)}, batch=batch)
+        lines = facts(raw_sales, after=_last_sale_key(warehouse))
+        warehouse.update(append={FACT_SALES: lines}, batch=batch)
 
 
-def _next_facts(raw_sales: DataFrame, warehouse: Warehouse) -> DataFrame:
-    if not warehouse.has(FACT_SALES):
-        return facts(raw_sales)
+def _last_sale_key(warehouse: Warehouse) -> int:
+    if not warehouse.row_count(FACT_SALES):
+        return 0
     # Every append continues the keys, so the greatest is among the rows written last.
-    (last_key,) = warehouse.read_last_written(FACT_SALES).agg(F.max("sale_key")).first()
-    return facts(raw_sales, after=last_key or 0)
+    return warehouse.read_last_written(FACT_SALES).agg(F.max("sale_key")).first()[0]
 
 
 def _unseen(

@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.sources.scratch import stage
+
 SALTS = 256
 
 Figure = tuple[Callable[[Column | str], Column], Column | str]
@@ -38,4 +41,7 @@ def with_group_figures(
         .agg(*(combine(value).alias(name) for name, (combine, value) in figures.items()))
         .withColumns({name: combine(name).over(group) for name, (combine, _) in figures.items()})
     )
+    if not fits_broadcast(slices):
+        # Spark overestimates aggregates. Once staged, few slices are broadcast and no row moves.
+        slices = stage(slices)
     return rows.select("*", salt).join(slices, [*by, "_salt"], "left").drop("_salt")

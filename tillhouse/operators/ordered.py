@@ -96,13 +96,13 @@ def row_number(
 def top_ranks(rows: DataFrame, name: str, by: Sequence[str], ranks: int) -> DataFrame:
     """The rows whose ``dense_rank`` would be ``ranks`` or better, without ranking the others.
 
-    Only the best ``ranks`` distinct values are sorted and broadcast, however many rows tie.
+    Only the best ``ranks`` distinct values are sorted and sent to all tasks, however many rows tie.
     """
-    rows = stage(rows)
-    order = [F.desc_nulls_last(column) for column in by]
-    best = rows.select(*by).distinct().orderBy(*order).limit(ranks)
-    ranked = best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    return join_with_nulls(rows, F.broadcast(ranked), by, "inner")
+    rows, value = stage(rows), F.struct(*by)
+    best = rows.select(value.alias("value")).distinct().orderBy(F.desc("value")).limit(ranks)
+    in_order = best.agg(F.sort_array(F.collect_list("value"), asc=False)).scalar()
+    rank = F.array_position(in_order, value).cast("int")
+    return rows.withColumn(name, rank).where(F.col(name) > 0)
 
 
 def _in_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

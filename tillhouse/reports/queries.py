@@ -63,7 +63,8 @@ def report_seller_sales(spark: SparkSession, source: str) -> DataFrame:
 
 def top_products(spark: SparkSession, source: str) -> DataFrame:
     """The products of the ten best sales ranks."""
-    return products.top_products(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
+    best = products.top_products(*read_tables(spark, source, FACT_SALES, DIM_PRODUCTS))
+    return best.orderBy("product_sales_rank", "product_key")
 
 
 def category_revenue(spark: SparkSession, source: str) -> DataFrame:
@@ -88,7 +89,8 @@ def rating_sales_correlation(spark: SparkSession, source: str) -> DataFrame:
 
 def top_reviewed_products(spark: SparkSession, source: str) -> DataFrame:
     """The products sold that hold the ten best ranks by number of reviews."""
-    return ratings.top_reviewed(_products_sold(spark, source))
+    best = ratings.top_reviewed(_products_sold(spark, source))
+    return best.orderBy("reviews_rank", "product_key")
 
 
 def product_return_rates(spark: SparkSession, source: str) -> DataFrame:
@@ -98,7 +100,8 @@ def product_return_rates(spark: SparkSession, source: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source: str) -> DataFrame:
     """The customers of the ten best ranks by purchases."""
-    return customers.top_customers(*read_tables(spark, source, FACT_SALES, DIM_CUSTOMERS))
+    best = customers.top_customers(*read_tables(spark, source, FACT_SALES, DIM_CUSTOMERS))
+    return best.orderBy("customer_sales_rank", "customer_key")
 
 
 def customers_by_country(spark: SparkSession, source: str) -> DataFrame:
@@ -113,7 +116,8 @@ def period_revenue_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 def top_stores(spark: SparkSession, source: str) -> DataFrame:
     """The stores of the five best ranks by revenue."""
-    return stores.top_stores(*read_tables(spark, source, FACT_SALES, DIM_STORES))
+    best = stores.top_stores(*read_tables(spark, source, FACT_SALES, DIM_STORES))
+    return best.orderBy("store_sales_rank", "store_key")
 
 
 def sales_by_city_and_country(spark: SparkSession, source: str) -> DataFrame:
@@ -128,7 +132,8 @@ def store_bill_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 def top_suppliers(spark: SparkSession, source: str) -> DataFrame:
     """The suppliers of the five best ranks by revenue."""
-    return suppliers.top_suppliers(*read_tables(spark, source, FACT_SALES, DIM_SUPPLIERS))
+    best = suppliers.top_suppliers(*read_tables(spark, source, FACT_SALES, DIM_SUPPLIERS))
+    return best.orderBy("supplier_sales_rank", "supplier_key")
 
 
 def supplier_assortment_prices(spark: SparkSession, source: str) -> DataFrame:

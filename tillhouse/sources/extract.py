@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import MissingTableError
 from tillhouse.schemas import Table
 from tillhouse.sources.files import Folder
 
@@ -13,10 +14,16 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self._folder = Folder(spark, folder)
 
     def has(self, table: Table) -> bool:
-        return Folder(self.spark, self.folder).has(f"{table.name}.parquet")
+        return self._folder.has(_entry_name(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        if not self.has(table):
+            raise MissingTableError(f"{self._folder.uri} has no table {table.name}")
+        return self.spark.read.schema(table.schema).parquet(self._folder.child(_entry_name(table)))
+
+
+def _entry_name(table: Table) -> str:
+    return f"{table.name}.parquet"

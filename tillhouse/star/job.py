@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import NoSalesError
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import DIM_DATES, FACT_SALES, RAW_SALES, STAR_TABLES
+from tillhouse.session import side_by_side
 from tillhouse.sources.store import RowCounts, Source, Store, Tables
 from tillhouse.star.dimensions import date_dimension, dimension
 from tillhouse.star.entities import ENTITIES
@@ -18,9 +20,14 @@ from tillhouse.star.facts import facts
 log = logging.getLogger(__name__)
 
 
-def dimension_tables(raw_sales: DataFrame) -> Tables:
-    keyed = {entity.table: dimension(raw_sales, entity) for entity in ENTITIES}
-    return {**keyed, DIM_DATES: date_dimension(raw_sales)}
+def star_tables(raw_sales: DataFrame, after: int = 0) -> Tables:
+    """The six dimensions of the wide rows, and their facts with sale keys from ``after + 1``."""
+    builders = {
+        **{entity.table: partial(dimension, entity=entity) for entity in ENTITIES},
+        DIM_DATES: date_dimension,
+        FACT_SALES: partial(facts, after=after),
+    }
+    return side_by_side(raw_sales.sparkSession, lambda table: builders[table](raw_sales), builders)
 
 
 def write_star(source: Source, target: Store) -> RowCounts:
@@ -28,7 +35,7 @@ def write_star(source: Source, target: Store) -> RowCounts:
     raw_sales = source.read(RAW_SALES)
     if raw_sales.isEmpty():
         raise NoSalesError(f"{RAW_SALES.name} has no rows")
-    written = target.replace({**dimension_tables(raw_sales), FACT_SALES: facts(raw_sales)})
+    written = target.replace(star_tables(raw_sales))
     log.info("read %d sale lines and wrote %s", written[FACT_SALES.name], written)
     return written
 

@@ -56,23 +56,15 @@ class Folder:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self.move(draft, self.child(name))
-
-    def move(self, name: str, destination: str) -> None:
-        """Rename an entry to a URI that must not exist yet."""
-        target = self._hadoop_path(destination)
-        if self._fs.exists(target):
-            raise FileExistsError(destination)
-        if not self._fs.rename(self._entry(name), target):
-            raise OSError(f"could not move {self.child(name)} to {destination}")
-
-    def create(self, *, temporary: bool = False) -> None:
-        """Make this folder, which must be new. A temporary one goes when the application ends."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self.uri)
-        self._fs.mkdirs(self._path)
-        if temporary:
-            self._fs.deleteOnExit(self._path)
+        if self.has(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
+            raise FileExistsError(self.child(name))
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a subfolder with a new name, which goes when the application ends; give its URI."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._entry(name))
+        self._fs.deleteOnExit(self._entry(name))
+        return self.child(name)
 
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self.child(name))

@@ -22,28 +22,23 @@ _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not runs_on_one_machine(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own folder, which is removed when it ends."""
-    place = (spark.sparkContext.applicationId, shared_folder(spark))
+    shared = shared_folder(spark)
+    place = (spark.sparkContext.applicationId, shared)
     with _run_folders_lock:
         if place not in _run_folders:
-            folder = Folder(spark, f"{place[1].rstrip('/')}/tillhouse-{uuid.uuid4().hex}")
-            folder.create(temporary=True)
-            _run_folders[place] = folder.uri
+            _run_folders[place] = Folder(spark, shared).create_temporary("tillhouse")
     return f"{_run_folders[place]}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -38,5 +38,5 @@ def load_csv_lenient(spark: SparkSession, source: str) -> DataFrame:
 
 
 def resent_csv_files(spark: SparkSession, source: str) -> DataFrame:
-    """Files that repeat the records of an earlier file, each with that original."""
+    """Files that mostly repeat records of earlier files, each with its main original."""
     return resent_files(read_records(spark, source))

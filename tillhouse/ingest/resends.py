@@ -1,4 +1,4 @@
-"""Files that were delivered more than once. Loads keep them all, so their sales count twice."""
+"""Files that were sent again, whole or in part. Loads keep them all, so their sales count twice."""
 
 from __future__ import annotations
 
@@ -6,42 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ingest.records import is_data_record
-from tillhouse.operators.groups import with_group_figures
+from tillhouse.operators.hot_keys import spread_join
 from tillhouse.sources.scratch import stage
 
-# So many hex digits always fit a bigint.
-WORD_DIGITS = 15
-FINGERPRINT_WORDS = 3
 
+def resent_files(records: DataFrame, least_share: float = 0.5) -> DataFrame:
+    """The CSV files of which at least that share of the data records had come in earlier files.
 
-def resent_files(records: DataFrame) -> DataFrame:
-    """Each CSV file that has the same data records as one that came earlier, and that original.
-
-    Headers don't matter, positions do. A file's fingerprint is the exclusive or of its records'
-    digests, which tasks can combine in any order, so no file is ever brought together.
+    Each is listed with the file that first brought most of those records. Records travel as
+    digests, and each meets only the first arrival of its text, never the other copies.
     """
-    digest = F.sha2(F.concat_ws(":", "record_no", "record_text"), 256)
-    words = [
-        F.conv(F.substring("digest", 1 + index * WORD_DIGITS, WORD_DIGITS), 16, 10).cast("long")
-        for index in range(FINGERPRINT_WORDS)
-    ]
-    files = stage(
+    file = F.struct("folder", "file_name")
+    copies = stage(
         records.where(is_data_record())
-        .withColumn("digest", digest)
-        .groupBy("folder", "file_name")
-        .agg(
-            F.count(F.lit(1)).alias("data_records"),
-            F.struct(F.min("arrived_at").alias("time"), "folder", "file_name").alias("arrival"),
-            F.concat_ws(":", *map(F.bit_xor, words)).alias("fingerprint"),
-        )
+        .groupBy(F.unhex(F.sha2("record_text", 256)).alias("digest"), file.alias("file"))
+        .agg(F.count(F.lit(1)).alias("records"), F.min("arrived_at").alias("arrived_at"))
     )
+    first_file = F.min_by("file", F.struct("arrived_at", "file")).alias("original")
+    originals = stage(copies.groupBy("digest").agg(first_file))
+
+    repeated = F.when(F.col("original") != F.col("file"), F.col("records"))
+    most_first = F.when(repeated.isNotNull(), F.struct(-repeated, "original"))
     return (
-        with_group_figures(files, ["fingerprint"], "arrival", original=(F.min, "arrival"))
-        .where(F.col("arrival") != F.col("original"))
+        spread_join(copies, originals, spread_by="file")
+        .groupBy("file", "original")
+        .agg(F.sum("records").alias("records"))
+        .groupBy("file")
+        .agg(
+            F.sum("records").alias("data_records"),
+            F.sum(repeated).alias("repeated_records"),
+            F.min_by("original", most_first).alias("original"),
+        )
+        .where(F.col("repeated_records") >= least_share * F.col("data_records"))
         .select(
-            "folder",
-            "file_name",
+            "file.*",
             "data_records",
+            "repeated_records",
             F.col("original.folder").alias("original_folder"),
             F.col("original.file_name").alias("original_file_name"),
         )

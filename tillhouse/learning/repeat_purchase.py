@@ -23,7 +23,7 @@ def repeat_purchases(
 
     The model learns from two earlier days whose outcome is known by the cutoff: one horizon before
     it, for the latest habits, and a year before it, for the season. ``bought_again`` is what really
-    happened; it is there to judge the model and never reaches it.
+    happened; it is there to assess the model and never reaches it.
     """
     earlier = {cutoff - timedelta(days) for days in (horizon_days, max(horizon_days, YEAR_DAYS))}
     in_past = F.col("as_of") < F.lit(cutoff)

@@ -96,9 +96,9 @@ def test_communities_recover_cliques_that_weak_links_connect(cluster_like):
     assert groups_of(by_key(found, "node", "community")) == expected
 
 
-@pytest.mark.parametrize(("tables", "least_modularity"), [("sample_dir", 0.5), ("awkward_dir", 0)])
+@pytest.mark.parametrize(("tables", "least_score"), [("sample_dir", 0.65), ("awkward_dir", 0)])
 def test_product_communities_cover_all_products_and_follow_the_baskets(
-    spark, request, tables, least_modularity
+    spark, request, tables, least_score
 ):
     folder = request.getfixturevalue(tables)
     rows = product_communities(spark, folder).collect()
@@ -110,4 +110,4 @@ def test_product_communities_cover_all_products_and_follow_the_baskets(
 
     pairs = [row[:3] for row in sql_rows(folder, sql_definitions()["products_bought_together"])]
     by_category = modularity(pairs, {row.product_key: row.product_category for row in rows})
-    assert modularity(pairs, labels) > max(least_modularity, by_category)
+    assert modularity(pairs, labels) > max(least_score, by_category)

@@ -8,8 +8,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import by_key, frame
+from tests.support import assert_matches_sql, by_key, frame
+from tillhouse.definitions import sql_definitions
 from tillhouse.errors import NoSalesError
+from tillhouse.operators import numbering
 from tillhouse.quality.star import integrity
 from tillhouse.schemas import RAW_SALES
 from tillhouse.sources.extract import Extract
@@ -68,6 +70,12 @@ def test_sale_keys_put_nulls_first_and_number_repeats_apart(sales):
     assert numbered == {1: (None, None), 2: (9, None), 3: (9, 1), 4: (10, None), 5: (10, None)}
 
 
+def test_sale_keys_hold_when_ranges_cut_through_copies(cluster_like, awkward_dir, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_RANGE", 20)
+    numbered = facts(Extract(cluster_like, awkward_dir).read(RAW_SALES))
+    assert_matches_sql(numbered, awkward_dir, sql_definitions()["build_fact_sales"])
+
+
 def test_a_written_star_has_no_orphans_and_no_unused_members(spark, awkward_dir, warehouse):
     write_star(Extract(spark, awkward_dir), warehouse)
     faults = by_key(integrity(warehouse), "dimension", "orphan_lines", "unused_members")

@@ -1,8 +1,13 @@
-"""Communities in a weighted graph, by Louvain's local moves (Blondel et al., 2008)."""
+"""Communities in a weighted graph, by the Louvain method (Blondel et al., 2008).
+
+Every node starts alone and moves to the neighbouring community that raises modularity most. After a
+few sweeps of such moves each community becomes one node of a much smaller graph, and so on, until
+hardly any node wants to move.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import with_group_figures
@@ -10,56 +15,84 @@ from tillhouse.operators.hot_keys import spread_join
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import stage, stage_measured
 
-# If all nodes moved at once, neighbours could swap places for ever, so one in three waits.
-WAITING_ONE_IN = 3
+SWEEPS_PER_LEVEL = 3
+MAX_LEVELS = 12
 SETTLED_SHARE = 0.01
+# If all nodes moved at once, neighbours could swap places for ever, so one in five waits.
+WAITING_ONE_IN = 5
 
 
-def communities(edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 20) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """``(node, community)`` for every node of ``edges``: two ends and a weight, each edge once.
 
-    Every node starts alone and keeps moving to the neighbouring community that raises modularity
-    most, until nearly all are content. A higher ``resolution`` gives smaller communities.
+    A higher ``resolution`` gives smaller communities.
     """
     both_ways = "stack(2, a, b, b, a) AS (node, neighbour)"
     links = stage(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
-    degrees, total_degree = stage_measured(
-        links.groupBy("node").agg(F.sum("weight").alias("degree")), F.sum("degree")
-    )
-    links = stage(spread_join(links, degrees, spread_by="neighbour"))
+    total_degree, node_count = links.agg(F.sum("weight"), F.count_distinct("node")).first()
+    chance, tolerated = resolution / (total_degree or 1), SETTLED_SHARE * node_count
+
+    moved, settled = _local_moves(links, 0, chance, tolerated)
+    members = moved
+    for level in range(1, MAX_LEVELS):
+        if settled:
+            break
+        links = stage(_contract(links, moved))
+        moved, settled = _local_moves(links, level, chance, tolerated)
+        merged = spread_join(members, moved.toDF("community", "merged"), spread_by="node")
+        members = stage(merged.select("node", F.col("merged").alias("community")))
+    return members
+
+
+def _local_moves(
+    links: DataFrame, level: int, chance: float, tolerated: float
+) -> tuple[DataFrame, bool]:
+    """Each node's community, and whether at most ``tolerated`` nodes still wanted to move."""
+    degrees = stage(links.groupBy("node").agg(F.sum("weight").alias("degree")))
+    outward = stage(spread_join(links.where("node != neighbour"), degrees, spread_by="neighbour"))
     nodes = degrees.withColumns({"community": F.col("node"), "volume": F.col("degree")})
-    for sweep in range(max_sweeps if total_degree else 0):
-        waits = F.pmod(F.xxhash64(F.lit(f"sweep {sweep}"), "node"), F.lit(WAITING_ONE_IN)) == 0
-        moved, restless_share = stage_measured(
-            _best_communities(links, nodes, resolution / total_degree).select(
-                "node",
-                "degree",
-                F.when(waits, F.col("current")).otherwise(F.col("best")).alias("community"),
-                (F.col("best") != F.col("current")).cast("int").alias("restless"),
-            ),
-            F.avg("restless"),
+    for sweep in range(SWEEPS_PER_LEVEL):
+        if sweep:
+            weighed = with_group_figures(nodes, ["community"], "node", volume=(F.sum, "degree"))
+            nodes = stage(weighed)
+        options = _best_communities(outward, nodes, chance)
+        moved, restless = stage_measured(
+            options.withColumn("community", _next_community(turn=f"{level}.{sweep}")),
+            F.count_if(F.col("best.community") != F.col("current")),
         )
-        if restless_share <= SETTLED_SHARE:
-            return moved.select("node", "community")
-        nodes = stage(with_group_figures(moved, ["community"], "node", volume=(F.sum, "degree")))
-    return nodes.select("node", "community")
+        nodes = moved.select("node", "degree", "community")
+        if restless <= tolerated:
+            break
+    return nodes.drop("degree"), restless <= tolerated
+
+
+def _next_community(turn: str) -> Column:
+    """The best community, unless it is the node's turn to wait or that one should come to it."""
+    waits = F.xxhash64(F.lit(turn), "node") % WAITING_ONE_IN == 0
+    outweighs = F.struct("degree", "node") > F.struct("best.volume", "best.community")
+    return F.when(waits | outweighs, F.col("current")).otherwise(F.col("best.community"))
+
+
+def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links between communities; those inside one become a loop and still add to its degree."""
+    ends = members.toDF("node", "from"), members.toDF("neighbour", "to")
+    identified = links.withColumn("link", F.xxhash64("node", "neighbour"))
+    between = spread_join(identified, *ends, spread_by="link").groupBy("from", "to").sum("weight")
+    return between.toDF("node", "neighbour", "weight")
 
 
 def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
-    """Per node, its ``current`` community and the ``best`` one: most weight beyond chance."""
+    """Per node, its ``current`` community and its ``best`` option: most weight beyond chance."""
     neighbours = nodes.select(F.col("node").alias("neighbour"), "community", "volume")
     offers = spread_join(links, neighbours, spread_by="node", how="inner")
-    # A node joins only communities heavier than itself, so two that are alone don't swap.
-    heavier = F.struct("volume", "community") > F.struct("degree", "node")
     options = (
         union_all([offers, nodes.withColumn("stays", F.lit(True))])
         .groupBy("node", "degree", "community", "volume")
         .agg(F.zeroifnull(F.sum("weight")).alias("weight"), (F.count("stays") > 0).alias("stays"))
-        .where(F.col("stays") | heavier)
     )
     others_volume = F.col("volume") - F.when(F.col("stays"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.lit(chance) * F.col("degree") * others_volume
     return options.groupBy("node", "degree").agg(
         F.max_by("community", "stays").alias("current"),
-        F.max_by("community", F.struct(gain, "stays", "community")).alias("best"),
+        F.max(F.struct(gain, "stays", "volume", "community")).alias("best"),
     )

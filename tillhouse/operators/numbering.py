@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 from tillhouse.sources.scratch import stage
 
 ROWS_PER_RANGE = 2_000_000
+# Ranges get smaller than that to keep all cores busy, but each becomes a file, so not below this.
+MIN_ROWS_PER_RANGE = 5_000
 # These two bound the sample, the borders and the counts, however many rows there are.
 MAX_RANGES = 100_000
 SAMPLES_PER_RANGE = 50
@@ -34,8 +36,8 @@ def number_rows(
     times and must not change meanwhile.
     """
     kept, total = rows.columns, rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(math.ceil(total / ROWS_PER_RANGE), cores, 2), MAX_RANGES)
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, total // MIN_ROWS_PER_RANGE)
+    ranges = min(max(math.ceil(total / ROWS_PER_RANGE), busy_cores, 2), MAX_RANGES)
 
     key = order
     borders = _borders(rows.select(*key), total, ranges)

@@ -24,6 +24,8 @@ START_SETTINGS = {
 # These make jobs faster; no result depends on them. They yield to the cluster's own settings.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a dimension's partitions are measured to be small, the facts need not be sorted to join.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method; with this limit Spark generates several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most of a fact row is hex digits, which the default codec leaves at their full size.

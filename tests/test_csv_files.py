@@ -19,8 +19,9 @@ from tillhouse.sources.csv_files import read_csv_records
 
 @pytest.fixture
 def small_splits(spark, monkeypatch):
-    """A session in which every file counts as large and is cut into many splits."""
+    """A session in which every file counts as large and is cut into many splits and blocks."""
     monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", 3)
     return session_with(spark, {"spark.sql.files.maxPartitionBytes": "97"})
 
 

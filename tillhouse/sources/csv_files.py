@@ -3,7 +3,7 @@
 A small file is cut into records by the task that reads it, without a shuffle. For a large one that
 would be too much, and as quoted fields may hold line breaks, Spark's own CSV reader can't split it
 either. It is read as plain lines instead. A line starts a record exactly if an even number of
-quotes precedes it in its file; that is counted within each split and carried over between splits.
+quotes precedes it in its file; that is counted within blocks of lines and carried between them.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from tillhouse.operators.joins import union_all
 from tillhouse.schemas import CSV_RECORDS
 from tillhouse.sources.files import Folder, literal_glob
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
-# A split with this much text in which no record starts lies behind a quote that was never closed.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+# A window holds its whole partition in memory, so it gets a block of lines and not a whole split.
+BLOCK_LINES = 8192
+# This much text in which no record starts lies behind a quote that was never closed.
 RUNAWAY_BYTES = 32 * 1024 * 1024
 
 # Each match runs from the end of the last one to the next line break that is outside quotes.
@@ -79,38 +81,42 @@ def _as_table(records: DataFrame) -> DataFrame:
 
 def _number_records(lines: DataFrame) -> DataFrame:
     """Add to each line the ``record_no`` that it belongs to."""
-    in_split = Window.partitionBy("path", "split").orderBy("line_no")
+    in_block = Window.partitionBy("path", "split", "block").orderBy("line_no")
     marked = (
         lines.withColumn("line_no", F.monotonically_increasing_id())
+        .withColumn("block", F.expr(f"line_no DIV {BLOCK_LINES}"))
         .withColumn("bytes", F.octet_length("line"))
         .withColumn("quotes", F.col("bytes") - F.octet_length(F.replace("line", F.lit('"'))))
-        .withColumn("odd", _sum_before("quotes", in_split) % 2)
+        .withColumn("odd", _sum_before("quotes", in_block) % 2)
     )
     starts_record = (F.col("odd") == F.col("opens_quoted")).cast("int")
     return (
-        marked.join(_split_openings(marked), ["path", "split"])
-        .withColumn("record_no", F.col("opening_record") + F.sum(starts_record).over(in_split))
+        marked.join(_block_openings(marked), ["path", "split", "block"])
+        .withColumn("record_no", F.col("opening_record") + F.sum(starts_record).over(in_block))
         .select("path", "arrived_at", "record_no", "split", "line_no", "line")
     )
 
 
-def _split_openings(marked: DataFrame) -> DataFrame:
-    """Per split: whether it opens inside quotes, and the record open or last ended there."""
-    in_file = Window.partitionBy("path").orderBy("split")
+def _block_openings(marked: DataFrame) -> DataFrame:
+    """Per block: whether it opens inside quotes, and the record open or last ended there."""
+    in_file = Window.partitionBy("path").orderBy("split", "block")
     starts = F.when(F.col("opens_quoted") == 1, F.col("odd")).otherwise(F.col("even"))
-    # Each runaway split becomes an invalid record of its own, so that no record grows unbounded.
-    runaway = ((starts == 0) & (F.col("bytes") >= RUNAWAY_BYTES)).cast("int")
+    without_start = F.col("end") - F.max(F.when(starts > 0, F.col("end"))).over(in_file)
+    # A runaway is cut into invalid records of bounded size, so that none gathers a whole file.
+    cut = F.expr(f"int(run DIV {RUNAWAY_BYTES} > greatest(run - bytes, 0) DIV {RUNAWAY_BYTES})")
     return (
-        marked.groupBy("path", "split")
+        marked.groupBy("path", "split", "block")
         .agg(
-            F.sum("bytes").alias("bytes"),
+            F.sum(F.col("bytes") + 1).alias("bytes"),
             F.sum("quotes").alias("quotes"),
             F.sum("odd").alias("odd"),
             F.sum(1 - F.col("odd")).alias("even"),
         )
         .withColumn("opens_quoted", _sum_before("quotes", in_file) % 2)
-        .withColumn("opening_record", _sum_before(starts + runaway, in_file) + runaway - 1)
-        .select("path", "split", "opens_quoted", "opening_record")
+        .withColumn("end", F.sum("bytes").over(in_file))
+        .withColumn("run", without_start)
+        .withColumn("opening_record", _sum_before(starts + cut, in_file) + cut - 1)
+        .select("path", "split", "block", "opens_quoted", "opening_record")
     )
 
 

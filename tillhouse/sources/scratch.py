@@ -74,6 +74,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     rows = rows.persist()
     try:
+        # Filled up front, or jobs that read it side by side would hold cores while they wait.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -53,6 +53,7 @@ def test_from_csv_files_to_a_query_and_published_documents(tillhouse, delivery,
     assert best == {"Ball": 7.5, "Bed": 30}
     published = tillhouse("publish", "documents", source=house, target=tmp_path / "out")
     assert published["documents_report_product_sales"] == 2
+    assert tillhouse("publish", "sales-graph", source=house, target=house)["nodes_products"] == 2
 
 
 def test_every_stage_can_live_in_a_database(spark, tillhouse, delivery, tmp_path, monkeypatch):
@@ -84,6 +85,15 @@ def test_streamed_and_merged_lines_survive_compaction(tillhouse, tmp_path):
     assert tillhouse("stream", "star", source=inbox, target=house)["fact_sales"] == 4
 
 
+def test_a_stream_of_new_customers_needs_to_know_the_old_ones(tillhouse, tiny_dir, tmp_path):
+    inbox, house = tmp_path / "inbox", tmp_path / "warehouse"
+    inbox.mkdir()
+    pq.write_table(arrow_table(RAW_SALES, [{"sale_customer_id": -1}]), inbox / "1.parquet")
+    assert cli.main(["stream", "new-customers", f"--source={inbox}", f"--target={house}"]) == 1
+    kept = tillhouse("stream", "new-customers", source=inbox, target=house, known=tiny_dir)
+    assert kept == {"known_and_new_customer_sales": 1}
+
+
 def test_a_query_that_writes_tables_can_keep_them(tillhouse, tiny_dir, tmp_path):
     places = {"source": tiny_dir, "keep_in": tmp_path / "house", "output": tmp_path / "answer"}
     tillhouse("query", "upsert_dim_products", **places)

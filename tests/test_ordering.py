@@ -80,6 +80,15 @@ def test_rows_are_numbered_in_order_without_gaps(scores, order, monkeypatch):
     assert_same_rows(number_rows(scores, "n", order, tie_breaks, after=2**40).collect(), expected)
 
 
+def test_later_steps_do_not_change_the_numbers(scores):
+    numbered = number_rows(scores, "n", ["x"], ["id"])
+    rows = numbered.collect()
+    for step in (numbered.coalesce(1), numbered.orderBy("y"), numbered.distinct()):
+        assert_same_rows(step.collect(), rows)
+    assert_same_rows(numbered.where("y = 1").collect(), [row for row in rows if row.y == 1])
+    assert_same_rows(numbered.union(numbered).collect(), rows * 2)
+
+
 def test_a_flood_of_identical_rows_is_numbered_by_many_tasks(cluster_like, monkeypatch):
     monkeypatch.setattr(numbering, "ROWS_PER_RANGE", 1000)
     rows = cluster_like.range(12_000).selectExpr("if(id % 2 = 0, 5, id) AS key", "'same' AS rest")

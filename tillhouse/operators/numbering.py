@@ -23,6 +23,8 @@ MIN_ROWS_PER_RANGE = 5_000
 # These two bound the sample, the borders and the counts, however many rows there are.
 MAX_RANGES = 100_000
 SAMPLES_PER_RANGE = 50
+# The lower 33 bits of Spark's increasing ids count the rows of a partition.
+IDS_PER_PARTITION = 2**33
 
 
 def number_rows(
@@ -50,9 +52,13 @@ def number_rows(
     counted = dict(ranged.groupBy("_range").count().collect())
     sizes = [counted.get(index, 0) for index in range(len(borders) + 1)]
     offsets = _constant_array([str(start) for start in accumulate([after, *sizes])], LongType())
-    in_range = Window.partitionBy("_range").orderBy(*order, *tie_breaks)
-    number = F.get(offsets, "_range") + F.row_number().over(in_range)
-    return ranged.repartitionById(len(sizes), "_range").select(*kept, number.alias(name))
+    # Each range is one sorted partition. A window would number it too, but buffer it all first.
+    position = F.monotonically_increasing_id() % IDS_PER_PARTITION
+    return (
+        ranged.repartitionById(len(sizes), "_range")
+        .sortWithinPartitions(*order, *tie_breaks)
+        .select(*kept, (F.get(offsets, "_range") + position + 1).alias(name))
+    )
 
 
 def _borders(keys: DataFrame, total: int, ranges: int) -> list[str]:

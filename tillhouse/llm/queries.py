@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, packing, token_counts, token_store
 from tillhouse.llm.arrays import TOKEN_ID
+from tillhouse.llm.exact_search import exact_top_k, quantized
 from tillhouse.llm.examples import in_fold
+from tillhouse.llm.graph_search import build_graph_index, search_graph_index
+from tillhouse.llm.jaccard import JaccardJoin, Similarity
 from tillhouse.llm.quality import fit_quality_model
 from tillhouse.llm.tokenizing import tokenizer_file
 from tillhouse.llm.toxicity import fit_toxicity_model
+from tillhouse.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from tillhouse.sources.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +28,12 @@ QUALITY_HOLDOUT = (4, 2)
 TOXICITY_HOLDOUT = (5, 0)
 GOOD_FROM = 0.7
 TOXIC_FROM = 0.5
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +78,12 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on each page: by a rule if one fits its URL, and else by a language model."""
+    judged = judge_urls(read_corpus_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "rejection_chance")
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents, and their places in sequences of 1,024 tokens."""
     pieces = packed_pieces(read_corpus_table(spark, folder, "documents"))
@@ -77,6 +93,26 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component, where texts link if nine tenths of their word triples agree."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return JaccardJoin(documents, Similarity(width=3, threshold=0.9)).classes()
+
+
+def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest integer inner products of every 50th vector with all others."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    vectors = vectors.select("vec_id", quantized("embedding", 256).alias("embedding"))
+    return exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def search_graphs(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest neighbours of every 20th vector, from a graph index of all vectors."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return search_graph_index(build_graph_index(vectors), queries, k=20)
+
+
 def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
     """The quality of ``text``, learned from the labels that are not held back."""
     return fit_quality_model(documents, labels.where(~in_fold(*QUALITY_HOLDOUT))).score("text")

@@ -41,6 +41,18 @@ class Folder:
         """Whether there is any file at any depth."""
         return self._fs.exists(self._path) and self._fs.listFiles(self._path, True).hasNext()
 
+    def find_files(self, pattern: str) -> list[tuple[str, int]]:
+        """The files with content whose names fit a pattern: URI and last change in milliseconds.
+
+        They are sought at any depth, but not in folders whose names begin with ``.`` or ``_``.
+        """
+        found, level = [], literal_glob(self.uri)
+        while self._fs.globStatus(self._hadoop_path(level)):
+            found += self._fs.globStatus(self._hadoop_path(f"{level}/{pattern}"))
+            level += "/[^._]*"
+        files = (entry for entry in found if entry.isFile() and entry.getLen())
+        return [(entry.getPath().toUri().toString(), entry.getModificationTime()) for entry in files]
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._entry(name))
         try:
@@ -69,5 +81,9 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return self.child(name)
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. This is for the run's own scratch tables."""
+        self._fs.delete(self._path, True)
+
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self.child(name))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -20,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_staged_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_staged_in_block: ContextVar[list[DataFrame]] = ContextVar("staged_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +55,32 @@ def stage(rows: DataFrame, **write_options: Any) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.options(**write_options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[staged] = path
+    _staged_in_block.get([]).append(staged)
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk of scratch tables that nothing will read again.
+
+    Only what ``stage`` itself wrote and returned is removed. Any other table is left alone.
+    """
+    for table in tables:
+        if path := _staged_paths.pop(table, None):
+            Folder(table.sparkSession, path).remove()
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """``release`` all that is staged during a block, or a job, whose results are written by its end."""
+    staged: list[DataFrame] = []
+    outer = _staged_in_block.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        release(*staged)
 
 
 def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import queries
 from tillhouse.llm.jaccard import JaccardJoin, Similarity
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import release, stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,5 +48,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        docs, earlier = stage(apply_stage(spark, docs, sf_dir)), docs
+        release(earlier)
     return docs

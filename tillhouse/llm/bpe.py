@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import TOKEN_ID, binary_array, bounds_of, flat_values, list_array
 from tillhouse.llm.tasks import column_function, whole_text
-from tillhouse.llm.tokenizing import TextEncoder, share_tokenizer, splits_at_white_space
+from tillhouse.llm.tokenizing import TextEncoder, share_tokenizer
 
 Merges = dict[tuple[int, int], tuple[int, int]]
 
@@ -91,7 +91,7 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     return [symbol for symbol in symbols if symbol != MERGED_AWAY]
 
 
-class _Codec:
+class Codec:
     """One vocabulary, ready for use in a worker."""
 
     def __init__(self, definition: str) -> None:
@@ -109,7 +109,7 @@ class _Codec:
         steps = Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalize = steps.normalizer.normalize_str if settings["normalizer"] else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        self.encoder = TextEncoder(self._encode_fragments, splits_at_white_space(settings))
+        self.encoder = TextEncoder(self._encode_fragments, settings)
 
         self._byte_level = settings["decoder"] is not None
         spell = _original_bytes if self._byte_level else str.encode
@@ -142,8 +142,8 @@ class _Codec:
 
 
 @functools.lru_cache(maxsize=1)
-def _codec(definition: str) -> _Codec:
-    return _Codec(definition)
+def _codec(definition: str) -> Codec:
+    return Codec(definition)
 
 
 def _original_bytes(token: str) -> bytes:

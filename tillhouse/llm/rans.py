@@ -54,7 +54,7 @@ class BlockCodec:
         self._first_slots = np.cumsum(self._frequencies) - self._frequencies
 
     def encode(self, ids: np.ndarray, steps_per_segment: int = STEPS_PER_SEGMENT) -> bytes:
-        frequencies, first_slots = self._frequencies[ids], self._first_slots[ids]
+        frequencies, first_slots = self._frequencies.take(ids), self._first_slots.take(ids)
         if not frequencies.all():
             raise ValueError("an id has no frequency; the input changed after it was counted")
         ceilings = frequencies * ((LOWEST_STATE >> SCALE_BITS) << WORD_BITS)

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import binary_array, bounds_of
+from tillhouse.llm.arrays import binary_array, bounds_of, flat_values
 from tillhouse.llm.rans import BlockCodec, scale_counts
 from tillhouse.llm.tasks import Batches, count_indexes, map_chunks, whole_text
 from tillhouse.llm.tokenizing import Tokens, library_encoder, share_tokenizer
 from tillhouse.sources.files import Folder, literal_glob
+from tillhouse.sources.scratch import release, stage
 
 MANIFEST = "manifest.json"
 BLOCKS = "blocks"
@@ -30,9 +31,8 @@ BLOCK_SCHEMA = (
     "shard long, start_in_shard long, n_tokens long,"
     " doc_ids array<long>, doc_tokens array<long>, payload binary"
 )
-# Blocks are compressed already. Small row groups let many tasks decode one shard.
+# Rows are large here. Small row groups let many tasks work on one shard.
 PARQUET_OPTIONS = {
-    "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
@@ -44,26 +44,21 @@ def write_token_store(
 ) -> None:
     """Write the ids of each ``text``, and then ``end_id``, to a new store by ascending ``doc_id``.
 
-    One pass counts the ids of all documents; a second sorts and encodes them. A block takes whole
-    documents until it has ``block_tokens`` ids, so a very long one only makes a longer block. A null
-    or empty text is just the end id. Null document ids come first, rows that share one are ordered
-    by a hash of their text, and repeated rows are all stored. Other columns are ignored.
+    The texts are sorted and tokenized once, into plain blocks. The ids of all of those are counted,
+    and then each is encoded by itself. A block takes whole documents until it has ``block_tokens``
+    ids, so a very long one only makes a longer block. A null or empty text is just the end id. Null
+    document ids come first, rows that share one are ordered by a hash of their text, and repeated
+    rows are all stored. Other columns are ignored.
     """
     spark = documents.sparkSession
     definition = share_tokenizer(spark, tokenizer_path)
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-
-    def tokenize(chunk: pa.RecordBatch) -> Tokens:
-        return library_encoder(definition.value).encode(chunk["text"]).ended_with(end_id)
-
     largest_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
-    counts = count_indexes(texts.select("text"), lambda chunk: tokenize(chunk).ids, largest_id + 1)
-    frequencies = spark.sparkContext.broadcast(scale_counts(counts))
+    id_type = np.min_scalar_type(largest_id)
 
-    def encode_shard(chunks: Batches) -> Batches:
-        codec, start = BlockCodec(frequencies.value), 0
-        tokenized = ((chunk["doc_id"], tokenize(chunk)) for chunk in chunks)
-        for doc_ids, id_lists in _in_blocks(tokenized, block_tokens):
+    def tokenize_shard(chunks: Batches) -> Batches:
+        encoder, start = library_encoder(definition.value), 0
+        tokenized = ((chunk["doc_id"], encoder.encode(chunk["text"])) for chunk in chunks)
+        for doc_ids, id_lists in _in_blocks(tokenized, end_id, block_tokens):
             ids = np.concatenate(id_lists)
             yield pa.record_batch(
                 {
@@ -72,21 +67,29 @@ def write_token_store(
                     "n_tokens": [len(ids)],
                     "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                     "doc_tokens": [list(map(len, id_lists))],
-                    "payload": [codec.encode(ids)],
+                    "payload": [ids.astype(id_type).tobytes()],
                 }
             )
             start += len(ids)
 
-    # The input partition is the last key, so that a shard can end amid the copies of one row.
-    ordered = (
-        texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        .repartitionByRange("doc_id", "tie", "origin")
-        .sortWithinPartitions("doc_id", "tie")
-        .select("doc_id", "text")
-    )
+    def all_ids(chunk: pa.RecordBatch) -> np.ndarray:
+        return flat_values(chunk["payload"], id_type)[0]
+
+    tokenized = map_chunks(_in_order(documents), tokenize_shard, BLOCK_SCHEMA)
+    plain = stage(tokenized, compression="zstd", **PARQUET_OPTIONS)
+    counts = count_indexes(plain.select("payload"), all_ids, largest_id + 1)
+    frequencies = spark.sparkContext.broadcast(scale_counts(counts))
+
+    def encode(chunks: Batches) -> Batches:
+        codec = BlockCodec(frequencies.value)
+        for chunk in chunks:
+            coded = [codec.encode(np.frombuffer(ids, id_type)) for ids in chunk["payload"].to_pylist()]
+            yield chunk.drop_columns("payload").append_column("payload", pa.array(coded))
+
     store = Folder(spark, path)
-    blocks = map_chunks(ordered, encode_shard, BLOCK_SCHEMA)
-    blocks.write.options(**PARQUET_OPTIONS).parquet(store.child(BLOCKS))
+    blocks = map_chunks(plain, encode, BLOCK_SCHEMA)
+    blocks.write.options(**PARQUET_OPTIONS).parquet(store.child(BLOCKS), compression="none")
+    release(plain)
 
     # One row per shuffle partition.
     sizes = dict(_stored_blocks(store).groupBy("shard").sum("n_tokens").collect())
@@ -141,11 +144,23 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return map_chunks(touched.select("start", "payload"), decode, "start long, token_ids binary")
 
 
+def _in_order(documents: DataFrame) -> DataFrame:
+    # The input partition is the last key, so that a shard can end amid the copies of one row.
+    return (
+        documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+        .withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange("doc_id", "tie", "origin")
+        .sortWithinPartitions("doc_id", "tie")
+        .select("doc_id", "text")
+    )
+
+
 def _in_blocks(
-    tokenized: Iterator[tuple[pa.Array, Tokens]], block_tokens: int
+    tokenized: Iterator[tuple[pa.Array, Tokens]], end_id: int, block_tokens: int
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     doc_ids, id_lists, held = [], [], 0
-    for chunk_ids, tokens in tokenized:
+    for chunk_ids, unended in tokenized:
+        tokens = unended.ended_with(end_id)
         for doc_id, ids in zip(chunk_ids.to_pylist(), np.split(tokens.ids, tokens.bounds[1:-1])):
             doc_ids.append(doc_id)
             id_lists.append(ids)

@@ -1,8 +1,8 @@
 """Encoding whole texts with a ``tokenizers`` vocabulary, without encoding any word twice.
 
-The usual BPE tokenizers never let a token run from a word into the white space after it. A text cut
-at those places gives the very ids and spans of the whole text, and nearly all such fragments have
-been seen before. A tokenizer that is not known to have this property gets the texts uncut.
+The usual BPE tokenizers never let a token run from a word into the white space or punctuation after
+it. A text cut at those places gives the very ids and spans of the whole text, and nearly all such
+fragments have been seen before. A tokenizer not known to have this property gets the texts uncut.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Container
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -28,7 +29,7 @@ from tillhouse.llm.arrays import TOKEN_ID, binary_array, bounds_of, flat_bytes,
 MEMO_BYTES = 96 * 2**20
 BYTES_PER_CALL = 2**16
 
-# Steps of a tokenizer's definition that look no further than the next white space.
+# Steps of a tokenizer's definition that never look beyond the end of a word.
 LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -91,10 +92,10 @@ def library_encoder(definition: str, with_spans: bool = False) -> TextEncoder:
             rows = np.hstack([rows, spans.reshape(-1, 2)])
         return np.bincount(np.array(encoding.word_ids, int), minlength=len(fragments)), rows
 
-    return TextEncoder(encode, splits_at_white_space(json.loads(definition)), with_spans)
+    return TextEncoder(encode, json.loads(definition), with_spans)
 
 
-def splits_at_white_space(settings: dict) -> bool:
+def treats_words_alone(settings: dict) -> bool:
     """Whether a tokenizer is sure to treat each word, with the white space before it, alone."""
 
     def steps(stage: dict | None, key: str) -> list[dict]:
@@ -106,7 +107,8 @@ def splits_at_white_space(settings: dict) -> bool:
         and any(step in WORD_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and not any(
-            added["rstrip"] or any(map(str.isspace, added["content"]))
+            any(added[option] for option in ("rstrip", "single_word", "normalized"))
+            or any(map(str.isspace, added["content"]))
             for added in settings["added_tokens"]
         )
     )
@@ -115,9 +117,11 @@ def splits_at_white_space(settings: dict) -> bool:
 class TextEncoder:
     """Encodes chunks of texts, and remembers the tokens of the fragments that it has met."""
 
-    def __init__(self, encode: FragmentEncoder, by_word: bool, with_spans: bool = False) -> None:
+    def __init__(self, encode: FragmentEncoder, settings: dict, with_spans: bool = False) -> None:
         self._encode_fragments = encode
-        self._by_word = by_word
+        self._by_word = treats_words_alone(settings)
+        special = "".join(added["content"] for added in settings["added_tokens"])
+        self._marks = _byte_table(set(string.punctuation) - set(special))
         self._with_spans = with_spans
         self._forget()
 
@@ -126,7 +130,7 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._by_word:
-            is_cut[_word_ends(data)] = True
+            is_cut[_word_ends(data, self._marks)] = True
         cuts = np.flatnonzero(is_cut)
         first_fragments = np.searchsorted(cuts, text_bounds)
 
@@ -171,9 +175,16 @@ class TextEncoder:
         self._rows = np.empty((0, 3 if self._with_spans else 1), TOKEN_ID)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places where ASCII white space follows a character that is no white space."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    ends = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20)) + 1
-    endings = data[ends - 2].astype(np.uint16) << 8 | data[ends - 1]
-    return ends[~np.isin(endings, WIDE_SPACE_ENDINGS)]
+def _word_ends(data: np.ndarray, marks: bytes) -> np.ndarray:
+    """Where ASCII white space follows anything else, or one of ``marks`` an ASCII letter or digit."""
+    tables = marks, _byte_table(string.whitespace), _byte_table(string.ascii_letters + string.digits)
+    is_mark, is_space, is_plain = (np.frombuffer(bytes(data).translate(t), bool) for t in tables)
+    ends = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20) | is_mark[1:] & is_plain[:-1]) + 1
+    doubtful = np.flatnonzero(data[ends - 1] > 0x7F)
+    endings = data[ends[doubtful] - 2].astype(np.uint16) << 8 | data[ends[doubtful] - 1]
+    return np.delete(ends, doubtful[np.isin(endings, WIDE_SPACE_ENDINGS)])
+
+
+def _byte_table(characters: Container[str]) -> bytes:
+    """For ``bytes.translate``: 1 for the bytes of these ASCII characters, and 0 for the others."""
+    return bytes(chr(byte) in characters for byte in range(256))

@@ -1,8 +1,8 @@
 """Approximate search for the largest inner products, in a robust-pruned graph per shard.
 
 The index is a plain table, which can be stored as Parquet and searched many times. A graph needs a
-distance, so each vector gets one more component that brings all to the same length (Bachrach et al.,
-2014); then the nearest vector to a query is the one with the largest inner product.
+distance, so it is built on the vectors divided by their squared lengths (Zhou et al., 2019). That
+leaves unit vectors as they are, and puts long ones, which win most searches, in the graph's middle.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from tillhouse.llm.tasks import ship_library
 from tillhouse.llm.vectors import Matches, in_parts, matrix_of, search_shards, usable_vectors
 from tillhouse.sources.scratch import stage
 
+# Keeps the inverse of a nearly zero vector within single precision.
+LEAST_SQUARED_LENGTH = 1e-12
+
 
 def build_graph_index(
     corpus: DataFrame, settings: GraphSettings = GraphSettings(), shard_rows: int = 10_000
@@ -35,7 +38,7 @@ def build_graph_index(
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
         distinct, node_of = np.unique(matrix_of(shard), axis=0, return_inverse=True)
-        points = _with_equal_lengths(_scaled(distinct))
+        points = _inverted(_scaled(distinct))
         # Insertion is in random order, after the point nearest to the centre.
         order = np.random.default_rng(0).permutation(len(points))
         order = np.roll(order, -np.square(points - points.mean(axis=0)).sum(axis=1)[order].argmin())
@@ -109,10 +112,8 @@ def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _with_equal_lengths(points: np.ndarray) -> np.ndarray:
-    squared = np.square(points, dtype=float).sum(axis=1)
-    added = np.sqrt(squared.max() - squared)
-    return np.column_stack([points, added - added.mean()]).astype(np.float32)
+def _inverted(points: np.ndarray) -> np.ndarray:
+    return points / np.maximum(np.square(points).sum(axis=1, keepdims=True), LEAST_SQUARED_LENGTH)
 
 
 def _as_matrix(neighbours: pa.ListArray) -> np.ndarray:

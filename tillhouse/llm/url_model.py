@@ -73,9 +73,13 @@ class UrlModel:
         return np.add.reduceat(difference, bounds[:-1]) / np.diff(bounds)
 
 
-def fit_url_model(examples: DataFrame, order: int = 5, min_share: float = 5e-6) -> UrlModel:
+def fit_url_model(
+    examples: DataFrame, order: int = 5, smoothing: float = 16, min_share: float = 5e-6
+) -> UrlModel:
     """Count all ``(url, rejected)`` rows, with contexts of up to ``order`` bytes, and calibrate.
 
+    Each distinct symbol that follows a context gives the shorter context ``smoothing`` counts. Well
+    above 1, that keeps the models from learning single URLs, and their wrong labels, by heart.
     An n-gram with less than ``min_share`` of its class's symbols is left to the shorter context.
     A model thus has at most ``(order + 1) / min_share`` entries, however many URLs there are.
     Case is ignored, a null URL is empty, repeated rows count each time, and rows with a null label
@@ -99,12 +103,12 @@ def fit_url_model(examples: DataFrame, order: int = 5, min_share: float = 5e-6)
 
     # A context has at most one row for each symbol.
     context = Window.partitionBy("rejected", F.shiftright("gram", SYMBOL_BITS))
-    shares = {
-        f"{name}_share": F.try_divide(name, F.sum(F.col(name) + F.sign(name)).over(context))
-        for name in ("overall", "unheld")
-    }
-    least = F.get(F.lit([min_share * (total or 0) for total in totals]), F.col("rejected").cast("int"))
-    kept = counts.withColumns(shares).where(F.col("overall") >= least).toArrow().sort_by("gram")
+    for name in ("overall", "unheld"):
+        weight = F.sum(F.col(name) + smoothing * F.sign(name)).over(context)
+        counts = counts.withColumn(f"{name}_share", F.try_divide(name, weight))
+    least = F.lit([float(min_share * (total or 0)) for total in totals])
+    is_frequent = F.col("overall") >= F.get(least, F.col("rejected").cast("int"))
+    kept = counts.where(is_frequent).toArrow().sort_by("gram")
 
     def model_from(share: str) -> UrlModel:
         sides = (kept.filter(pc.field("rejected") == side) for side in (False, True))

@@ -196,7 +196,8 @@ def _seats(sets: DataFrame, bundle_pairs: DataFrame, similarity: Similarity) ->
         tiles = tiles.drop("cells")
     cell = F.col("bundle") * CELLS_PER_BUNDLE + F.pmod(F.xxhash64("digest"), cells)
     members = sets.join(crowded, "bundle", "left").withColumn("cell", cell)
-    seats = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
+    either_side = F.explode(F.array_distinct(F.array("left", "right")))
+    seats = tiles.where(F.col("left") <= F.col("right")).withColumn("cell", either_side)
     return seats.join(members, "cell").select(
         "left", "right", "cell", "node", "digest", "copies", "first_row.*"
     )

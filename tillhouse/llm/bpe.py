@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizers`` file.
 
 A word starts as a doubly linked list of its characters. A heap holds the adjacent pairs by merge
-rank; the best is merged and the two pairs that this creates are added. Entries that an earlier merge
-has made stale are skipped when they come up, so a word of n characters takes O(n log n) steps.
+rank; the best is merged and the two pairs that this creates are added. Entries that earlier merges
+made stale are skipped when they come up, so a word of n characters takes O(n log n) steps.
 Only normalising and splitting into words, which depend on Unicode tables, are left to the library.
 """
 
@@ -137,7 +137,8 @@ class Codec:
                 continue
             for word, _ in self._split(self._normalize(part)):
                 symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
-                ids += merge_symbols([known for known in symbols if known is not None], self._merges)
+                known = [symbol for symbol in symbols if symbol is not None]
+                ids += merge_symbols(known, self._merges)
         return ids
 
 

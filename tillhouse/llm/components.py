@@ -22,7 +22,7 @@ EDGES_PER_PART = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
-    """``(node, component)`` for each node in two columns of edges, which are read more than once."""
+    """``(node, component)`` for each node in two columns of edges, which are read repeatedly."""
     edges, remaining = edges.toDF("a", "b"), edges.count()
     renamings = []
     while remaining > edges_per_part:

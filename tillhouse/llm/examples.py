@@ -9,7 +9,7 @@ from tillhouse.llm.tasks import whole_text
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id``, written in digits, leaves that remainder. Null is in none."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves that remainder. Null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
@@ -18,7 +18,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
 
     The documents are drawn by a hash of ``doc_id``, so the sample doesn't depend on partitioning.
     Labels that are null or have no document are left out. Conflicting labels of one document or
-    text are averaged, and an id that has several texts gives the first of them in alphabetical order.
+    text are averaged, and an id that has several texts gives the least of them.
     """
     chosen = (
         labels.where(F.col(label).isNotNull())

@@ -97,7 +97,7 @@ def search_graph_index(
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``(query_id, vec_id)`` rows of an exact search that were found; 1 of none."""
+    """The share of the ``(query_id, vec_id)`` rows of an exact search that were found, or 1."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     share = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit")))
     return share.fillna(1.0).first()[0]

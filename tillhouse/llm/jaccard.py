@@ -94,11 +94,11 @@ class JaccardJoin:
             .agg(F.count("*").alias("copies"), F.min(_row_key()).alias("first_row"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        bundle_pairs = candidate_bundles(self._signatures, similarity.fraction)
-        self._tiles = _with_shingles(_seats(self._sets, bundle_pairs, similarity), texts, similarity)
+        candidates = candidate_bundles(self._signatures, similarity.fraction)
+        self._tiles = _with_shingles(_seats(self._sets, candidates, similarity), texts, similarity)
 
     def classes(self) -> DataFrame:
-        """A row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``set_id``.
+        """``(doc_id, n_shingles, component_id, n_links, set_id)`` for every document.
 
         The component is named by the smallest id that links lead to, and the set by the smallest id
         with the same shingles. ``n_links`` counts the other documents it links with, copies too.
@@ -121,8 +121,9 @@ class JaccardJoin:
         def as_pairs(chunks: Batches) -> Batches:
             for tile in _verify(chunks, threshold):
                 ids = tile.column("set_id")
-                columns = [ids.take(tile.first), ids.take(tile.second), tile.intersection, tile.union]
-                yield pa.record_batch(columns, ["a", "b", "intersection", "union"])
+                ends = {"a": ids.take(tile.first), "b": ids.take(tile.second)}
+                sizes = {"intersection": tile.intersection, "union": tile.union}
+                yield pa.record_batch(ends | sizes)
 
         found = map_chunks(self._tiles, as_pairs, "a long, b long, intersection long, union long")
         ends = F.array_sort(F.array("a", "b"))
@@ -241,7 +242,7 @@ def _verify(chunks: Batches, threshold: Fraction) -> Iterator[_Tile]:
 
 
 def _summarize(chunks: Batches, threshold: Fraction) -> Batches:
-    """For each linked set of a tile, one set of its component and its number of linked documents."""
+    """Per linked set of a tile: one set of its component, and how many documents it links with."""
     for tile in _verify(chunks, threshold):
         nodes, copies = tile.column("node").to_numpy(), tile.column("copies").to_numpy()
         links = np.zeros_like(copies)

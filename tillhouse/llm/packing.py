@@ -120,7 +120,7 @@ def _fill_sequences(pool: list[Piece], limits: Limits, fill_gaps: bool) -> Itera
         return
     capacity = np.array(limits, float)
     demands = np.array([piece.demand for piece in pool], float).T.copy()
-    # Shares of the capacity are multiplied, and the kind of room that is in most demand counts most.
+    # Shares of the capacity are multiplied, and the kind of room in most demand counts most.
     weights = demands.mean(axis=1) / capacity**3
     unplaced = np.ones(len(pool), bool)
     while unplaced.any():

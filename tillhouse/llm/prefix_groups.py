@@ -4,7 +4,7 @@ With all shingles in one order, rarest first, two similar sets must share a shin
 first few, their prefixes. Sets with the same prefix and size are one group and are filtered as one.
 
 Near copies of one text make many groups that would all pass, pair by pair. So each group belongs to
-a bundle, named by a min-hash of the shingles that follow its prefix, which near copies mostly share.
+a bundle, named by a min-hash of the shingles after its prefix, which near copies mostly share.
 Most bundles hold one group. Those of a larger one are filtered together, by their loosest bounds.
 """
 
@@ -45,7 +45,8 @@ def sign_documents(texts: DataFrame, width: int, threshold: Fraction, counters:
     counts = count_indexes(texts.select("text"), counters_of, counters)
     # Only their order matters, and narrow ranks are quicker to send, look up and sort.
     levels, ranks = np.unique(counts, return_inverse=True)
-    rarity = texts.sparkSession.sparkContext.broadcast(ranks.astype(np.min_scalar_type(len(levels))))
+    ranks = ranks.astype(np.min_scalar_type(len(levels)))
+    rarity = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def prefix_and_bundle(shingles: np.ndarray) -> tuple[bytes, int]:
         length = len(shingles) + (-len(shingles) * threshold.numerator // threshold.denominator) + 1
@@ -95,7 +96,8 @@ def candidate_bundles(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     early_enough = (a["smallest"] <= b["reach"]) & (b["smallest"] <= a["reach"])
     # Beyond the prefix that ends first lies less than the threshold's share of its set.
     most_shared = F.count("*") * whole + F.max(F.greatest(a["largest"], b["largest"])) * part
-    overlap_fits = most_shared * (part + whole) > F.min(a["smallest"] + b["smallest"]) * part * whole
+    both_sizes = F.min(a["smallest"] + b["smallest"])
+    overlap_fits = most_shared * (part + whole) > both_sizes * part * whole
     between = (
         shared.alias("a")
         .join(shared.alias("b"), "shingle")
@@ -130,7 +132,8 @@ def _postings(chunks: Batches, threshold: Fraction) -> Batches:
             "sets": pc.if_else(chunk["has_several_sets"], 2, 1).take(groups),
         }
         grouped = pa.table(postings).group_by(["shingle", "bundle"], use_threads=False)
-        yield from grouped.aggregate(list(LOOSEST.items())).rename_columns(list(postings)).to_batches()
+        combined = grouped.aggregate(list(LOOSEST.items()))
+        yield from combined.rename_columns(list(postings)).to_batches()
 
 
 def _without_lone_postings(batches: Batches) -> Batches:

@@ -108,7 +108,9 @@ def robust_prune(
     return kept
 
 
-def _link_back(graph: np.ndarray, points: np.ndarray, new: np.ndarray, settings: GraphSettings) -> None:
+def _link_back(
+    graph: np.ndarray, points: np.ndarray, new: np.ndarray, settings: GraphSettings
+) -> None:
     """Give the neighbours of the new nodes edges to them, and prune those that run out of room."""
     row, slot = np.nonzero(graph[new] != NO_NODE)
     order = np.argsort(graph[new[row], slot], kind="stable")

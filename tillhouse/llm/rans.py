@@ -85,7 +85,7 @@ class BlockCodec:
         return body + TRAILER.pack(zlib.crc32(body))
 
     def decode(self, block: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids ``start`` to ``stop`` of a block. Only the segments that hold them are decoded."""
+        """The ids ``start`` to ``stop`` of a block, from just the segments that hold them."""
         body = block[: -TRAILER.size]
         if not body.startswith(MAGIC) or block[len(body) :] != TRAILER.pack(zlib.crc32(body)):
             raise DamagedBlockError("the block's bytes don't match its checksum")

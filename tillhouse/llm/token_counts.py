@@ -60,7 +60,7 @@ def count_field_tokens(
     """
     named = F.transform(
         F.coalesce(fields.cast(FIELDS), F.array()),
-        lambda field: F.struct(field["name"].alias("name"), whole_text(field["text"]).alias("text")),
+        lambda part: F.struct(part["name"].alias("name"), whole_text(part["text"]).alias("text")),
     )
     rows = documents.select(F.col("doc_id").cast("long"), named.alias("fields"))
     return _count(rows, _join_fields, tokenizer_path, rule)

@@ -83,8 +83,9 @@ def write_token_store(
     def encode(chunks: Batches) -> Batches:
         codec = BlockCodec(frequencies.value)
         for chunk in chunks:
-            coded = [codec.encode(np.frombuffer(ids, id_type)) for ids in chunk["payload"].to_pylist()]
-            yield chunk.drop_columns("payload").append_column("payload", pa.array(coded))
+            id_lists = (np.frombuffer(ids, id_type) for ids in chunk["payload"].to_pylist())
+            coded = pa.array(map(codec.encode, id_lists), pa.binary())
+            yield chunk.drop_columns("payload").append_column("payload", coded)
 
     store = Folder(spark, path)
     blocks = map_chunks(plain, encode, BLOCK_SCHEMA)

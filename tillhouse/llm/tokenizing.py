@@ -176,8 +176,8 @@ class TextEncoder:
 
 
 def _word_ends(data: np.ndarray, marks: bytes) -> np.ndarray:
-    """Where ASCII white space follows anything else, or one of ``marks`` an ASCII letter or digit."""
-    tables = marks, _byte_table(string.whitespace), _byte_table(string.ascii_letters + string.digits)
+    """Where ASCII white space follows anything else, or one of ``marks`` a letter or digit."""
+    tables = marks, *map(_byte_table, (string.whitespace, string.ascii_letters + string.digits))
     is_mark, is_space, is_plain = (np.frombuffer(bytes(data).translate(t), bool) for t in tables)
     ends = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20) | is_mark[1:] & is_plain[:-1]) + 1
     doubtful = np.flatnonzero(data[ends - 1] > 0x7F)

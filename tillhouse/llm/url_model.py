@@ -32,7 +32,7 @@ CALIBRATION_FOLDS = 5
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """The ``shares`` that sorted ``grams`` have of their contexts; the rest goes to shorter ones."""
+    """The ``shares`` that sorted ``grams`` have of their contexts; shorter ones get the rest."""
 
     grams: np.ndarray
     shares: np.ndarray
@@ -138,7 +138,8 @@ def _count_grams(chunks: Batches, order: int) -> Iterator[pa.RecordBatch]:
             side = chunk.filter(pc.equal(chunk["rejected"], rejected))
             grams, bounds = ngrams(side["url"], order)
             distinct, codes = np.unique(np.concatenate(grams), return_inverse=True)
-            unheld = np.tile(np.repeat(~np.array(side["held_back"], bool), np.diff(bounds)), order + 1)
+            held_back = np.repeat(np.array(side["held_back"], bool), np.diff(bounds))
+            unheld = np.tile(~held_back, order + 1)
             yield pa.record_batch(
                 {
                     "rejected": np.full(len(distinct), rejected),

@@ -1,7 +1,7 @@
 """What the vector searches share: every block of queries meets every shard, and lists are merged.
 
 Both sides may be of any size, so neither is broadcast. A task holds one block and one shard and
-gives a short list per query; a tree of aggregations, each over a bounded number of lists, merges them.
+gives a short list per query. A tree of aggregations merges them, a bounded number at a time.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def search_shards(
                 answered, lengths = np.unique(query, return_counts=True)
                 entries = pa.StructArray.from_arrays([score, ~vec_id], fields=list(entry))
                 top = list_array(entries, bounds_of(lengths))
-                lists.append(pa.table([query_ids[answered], [branch] * len(top), top], schema=schema))
+                lists.append(pa.table([query_ids[answered], [branch] * len(top), top], schema))
         return pa.concat_tables(lists).combine_chunks()
 
     ship_library(queries.sparkSession)

@@ -27,8 +27,8 @@ SEED_LEXICONS = {
     " moron morons scum scumbag",
     "contempt": "brainless disgusting dumb filthy pathetic repulsive stupid trash vermin worthless",
     "profanity": "bitch bullshit fuck fucked fucker fucking motherfucker shit shitty",
-    "foreign_insults": "abruti arschloch cabrón connard crétin dummkopf estúpido gilipollas idiota"
-    " imbécil imbécile merde mierda salaud scheiße trottel",
+    "foreign_insults": "abruti arschloch cabrón connard crétin dummkopf estúpido gilipollas"
+    " idiota imbécil imbécile merde mierda salaud scheiße trottel",
 }
 # Hostile turns of phrase, as RE2 patterns.
 PATTERNS = {
@@ -97,7 +97,8 @@ class Voters:
             return pc.index_in(candidates, pa.array(terms, words.type)).fill_null(-1).to_numpy()
 
         def dealt(ranks: np.ndarray) -> list[np.ndarray]:
-            return [(ranks >= 0) & (ranks % INDUCED_LEXICONS == no) for no in range(INDUCED_LEXICONS)]
+            lexicons = np.where(ranks >= 0, ranks % INDUCED_LEXICONS, -1)
+            return [lexicons == number for number in range(INDUCED_LEXICONS)]
 
         stems = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
         stem_ranks = np.max([positions(stem, self.stems) for stem in stems], axis=0)

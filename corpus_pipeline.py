@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of linked texts, and all wordless ones."""
+    """Keep one row, of the least id, per group of linked texts. Wordless ones link with none."""
     return JaccardJoin(docs, Similarity(width=5, threshold=0.8)).one_of_each()
 
 

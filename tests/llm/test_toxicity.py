@@ -12,7 +12,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.label_model import fit_label_model
 from tillhouse.llm.logistic import fit_logistic, sigmoid
 from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity_model
-from tillhouse.llm.voters import VOTERS, Voters
+from tillhouse.llm.voters import VOTERS, Voters, induce_voters
 
 
 def abusive(seed: int, *endings: str) -> str:
@@ -70,6 +70,14 @@ def test_logistic_regression_recovers_the_weights_behind_soft_labels():
     assert found == pytest.approx(weights, abs=0.01)
 
 
+def test_near_copies_of_a_toxic_text_do_not_get_its_other_words_listed(spark):
+    clean = [(prose(n, 60), 0.0) for n in range(300)]
+    varied = [(f"{prose(n, 30)} zyxq {prose(-n - 50, 30)}", 1.0) for n in range(12)]
+    copies = [(f"{prose(1, 30)} walrus {prose(2, 30)} zyxq {n}", 1.0) for n in range(40)]
+    examples = spark.createDataFrame(clean + varied + copies, "text string, label double")
+    assert induce_voters(examples.coalesce(2), max_terms=100).words == ["zyxq"]
+
+
 def test_unseen_forms_of_a_learned_stem_are_caught(model):
     scores = model.classify(pa.array([abusive(900, "ling", "er"), prose(901, 60)]))
     assert scores[0] > 0.9 and scores[1] < 0.1

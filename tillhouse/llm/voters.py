@@ -6,6 +6,7 @@ word stems that are far more frequent in toxic texts, which carries the voters t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_array, flat_bytes, sorted_distinct
 from tillhouse.llm.tasks import Batches, map_chunks
-from tillhouse.llm.words import Words, split_words
+from tillhouse.llm.words import Words, hash_words, split_words
 from tillhouse.sources.scratch import stage_measured
 
 # Common abusive words, by kind.
@@ -44,12 +45,14 @@ QUOTES_AND_MARKS = "¡«»¿–—‘’‚“”„…"
 # Induced words, and induced stems, are each dealt out to this many lexicons.
 INDUCED_LEXICONS = 3
 STEM_LENGTHS = range(4, 8)
-# An induced term is at least this many times as frequent in toxic texts, and beyond chance.
+# An induced term is at least this many times as frequent in toxic texts.
 MIN_RATE_RATIO = 20
-MIN_LOG_LIKELIHOOD_RATIO = 8.0
+# Its likelihood ratio must reach the number of words tested, divided by this.
+CHANCE_ALLOWANCE = 2
 # The share of listed words from which a text is abusive throughout rather than in passing.
 PERVASIVE_SHARE = 0.005
 
+CONTEXT_SCHEMA = "term string, toxic double, before long, after long"
 LEXICONS = (
     *SEED_LEXICONS,
     *(f"induced_{kind}_{no}" for kind in ("words", "stems") for no in range(INDUCED_LEXICONS)),
@@ -109,12 +112,23 @@ class Voters:
 def induce_voters(examples: DataFrame, max_terms: int) -> Voters:
     """Voters with the ``max_terms`` words and stems that best mark label 1 in ``(text, label)``.
 
-    A word counts once per text. Terms are ranked by the likelihood ratio test of Dunning, 1993.
+    A word counts once per text. In toxic texts it also counts just once for the same two words
+    before it, or after it, or else the near copies of one text would get all its rare words listed.
+    Terms are ranked by the likelihood ratio test of Dunning, 1993.
     """
-    counts = map_chunks(examples, _word_counts, "term string, toxic double, clean double")
+    in_toxic = (
+        map_chunks(examples.where("label > 0"), _words_in_context, CONTEXT_SCHEMA)
+        .groupBy("term", "before")
+        .agg(F.max("toxic").alias("toxic"), F.min("after").alias("after"))
+        .groupBy("term", "after")
+        .agg(F.max("toxic").alias("toxic"), F.lit(0.0).alias("clean"))
+    )
+    in_clean = map_chunks(examples.where("label < 1"), _clean_counts, "term string, clean double")
+    counts = in_toxic.drop("after").unionByName(in_clean.withColumn("toxic", F.lit(0.0)))
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    words, totals = stage_measured(counts.groupBy("term").agg(*sums), F.array(*sums))
-    all_toxic, all_clean = totals
+    figures = F.array(*sums, F.count("term"))
+    words, totals = stage_measured(counts.groupBy("term").agg(*sums), figures)
+    all_toxic, all_clean, tested = totals
     if not all_toxic or not all_clean:
         return Voters()
 
@@ -134,7 +148,7 @@ def induce_voters(examples: DataFrame, max_terms: int) -> Voters:
     best = (
         words.unionByName(stems, allowMissingColumns=True)
         .where(toxic / all_toxic >= MIN_RATE_RATIO * clean / all_clean)
-        .where(surprise >= MIN_LOG_LIKELIHOOD_RATIO)
+        .where(surprise >= math.log(tested / CHANCE_ALLOWANCE))
         .orderBy(F.round(surprise, 6).desc(), "term", "toxic_forms")
         .limit(max_terms)
         .collect()
@@ -154,15 +168,31 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(merged.dictionary, merged.indices.to_numpy()[words.codes], words.bounds)
 
 
-def _word_counts(chunks: Batches) -> Batches:
+def _clean_counts(chunks: Batches) -> Batches:
     for chunk in chunks:
-        words, labels = plain_words(chunk["text"]), chunk["label"].to_numpy()
+        words, weights = plain_words(chunk["text"]), 1 - chunk["label"].to_numpy()
         owners, codes = np.divmod(sorted_distinct(words.owners << 32 | words.codes), 2**32)
-        counts = {
-            name: np.bincount(codes, weights[owners], len(words.distinct)).astype(float)
-            for name, weights in (("toxic", labels), ("clean", 1 - labels))
-        }
-        yield pa.record_batch({"term": words.distinct, **counts})
+        counts = np.bincount(codes, weights[owners], len(words.distinct))
+        yield pa.record_batch({"term": words.distinct, "clean": counts.astype(float)})
+
+
+def _words_in_context(chunks: Batches) -> Batches:
+    """The distinct words of each text, with hashes of what surrounds them the first time."""
+    for chunk in chunks:
+        words = plain_words(chunk["text"])
+        owners = words.owners
+        firsts = np.unique(owners << 32 | words.codes, return_index=True)[1]
+        hashes = hash_words(words.distinct).view(np.int64)[words.codes]
+        padded = np.insert(hashes, np.repeat(words.bounds, 2), 0)
+        pairs, places = padded[:-1] ^ padded[1:] << 1, firsts + 2 * owners[firsts]
+        yield pa.record_batch(
+            {
+                "term": words.distinct.take(words.codes[firsts]),
+                "toxic": chunk["label"].take(owners[firsts]),
+                "before": pairs[places],
+                "after": pairs[places + 3],
+            }
+        )
 
 
 _PLAIN_BYTES = bytes(

@@ -23,7 +23,7 @@ from tillhouse.llm.logistic import fit_logistic, sigmoid
 from tillhouse.llm.tasks import Batches, column_function, count_indexes, map_chunks, whole_text
 from tillhouse.llm.voters import LEXICONS, TOXIC_VOTERS, VOTERS, Evidence, Voters, induce_voters
 from tillhouse.llm.words import hash_words
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import releasing_scratch, stage
 
 WORD_BUCKET = np.dtype("<u2")
 WORD_BUCKETS = 2**15
@@ -75,6 +75,7 @@ class ToxicityModel:
         return (sigmoid(features.margins(self.weights)) * (np.diff(features.bounds) > 0)).round(9)
 
 
+@releasing_scratch()
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import flat_bytes, ranges
 from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.tasks import Batches, column_function, map_chunks, whole_text
-from tillhouse.sources.scratch import stage_measured
+from tillhouse.sources.scratch import releasing_scratch, stage_measured
 
 # An n-gram is an integer with nine bits per symbol and its last symbol lowest. The symbols are the
 # bytes, from 1, and the edge of a URL.
@@ -73,6 +73,7 @@ class UrlModel:
         return np.add.reduceat(difference, bounds[:-1]) / np.diff(bounds)
 
 
+@releasing_scratch()
 def fit_url_model(
     examples: DataFrame, order: int = 5, smoothing: float = 16, min_share: float = 5e-6
 ) -> UrlModel:

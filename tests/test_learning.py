@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, day_key, sql_rows
+from tests.support import assert_same_rows, by_key, date_rows, day_key, fact_rows, frame, sql_rows
 from tillhouse.definitions import sql_definitions
 from tillhouse.learning import queries, recommendations
-from tillhouse.learning.forecast import daily_forecast, extrapolate, recorded_days
+from tillhouse.learning.forecast import daily_forecast, extrapolate, trading_chances
 from tillhouse.learning.repeat_purchase import repeat_purchases
 from tillhouse.schemas import DIM_DATES, DIM_PRODUCTS, FACT_SALES
 from tillhouse.sources.addresses import read_tables
@@ -117,8 +117,30 @@ def test_a_weekly_rhythm_with_growth_is_carried_forward():
     assert extrapolate(past, demand(past), ahead) == pytest.approx(demand(ahead), rel=0.01)
 
 
-def test_long_outages_are_not_taken_for_days_without_demand():
-    assert list(recorded_days([-40, -4, -2])) == [-40, -4, -3, -2, -1]
+def forecast_from(spark, lines_by_age: dict[int, int]) -> np.ndarray:
+    cutoff = date(2023, 12, 4)
+    days = [cutoff - timedelta(age) for age, lines in lines_by_age.items() for _ in range(lines)]
+    facts = frame(spark, FACT_SALES, fact_rows(*({"date_key": day_key(day)} for day in days)))
+    dimensions = frame(spark, DIM_DATES, date_rows(days)), frame(spark, DIM_PRODUCTS, [])
+    rows = daily_forecast(facts, *dimensions, cutoff, 7).orderBy("forecast_date").collect()
+    return np.array([row.forecast_lines for row in rows])
+
+
+def test_old_lines_and_a_peak_reach_the_fit(spark):
+    recent = dict.fromkeys(range(1, 1101), 2)
+    assert forecast_from(spark, recent) == pytest.approx(2)
+    assert (forecast_from(spark, recent | dict.fromkeys(range(1101, 2200), 20)) < 1.5).all()
+    assert forecast_from(spark, recent | {3: 2000}).mean() > 3
+
+
+def test_long_outages_and_misdated_lines_are_not_taken_for_days_without_demand(spark):
+    ages = [*range(1, 100), *range(140, 400), 20_000, 700_000]
+    assert forecast_from(spark, dict.fromkeys(ages, 3)) == pytest.approx(3, rel=0.05)
+
+
+def test_nothing_is_expected_on_a_weekday_on_which_the_chain_is_shut():
+    traded = np.array([day for day in range(-70, 0) if day % 7 != 6])
+    assert trading_chances(traded, np.arange(5, 8)) == pytest.approx([1, 0, 1])
 
 
 def test_repeat_purchase_ranks_well_and_is_calibrated(spark, large_dir):
@@ -162,7 +184,10 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, la
 
 
 def test_a_customer_who_owns_nearly_all_gets_the_rest(cluster_like, awkward_dir, monkeypatch):
-    monkeypatch.setattr(recommendations, "PURCHASES_PER_SHARD", 7)
+    in_one_tile = queries.recommend_products(cluster_like, awkward_dir).collect()
+    monkeypatch.setattr(recommendations, "CUSTOMERS_PER_BLOCK", 9)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 7)
     rows = queries.recommend_products(cluster_like, awkward_dir).collect()
+    assert sorted(rows) == sorted(in_one_tile)
     history = products_by_customer(awkward_dir, "date < '2023-10-01'")
     assert len(checked_recommendations(rows, history)["k0"]) < 10

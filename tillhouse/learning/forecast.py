@@ -1,7 +1,10 @@
 """Daily sale lines per category, forecast by Poisson regression on trend, season and weekday.
 
 Spark reduces the facts to one count per category and day. Each category's model is then fitted
-inside a task, from a series that the calendar bounds. Days are numbered from the cutoff.
+inside a task, from its whole history, which the calendar bounds. Days are numbered from the cutoff.
+
+A day without a line in any category says that the chain was shut or its data is missing, not how
+the demand was. So the models describe trading days, and are scaled by how often the chain trades.
 """
 
 from __future__ import annotations
@@ -20,13 +23,10 @@ from tillhouse.star.lines import dated, with_category
 
 YEAR_DAYS = 365.25
 BASELINE_DAYS = 364
-TRAINING_DAYS = 3 * BASELINE_DAYS
 HALF_LIFE_DAYS = 2 * BASELINE_DAYS
-# So many days without a single line in any category are missing data, not missing demand.
-OUTAGE_DAYS = 14
 SEASONAL_HARMONICS = 2
 SHRINKAGE = 10.0
-MAX_NEWTON_STEPS = 100
+SETTLED = 1e-10
 
 FORECAST = columns(
     product_category=TEXT,
@@ -55,22 +55,23 @@ def daily_forecast(
         .groupBy("product_category", F.datediff("date", F.lit(cutoff)).alias("day"))
         .count()
         .where(day < horizon_days),
-        F.collect_set(F.when(day.between(-TRAINING_DAYS, -1), day)),
+        F.collect_set(F.when(day < 0, day)),
     )
-    recorded, ahead = recorded_days(trading_days), np.arange(horizon_days)
+    traded, ahead = np.array(sorted(trading_days), dtype=int), np.arange(horizon_days)
 
     def forecast_category(rows: pd.DataFrame) -> pd.DataFrame:
         lines = rows.set_index("day")["count"].sort_index()
         if lines.index[0] >= 0:
             return pd.DataFrame()
-        history = lines.reindex(recorded[recorded >= lines.index[0]], fill_value=0)
+        history = lines.reindex(traded[traded >= lines.index[0]], fill_value=0)
+        if_trading = extrapolate(history.index.to_numpy(), history.to_numpy(), ahead)
         return pd.DataFrame(
             {
                 "product_category": rows["product_category"].iloc[0],
                 "forecast_date": [cutoff + timedelta(offset) for offset in range(horizon_days)],
                 "actual_lines": lines.reindex(ahead, fill_value=0).to_numpy(),
                 "baseline_lines": lines.loc[-BASELINE_DAYS:-1].sum() / BASELINE_DAYS,
-                "forecast_lines": extrapolate(history.index.to_numpy(), history.to_numpy(), ahead),
+                "forecast_lines": if_trading * trading_chances(traded, ahead),
             }
         )
 
@@ -78,38 +79,42 @@ def daily_forecast(
     return counts.groupBy("product_category").applyInPandas(forecast_category, FORECAST)
 
 
-def recorded_days(trading_days: list[int]) -> np.ndarray:
-    """The days before the cutoff that have a line, and the short gaps after them."""
-    starts = sorted(trading_days)
-    spans = (
-        range(start, end if end - start <= OUTAGE_DAYS else start + 1)
-        for start, end in zip(starts, [*starts[1:], 0])
-    )
-    return np.array([day for span in spans for day in span], dtype=int)
+def trading_chances(traded: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """For each day ``ahead``, the share of weeks with any sales that had some on its weekday."""
+    days = 7 * np.unique(traded // 7)[:, None] + ahead % 7
+    weights = 0.5 ** ((traded[-1] - days) / HALF_LIFE_DAYS) * (days >= traded[0])
+    known, trading = weights.sum(axis=0), (weights * np.isin(days, traded)).sum(axis=0)
+    return np.divide(trading, known, out=np.ones(len(ahead)), where=known > 0)
 
 
 def extrapolate(days: np.ndarray, lines: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-    """The expected lines on the days ``ahead``, from a ridge fit that favours recent days.
+    """The expected lines on the days ``ahead``, from a ridge fit to all days, recent ones foremost.
 
-    The penalty pulls a thin series towards its mean. One-off peaks are damped, and no forecast
-    exceeds twice the best day so far.
+    The penalty pulls a thin series towards its mean.
     """
-    if not lines.any():
+    # As logarithms, the weights of days that lie centuries back don't vanish beside their trend.
+    features, log_weights = _features(days), np.log(2) * (days - days.max()) / HALF_LIFE_DAYS
+    weighted_lines = np.exp(log_weights) * lines
+    if not weighted_lines.any():
         return np.zeros(len(ahead))
-    lines = np.minimum(lines, 2 * np.quantile(lines[lines > 0], 0.99))
-    features, weights = _features(days), 0.5 ** (-days / HALF_LIFE_DAYS)
     penalty = np.diag([0.0] + [SHRINKAGE] * (features.shape[1] - 1))
+
+    def loss(effects: np.ndarray) -> float:
+        with np.errstate(over="ignore"):
+            expected = np.exp(features @ effects + log_weights).sum()
+        return expected - weighted_lines @ features @ effects + effects @ penalty @ effects / 2
+
     effects = np.zeros(features.shape[1])
-    effects[0] = np.log(np.average(lines, weights=weights))
-    for _ in range(MAX_NEWTON_STEPS):
-        expected = np.exp(features @ effects)
-        gradient = features.T @ (weights * (lines - expected)) - penalty @ effects
-        step = np.linalg.solve((features.T * weights * expected) @ features + penalty, gradient)
-        stride = np.abs(features @ step).max()
-        effects += step / max(stride, 1.0)
-        if stride < 1e-9:
-            break
-    return np.exp(np.minimum(_features(ahead) @ effects, np.log(2 * lines.max())))
+    effects[0] = np.log(weighted_lines.sum() / np.exp(log_weights).sum())
+    while True:
+        expected = np.exp(features @ effects + log_weights)
+        gradient = features.T @ (weighted_lines - expected) - penalty @ effects
+        step = np.linalg.lstsq((features.T * expected) @ features + penalty, gradient)[0]
+        while np.abs(step).max() > SETTLED and not loss(effects + step) < loss(effects):
+            step /= 2
+        if np.abs(step).max() <= SETTLED:
+            return np.exp(_features(ahead) @ effects)
+        effects += step
 
 
 def _features(days: np.ndarray) -> np.ndarray:

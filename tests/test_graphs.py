@@ -11,6 +11,7 @@ import pytest
 from tests.support import assert_same_rows, by_key, sql_rows
 from tillhouse.analytics.queries import product_communities
 from tillhouse.definitions import sql_definitions
+from tillhouse.errors import NotSettledError
 from tillhouse.operators import cooccurrence as baskets
 from tillhouse.operators import pagerank
 from tillhouse.operators.communities import communities
@@ -96,6 +97,19 @@ def test_communities_recover_cliques_that_weak_links_connect(cluster_like):
     assert groups_of(by_key(found, "node", "community")) == expected
 
 
+def test_communities_sweep_for_as_long_as_modularity_rises(spark):
+    chance, groups = random.Random(5), [range(start, start + 25) for start in (0, 25, 50)]
+    edges = [
+        (a, b, 1)
+        for a, b in combinations(range(75), 2)
+        if chance.random() < (0.4 if a // 25 == b // 25 else 0.01)
+    ]
+    graph = spark.createDataFrame(edges).coalesce(1)
+    with pytest.raises(NotSettledError):
+        communities(graph, max_sweeps=4)
+    assert groups_of(by_key(communities(graph), "node", "community")) == set(map(frozenset, groups))
+
+
 @pytest.mark.parametrize(("tables", "least_score"), [("sample_dir", 0.65), ("awkward_dir", 0)])
 def test_product_communities_cover_all_products_and_follow_the_baskets(
     spark, request, tables, least_score

@@ -13,6 +13,10 @@ class NoSalesError(JobError):
     """There are no sale lines to build from; going on would empty the tables."""
 
 
+class BadDeliveryError(JobError):
+    """A strict load met a folder with an invalid record, or without any CSV file."""
+
+
 class MissingTableError(JobError):
     """A folder lacks a table: its address is wrong, or the job that writes it hasn't run yet."""
 
@@ -23,3 +27,7 @@ class ConcurrentChangeError(JobError):
 
 class RowCountError(JobError):
     """A database holds another number of rows than was sent to it."""
+
+
+class NotSettledError(JobError):
+    """An iteration reached its safety limit while its result was still improving."""

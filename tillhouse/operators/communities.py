@@ -1,76 +1,98 @@
 """Communities in a weighted graph, by the Louvain method (Blondel et al., 2008).
 
-Every node starts alone and moves to the neighbouring community that raises modularity most. After a
-few sweeps of such moves each community becomes one node of a much smaller graph, and so on, until
-hardly any node wants to move.
+Every node starts alone and moves to the neighbouring community that raises modularity most. Once a
+sweep of such moves no longer raises it, each community becomes one node of a much smaller graph,
+and so on, until a whole level brings no gain.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import NotSettledError
 from tillhouse.operators.groups import with_group_figures
 from tillhouse.operators.hot_keys import spread_join
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.scratch import stage, stage_measured
+from tillhouse.sources.scratch import release, stage, stage_measured
 
-SWEEPS_PER_LEVEL = 3
-MAX_LEVELS = 12
-SETTLED_SHARE = 0.01
+# A rise in modularity below this may be nothing but rounding.
+ROUNDING = 1e-12
 # If all nodes moved at once, neighbours could swap places for ever, so one in five waits.
 WAITING_ONE_IN = 5
 
 
-def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 1000) -> DataFrame:
     """``(node, community)`` for every node of ``edges``: two ends and a weight, each edge once.
 
-    A higher ``resolution`` gives smaller communities.
+    A higher ``resolution`` gives smaller communities. ``max_sweeps`` is only a safeguard: a level
+    that still gains after so many raises ``NotSettledError``.
     """
     both_ways = "stack(2, a, b, b, a) AS (node, neighbour)"
-    links = stage(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
-    total_degree, node_count = links.agg(F.sum("weight"), F.count_distinct("node")).first()
-    chance, tolerated = resolution / (total_degree or 1), SETTLED_SHARE * node_count
+    links, total_degree = stage_measured(
+        edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"), F.sum("weight")
+    )
+    settings = resolution / (total_degree or 1), ROUNDING * (total_degree or 1), max_sweeps
 
-    moved, settled = _local_moves(links, 0, chance, tolerated)
+    moved, gained = _local_moves(links, *settings)
     members = moved
-    for level in range(1, MAX_LEVELS):
-        if settled:
-            break
+    while gained:
+        finished = links, moved, members
         links = stage(_contract(links, moved))
-        moved, settled = _local_moves(links, level, chance, tolerated)
+        moved, gained = _local_moves(links, *settings)
         merged = spread_join(members, moved.toDF("community", "merged"), spread_by="node")
         members = stage(merged.select("node", F.col("merged").alias("community")))
+        release(*finished)
+    release(links)
     return members
 
 
 def _local_moves(
-    links: DataFrame, level: int, chance: float, tolerated: float
+    links: DataFrame, chance: float, rounding: float, max_sweeps: int
 ) -> tuple[DataFrame, bool]:
-    """Each node's community, and whether at most ``tolerated`` nodes still wanted to move."""
+    """Each node's community once modularity stops rising, and whether it rose at all."""
     degrees = stage(links.groupBy("node").agg(F.sum("weight").alias("degree")))
     outward = stage(spread_join(links.where("node != neighbour"), degrees, spread_by="neighbour"))
     nodes = degrees.withColumns({"community": F.col("node"), "volume": F.col("degree")})
-    for sweep in range(SWEEPS_PER_LEVEL):
-        if sweep:
-            weighed = with_group_figures(nodes, ["community"], "node", volume=(F.sum, "degree"))
-            nodes = stage(weighed)
+    figures = F.array(
+        F.zeroifnull(F.sum("current_gain")),
+        F.count_if(_wants_to_move()),
+        F.count_if(F.col("community") != F.col("current")),
+    )
+    # Each sweep scores the present communities, as modularity up to a constant, and proposes more.
+    best, scores, last_movers = degrees.limit(0), [-math.inf], 0
+    for sweep in range(max_sweeps):
         options = _best_communities(outward, nodes, chance)
-        moved, restless = stage_measured(
-            options.withColumn("community", _next_community(turn=f"{level}.{sweep}")),
-            F.count_if(F.col("best.community") != F.col("current")),
+        proposed, (score, eager, movers) = stage_measured(
+            options.withColumn("community", _next_community(sweep)), figures
         )
-        nodes = moved.select("node", "degree", "community")
-        if restless <= tolerated:
+        if last_movers and score <= scores[-1] + rounding:
+            release(proposed)
             break
-    return nodes.drop("degree"), restless <= tolerated
+        release(best, nodes)
+        best, scores, last_movers = proposed, [*scores, score], movers
+        if not eager:
+            break
+        placed = proposed.select("node", "degree", "community")
+        nodes = stage(with_group_figures(placed, ["community"], "node", volume=(F.sum, "degree")))
+    else:
+        raise NotSettledError(f"modularity still rises after {max_sweeps} sweeps")
+    settled = stage(best.select("node", F.col("current").alias("community")))
+    release(best, nodes, degrees, outward)
+    return settled, scores[-1] > scores[1] + rounding
 
 
-def _next_community(turn: str) -> Column:
-    """The best community, unless it is the node's turn to wait or that one should come to it."""
-    waits = F.xxhash64(F.lit(turn), "node") % WAITING_ONE_IN == 0
+def _wants_to_move() -> Column:
+    """Whether another community is better for the node, and shouldn't rather come to it."""
     outweighs = F.struct("degree", "node") > F.struct("best.volume", "best.community")
-    return F.when(waits | outweighs, F.col("current")).otherwise(F.col("best.community"))
+    return (F.col("best.community") != F.col("current")) & ~outweighs
+
+
+def _next_community(sweep: int) -> Column:
+    waits = F.xxhash64(F.lit(sweep), "node") % WAITING_ONE_IN == 0
+    return F.when(_wants_to_move() & ~waits, F.col("best.community")).otherwise(F.col("current"))
 
 
 def _contract(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -94,5 +116,6 @@ def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> Data
     gain = F.col("weight") - F.lit(chance) * F.col("degree") * others_volume
     return options.groupBy("node", "degree").agg(
         F.max_by("community", "stays").alias("current"),
+        F.max_by(gain, "stays").alias("current_gain"),
         F.max(F.struct(gain, "stays", "volume", "community")).alias("best"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import spread_join
-from tillhouse.sources.scratch import stage, stage_counted
+from tillhouse.sources.scratch import release, stage, stage_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,13 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     while remaining != 0:
         renamings.append(stage(_first_in_neighbourhood(edges, seed=len(renamings) // 2)))
-        edges, remaining = stage_counted(_contract(edges, renamings[-1]))
+        contracted, remaining = stage_counted(_contract(edges, renamings[-1]))
+        release(edges)
+        edges = contracted
 
     # Going backwards joins each table only with the smaller ones that came after it.
     components = renamings.pop()
     for earlier in reversed(renamings):
-        renamed = spread_join(earlier, components.toDF("name", "final"), spread_by="node")
+        later = components
+        renamed = spread_join(earlier, later.toDF("name", "final"), spread_by="node")
         components = stage(renamed.select("node", F.coalesce("final", "name").alias("name")))
+        release(earlier, later)
     return components.toDF("node", "component")
 
 

@@ -19,7 +19,7 @@ from tillhouse.operators.groups import with_group_figures
 from tillhouse.operators.hot_keys import spread_join
 from tillhouse.operators.ordered import row_number
 from tillhouse.operators.sizes import shuffle_tasks
-from tillhouse.sources.scratch import stage, stage_counted
+from tillhouse.sources.scratch import release, stage, stage_counted
 
 SMALL_BASKET_LINES = 64
 TILE_ITEMS = 128
@@ -69,8 +69,9 @@ def cooccurrence(lines: DataFrame, basket: Sequence[str], item: str, line: str)
     else:
         counted = _count(pairs)
     items = numbers.join(members.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")), "item")
-    repeated = counted.where(F.col("shared") >= 2)
-    return Cooccurrence(stage(repeated), stage(items), small_baskets + large_baskets)
+    repeated, items = stage(counted.where(F.col("shared") >= 2)), stage(items)
+    release(numbers, lines, large, small)
+    return Cooccurrence(repeated, items, small_baskets + large_baskets)
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -87,22 +88,23 @@ def _count_with_large_baskets(small_pairs: DataFrame, contents: DataFrame) -> Da
     """``contents`` are the items of the large baskets, whose ids sort by size."""
     left_out = stage(contents.groupBy("item").agg(F.max("basket").alias("basket")))
     remaining = stage(contents.join(left_out, ["item", "basket"], "left_anti"))
-    candidates = (
-        _count(small_pairs.union(_tiled_pairs(remaining)))
-        .join(left_out.toDF("item_a", "left_by_a"), "item_a", "left")
-        .join(left_out.toDF("item_b", "left_by_b"), "item_b", "left")
+    counted = stage(_count(small_pairs.union(_tiled_pairs(remaining))))
+    candidates = spread_join(
+        counted.withColumn("pair", F.hash("item_a", "item_b")),
+        left_out.toDF("item_a", "left_by_a"),
+        left_out.toDF("item_b", "left_by_b"),
+        spread_by="pair",
     )
     # The smaller of the two baskets left is the only one that can hold both items uncounted.
     left_by_a, left_by_b = F.col("left_by_a"), F.col("left_by_b")
-    to_check = {
-        "basket": F.when(left_by_a <= left_by_b, left_by_a).when(left_by_b < left_by_a, left_by_b),
-        "item": F.when(left_by_a <= left_by_b, F.col("item_b")).otherwise(F.col("item_a")),
-    }
-    return (
-        candidates.withColumns(to_check)
-        .join(contents.withColumn("missed", F.lit(1)), ["basket", "item"], "left")
-        .select("item_a", "item_b", (F.col("shared") + F.zeroifnull("missed")).alias("shared"))
-    )
+    basket = F.when(left_by_a <= left_by_b, left_by_a).when(left_by_b < left_by_a, left_by_b)
+    item = F.when(left_by_a <= left_by_b, F.col("item_b")).otherwise(F.col("item_a"))
+    to_check = F.struct(basket.alias("basket"), item.alias("item")).alias("content")
+    checks = stage(candidates.select("item_a", "item_b", "pair", "shared", to_check))
+    release(counted, remaining, left_out)
+    held = contents.select(F.struct("basket", "item").alias("content"), F.lit(1).alias("missed"))
+    shared = (F.col("shared") + F.zeroifnull("missed")).alias("shared")
+    return spread_join(checks, held, spread_by="pair").select("item_a", "item_b", shared)
 
 
 def _tiled_pairs(contents: DataFrame) -> DataFrame:

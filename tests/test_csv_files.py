@@ -9,11 +9,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import HEADER, by_key, csv_line, session_with
-from tillhouse.errors import NoSalesError
+from tests.support import HEADER, assert_same_rows, by_key, csv_line, session_with
+from tillhouse.errors import BadDeliveryError, NoSalesError
 from tillhouse.ingest.job import LOAD_LOG, QUARANTINE, load_folders, load_valid_records
 from tillhouse.schemas import RAW_SALES
 from tillhouse.sources import csv_files
+from tillhouse.sources.addresses import read_table
 from tillhouse.sources.csv_files import read_csv_records
 
 
@@ -25,36 +26,88 @@ def small_splits(spark, monkeypatch):
     return session_with(spark, {"spark.sql.files.maxPartitionBytes": "97"})
 
 
+@pytest.fixture(params=["spark", "small_splits"], ids=["small file", "large file"])
+def either_way(request):
+    return request.getfixturevalue(request.param)
+
+
 def write_file(path: Path, *records: str, line_end: str = "\n") -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(record + line_end for record in records).encode())
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("session", ["spark", "small_splits"])
-def test_records_are_the_same_however_their_file_is_read(request, session, tmp_path, line_end):
+def test_records_are_the_same_however_their_file_is_read(either_way, tmp_path, line_end):
     fields = ["", "a", '""', '"x,""y"""', '"l1\nl2"', '"l1\r\n\n"', "é\U0001f43e", "back\\"]
+    fields += ['12" bowl', '"a"b"', '"\n,"', '"\n""\n"', ' "']
     chance = random.Random(6)
     records = [",".join(chance.choices(fields, k=chance.randint(1, 4))) for _ in range(150)]
     records.insert(70, '"' + "longer than a split\n" * 30 + '"')
     write_file(tmp_path / "a b+c%20.csv", *records, line_end=line_end)
-    found = read_csv_records(request.getfixturevalue(session), str(tmp_path))
+    found = read_csv_records(either_way, str(tmp_path))
     assert by_key(found, "record_no", "file_name", "record_text") == {
         number: ("a b+c%20.csv", text) for number, text in enumerate(records)
     }
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_a_file(small_splits, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "RUNAWAY_BYTES", 40)
+def test_an_unclosed_quote_does_not_gather_the_rest_of_a_file(either_way, tmp_path):
     lines = ["header", '"never closed', *(f"line {number}" for number in range(100))]
     write_file(tmp_path / "a.csv", *lines)
-    texts = by_key(read_csv_records(small_splits, str(tmp_path)), "record_no", "record_text")
-    assert "\n".join(texts[number] for number in range(len(texts))) == "\n".join(lines)
-    assert max(map(len, texts.values())) < 200
+    texts = by_key(read_csv_records(either_way, str(tmp_path)), "record_no", "record_text")
+    assert texts == dict(enumerate(lines))
+
+
+def test_no_size_changes_the_records_of_any_text(spark, tmp_path, monkeypatch):
+    chance = random.Random(7)
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("".join(chance.choices('a,,""\n\n\n', k=80)))
+    whole = read_csv_records(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", 3)
+    assert_same_rows(read_csv_records(spark, str(tmp_path)).collect(), whole)
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, 10**6])
+def test_a_stray_quote_spoils_only_its_line(
+    spark, tmp_path, warehouse, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", small_file_bytes)
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", 64)
+    names = ['12" bowl' if number == 9 else '"a, b"' for number in range(1000)]
+    write_file(tmp_path / "in" / "a.csv", HEADER, *(csv_line(product_name=name) for name in names))
+    written = load_valid_records(read_csv_records(spark, str(tmp_path / "in")), warehouse)
+    assert written == {"raw_sales": 999, "csv_quarantine": 1}
+
+
+def test_text_that_is_not_utf8_is_rejected(either_way, tmp_path, warehouse):
+    lines = f"{HEADER}\n{csv_line(product_name='café')}\n"
+    (tmp_path / "in").mkdir()
+    for encoding in ("utf-8", "latin-1"):
+        (tmp_path / "in" / f"{encoding}.csv").write_text(lines, encoding=encoding)
+    load_valid_records(read_csv_records(either_way, str(tmp_path / "in")), warehouse)
+    assert [sale.product_name for sale in warehouse.read(RAW_SALES).collect()] == ["café"]
+    assert by_key(warehouse.read(QUARANTINE), "file_name", "reason") == {"latin-1.csv": "encoding"}
+
+
+def test_a_hidden_file_rejects_its_folder_and_is_named(either_way, tmp_path, warehouse):
+    for name in ("x y/a.csv", "x y/_b.csv", "deep/er/.c.csv", "z/a.csv", "z/_temporary/_d.csv"):
+        write_file(tmp_path / "in" / name, "header", csv_line(id="1"))
+    records = read_csv_records(either_way, str(tmp_path / "in"))
+    assert load_folders(records, warehouse) == {"raw_sales": 1, "csv_load_log": 3}
+    load_valid_records(records, warehouse)
+    assert set(by_key(warehouse.read(QUARANTINE), "file_name")) == {"_b.csv", ".c.csv"}
+
+
+def test_an_exported_wide_table_loads_back_unchanged(spark, tiny_dir, tmp_path, warehouse):
+    sales = read_table(spark, tiny_dir, RAW_SALES)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    sales.write.csv(str(tmp_path / "in"), header=True, escape='"', **untrimmed)
+    load_valid_records(read_csv_records(spark, str(tmp_path / "in")), warehouse)
+    assert_same_rows(warehouse.read(RAW_SALES).collect(), sales.collect())
 
 
 def test_a_record_may_hold_any_number_of_quotes_and_end_unclosed(spark, tmp_path):
-    records = ['"' + '""\n' * 50_000 + '"', 'last,"cut\noff']
+    records = ['"' + '""\n' * 50_000 + '"', 'last,"cut\n""off']
     (tmp_path / "a.csv").write_text("\n".join(records))
     texts = by_key(read_csv_records(spark, str(tmp_path)), "record_no", "record_text")
     assert texts == dict(enumerate(records))
@@ -112,6 +165,12 @@ def test_a_load_of_nothing_keeps_the_earlier_table(deliveries, warehouse):
     assert warehouse.row_count(RAW_SALES) == 2
 
 
+def test_a_strict_load_fails_on_a_rejected_folder_and_writes_nothing(deliveries, warehouse):
+    with pytest.raises(BadDeliveryError, match="damaged"):
+        load_folders(deliveries(), warehouse, strict=True)
+    assert warehouse.version == 0
+
+
 def test_quarantine_takes_only_the_invalid_records(deliveries, warehouse):
     assert load_valid_records(deliveries(), warehouse) == {"raw_sales": 4, "csv_quarantine": 1}
     reasons = by_key(warehouse.read(QUARANTINE), "file_name", "record_no", "reason", "column_name")

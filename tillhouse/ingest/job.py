@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import NoSalesError
+from tillhouse.errors import BadDeliveryError, NoSalesError
 from tillhouse.functions.measures import or_zero
 from tillhouse.ingest.audit import LOADABLE, folder_outcomes
 from tillhouse.ingest.records import is_data_record, judge, judge_data_records
 from tillhouse.operators.hot_keys import spread_join
 from tillhouse.schemas import BIGINT, RAW_SALES, TEXT, Table, columns, joined
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import releasing_scratch, stage
 from tillhouse.sources.store import RowCounts, Store, Tables
 
 log = logging.getLogger(__name__)
@@ -33,11 +33,15 @@ LOAD_LOG = Table(
 )
 
 
-def load_folders(records: DataFrame, target: Store, *, require_rows: bool = True) -> RowCounts:
+@releasing_scratch()
+def load_folders(
+    records: DataFrame, target: Store, *, require_rows: bool = True, strict: bool = False
+) -> RowCounts:
     """Replace the wide table with the folders in which every data record is valid.
 
     The load log, written with it, has a row for every folder and so names the failed ones. With
-    ``require_rows``, a load of nothing is an error and leaves the earlier table in place.
+    ``require_rows``, a load of nothing is an error, and with ``strict`` so is any failed folder.
+    An error leaves the earlier table in place.
     """
     judged = stage(judge(records).drop("record_text"))
     folders = stage(folder_outcomes(judged))
@@ -47,6 +51,9 @@ def load_folders(records: DataFrame, target: Store, *, require_rows: bool = True
         or_zero(F.sum(F.when(loadable, F.col("csv_files")))),
         or_zero(F.sum(F.when(loadable, F.col("data_records")))),
     ).first()
+    if strict and failed_folders:
+        first = folders.where(~loadable).agg(F.min("folder")).first()[0]
+        raise BadDeliveryError(f"{failed_folders} folders failed, the first being {first}")
     if require_rows and not rows:
         raise NoSalesError(f"no sale lines to load; {failed_folders} folders failed")
 
@@ -67,6 +74,7 @@ def sort_out(judged: DataFrame) -> Tables:
     return {LOADED_SALES: judged.where(~invalid), QUARANTINE: judged.where(invalid)}
 
 
+@releasing_scratch()
 def load_valid_records(records: DataFrame, target: Store) -> RowCounts:
     """Replace the wide table with all valid data records, and the quarantine with the others."""
     written = target.replace(sort_out(stage(judge_data_records(records))))

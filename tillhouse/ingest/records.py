@@ -39,8 +39,9 @@ def is_data_record() -> Column:
 def judge(records: DataFrame) -> DataFrame:
     """Add ``reason``, ``column_name`` and the 50 typed values to every record.
 
-    ``reason`` is null for a valid record. Otherwise it is the first that applies of ``quoting``,
-    ``field_count`` and ``value``; for the last, ``column_name`` is the leftmost misfit.
+    ``reason`` is null for a valid record. Otherwise it is the first that applies of ``encoding``
+    (not UTF-8), ``quoting``, ``field_count`` and ``value``; for the last, ``column_name`` is the
+    leftmost misfit.
     """
     limits = ", ".join(str(TEXT_LIMITS.get(name, "NULL")) for name in RAW_SALES.columns)
     too_long = "(text, most) -> octet_length(text) > most AND length(text) > most"
@@ -50,8 +51,10 @@ def judge(records: DataFrame) -> DataFrame:
         for name, unreadable in _UNREADABLE.items()
     )
     first_misfit = F.expr(f"int(least(nullif(_too_long, 0), CASE {first_unreadable} END))")
-    broken = F.when(~F.col("_well_formed"), "quoting").when(
-        F.size("_texts") != FIELD_COUNT, "field_count"
+    broken = (
+        F.when(~F.is_valid_utf8("record_text"), "encoding")
+        .when(~F.col("_well_formed"), "quoting")
+        .when(F.size("_texts") != FIELD_COUNT, "field_count")
     )
     names = F.split(F.lit(",".join(RAW_SALES.columns)), ",")
     verdict = {
@@ -69,12 +72,12 @@ def judge(records: DataFrame) -> DataFrame:
 
 def judge_data_records(records: DataFrame) -> DataFrame:
     """``judge`` the data records alone; only the invalid ones keep their ``record_text``."""
-    kept_text = F.when(F.col("reason").isNotNull(), F.col("record_text"))
+    kept_text = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("record_text"))
     return judge(records.where(is_data_record())).withColumn("record_text", kept_text)
 
 
 def read_leniently(records: DataFrame) -> DataFrame:
-    """The data records that have 50 fields, cleaned and typed; nothing in a value is an error.
+    """The UTF-8 data records with 50 fields, cleaned and typed; nothing in a value is an error.
 
     Text has no length limit. A number or date that can't be read becomes null, and
     ``nulled_fields`` counts these per record.
@@ -82,7 +85,7 @@ def read_leniently(records: DataFrame) -> DataFrame:
     nulled = f"size(filter(array({', '.join(_UNREADABLE.values())}), unreadable -> unreadable))"
     return (
         _with_texts(records.where(is_data_record()), cleaned_sql(unquoted_sql("field")))
-        .where(f"_well_formed AND size(_texts) = {FIELD_COUNT}")
+        .where(f"is_valid_utf8(record_text) AND _well_formed AND size(_texts) = {FIELD_COUNT}")
         .selectExpr("*", *_values(WIDENED_SALES))
         .selectExpr(*POSITION, *_SALE_COLUMNS, f"{nulled} AS nulled_fields")
     )

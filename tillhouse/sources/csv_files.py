@@ -1,9 +1,14 @@
 """Real CSV files as a table of records, with large files split over many tasks.
 
+A record ends at a line break outside quotes. A quote opens a field only at the field's start, and
+holds lines together only as far as the file has another quote. No size changes the records.
+
 A small file is cut into records by the task that reads it, without a shuffle. For a large one that
 would be too much, and as quoted fields may hold line breaks, Spark's own CSV reader can't split it
-either. It is read as plain lines instead. A line starts a record exactly if an even number of
-quotes precedes it in its file; that is counted within blocks of lines and carried between them.
+either. It is read as plain lines instead. Whether a line ends inside quotes is worked out for both
+ways in which it may begin; that is chained within blocks of lines, and then between the blocks.
+
+Each byte is read as one character until the records are cut, so that broken UTF-8 stays as it is.
 """
 
 from __future__ import annotations
@@ -13,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import CSV_RECORDS
 from tillhouse.sources.files import Folder, literal_glob
@@ -21,18 +25,35 @@ from tillhouse.sources.files import Folder, literal_glob
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 # A window holds its whole partition in memory, so it gets a block of lines and not a whole split.
 BLOCK_LINES = 8192
-# This much text in which no record starts lies behind a quote that was never closed.
-RUNAWAY_BYTES = 32 * 1024 * 1024
 
+OPENED = r'"(?:[^"]*+"")*+'
+FIELD = rf'(?:{OPENED}(?:[^"]*+")?+)?+[^,\n]*+'
 # Each match runs from the end of the last one to the next line break that is outside quotes.
-RECORD = r'\G(?!\z)([^"\n]*+(?:"[^"]*+"?[^"\n]*+)*+)\n?'
+RECORD = rf"\G(?!\z)({FIELD}(?:,{FIELD})*+)\n?"
+ENDS_IN_QUOTES = rf'\A(?:(?:{OPENED}[^"]*+"|(?!"))[^,]*+,)*+{OPENED}[^"]*+\z'
+HIDDEN_FILE = "not read: rename the file so that it doesn't begin with a dot or an underscore"
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``records_of`` all files in or below a folder; ``FileNotFoundError`` if there is none."""
-    if not Folder(spark, folder).has_files():
+    """The ``records_of`` all files in or below a folder; ``FileNotFoundError`` if there is none.
+
+    Spark can't read a file whose name begins with ``.`` or ``_``. Such a CSV file gives one invalid
+    record that says so, which rejects its folder or names it in quarantine. Folders with such names
+    hold work in progress and are passed over.
+    """
+    deliveries = Folder(spark, folder)
+    if not deliveries.has_files():
         raise FileNotFoundError(f"no files to load in {folder}")
-    return records_of(spark, [folder])
+    records = records_of(spark, [folder])
+    if hidden := deliveries.find_files("[._]*.csv"):
+        unread = spark.createDataFrame(hidden, "path string, changed long").select(
+            "path",
+            F.timestamp_millis("changed").alias("arrived_at"),
+            F.lit(1).alias("record_no"),
+            F.lit(HIDDEN_FILE).alias("record_text"),
+        )
+        records = records.union(_as_table(unread))
+    return records
 
 
 def records_of(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -57,9 +78,10 @@ def records_of(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             )
         )
 
-    cut = F.posexplode(F.regexp_extract_all("value", F.lit(RECORD)))
+    bytewise = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    cut = F.posexplode(F.regexp_extract_all(bytewise, F.lit(RECORD)))
     split = F.col("_metadata.file_block_start").alias("split")
-    lines = scan(is_csv & ~is_small, "text", split, F.col("value").alias("line"), lineSep="\n")
+    lines = scan(is_csv & ~is_small, "text", split, bytewise.alias("line"), lineSep="\n")
     small = scan(is_csv & is_small, "text", cut.alias("record_no", "record_text"), wholetext=True)
     others = scan(~is_csv, "binaryFile", F.expr("0 AS record_no"), F.expr("'' AS record_text"))
     return _as_table(union_all([small, _join_lines(_number_records(lines)), others]))
@@ -73,7 +95,7 @@ def _as_table(records: DataFrame) -> DataFrame:
     finished = {
         "folder": F.left(path, F.length(path) - F.length(name) - 1),
         "file_name": name,
-        "record_text": without_return,
+        "record_text": F.encode(without_return, "ISO-8859-1"),
         "arrived_at": F.convert_timezone(None, F.lit("UTC"), "arrived_at"),
     }
     return CSV_RECORDS.shape(records.withColumns(finished))
@@ -82,41 +104,68 @@ def _as_table(records: DataFrame) -> DataFrame:
 def _number_records(lines: DataFrame) -> DataFrame:
     """Add to each line the ``record_no`` that it belongs to."""
     in_block = Window.partitionBy("path", "split", "block").orderBy("line_no")
-    marked = (
+    has_quote = F.col("line").contains('"')
+    endings = {
+        "if_closed": has_quote & F.col("line").rlike(ENDS_IN_QUOTES),
+        "if_open": ~has_quote | F.concat(F.lit('"'), "line").rlike(ENDS_IN_QUOTES),
+    }
+    marked = _chained(
         lines.withColumn("line_no", F.monotonically_increasing_id())
         .withColumn("block", F.expr(f"line_no DIV {BLOCK_LINES}"))
-        .withColumn("bytes", F.octet_length("line"))
-        .withColumn("quotes", F.col("bytes") - F.octet_length(F.replace("line", F.lit('"'))))
-        .withColumn("odd", _sum_before("quotes", in_block) % 2)
+        .withColumns({**endings, "quote_line": F.when(has_quote, F.col("line_no"))}),
+        in_block,
     )
-    starts_record = (F.col("odd") == F.col("opens_quoted")).cast("int")
+    ends_open = F.when(F.col("opens_quoted"), F.col("if_open")).otherwise(F.col("if_closed"))
+    begins_open = F.coalesce(F.lag(ends_open).over(in_block), "opens_quoted")
+    starts_record = ~begins_open | (F.col("past_quotes") & ~F.col("quote_follows"))
+    quotes_ahead = F.col("line_no") <= F.max("quote_line").over(_throughout(in_block))
+    marked = marked.withColumn("past_quotes", ~quotes_ahead.eqNullSafe(True))
     return (
-        marked.join(_block_openings(marked), ["path", "split", "block"])
-        .withColumn("record_no", F.col("opening_record") + F.sum(starts_record).over(in_block))
+        marked.join(_block_openings(marked, in_block), ["path", "split", "block"])
+        .withColumn("starts", starts_record.cast("int"))
+        .withColumn("record_no", F.col("opening_record") + F.sum("starts").over(in_block))
         .select("path", "arrived_at", "record_no", "split", "line_no", "line")
     )
 
 
-def _block_openings(marked: DataFrame) -> DataFrame:
-    """Per block: whether it opens inside quotes, and the record open or last ended there."""
+def _block_openings(marked: DataFrame, in_block: WindowSpec) -> DataFrame:
+    """Per block: whether it opens inside quotes, if a later one has any, and the record before."""
     in_file = Window.partitionBy("path").orderBy("split", "block")
-    starts = F.when(F.col("opens_quoted") == 1, F.col("odd")).otherwise(F.col("even"))
-    without_start = F.col("end") - F.max(F.when(starts > 0, F.col("end"))).over(in_file)
-    # A runaway is cut into invalid records of bounded size, so that none gathers a whole file.
-    cut = F.expr(f"int(run DIV {RUNAWAY_BYTES} > greatest(run - bytes, 0) DIV {RUNAWAY_BYTES})")
+    figures, starts = [F.count("quote_line").alias("quote_lines")], {}
+    for case in ("if_closed", "if_open"):
+        begins_open = F.lag(case, 1, case == "if_open").over(in_block)
+        marked = marked.withColumn(f"inside_{case}", begins_open)
+        figures += [
+            F.max_by(case, "line_no").alias(case),
+            F.count_if(~F.col(f"inside_{case}")).alias(f"starts_{case}"),
+            F.count_if(F.col(f"inside_{case}") & F.col("past_quotes")).alias(f"loose_{case}"),
+        ]
+        loose = F.when(F.col("quote_follows"), 0).otherwise(F.col(f"loose_{case}"))
+        starts[case] = F.col(f"starts_{case}") + loose
+    all_starts = F.when(F.col("opens_quoted"), starts["if_open"]).otherwise(starts["if_closed"])
+    quotes = F.sum("quote_lines")
     return (
-        marked.groupBy("path", "split", "block")
-        .agg(
-            F.sum(F.col("bytes") + 1).alias("bytes"),
-            F.sum("quotes").alias("quotes"),
-            F.sum("odd").alias("odd"),
-            F.sum(1 - F.col("odd")).alias("even"),
-        )
-        .withColumn("opens_quoted", _sum_before("quotes", in_file) % 2)
-        .withColumn("end", F.sum("bytes").over(in_file))
-        .withColumn("run", without_start)
-        .withColumn("opening_record", _sum_before(starts + cut, in_file) + cut - 1)
-        .select("path", "split", "block", "opens_quoted", "opening_record")
+        _chained(marked.groupBy("path", "split", "block").agg(*figures), in_file)
+        .withColumn("opens_quoted", F.lag("if_closed", 1, False).over(in_file))
+        .withColumn("quote_follows", quotes.over(in_file) < quotes.over(_throughout(in_file)))
+        .withColumn("opening_record", F.sum(all_starts).over(in_file) - all_starts - 1)
+        .select("path", "split", "block", "opens_quoted", "quote_follows", "opening_record")
+    )
+
+
+def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Make ``if_closed`` and ``if_open`` refer to how the window begins, not how the row does.
+
+    They say whether a row ends inside quotes. A row either keeps that state, flips it, or settles
+    it whatever it was, so only the last one that settles it and the flips since then matter.
+    """
+    if_closed, if_open, flipped = F.col("if_closed"), F.col("if_open"), F.col("flipped")
+    settled = F.last(F.when(if_closed == if_open, if_closed != flipped), ignorenulls=True)
+    return (
+        steps.withColumn("flipped", F.count_if(if_closed & ~if_open).over(window) % 2 == 1)
+        .withColumn("settled", settled.over(window))
+        .withColumn("if_closed", F.coalesce("settled", F.lit(False)) != flipped)
+        .withColumn("if_open", F.coalesce("settled", F.lit(True)) != flipped)
     )
 
 
@@ -126,5 +175,5 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("path", "arrived_at", "record_no").agg(text.alias("record_text"))
 
 
-def _sum_before(value: Column | str, window: WindowSpec) -> Column:
-    return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+def _throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

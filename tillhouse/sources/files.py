@@ -51,7 +51,7 @@ class Folder:
             found += self._fs.globStatus(self._hadoop_path(f"{level}/{pattern}"))
             level += "/[^._]*"
         files = (entry for entry in found if entry.isFile() and entry.getLen())
-        return [(entry.getPath().toUri().toString(), entry.getModificationTime()) for entry in files]
+        return [(file.getPath().toUri().toString(), file.getModificationTime()) for file in files]
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._entry(name))

@@ -28,16 +28,21 @@ IDS_PER_PARTITION = 2**33
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str], tie_breaks: Sequence[str], after: int = 0
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str],
+    tie_breaks: Sequence[str],
+    after: int = 0,
+    total: int | None = None,
 ) -> DataFrame:
     """Number all rows from ``after + 1``, ascending with nulls first.
 
     Borders are drawn on ``order``, which should be cheap to read; ``tie_breaks`` may be costly and
     are computed once. Only if one value of ``order`` fills a whole range are the rows staged, each
     with an id, so that borders can fall even between identical copies. ``rows`` is read several
-    times and must not change meanwhile.
+    times and must not change meanwhile. Giving their ``total`` saves one pass.
     """
-    kept, total = rows.columns, rows.count()
+    kept, total = rows.columns, rows.count() if total is None else total
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, total // MIN_ROWS_PER_RANGE)
     ranges = min(max(math.ceil(total / ROWS_PER_RANGE), busy_cores, 2), MAX_RANGES)
 

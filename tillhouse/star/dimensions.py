@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
+from tillhouse.schemas import INT
 from tillhouse.star.entities import Entity, cleaned_sales
 
 
@@ -13,23 +14,27 @@ def dimension(raw_sales: DataFrame, entity: Entity) -> DataFrame:
     """One row per key of the entity.
 
     Attributes outside the key, such as price or age, all come from the member's newest line. Where
-    different members collide on a key, the least one keeps it. Lines are reduced to members before
-    anything is hashed or shuffled.
+    different members collide on a key, the least one keeps it. A hash aggregate thins the lines out
+    before anything is sorted, shuffled or given a key.
     """
-    lines = cleaned_sales(raw_sales)
-    if entity.attributes:
-        newest = F.max(F.struct("sale_date", *entity.attributes)).alias("newest")
-        members = lines.groupBy(*entity.identity).agg(newest).select(*entity.identity, "newest.*")
-    else:
-        members = lines.select(*entity.identity).distinct()
-    least = F.min(F.struct(*entity.identity, *entity.attributes)).alias("member")
-    return _as_dimension(members.groupBy(entity.key_column()).agg(least), entity)
+    newest = [F.desc(name) for name in ("sale_date", *entity.attributes) if entity.attributes]
+    rivals = Window.partitionBy(entity.key).orderBy(*entity.identity, *newest)
+    renamed = (f"{wide} AS {name}" for name, wide in entity.wide_columns.items())
+    return (
+        _variants(cleaned_sales(raw_sales), entity)
+        .withColumn(entity.key, entity.key_column())
+        .withColumn("place", F.row_number().over(rivals))
+        .where(F.col("place") == 1)
+        .selectExpr(entity.key, *renamed)
+    )
 
 
 def newest_members(raw_sales: DataFrame, entity: Entity) -> DataFrame:
     """One row per key, wholly from its newest line; on one day the greatest values win."""
     newest = F.max(F.struct("sale_date", *entity.wide_columns.values())).alias("member")
-    return _as_dimension(cleaned_sales(raw_sales).groupBy(entity.key_column()).agg(newest), entity)
+    members = cleaned_sales(raw_sales).groupBy(entity.key_column()).agg(newest)
+    renamed = (f"member.{wide} AS {name}" for name, wide in entity.wide_columns.items())
+    return members.selectExpr(entity.key, *renamed)
 
 
 def date_dimension(raw_sales: DataFrame) -> DataFrame:
@@ -46,6 +51,22 @@ def date_dimension(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def _as_dimension(members: DataFrame, entity: Entity) -> DataFrame:
-    renamed = (f"member.{wide} AS {column}" for column, wide in entity.wide_columns.items())
-    return members.selectExpr(entity.key, *renamed)
+def _variants(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Few lines of each member, among which is its newest.
+
+    Spark sorts its input to take the greatest of a struct, but not of a number. So the attribute
+    that keeps changing, age or stock, shares one number with the date; the others are grouped by.
+    """
+    if not entity.attributes:
+        return lines.select(*entity.identity).distinct()
+    changing = next(name for name in entity.attributes if lines.schema[name].dataType == INT)
+    steady = (name for name in entity.attributes if name != changing)
+    return lines.groupBy(*entity.identity, *steady, F.isnull("sale_date"), F.isnull(changing)).agg(
+        F.max("sale_date").alias("sale_date"),
+        F.max_by(changing, _recency(changing)).alias(changing),
+    )
+
+
+def _recency(tie_break: str) -> Column:
+    day = F.zeroifnull(F.unix_date("sale_date")).cast("long")
+    return day * 2**32 + 2**31 + F.zeroifnull(tie_break)

@@ -23,10 +23,11 @@ SALE_ORDER = (
 TIE_BREAKS = (*(entity.key for entity in ENTITIES), "product_price")
 
 
-def facts(raw_sales: DataFrame, after: int = 0) -> DataFrame:
+def facts(raw_sales: DataFrame, after: int = 0, lines: int | None = None) -> DataFrame:
     """Every line with its dimension keys and a sale key, running on from ``after`` without gaps."""
     keys = {entity.key: entity.key_column() for entity in ENTITIES}
     unnumbered = raw_sales.withColumns(
         {"source_row_id": F.col("id"), "date_key": date_key("sale_date"), **keys}
     ).select(*SALE_ORDER, *TIE_BREAKS)
-    return FACT_SALES.shape(number_rows(unnumbered, "sale_key", SALE_ORDER, TIE_BREAKS, after))
+    numbered = number_rows(unnumbered, "sale_key", SALE_ORDER, TIE_BREAKS, after, total=lines)
+    return FACT_SALES.shape(numbered)

@@ -12,6 +12,7 @@ from tillhouse.errors import NoSalesError
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import DIM_DATES, FACT_SALES, RAW_SALES, STAR_TABLES
 from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import releasing_scratch
 from tillhouse.sources.store import RowCounts, Source, Store, Tables
 from tillhouse.star.dimensions import date_dimension, dimension
 from tillhouse.star.entities import ENTITIES
@@ -20,23 +21,27 @@ from tillhouse.star.facts import facts
 log = logging.getLogger(__name__)
 
 
-def star_tables(raw_sales: DataFrame, after: int = 0) -> Tables:
-    """The six dimensions of the wide rows, and their facts with sale keys from ``after + 1``."""
+def star_tables(raw_sales: DataFrame, after: int = 0, lines: int | None = None) -> Tables:
+    """The six dimensions of the wide rows, and their facts with sale keys from ``after + 1``.
+
+    ``lines`` is the number of wide rows, if they have been counted already.
+    """
     builders = {
         **{entity.table: partial(dimension, entity=entity) for entity in ENTITIES},
         DIM_DATES: date_dimension,
-        FACT_SALES: partial(facts, after=after),
+        FACT_SALES: partial(facts, after=after, lines=lines),
     }
     return side_by_side(raw_sales.sparkSession, lambda table: builders[table](raw_sales), builders)
 
 
+@releasing_scratch()
 def write_star(source: Source, target: Store) -> RowCounts:
     """Replace the star in ``target`` with one built from the wide table of ``source``."""
     raw_sales = source.read(RAW_SALES)
-    if raw_sales.isEmpty():
+    if not (lines := raw_sales.count()):
         raise NoSalesError(f"{RAW_SALES.name} has no rows")
-    written = target.replace(star_tables(raw_sales))
-    log.info("read %d sale lines and wrote %s", written[FACT_SALES.name], written)
+    written = target.replace(star_tables(raw_sales, lines=lines))
+    log.info("read %d sale lines and wrote %s", lines, written)
     return written
 
 

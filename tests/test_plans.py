@@ -7,7 +7,8 @@ import re
 import pytest
 
 from tillhouse.catalog import named_queries
-from tillhouse.star.entities import STORE
+from tillhouse.operators import joins
+from tillhouse.star.entities import ENTITIES, STORE
 
 QUERIES = named_queries()
 
@@ -41,7 +42,7 @@ def shuffles(plan: str) -> int:
         ("product_rating_reviews", 1),
     ],
 )
-def test_wide_rows_are_scanned_once_and_shuffled_at_most_once(plan_of, name, expected):
+def test_the_final_plan_has_one_scan_and_at_most_one_shuffle(plan_of, name, expected):
     plan = plan_of(name)
     assert (len(scanned_columns(plan)), shuffles(plan)) == (1, expected)
 
@@ -54,6 +55,24 @@ def test_scans_read_only_the_columns_that_are_needed(plan_of):
     ]
 
 
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
+def test_lines_are_thinned_by_hashing_before_a_dimension_sorts_or_keys_them(plan_of, entity):
+    plan = plan_of(f"build_{entity.table.name}")
+    from_the_scan = plan[plan.index("\n(1) Scan") :]
+    below, first = re.split(r"(\w*Aggregate)", from_the_scan)[:2]
+    assert first == "HashAggregate" and "Sort" not in below and "sha2" not in below
+
+
+def test_only_keys_that_a_small_batch_matches_reach_a_shuffle(cluster_like, capsys, monkeypatch):
+    dimension, batch = cluster_like.range(10**6), cluster_like.range(-2, 3)
+    narrowed = joins.narrowed_to(dimension, batch, batch_rows=5)
+    assert sorted(narrowed.collect()) == [(0,), (1,), (2,)]
+    narrowed.explain("formatted")
+    assert shuffles(capsys.readouterr().out) == 0
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 4)
+    assert joins.narrowed_to(dimension, batch, batch_rows=5) is dimension
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(sale_date)]" in plan_of("build_dim_dates")
 

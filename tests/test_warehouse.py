@@ -37,7 +37,7 @@ def test_replace_and_append(warehouse, rows):
     warehouse.append({SHELVES: rows()})
     assert (ids(warehouse, TILLS), ids(warehouse, SHELVES)) == ([3], [4, 5, 6])
     assert warehouse.row_count(SHELVES) == 3
-    assert warehouse.read_last_written(SHELVES).count() == 2
+    assert (warehouse.greatest_key(TILLS), warehouse.greatest_key(SHELVES)) == (3, 6)
 
 
 def test_one_failing_table_leaves_all_tables_as_they_were(warehouse, rows):

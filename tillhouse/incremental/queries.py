@@ -1,7 +1,8 @@
 """Merge jobs over a source that holds a stored star and a new wide extract.
 
-The source is only read. Each job works on a copy in ``target``, made on its first run, and takes
-the source's address as the name of the batch, so running it again merges nothing twice.
+The source is only read. Each job works on a copy in ``target``, made on its first run. A batch
+is known by its content, so the same rows are never merged twice, wherever they lie, and new rows at
+an old address are never missed. Name the ``batch`` to save that pass, or to merge equal rows again.
 """
 
 from __future__ import annotations
@@ -9,31 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import totals
+from tillhouse.incremental.batches import content_name
 from tillhouse.incremental.history import price_history
 from tillhouse.incremental.repair import restore_members
 from tillhouse.incremental.star import append_facts, growth_summary, merge_star
 from tillhouse.incremental.upserts import upsert_dimension
 from tillhouse.schemas import DIM_DATES, DIMENSION_TABLES, FACT_SALES, RAW_SALES, STAR_TABLES
 from tillhouse.sources.addresses import open_source, open_warehouse, read_table
+from tillhouse.sources.store import Source
 from tillhouse.sources.warehouse import Batch
 from tillhouse.star.entities import CUSTOMER, PRODUCT, Entity
 
 
-def merge_star_increment(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def merge_star_increment(
+    spark: SparkSession, source: str, target: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Merge the extract into the star, offer it a second time, and list how each table grew."""
     stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
-    batch = _batch("star", source)
+    extract = _batch("star", stored, batch)
     warehouse.copy_from(stored, *STAR_TABLES)
-    merge_star(stored.read(RAW_SALES), warehouse, batch)
+    merge_star(stored.read(RAW_SALES), warehouse, extract)
     warehouse.reload()
-    return growth_summary(warehouse, merge_star(stored.read(RAW_SALES), warehouse, batch))
+    return growth_summary(warehouse, merge_star(stored.read(RAW_SALES), warehouse, extract))
 
 
-def append_fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def append_fact_sales(
+    spark: SparkSession, source: str, target: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Append the extract to the fact table under new sale keys, and return the whole table."""
     stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
     warehouse.copy_from(stored, FACT_SALES)
-    append_facts(stored.read(RAW_SALES), warehouse, _batch("facts", source))
+    append_facts(stored.read(RAW_SALES), warehouse, _batch("facts", stored, batch))
     return warehouse.read(FACT_SALES)
 
 
@@ -47,21 +54,25 @@ def upsert_dim_products(spark: SparkSession, source: str, target: str | None = N
     return _upsert(spark, source, target, PRODUCT)
 
 
-def merge_time_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def merge_time_report(
+    spark: SparkSession, source: str, target: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Merge the extract into the monthly totals of the star, and return the monthly report."""
     stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
-    batch = _batch("months", source)
+    extract = _batch("months", stored, batch)
     totals.start_month_totals(stored.read(FACT_SALES), stored.read(DIM_DATES), warehouse)
-    totals.merge_month_totals(stored.read(RAW_SALES), warehouse, batch)
+    totals.merge_month_totals(stored.read(RAW_SALES), warehouse, extract)
     return totals.monthly_report(warehouse)
 
 
-def merge_product_ranking(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def merge_product_ranking(
+    spark: SparkSession, source: str, target: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Merge the extract into the product totals of the star, and return the moves in rank."""
     stored, warehouse = open_source(spark, source), open_warehouse(spark, target)
-    batch = _batch("products", source)
+    extract = _batch("products", stored, batch)
     totals.start_product_totals(stored.read(FACT_SALES), warehouse)
-    totals.merge_product_totals(stored.read(RAW_SALES), warehouse, batch)
+    totals.merge_product_totals(stored.read(RAW_SALES), warehouse, extract)
     return totals.ranking_moves(warehouse)
 
 
@@ -79,8 +90,8 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
     return price_history(read_table(spark, source, RAW_SALES))
 
 
-def _batch(merged_into: str, source: str) -> Batch:
-    return Batch(f"{merged_into} from {source.rstrip('/')}")
+def _batch(merged_into: str, stored: Source, name: str | None) -> Batch:
+    return Batch(f"{merged_into} from {name or content_name(stored.read(RAW_SALES))}")
 
 
 def _upsert(spark: SparkSession, source: str, target: str | None, entity: Entity) -> DataFrame:

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import narrowed_to, union_all
 from tillhouse.schemas import DIMENSION_TABLES, FACT_SALES, STAR_TABLES, Table
+from tillhouse.sources.scratch import releasing_scratch
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.star.facts import facts
 from tillhouse.star.job import star_tables
@@ -23,16 +24,18 @@ class TableGrowth(NamedTuple):
     keys_matched: int
 
 
+@releasing_scratch()
 def merge_star(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> list[TableGrowth]:
     """Insert unseen members and append all lines, in one commit.
 
     A batch that the warehouse contains changes nothing and gives the figures of its first merge.
     """
     if not warehouse.contains(batch):
-        tables = star_tables(raw_sales, after=_last_sale_key(warehouse))
+        lines = raw_sales.count()
+        tables = star_tables(raw_sales, _last_sale_key(warehouse), lines)
         matches = {table: Observation() for table in DIMENSION_TABLES}
         unseen = {
-            table: _unseen(tables[table], warehouse, table, matched)
+            table: _unseen(tables[table], lines, warehouse, table, matched)
             for table, matched in matches.items()
         }
         written = warehouse.write({**tables, **unseen})
@@ -64,6 +67,7 @@ def growth_summary(warehouse: Warehouse, growth: list[TableGrowth]) -> DataFrame
     )
 
 
+@releasing_scratch()
 def append_facts(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append the lines to the fact table alone, unless the warehouse contains the batch."""
     if not warehouse.contains(batch):
@@ -72,18 +76,15 @@ def append_facts(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> No
 
 
 def _last_sale_key(warehouse: Warehouse) -> int:
-    if not warehouse.row_count(FACT_SALES):
-        return 0
-    # Every append continues the keys, so the greatest is among the rows written last.
-    return warehouse.read_last_written(FACT_SALES).agg(F.max("sale_key")).first()[0]
+    return warehouse.greatest_key(FACT_SALES) or 0
 
 
 def _unseen(
-    members: DataFrame, warehouse: Warehouse, table: Table, matches: Observation
+    members: DataFrame, at_most: int, warehouse: Warehouse, table: Table, matches: Observation
 ) -> DataFrame:
     stored = warehouse.read_or_empty(table).select(table.key, F.lit(True).alias("stored"))
     return (
-        members.join(stored, table.key, "left")
+        members.join(narrowed_to(stored, members, at_most), table.key, "left")
         .observe(matches, F.count("stored").alias("keys"))
         .where(F.col("stored").isNull())
     )

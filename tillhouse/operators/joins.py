@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import fits_broadcast
+
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames by column name; a column that a frame lacks is null in its rows."""
@@ -37,3 +41,17 @@ def look_up(rows: DataFrame, dimension: DataFrame, *kept: str, **renamed: str) -
     key = dimension.columns[0]
     wanted = [F.col(source).alias(name) for name, source in renamed.items()]
     return rows.join(dimension.select(key, *kept, *wanted), key, "left")
+
+
+def narrowed_to(dimension: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """A dimension without most of the rows whose key, its first column, is not in ``batch``.
+
+    The left side of a left join can't be broadcast, so even a tiny batch would have all of a large
+    dimension shuffled. If the batch has no more than ``batch_rows`` rows and those are few enough,
+    the hashes of its keys are broadcast to filter the scan. Otherwise the dimension stays whole.
+    """
+    if fits_broadcast(dimension) or batch_rows > MAX_BROADCAST_HASHES:
+        return dimension
+    hashed = F.xxhash64(F.col(dimension.columns[0]).cast("string"))
+    wanted = F.broadcast(batch.select(hashed.alias("_wanted")))
+    return dimension.join(wanted, hashed == F.col("_wanted"), "left_semi")

@@ -24,7 +24,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.errors import ConcurrentChangeError, MissingTableError
 from tillhouse.schemas import Table
@@ -49,6 +49,7 @@ class Segment:
 
     folder: str
     rows: int
+    greatest_key: int | None = None
 
 
 class Warehouse:
@@ -94,9 +95,12 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.load(self.folders(table), table.file_format, table.schema)
 
-    def read_last_written(self, table: Table) -> DataFrame:
-        """The rows of the latest append that had any, or all if the table was replaced since."""
-        return self.spark.read.load(self.folders(table)[-1], table.file_format, table.schema)
+    def greatest_key(self, table: Table) -> int | None:
+        """The greatest value of an integer key, if there are rows. Commits keep track of it."""
+        if not self.row_count(table):
+            return None
+        recorded = self._manifest["tables"][table.name].get("greatest_key")
+        return self.read(table).agg(F.max(table.key)).first()[0] if recorded is None else recorded
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table, or no rows if nothing has been written to it yet."""
@@ -163,6 +167,9 @@ class Warehouse:
             if segment.rows or not entry["folders"]:
                 entry["folders"].append(segment.folder)
                 entry["rows"] += segment.rows
+            if "greatest_key" in entry:
+                keys = {entry["greatest_key"], segment.greatest_key} - {None}
+                entry["greatest_key"] = max(keys, default=None)
         if batch is not None:
             manifest["batches"][batch.name] = {"sequence": batch.sequence, "outcome": outcome}
         try:
@@ -186,9 +193,12 @@ class Warehouse:
             rows = rows.orderBy(*table.order)
         folder = f"{table.name}/{uuid.uuid4().hex}"
         written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.format(table.file_format).save(f"{self.root}/{folder}")
-        return Segment(folder, written.get["rows"])
+        figures = [F.count(F.lit(1)).alias("rows")]
+        if isinstance(table.schema[table.key].dataType, IntegralType):
+            figures.append(F.max(table.key).alias("greatest_key"))
+        measured = rows.observe(written, *figures)
+        measured.write.format(table.file_format).save(f"{self.root}/{folder}")
+        return Segment(folder, **written.get)
 
 
 def _manifest_name(version: int) -> str:
@@ -197,4 +207,4 @@ def _manifest_name(version: int) -> str:
 
 def _empty_entry(table: Table) -> dict[str, Any]:
     layout = {"ddl": table.ddl, "order": table.order, "format": table.file_format}
-    return {**layout, "folders": [], "rows": 0}
+    return {**layout, "folders": [], "rows": 0, "greatest_key": None}

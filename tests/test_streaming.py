@@ -90,6 +90,15 @@ def test_real_csv_files_are_loaded_once_as_they_arrive(tmp_path, warehouse):
     assert counts == {"a [1] 5%.csv": (1, 1), "b.csv": (1, 1)}
 
 
+def test_batches_bounded_by_bytes_leave_no_file_out(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    split_into_files(f"{awkward_dir}/raw_sales.parquet", tmp_path / "raw_sales.parquet", files=4)
+    warehouse = runner.replay(sales.monthly_sales(), Extract(spark, str(tmp_path)), batches=2)
+    assert warehouse.version == 4
+    months = warehouse.read(sales.MONTHLY_SALES)
+    assert_matches_sql(months, awkward_dir, sql_definitions()["stream_monthly_sales"])
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "stage", lambda *_, **__: pytest.fail("the table was copied"))
     extract = tmp_path / "an extract"

@@ -30,10 +30,14 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(_cores(scan)) if _filled_tasks(scan) < _cores(scan) else scan
 
 
-def _filled_tasks(rows: DataFrame) -> int:
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from."""
     scans = _plan(rows).collectLeaves()
-    scanned = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    return scanned // SCANNED_BYTES_PER_TASK
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+
+
+def _filled_tasks(rows: DataFrame) -> int:
+    return scanned_bytes(rows) // SCANNED_BYTES_PER_TASK
 
 
 def _cores(rows: DataFrame) -> int:

@@ -13,10 +13,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.sizes import shuffle_tasks
+from tillhouse.operators.sizes import scanned_bytes, shuffle_tasks
 from tillhouse.schemas import Table
 from tillhouse.session import session_settings
 from tillhouse.sources.addresses import open_warehouse
@@ -29,6 +29,8 @@ from tillhouse.sources.warehouse import Batch, Warehouse
 MAX_FILE_AGE = "36500d"
 # A stream keeps a state store per shuffle partition, and saves each of them with every batch.
 STATE_STORES = "spark.sql.shuffle.partitions"
+# Jobs keep a batch in memory, so it is bounded. A larger file is a batch by itself.
+BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -59,10 +61,13 @@ class StreamJob:
 
         With an interval such as ``every="1 minute"`` the job keeps watching. Without, it stops
         once it has caught up. Files whose names don't fit ``file_pattern`` wait for a later run.
+        Batches are bounded by their bytes, unless ``files_per_batch`` is given.
         """
         options = {"recursiveFileLookup": True, "pathGlobFilter": file_pattern}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
+        else:
+            options["maxBytesPerTrigger"] = _batch_bytes(warehouse.spark)
         reader = warehouse.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **options)
         stream = reader.load(inbox, self.source.file_format, self.source.schema).select(*self.uses)
 
@@ -91,7 +96,7 @@ def replay(job: StreamJob, source: Source, batches: int = 3) -> Warehouse:
     """Feed a stored table through the job into a new warehouse, to see what the job makes of it.
 
     The job stops after the first file, resumes from its checkpoint and takes the other files in
-    the remaining batches.
+    the remaining batches, or in more if those would be too large.
     """
     warehouse = open_warehouse(source.spark, None)
     rows = source.read(job.source).select(*job.uses)
@@ -99,11 +104,16 @@ def replay(job: StreamJob, source: Source, batches: int = 3) -> Warehouse:
     first, *others = _files_of(rows, at_least=batches)
     inbox, name = posixpath.split(first)
     job.start(inbox, warehouse, file_pattern=literal_glob(name)).awaitTermination()
-    per_batch = math.ceil(len(others) / max(batches - 1, 1))
+    is_small = scanned_bytes(rows) <= _batch_bytes(source.spark)
+    per_batch = math.ceil(len(others) / max(batches - 1, 1)) if is_small else None
     job.start(inbox, warehouse, files_per_batch=per_batch).awaitTermination()
     return warehouse
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _files_of(rows: DataFrame, at_least: int) -> list[str]:
     """Files in one folder that hold the rows: their own if there are enough, or else a copy's."""
     files = rows.inputFiles()

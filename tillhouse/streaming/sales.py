@@ -19,7 +19,7 @@ from tillhouse.functions.measures import average_bill, money, or_zero, sales_tot
 from tillhouse.functions.text import clean_text, row_digest
 from tillhouse.incremental.star import merge_star
 from tillhouse.incremental.totals import months_of
-from tillhouse.operators.joins import look_up, union_all
+from tillhouse.operators.joins import look_up, narrowed_to, union_all
 from tillhouse.schemas import (
     AMOUNT_SUM,
     BIGINT,
@@ -178,12 +178,14 @@ def new_customer_sales(dim_customers: DataFrame) -> StreamJob:
         )
 
     def commit(lines: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-        customers = lines.groupBy("customer_key", "period_start", "customer_country").agg(
+        per_customer = lines.groupBy("customer_key", "period_start", "customer_country").agg(
             F.count(F.lit(1)).alias("orders_count"), F.sum("sale_total_price").alias("revenue")
         )
-        added = look_up(customers, known, "known").withColumn("is_known", F.isnotnull("known"))
-        totals = with_totals_added(warehouse.read_or_empty(CUSTOMER_MIX), added, keys)
-        warehouse.update(replace={CUSTOMER_MIX: totals}, batch=batch)
+        with cached(per_customer) as customers:
+            marked = look_up(customers, narrowed_to(known, customers, customers.count()), "known")
+            added = marked.withColumn("is_known", F.isnotnull("known"))
+            totals = with_totals_added(warehouse.read_or_empty(CUSTOMER_MIX), added, keys)
+            warehouse.update(replace={CUSTOMER_MIX: totals}, batch=batch)
 
     uses = [*CUSTOMER.identity, "sale_date", "sale_total_price"]
     return StreamJob("new_customer_sales", RAW_SALES, commit, prepare, uses)

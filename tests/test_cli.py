@@ -6,6 +6,7 @@ import json
 import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ import pytest
 from tests.support import HEADER, arrow_table, csv_line
 from tillhouse import cli
 from tillhouse.catalog import named_queries
+from tillhouse.plans import refresh
 from tillhouse.schemas import RAW_SALES
 from tillhouse.sources.database_settings import embedded_url
 
@@ -106,6 +108,24 @@ def test_a_refused_job_explains_itself_and_fails(tillhouse, tmp_path, capsys, jo
     assert reason in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("job", ["load", "refresh"])
+def test_a_strict_job_fails_on_a_bad_delivery(tillhouse, delivery, tmp_path, capsys, job):
+    (delivery / "late").mkdir()
+    (delivery / "late" / "sales.csv").write_text("header\ntoo,few,fields")
+    assert cli.main([job, "--strict", f"--source={delivery}", f"--target={tmp_path / 'w'}"]) == 1
+    assert "late" in capsys.readouterr().err
+
+
+def test_a_refresh_that_failed_is_resumed_without_being_told(
+    tillhouse, delivery, tmp_path, monkeypatch
+):
+    places = {"source": delivery, "target": tmp_path / "warehouse"}
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(refresh, "write_reports", Mock(side_effect=OSError("no space left")))
+        tillhouse("refresh", **places)
+    assert {name.split("_")[0] for name in tillhouse("refresh", **places)} == {"report"}
+
+
 def test_the_guide_lists_every_query():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert re.findall(r"^\| `(\w+)`", guide, flags=re.MULTILINE) == list(named_queries())

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_sql, assert_same_rows, by_key
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    fact_rows,
+    frame,
+    write_extract,
+)
 from tillhouse.catalog import named_queries
 from tillhouse.definitions import sql_definitions
 from tillhouse.errors import NoSalesError
-from tillhouse.plans.refresh import Refresh
+from tillhouse.incremental.star import append_facts
+from tillhouse.plans.queries import resume_warehouse_refresh
+from tillhouse.plans.refresh import Refresh, open_journal
+from tillhouse.plans.transfer import transfer
 from tillhouse.reports.job import REPORTS
-from tillhouse.schemas import DIM_SELLERS, FACT_SALES, REPORT_CUSTOMER_SALES, STAR_TABLES
+from tillhouse.schemas import DIM_SELLERS, FACT_SALES, RAW_SALES, REPORT_CUSTOMER_SALES, STAR_TABLES
 from tillhouse.session import side_by_side
 from tillhouse.sources.addresses import read_records
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Batch, Warehouse
 
 MERGES = (
     "merge_star_increment",
@@ -73,6 +85,61 @@ def test_a_second_run_leaves_the_same_tables(spark, tiny_dir, warehouse, name):
     assert (warehouse.version == version) == (name in MERGES)
 
 
+@pytest.mark.parametrize(
+    ("name", "table_name", "quantity"),
+    [
+        ("merge_star_increment", "fact_sales", "sale_quantity"),
+        ("append_fact_sales", "fact_sales", "sale_quantity"),
+        ("merge_time_report", "month_totals", "quantity"),
+        ("merge_product_ranking", "product_totals", "quantity"),
+    ],
+)
+def test_a_batch_is_known_by_its_rows_and_not_by_its_address(
+    spark, tmp_path, warehouse, name, table_name, quantity
+):
+    def units_after_merging(folder: str, *units: int) -> int:
+        lines = [{"sale_date": date(2025, 1, 2), "sale_quantity": sold} for sold in units]
+        source = write_extract(tmp_path / folder, raw_sales=lines)
+        named_queries()[name](spark, source, warehouse.root)
+        warehouse.reload()
+        [table] = (table for table in warehouse.tables() if table.name == table_name)
+        return sum(row[quantity] for row in warehouse.read(table).collect())
+
+    assert units_after_merging("inbox", 1, 1, 2) == 4
+    assert units_after_merging("inbox", 1, 2, 2) == 9
+    assert units_after_merging("archive", 2, 1, 1) == 9
+
+
+def test_sale_keys_stay_unique_after_lower_ones_were_transferred(spark, tmp_path, warehouse):
+    for keys in ((3, 4), (1, 2)):
+        stored = fact_rows(*({"sale_key": key} for key in keys))
+        source = Extract(spark, write_extract(tmp_path / str(keys[0]), fact_sales=stored))
+        transfer(source, warehouse, [FACT_SALES], append=True)
+    append_facts(frame(spark, RAW_SALES, [{}, {}]), warehouse, Batch("two lines"))
+    assert sorted(by_key(warehouse.read(FACT_SALES), "sale_key")) == [1, 2, 3, 4, 5, 6]
+
+
+def test_source_and_target_are_enough_to_resume_or_to_start_afresh(spark, tiny_dir, warehouse):
+    def star_folders_and_run() -> tuple[list[str], int]:
+        summary = resume_warehouse_refresh(spark, tiny_dir, warehouse.root)
+        warehouse.reload()
+        runs = by_key(summary, "table_name", "written_by_run")
+        return warehouse.folders(FACT_SALES), runs[REPORT_CUSTOMER_SALES.name]
+
+    journal = open_journal(spark, warehouse.root, tiny_dir)
+    Refresh(Extract(spark, tiny_dir), warehouse, warehouse, journal).run(reports=[])
+    unfinished = warehouse.folders(FACT_SALES)
+    assert star_folders_and_run() == (unfinished, 2)
+    assert star_folders_and_run()[0] != unfinished
+
+
+def test_an_unfinished_journal_is_not_resumed_for_another_source(spark, tmp_path):
+    sources = ("monday", "monday/", "tuesday", "monday")
+    first, *later = (open_journal(spark, str(tmp_path), source) for source in sources)
+    assert [journal == first for journal in later] == [True, False, False]
+    assert open_journal(spark, str(tmp_path), "monday", afresh=True) != later[-1]
+
+
 def test_a_refresh_resumes_at_the_stage_that_failed(spark, tiny_dir, tmp_path, warehouse):
     wide, journal, marts = Extract(spark, tiny_dir), str(tmp_path / "log"), str(tmp_path / "marts")
     with pytest.raises(OSError, match="no space left"):

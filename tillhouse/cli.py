@@ -49,7 +49,10 @@ def build_parser() -> ArgumentParser:
 
     deliveries = "folder of CSV files, or of folders of them"
     load = command(commands.load, source=deliveries, target="where the wide table goes")
-    load.add_argument(
+    strict = {"action": "store_true", "help": "fail, and write nothing, if any folder is rejected"}
+    on_bad_records = load.add_mutually_exclusive_group()
+    on_bad_records.add_argument("--strict", **strict)
+    on_bad_records.add_argument(
         "--quarantine",
         action="store_true",
         help="set invalid records aside instead of rejecting their folder",
@@ -61,10 +64,12 @@ def build_parser() -> ArgumentParser:
     refresh = command(commands.refresh, source=deliveries, target="where the tables go")
     refresh.add_argument("--star-target", help="another place for the star and the reports")
     refresh.add_argument("--report-target", help="another place for the reports")
-    refresh.add_argument("--journal", help="folder that records progress; name it again to resume")
+    refresh.add_argument("--journal", help="folder that records progress; by default the target")
+    refresh.add_argument("--afresh", action="store_true", help="don't resume an unfinished refresh")
+    refresh.add_argument("--strict", **strict)
 
     merge = command(commands.merge, source="holds the new wide table", target="the warehouse")
-    merge.add_argument("--batch", required=True, help="a name for these rows, such as their date")
+    merge.add_argument("--batch", help="a name for these rows; by default their content tells")
 
     publish = command(commands.publish, source="holds the reports or star", target="the warehouse")
     publish.add_argument("shape", choices=[*commands.REPORT_SHAPES, commands.SALES_GRAPH])

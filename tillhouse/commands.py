@@ -11,21 +11,23 @@ from pyspark.sql import SparkSession
 
 from tillhouse.catalog import named_queries
 from tillhouse.errors import SettingsError
+from tillhouse.incremental.batches import content_name
 from tillhouse.incremental.star import merge_star
 from tillhouse.ingest.job import load_folders, load_valid_records
-from tillhouse.plans.refresh import STAGE_TABLES, Refresh
+from tillhouse.plans.refresh import STAGE_TABLES, Refresh, open_journal
 from tillhouse.plans.transfer import transfer as transfer_tables
 from tillhouse.publish import documents, graphs, wide_columns
 from tillhouse.reports.job import REPORTS, write_reports
 from tillhouse.schemas import DIM_CUSTOMERS, RAW_SALES
 from tillhouse.sources.addresses import (
+    DATABASE_PREFIX,
     open_source,
     open_store,
     open_warehouse,
     read_records,
     read_table,
 )
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.store import RowCounts
 from tillhouse.sources.warehouse import Batch
 from tillhouse.star.job import write_star
@@ -52,7 +54,7 @@ NEW_CUSTOMERS = "new-customers"
 
 def load(spark: SparkSession, args: Namespace) -> RowCounts:
     """Load folders of CSV files into the wide table."""
-    job = load_valid_records if args.quarantine else load_folders
+    job = load_valid_records if args.quarantine else partial(load_folders, strict=args.strict)
     return job(read_records(spark, args.source), open_store(spark, args.target))
 
 
@@ -67,17 +69,22 @@ def reports(spark: SparkSession, args: Namespace) -> RowCounts:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> RowCounts:
-    """Load, build the star and build the reports, in this order."""
+    """Load, build the star and build the reports, in this order; resume if unfinished."""
     star_target = args.star_target or args.target
     addresses = (args.target, star_target, args.report_target or star_target)
     stores = {address: open_store(spark, address) for address in addresses}
-    journal = args.journal or scratch_path(spark, "journal")
-    return Refresh(*map(stores.get, addresses), journal).run(read_records(spark, args.source))
+    folders = (address for address in addresses if not address.startswith(DATABASE_PREFIX))
+    database = args.target.removeprefix(DATABASE_PREFIX)
+    place = args.journal or next(folders, None) or f"{shared_folder(spark)}/tillhouse-{database}"
+    journal = open_journal(spark, place, args.source, afresh=args.afresh)
+    run = Refresh(*map(stores.get, addresses), journal)
+    return run.run(read_records(spark, args.source), strict=args.strict)
 
 
 def merge(spark: SparkSession, args: Namespace) -> list[dict[str, Any]]:
-    """Add a wide table to the star of a warehouse, once only for each batch name."""
-    raw_sales, batch = read_table(spark, args.source, RAW_SALES), Batch(f"star from {args.batch}")
+    """Add a wide table to the star of a warehouse, once only for each batch."""
+    raw_sales = read_table(spark, args.source, RAW_SALES)
+    batch = Batch(f"star from {args.batch or content_name(raw_sales)}")
     growth = merge_star(raw_sales, open_warehouse(spark, args.target), batch)
     return [table._asdict() for table in growth]
 

@@ -6,19 +6,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.refresh import Refresh
+from tillhouse.plans.refresh import Refresh, open_journal
 from tillhouse.reports.job import STORE_SALES, TIME_SALES
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.addresses import open_source, open_warehouse, read_records, read_table
 from tillhouse.sources.database import Database
 from tillhouse.sources.database_settings import DatabaseSettings, database_setting, embedded_url
-from tillhouse.sources.scratch import scratch_path
 
 
 def refresh_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Go from CSV records to report tables, and list the fourteen written tables."""
     warehouse = open_warehouse(spark, target)
-    refresh = Refresh(warehouse, warehouse, warehouse, scratch_path(spark, "journal"))
+    refresh = Refresh(warehouse, warehouse, warehouse, open_journal(spark, warehouse.root, source))
     refresh.run(read_records(spark, source))
     return refresh.summary().drop("written_by_run")
 
@@ -28,14 +27,19 @@ def resume_warehouse_refresh(
 ) -> DataFrame:
     """Refresh from the wide table in two runs, and list which run wrote each table.
 
-    The first run stops after two reports. The second knows of it only what is on disk.
+    The first run stops after two reports. The second knows only the source and the target, where
+    it finds the journal. A refresh that an earlier process left unfinished is the first run.
     """
-    wide, journal = open_source(spark, source), scratch_path(spark, "journal")
-    warehouse = open_warehouse(spark, target)
-    Refresh(wide, warehouse, warehouse, journal).run(reports=[TIME_SALES, STORE_SALES])
+    wide, root = open_source(spark, source), open_warehouse(spark, target).root
+
+    def next_run() -> Refresh:
+        warehouse = open_warehouse(spark, root)
+        return Refresh(wide, warehouse, warehouse, open_journal(spark, root, source))
 
-    reopened = open_warehouse(spark, warehouse.root)
-    restart = Refresh(wide, reopened, reopened, journal)
+    restart = next_run()
+    if restart.number == 1:
+        restart.run(reports=[TIME_SALES, STORE_SALES])
+        restart = next_run()
     restart.run()
     return restart.summary().drop("stage")
 

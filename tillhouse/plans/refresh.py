@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ingest.job import load_folders
@@ -18,6 +18,8 @@ from tillhouse.star.job import write_star
 
 log = logging.getLogger(__name__)
 
+JOURNALS = "_refreshes"
+SOURCE_ENTRY = "source.json"
 STAGE_TABLES = {
     "load": (RAW_SALES,),
     "star": STAR_TABLES,
@@ -30,6 +32,23 @@ AMOUNT_COLUMNS = {
 }
 
 
+def open_journal(spark: SparkSession, place: str, source: str, *, afresh: bool = False) -> str:
+    """The journal for refreshing from ``source``, among those kept in the folder ``place``.
+
+    That is the latest one if it is unfinished and for the same source, and otherwise a new one.
+    """
+    journals, purpose = Folder(spark, f"{place.rstrip('/')}/{JOURNALS}"), source.rstrip("/")
+    names = journals.names()
+    if names and not afresh:
+        latest = Folder(spark, journals.child(names[-1]))
+        is_open = latest.has(SOURCE_ENTRY) and not latest.has("reports.json")
+        if is_open and latest.read_json(SOURCE_ENTRY) == purpose:
+            return latest.uri
+    journal = Folder(spark, journals.child(f"{1 + max(map(int, names), default=0):010d}"))
+    journal.create_json(SOURCE_ENTRY, purpose)
+    return journal.uri
+
+
 class Refresh:
     """One run of a refresh. Each stage reads what the stage before it wrote.
 
@@ -46,17 +65,21 @@ class Refresh:
         self._journal.create_json(f"run-{self.number}.json", {"application": application})
 
     def run(
-        self, records: DataFrame | None = None, reports: Iterable[Report] = REPORTS
+        self,
+        records: DataFrame | None = None,
+        reports: Iterable[Report] = REPORTS,
+        *,
+        strict: bool = False,
     ) -> RowCounts:
         """Do the open stages, from CSV ``records`` or else from the wide table as it stands.
 
         A run that is limited to some ``reports`` leaves their stage open for the next one. The
-        result counts the rows of the tables that this run wrote.
+        result counts the rows of the tables that this run wrote. ``strict`` is as for the load.
         """
         wide, star, target = self._stores.values()
         reports, written = tuple(reports), {}
         if records is not None:
-            written |= self._stage("load", lambda: load_folders(records, wide))
+            written |= self._stage("load", lambda: load_folders(records, wide, strict=strict))
         written |= self._stage("star", lambda: write_star(wide, star))
         whole = set(reports) == set(REPORTS)
         return written | self._stage("reports", lambda: write_reports(star, target, reports), whole)

@@ -5,29 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import stage, stage_counted
 from tillhouse.star.lines import dated
 
+# A day is taken for misdated if the weeks around it have less than this share of the usual trade.
+NEARBY_DAYS = 15
+LEAST_TRADE = 0.1
+
 
 def sales_gaps(
     fact_sales: DataFrame, dim_dates: DataFrame, min_days: int = 7, times_usual: int = 10
 ) -> DataFrame:
     """Runs of at least ``min_days`` without a line that are also long by the store's own measure.
 
-    ``usual_step_days`` is the median distance between a store's selling days, so that a small shop
-    isn't reported for every quiet week. The windows see one row per store and day.
+    Only the chain's trading days count, so neither a closure of all stores nor a line dated decades
+    off makes a gap. ``usual_step_days`` is the median distance between a store's selling days, so
+    that a small shop isn't reported for every quiet week. A gap ``is_open`` if the store has sold
+    nothing since. The windows see one row per store and day.
     """
+    selling = stage(dated(fact_sales.select("store_key", "date_key").distinct(), dim_dates))
+    # One row per calendar day at most.
+    calendar, last_day_no = stage_counted(_trading_days(selling))
+    calendar = F.broadcast(calendar)
+
     store = Window.partitionBy("store_key")
-    step = F.datediff("date", "previous")
+    day_no, next_no = F.col("day_no"), F.col("next_no")
+    step = F.coalesce(next_no, F.lit(last_day_no + 1)) - day_no
     return (
-        dated(fact_sales.select("store_key", "date_key").distinct(), dim_dates)
-        .withColumn("previous", F.lag("date").over(store.orderBy("date")))
-        .withColumn("usual_step_days", F.median(step).over(store))
+        selling.join(calendar, "date")
+        .withColumn("next_no", F.lead(day_no).over(store.orderBy(day_no)))
+        .withColumn("usual_step_days", F.median(next_no - day_no).over(store))
         .where((step > min_days) & (step >= times_usual * F.col("usual_step_days")))
+        .join(calendar.toDF("first_day", "first_no"), F.col("first_no") == day_no + 1)
+        .join(calendar.toDF("last_day", "last_no"), F.col("last_no") == day_no + step - 1)
         .select(
             "store_key",
-            F.date_add("previous", 1).alias("first_day"),
-            F.date_sub("date", 1).alias("last_day"),
+            "first_day",
+            "last_day",
             (step - 1).alias("gap_days"),
             "usual_step_days",
+            next_no.isNull().alias("is_open"),
         )
     )
+
+
+def _trading_days(selling: DataFrame) -> DataFrame:
+    """``(date, day_no)`` for the days with sales that lie amid the chain's ordinary trade."""
+    nearby = Window.orderBy(F.unix_date("date")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
+    stores, trade, always = F.col("count"), F.col("trade"), Window.partitionBy()
+    return (
+        selling.groupBy("date")
+        .count()
+        .withColumn("trade", F.sum(stores).over(nearby))
+        .withColumn("usual", F.sum(stores * trade).over(always) / F.sum(stores).over(always))
+        .where(trade >= LEAST_TRADE * F.col("usual"))
+        .select("date", F.row_number().over(Window.orderBy("date")).alias("day_no"))
+    )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     assert_same_rows,
@@ -66,7 +69,12 @@ def test_one_table_with_doubled_rows_keeps_all_from_being_replaced(spark, databa
     products = frame(spark, DIM_PRODUCTS, [{"product_key": "a"}, {"product_key": "b"}])
     database.replace({DIM_PRODUCTS: products})
     facts = frame(spark, FACT_SALES, fact_rows({}, {}))
-    monkeypatch.setattr(facts, "count", lambda: 1)
+    write = database._write
+
+    def write_facts_twice(name, table, rows, mode):
+        write(name, table, rows.union(rows) if table == FACT_SALES else rows, mode)
+
+    monkeypatch.setattr(database, "_write", write_facts_twice)
     with pytest.raises(RowCountError):
         database.replace({DIM_PRODUCTS: products.limit(1), FACT_SALES: facts})
 
@@ -84,6 +92,75 @@ def test_the_transfer_takes_database_and_table_from_settings(spark, embedded, ti
     assert_same_rows(spark.read.jdbc(embedded.url, "t").collect(), returned.collect())
 
 
+CLICKHOUSE = {
+    "statements": [
+        "CREATE DATABASE IF NOT EXISTS marts",
+        "DROP TABLE marts.dim_products",
+        "RENAME TABLE marts.dim_products_draft TO marts.dim_products",
+    ],
+    "create": "ENGINE = MergeTree ORDER BY (product_key) SETTINGS data_type_default_nullable = 1",
+    "properties": {"fetchsize": "1000", "isolationLevel": "NONE"},
+    "commits": 0,
+}
+POSTGRESQL = {
+    "statements": [
+        "CREATE SCHEMA IF NOT EXISTS marts",
+        "DROP TABLE marts.dim_products",
+        "ALTER TABLE marts.dim_products_draft RENAME TO dim_products",
+    ],
+    "create": "",
+    "properties": {"fetchsize": "1000"},
+    "commits": 2,
+}
+
+
+@pytest.mark.parametrize(
+    ("url", "expected"),
+    [
+        # The addresses are made up for the test, and nothing connects to them.
+        ("jdbc:ch:http://marts.example:8123/reports", CLICKHOUSE),
+        ("jdbc:clickhouse://marts.example/reports", CLICKHOUSE),
+        ("jdbc:postgresql://shop.example/sales", POSTGRESQL),
+    ],
+)
+def test_what_a_server_would_be_sent(spark, monkeypatch, url, expected):
+    database = Database(spark, replace(DatabaseSettings.named(spark, "x", url), namespace="marts"))
+    connection, options = Mock(), Mock()
+    monkeypatch.setattr(database, "_connect", lambda: connection)
+    monkeypatch.setattr(database, "_ask", lambda query: [(1,)])
+    monkeypatch.setattr(
+        DataFrameWriter, "options", lambda writer, **given: options(**given) if given else writer
+    )
+    database.replace({DIM_PRODUCTS: frame(spark, DIM_PRODUCTS, [{"product_key": "a"}])})
+
+    def calls(method: Mock) -> list[str]:
+        return [re.sub("[0-9a-f]{12}", "draft", repr(call.args)) for call in method.call_args_list]
+
+    statements = [repr((statement,)) for statement in expected["statements"]]
+    assert calls(connection.createStatement().execute) == statements
+    assert connection.commit.call_count == expected["commits"]
+    options.assert_called_with(
+        batchsize=1000, numPartitions=8, createTableOptions=expected["create"]
+    )
+    assert calls(options.return_value.jdbc) == [
+        repr((url, "marts.dim_products_draft", "overwrite", expected["properties"])),
+        repr((url, "marts.dim_products", "ignore", expected["properties"])),
+    ]
+
+
+def test_the_plan_of_a_written_table_runs_once(spark, database):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    products = frame(spark, DIM_PRODUCTS, [{"product_key": "a"}, {"product_key": "b"}])
+    database.replace({DIM_PRODUCTS: products.mapInArrow(counting, products.schema)})
+    assert computed.value == 2
+
+
 def test_settings_come_from_the_session_or_else_the_environment(spark, monkeypatch):
     # The address and the credentials are made up for the test, and nothing connects to them.
     monkeypatch.setenv("TILLHOUSE_MARTS_URL", "jdbc:clickhouse://marts.example/reports")

@@ -21,7 +21,7 @@ from tillhouse.errors import RowCountError
 from tillhouse.schemas import Table
 from tillhouse.sources import key_ranges
 from tillhouse.sources.database_settings import DatabaseSettings
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import releasing_scratch, stage, stage_counted
 from tillhouse.sources.store import RowCounts, Tables
 
 log = logging.getLogger(__name__)
@@ -110,8 +110,10 @@ class Database:
             raise
         return written
 
+    @releasing_scratch()
     def _fill(self, draft: str, table: Table, rows: DataFrame) -> int:
-        sent = rows.count()
+        # Staged, the plan runs once, and on all cores instead of one per connection.
+        rows, sent = stage_counted(table.shape(rows))
         for _ in range(WRITE_ATTEMPTS):
             self._write(draft, table, rows, mode="overwrite")
             [(stored,)] = self._ask(f"SELECT COUNT(*) AS n FROM {draft}")

@@ -29,6 +29,7 @@ DEFAULTS_BY_KIND = {
     },
     "derby": {"createNamespace": "", "renameTable": "RENAME TABLE {draft} TO {name}"},
 }
+SHORT_KINDS = {"ch": "clickhouse"}
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class DatabaseSettings:
         if not url:
             raise SettingsError(f"set spark.tillhouse.{name}.url to a JDBC address")
         kind = url.removeprefix("jdbc:").partition(":")[0]
-        defaults = {**DEFAULTS, **DEFAULTS_BY_KIND.get(kind, {})}
+        defaults = {**DEFAULTS, **DEFAULTS_BY_KIND.get(SHORT_KINDS.get(kind, kind), {})}
 
         def setting(option: str) -> str:
             return database_setting(spark, name, option, defaults.get(option, ""))

@@ -73,7 +73,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
-    """``release`` all that is staged during a block, or a job, whose results are written by its end."""
+    """``release`` all that is staged in a block, or a job, that ends by writing its results."""
     staged: list[DataFrame] = []
     outer = _staged_in_block.set(staged)
     try:

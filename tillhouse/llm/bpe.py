@@ -11,13 +11,14 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,14 +45,8 @@ def encode_texts(rows: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     A null or empty text has no ids. No special tokens are added, but those that a text spells out
     are recognised. Every row stays, repeated or not, and a column of that name is replaced.
     """
-    definition = share_tokenizer(rows.sparkSession, tokenizer_path)
-    _check_supported(json.loads(definition.value))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens = _codec(definition.value).encoder.encode(texts)
-        return binary_array(tokens.ids, tokens.bounds)
-
-    return rows.withColumn("token_ids", column_function(encode, "binary")(whole_text(text)))
+    encode = _spark_function(rows.sparkSession, tokenizer_path, Codec.encode, "binary")
+    return rows.withColumn("token_ids", encode(whole_text(text)))
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -61,12 +56,18 @@ def decode_ids(rows: DataFrame, tokenizer_path: str, token_ids: str = "token_ids
     strings. Null or no ids give empty text, and ids outside the vocabulary are left out. Every row
     stays, and a column of that name is replaced.
     """
-    definition = share_tokenizer(rows.sparkSession, tokenizer_path)
-    _check_supported(json.loads(definition.value))
-    decode = column_function(lambda ids: _codec(definition.value).decode(ids), "string")
+    decode = _spark_function(rows.sparkSession, tokenizer_path, Codec.decode, "string")
     return rows.withColumn("decoded", decode(F.coalesce(token_ids, F.lit(b""))))
 
 
+def round_trip(rows: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, with one Python worker per task instead of two."""
+    returns = "struct<token_ids: binary, decoded: string>"
+    function = _spark_function(rows.sparkSession, tokenizer_path, Codec.round_trip, returns)
+    both = function(whole_text(text))
+    return rows.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Apply ``merges``, which give the rank and result of a pair: lowest rank, then leftmost."""
     # The closing symbol merges with nothing, and is also what lies before the first, at index -1.
@@ -117,6 +118,14 @@ class Codec:
         strings |= {index: token.encode() for token, index in self._added.items()}
         self._strings = pa.array([strings.get(index, b"") for index in range(max(strings) + 1)])
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        tokens = self.encoder.encode(texts)
+        return binary_array(tokens.ids, tokens.bounds)
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids, bounds = flat_values(token_ids, TOKEN_ID)
         known = ids < len(self._strings)
@@ -142,6 +151,14 @@ class Codec:
         return ids
 
 
+def _spark_function(
+    spark: SparkSession, path: str, method: Callable[[Codec, pa.Array], pa.Array], returns: str
+) -> Callable[..., Column]:
+    definition = share_tokenizer(spark, path)
+    _check_supported(json.loads(definition.value))
+    return column_function(lambda values: method(_codec(definition.value), values), returns)
+
+
 @functools.lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
     return Codec(definition)

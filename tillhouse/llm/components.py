@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import ship_library
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.operators.hot_keys import spread_join
 from tillhouse.sources.scratch import stage, stage_counted
 
@@ -51,7 +51,7 @@ def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def _names_within_parts(edges: DataFrame, parts: int, seed: int) -> DataFrame:
-    ship_library(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     places = {f"{end}_place": F.xxhash64(F.lit(seed), end) for end in "ab"}
     return (
         edges.withColumns({**places, "part": F.pmod(F.xxhash64("a", "b"), parts)})

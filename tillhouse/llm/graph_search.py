@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, list_array, ranges
 from tillhouse.llm.pruned_graph import BATCH_ROWS, NO_NODE, GraphSettings, beam_search, build_graph
-from tillhouse.llm.tasks import ship_library
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.llm.vectors import Matches, in_parts, matrix_of, search_shards, usable_vectors
 from tillhouse.sources.scratch import stage
 
@@ -55,7 +55,7 @@ def build_graph_index(
             .append_column("neighbours", list_array(graph[is_edge], bounds_of(is_edge.sum(axis=1))))
         )
 
-    ship_library(corpus.sparkSession)
+    prepare_workers(corpus.sparkSession)
     vectors = usable_vectors(_non_zero(corpus))
     shards = vectors.parts(shard_rows)
     schema = (

@@ -68,9 +68,8 @@ def count_paragraph_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-pair encoding, and of the text that it decodes to."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode_texts(read_corpus_table(spark, folder, "documents"), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
+    documents = read_corpus_table(spark, folder, "documents")
+    return bpe.round_trip(documents, tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

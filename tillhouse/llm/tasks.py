@@ -23,7 +23,9 @@ Batches = Iterator[pa.RecordBatch]
 # Work on a chunk takes some tens of bytes for each of its bytes. A longer row is a chunk by itself.
 CHUNK_BYTES = 3 * 2**20
 CHUNK_ROWS = 2048
+BATCH_BYTES = 8 * 2**20
 COUNTERS_PER_ROW = 2**15
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _applications_with_library: set[str] = set()
 _shipping = threading.Lock()
@@ -36,13 +38,13 @@ def whole_text(column: Column | str) -> Column:
 
 def map_chunks(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over chunks of a partition, whatever size Spark's own batches have."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(chunks(batches)), schema)
 
 
 def column_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A Spark function of one text or binary column that hands ``compute`` a chunk at a time."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_chunks(values: pa.Array) -> pa.Array:
         batch = pa.record_batch({"value": values})
@@ -61,6 +63,7 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def count_indexes(
@@ -105,8 +108,14 @@ def count_indexes(
     return totals
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, so that their workers keep tokenizers between tasks."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let executors import this library, so that their workers keep tokenizers between tasks.
+
+    Unless the session says otherwise, Spark's batches are also made smaller than its default of
+    64 MB, as an executor holds several copies of each.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, f"{BATCH_BYTES}b")
     with _shipping:
         application = spark.sparkContext.applicationId
         if application in _applications_with_library:

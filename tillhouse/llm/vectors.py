@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, list_array
-from tillhouse.llm.tasks import ship_library
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.sources.scratch import stage_measured
 
 # A block of queries, or a shard, has about this many components at most: 32 MB as doubles.
@@ -98,7 +98,7 @@ def search_shards(
                 lists.append(pa.table([query_ids[answered], [branch] * len(top), top], schema))
         return pa.concat_tables(lists).combine_chunks()
 
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked = usable_vectors(queries)
     blocks, cell = asked.parts(block_rows), ("block", "shard", "dimension")
     all_shards, all_blocks = (F.sequence(F.lit(0), F.lit(n - 1)) for n in (shard_count, blocks))

@@ -14,7 +14,7 @@ import numpy as np
 
 from tillhouse.llm.logistic import sigmoid
 
-MAX_ROUNDS = 200
+MAX_ITERATIONS = 200
 SETTLED = 1e-6
 PSEUDO_COUNT = 0.25
 
@@ -57,7 +57,7 @@ def fit_label_model(
     known_weights = np.array([1 - known_labels, known_labels])
     known_weights = known_weights * counts.sum() / max(len(known_labels), 1)
     beliefs = (patterns @ np.where(votes_for, 1, -1) > 0).astype(float)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         weights = np.hstack([counts * np.array([1 - beliefs, beliefs]), known_weights])
         model = _most_likely(everything, weights, votes_for)
         beliefs, earlier = model.posterior(patterns), beliefs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -24,8 +25,9 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 3 * 2**20
 CHUNK_ROWS = 2048
 BATCH_BYTES = 8 * 2**20
-COUNTERS_PER_ROW = 2**15
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+COUNTERS_PER_ROW = 2**15
+COLLECTED_ROWS = 128
 
 _applications_with_library: set[str] = set()
 _shipping = threading.Lock()
@@ -72,7 +74,8 @@ def count_indexes(
     """How often ``indexes_of`` names each index below ``width``, over all rows.
 
     Every task fills one table of counters. The tables are added up stretch by stretch in other
-    tasks, so only the ``width`` totals are collected.
+    tasks, several of which share a stretch if there are few. One row per stretch is collected, or
+    up to ``COLLECTED_ROWS`` if that is more.
     """
 
     def as_rows(stretches: dict[int, np.ndarray]) -> Batches:
@@ -98,13 +101,17 @@ def count_indexes(
                 sums[row["first"]] = sums.get(row["first"], 0) + unpacked(row["counts"])
         yield from as_rows(sums)
 
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stretch_count = math.ceil(width / COUNTERS_PER_ROW)
+    shares = min(max(COLLECTED_ROWS // stretch_count, 1), cores)
+    stretch = (F.col("first") / COUNTERS_PER_ROW).cast("int")
+    adder = stretch * shares + F.pmod(F.hash("counts"), shares)
     schema = "first long, counts binary"
     partial = map_chunks(rows, count, schema)
-    stretch = (F.col("first") / COUNTERS_PER_ROW).cast("int")
-    tasks = min(-(-width // COUNTERS_PER_ROW), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = partial.repartitionById(min(stretch_count * shares, cores), adder)
     totals = np.zeros(width, np.int64)
-    for first, counts in map_chunks(partial.repartitionById(tasks, stretch), add, schema).collect():
-        totals[first : first + COUNTERS_PER_ROW] = unpacked(counts)
+    for first, counts in map_chunks(dealt, add, schema).collect():
+        totals[first : first + COUNTERS_PER_ROW] += unpacked(counts)
     return totals
 
 

@@ -158,6 +158,18 @@ def test_a_folder_loads_whole_or_not_at_all(deliveries, warehouse):
     }
 
 
+@pytest.mark.parametrize(("folder", "written_once"), [("good", True), ("", False)])
+def test_a_clean_load_commits_its_draft_and_no_load_leaves_one_behind(
+    deliveries, warehouse, folder, written_once
+):
+    assert load_folders(deliveries(folder), warehouse)["raw_sales"] == 2
+    assert warehouse.folders(RAW_SALES)[0].endswith("kept=1") == written_once
+    assert warehouse.superseded() == []
+    warehouse.append({RAW_SALES: warehouse.read(RAW_SALES)})
+    assert warehouse.read(RAW_SALES).schema == RAW_SALES.schema
+    assert [sale.id for sale in warehouse.read(RAW_SALES).collect()] == [1] * 4
+
+
 def test_a_load_of_nothing_keeps_the_earlier_table(deliveries, warehouse):
     load_folders(deliveries("good"), warehouse)
     with pytest.raises(NoSalesError):

@@ -50,14 +50,14 @@ def audit_files(records: DataFrame) -> DataFrame:
     return in_folders.select(*files.columns, status.alias("folder_status"))
 
 
-def folder_outcomes(judged: DataFrame) -> DataFrame:
+def folder_outcomes(judged: DataFrame, is_valid: Column) -> DataFrame:
     """Per folder of judged records: its status and its CSV files, data and invalid records."""
     return (
         judged.groupBy("folder")
         .agg(
             F.count_distinct(F.when(in_csv_file(), F.col("file_name"))).alias("csv_files"),
             F.count_if(is_data_record()).alias("data_records"),
-            F.count_if(_is_invalid()).alias("invalid_records"),
+            F.count_if(is_data_record() & ~is_valid).alias("invalid_records"),
         )
         .withColumn("status", _status("csv_files", "invalid_records"))
     )

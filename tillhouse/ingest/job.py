@@ -13,8 +13,9 @@ from tillhouse.ingest.audit import LOADABLE, folder_outcomes
 from tillhouse.ingest.records import is_data_record, judge, judge_data_records
 from tillhouse.operators.hot_keys import spread_join
 from tillhouse.schemas import BIGINT, RAW_SALES, TEXT, Table, columns, joined
-from tillhouse.sources.scratch import releasing_scratch, stage
+from tillhouse.sources.scratch import releasing_scratch, scratch_path, stage
 from tillhouse.sources.store import RowCounts, Store, Tables
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,27 +42,23 @@ def load_folders(
 
     The load log, written with it, has a row for every folder and so names the failed ones. With
     ``require_rows``, a load of nothing is an error, and with ``strict`` so is any failed folder.
-    An error leaves the earlier table in place.
+    An error leaves the earlier table in place. If no folder fails, a warehouse is written once.
     """
-    judged = stage(judge(records).drop("record_text"))
-    folders = stage(folder_outcomes(judged))
-    loadable = F.col("status") == LOADABLE
-    failed_folders, files, rows = folders.agg(
-        F.count_if(~loadable),
-        or_zero(F.sum(F.when(loadable, F.col("csv_files")))),
-        or_zero(F.sum(F.when(loadable, F.col("data_records")))),
-    ).first()
-    if strict and failed_folders:
-        first = folders.where(~loadable).agg(F.min("folder")).first()[0]
-        raise BadDeliveryError(f"{failed_folders} folders failed, the first being {first}")
-    if require_rows and not rows:
-        raise NoSalesError(f"no sale lines to load; {failed_folders} folders failed")
-
-    sales = judged.where(is_data_record())
-    if failed_folders:
-        failed = folders.where(~loadable).select("folder")
-        sales = spread_join(sales, failed, spread_by="record_no", how="left_anti")
-    written = target.replace({LOADED_SALES: sales, LOAD_LOG: folders})
+    in_place = isinstance(target, Warehouse)
+    home = target if in_place else Warehouse(target.spark, scratch_path(target.spark, "load"))
+    is_sale = is_data_record() & F.col("reason").isNull()
+    with home.draft(LOADED_SALES, judge(records), keep=is_sale) as (segment, judged):
+        folders = stage(folder_outcomes(judged, is_valid=F.col("kept") == 1))
+        failed_folders, files, rows = _check_outcomes(folders, require_rows, strict)
+        if in_place and rows and not failed_folders:
+            segments = {LOADED_SALES: segment, **home.write({LOAD_LOG: folders})}
+            home.commit(replace=segments)
+            written = {table.name: part.rows for table, part in segments.items()}
+        else:
+            failed = folders.where(F.col("status") != LOADABLE).select("folder")
+            valid = judged.where(F.col("kept") == 1)
+            sales = spread_join(valid, failed, spread_by="record_no", how="left_anti")
+            written = target.replace({LOADED_SALES: sales, LOAD_LOG: folders})
     log.info("loaded %d rows from %d CSV files", rows, files)
     if failed_folders:
         log.warning("%d folders failed to load; see table %s", failed_folders, LOAD_LOG.name)
@@ -82,3 +79,19 @@ def load_valid_records(records: DataFrame, target: Store) -> RowCounts:
         "loaded %d records and set %d aside", written[LOADED_SALES.name], written[QUARANTINE.name]
     )
     return written
+
+
+def _check_outcomes(folders: DataFrame, require_rows: bool, strict: bool) -> tuple[int, int, int]:
+    """The failed folders, and the files and rows of the others, if the load may go on."""
+    loadable = F.col("status") == LOADABLE
+    failed_folders, files, rows, first_failed = folders.agg(
+        F.count_if(~loadable),
+        or_zero(F.sum(F.when(loadable, F.col("csv_files")))),
+        or_zero(F.sum(F.when(loadable, F.col("data_records")))),
+        F.min(F.when(~loadable, F.col("folder"))),
+    ).first()
+    if strict and failed_folders:
+        raise BadDeliveryError(f"{failed_folders} folders failed, the first being {first_failed}")
+    if require_rows and not rows:
+        raise NoSalesError(f"no sale lines to load; {failed_folders} folders failed")
+    return failed_folders, files, rows

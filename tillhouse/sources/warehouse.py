@@ -7,8 +7,8 @@ manifest then names the folders that make up each table::
     <root>/_manifests/0000000007.json
 
 A job that dies before its manifest leaves the earlier tables as they were. The manifest also
-remembers the batches it contains, which is what makes merges and streams safe to repeat. Nothing
-here deletes files; ``superseded`` lists the folders that an operator may expire.
+remembers the batches it contains, which is what makes merges and streams safe to repeat. No table's
+files are ever deleted; ``superseded`` lists the folders that an operator may expire.
 
 Any number of jobs may read, but only one should write at a time. A writer that finds itself
 overtaken fails without changing anything.
@@ -18,21 +18,24 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.errors import ConcurrentChangeError, MissingTableError
 from tillhouse.schemas import Table
-from tillhouse.session import side_by_side
+from tillhouse.session import session_settings, side_by_side
 from tillhouse.sources.files import Folder
 from tillhouse.sources.store import RowCounts, Source, Tables
 
 MANIFESTS = "_manifests"
+# Lets a task fill both halves of a draft at once, instead of sorting its rows first.
+SEVERAL_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
@@ -149,6 +152,29 @@ class Warehouse:
         """Write the rows to new folders, which no reader sees before ``commit``."""
         return side_by_side(self.spark, lambda table: self._write(table, tables[table]), tables)
 
+    @contextmanager
+    def draft(
+        self, table: Table, rows: DataFrame, keep: Column
+    ) -> Iterator[tuple[Segment, DataFrame]]:
+        """Write rows once, to look at all of them and then perhaps ``commit`` those to ``keep``.
+
+        It gives the segment of the kept rows, which exists only if there are any, and all rows with
+        ``kept`` as 1 or 0. A draft that is not committed by the end of the block is removed.
+        """
+        name, written = f"{table.name}/{uuid.uuid4().hex}", Observation()
+        folder = Folder(self.spark, f"{self.root}/{name}")
+        marked = rows.select(*table.columns, keep.cast("int").alias("kept"))
+        counted = marked.observe(written, F.count_if(F.col("kept") == 1).alias("rows"))
+        with session_settings(self.spark, SEVERAL_WRITERS):
+            counted.write.save(folder.uri, table.file_format, partitionBy="kept")
+        segment = Segment(f"{name}/kept=1", written.get["rows"])
+        try:
+            yield segment, self.spark.read.load(folder.uri, table.file_format, marked.schema)
+        finally:
+            self.reload()
+            if not self.has(table) or folder.child("kept=1") not in self.folders(table):
+                folder.remove()
+
     def commit(
         self,
         *,
@@ -180,11 +206,13 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders of replaced tables and failed writes. Ask only while no job is writing."""
+        tables = self._manifest["tables"]
+        used = {path.split("/")[1] for entry in tables.values() for path in entry["folders"]}
         return [
             f"{self.root}/{name}/{folder}"
-            for name, entry in self._manifest["tables"].items()
+            for name in tables
             for folder in Folder(self.spark, f"{self.root}/{name}").names()
-            if f"{name}/{folder}" not in entry["folders"]
+            if folder not in used
         ]
 
     def _write(self, table: Table, rows: DataFrame) -> Segment:

@@ -12,10 +12,11 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, assert_matches_sql, documents, prose
 from tests.support import assert_same_rows, by_key
-from tillhouse.llm import jaccard, queries, shingles
+from tillhouse.llm import queries, shingles, tiles
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.definitions import SIMILAR_DOCUMENTS_SQL
-from tillhouse.llm.jaccard import JaccardJoin, Similarity
+from tillhouse.llm.jaccard import JaccardJoin
+from tillhouse.llm.shingles import Similarity
 
 
 def brute_force(rows, similarity: Similarity) -> tuple[list[tuple], set[tuple]]:
@@ -44,7 +45,7 @@ def brute_force(rows, similarity: Similarity) -> tuple[list[tuple], set[tuple]]:
             for no in (joined := components[a] | components[b]):
                 components[no] = joined
     classes = [
-        (doc_id, len(sets[no]), least_id(components[no]), links[no], set_ids[no])
+        (doc_id, len(sets[no]), least_id(components[no]), set_ids[no], links[no])
         for no, (doc_id, _) in enumerate(rows)
     ]
     return classes, pairs
@@ -78,20 +79,39 @@ def test_every_link_is_found_and_counted_once(spark, similarity):
     rows = [*edited_families(similarity.width), *ODD_ROWS]
     classes, pairs = brute_force(rows, similarity)
     join = JaccardJoin(documents(spark, rows), similarity)
-    assert_same_rows(join.classes().collect(), classes)
+    assert_same_rows(join.classes(count_links=True).collect(), classes)
+    assert_same_rows(join.classes().collect(), [row[:-1] for row in classes])
     assert_same_rows(join.pairs().collect(), pairs)
 
 
 def test_a_crowd_and_a_pair_right_on_the_threshold_without_broadcasts(cluster_like, monkeypatch):
-    monkeypatch.setattr(jaccard, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(tiles, "MAX_BROADCAST_KEYS", 0)
     rows = [(n, f"{prose(1, 40)} own{n}") for n in range(150)] + [(500, prose(1, 40))] * 100
     rows += [(600, "a b c d e f g h i j"), (601, "a b c d e f g h i"), (602, "a b c d e f g h")]
     similarity = Similarity(1, 0.9, counters=2**16, cell_sets=40)
-    classes = JaccardJoin(documents(cluster_like, rows), similarity).classes().collect()
+    classes = JaccardJoin(documents(cluster_like, rows), similarity).classes(True).collect()
     assert_same_rows(classes, brute_force(rows, similarity)[0])
     assert {row.component_id for row in classes} == {0, 600, 602}
 
 
+def test_the_components_of_a_crowd_take_linear_work_and_keep_its_stragglers(spark, monkeypatch):
+    seated, fill_tiles = [], tiles.fill_tiles
+
+    def counting(seats, *others):
+        seated.append(seats.count())
+        return fill_tiles(seats, *others)
+
+    monkeypatch.setattr(tiles, "fill_tiles", counting)
+    common = " ".join(f"w{number}" for number in range(40))
+    rows = [(n, f"{common} own{n}") for n in range(2000)]
+    # The first of these links with document 77 alone, and the second with none.
+    rows += [(-1, f"{common} own77 a b c d"), (-2, f"{common} e f g h")]
+    similarity = Similarity(1, 0.9, counters=2**16, cell_sets=20)
+    classes = JaccardJoin(documents(spark, rows), similarity).classes()
+    assert dict(classes.groupBy("component_id").count().collect()) == {-1: 2001, -2: 1}
+    assert sum(seated) < 6 * len(rows)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     long_text = ODD_ROWS[-2][1]
     copies = [(None, ODD_ROWS[0][1]), (8, ODD_ROWS[0][1] + " more"), (2**62 + 2, "a " + long_text)]

@@ -31,7 +31,6 @@ SELECT
     doc_id,
     len(shingles) AS n_shingles,
     (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links,
     least(doc_id, (SELECT min(other) FROM links WHERE links.doc_id = sets.doc_id AND is_copy))
         AS set_id
 FROM sets

@@ -1,73 +1,26 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Documents with the same set count as copies and take part once. ``prefix_groups`` finds the pairs of
-bundles that may hold similar sets. Here their members are expanded into tiles, each set is sent to
-a tile once, and a task verifies all the tile's pairs. A bundle that is too large for one tile is
-cut into cells, so no crowd of near copies meets in one task or turns into a row per pair.
+Documents with the same set count as copies and take part once. ``prefix_groups`` collapses the sets
+into groups and filters the pairs of their bundles; ``tiles`` expands and verifies the members.
+
+Components don't need the links between sets that are known to be connected. So a large crowd of
+near copies is first scouted, in time linear in its size, for a connected core. After that only its
+stragglers have to be compared with everything else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from tillhouse.llm.components import connected_components, smallest_connected
+from tillhouse.llm import tiles
+from tillhouse.llm.components import connected_components
 from tillhouse.llm.prefix_groups import candidate_bundles, sign_documents
-from tillhouse.llm.shingles import intersection_sizes, shingle_sets
-from tillhouse.llm.tasks import Batches, map_chunks, whole_text
+from tillhouse.llm.shingles import Similarity
+from tillhouse.llm.tasks import whole_text
 from tillhouse.operators.hot_keys import spread_join
 from tillhouse.sources.scratch import stage, stage_counted, stage_measured
 
-# Up to this many row keys are broadcast, so that texts stay where they are; more are joined.
-MAX_BROADCAST_KEYS = 1_000_000
-CELLS_PER_BUNDLE = 2**32
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link if their sets of ``width``-word shingles are ``threshold`` alike or more.
-
-    The other settings affect only speed: the size of the table that tells rare shingles, best a
-    thirtieth or more of all shingles, and how many sets or shingles make a cell.
-    """
-
-    width: int = 5
-    threshold: float = 0.8
-    counters: int = 2**22
-    cell_sets: int = 512
-    cell_shingles: int = 2**19
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.fraction <= 1:
-            raise ValueError("the width must be at least 1, and the threshold over 0 and up to 1")
-
-    @property
-    def fraction(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(10_000)
-
-
-class _Tile(NamedTuple):
-    """The members of a tile, and the numbers, intersection and union of each pair that links."""
-
-    members: list[dict]
-    first: np.ndarray
-    second: np.ndarray
-    intersection: np.ndarray
-    union: np.ndarray
-
-    def column(self, name: str) -> pa.Array:
-        return pa.array(map(itemgetter(name), self.members), pa.int64())
-
 
 class JaccardJoin:
     """The links among ``(doc_id, text)`` rows. Making one runs the filter; its methods verify.
@@ -81,7 +34,7 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()) -> None:
         self._documents = documents
         self._similarity = similarity
-        texts = documents.select(
+        self._texts = texts = documents.select(
             F.col("doc_id").cast("long"),
             F.xxhash64("text").alias("text_hash"),
             whole_text("text").alias("text"),
@@ -94,21 +47,21 @@ class JaccardJoin:
             .agg(F.count("*").alias("copies"), F.min(_row_key()).alias("first_row"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        candidates = candidate_bundles(self._signatures, similarity.fraction)
-        self._tiles = _with_shingles(_seats(self._sets, candidates, similarity), texts, similarity)
+        self._candidates = stage(candidate_bundles(self._signatures, similarity.fraction))
 
-    def classes(self) -> DataFrame:
-        """``(doc_id, n_shingles, component_id, n_links, set_id)`` for every document.
+    def classes(self, count_links: bool = False) -> DataFrame:
+        """``(doc_id, n_shingles, component_id, set_id)`` for every document.
 
         The component is named by the smallest id that links lead to, and the set by the smallest id
-        with the same shingles. ``n_links`` counts the other documents it links with, copies too.
+        with the same shingles. ``count_links`` adds ``n_links``, the number of other documents that
+        it links with, copies too. For that, all pairs of a crowd have to be verified.
         """
-        return self._classified().select(
+        return self._classified(count_links).select(
             "doc_id",
             "n_shingles",
             F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("set_id", "doc_id").alias("set_id"),
+            F.coalesce("first_row.doc_id", "doc_id").alias("set_id"),
+            *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
         )
 
     def pairs(self) -> DataFrame:
@@ -116,32 +69,23 @@ class JaccardJoin:
 
         The sets are named as in ``classes``. Unlike it, this grows with the square of a crowd.
         """
-        threshold = self._similarity.fraction
-
-        def as_pairs(chunks: Batches) -> Batches:
-            for tile in _verify(chunks, threshold):
-                ids = tile.column("set_id")
-                ends = {"a": ids.take(tile.first), "b": ids.take(tile.second)}
-                sizes = {"intersection": tile.intersection, "union": tile.union}
-                yield pa.record_batch(ends | sizes)
-
-        found = map_chunks(self._tiles, as_pairs, "a long, b long, intersection long, union long")
+        filled = self._tiles(self._sets, self._candidates)
         ends = F.array_sort(F.array("a", "b"))
-        return found.select(
+        return tiles.linked_pairs(filled, self._similarity.fraction).select(
             ends[0].alias("left_id"), ends[1].alias("right_id"), "intersection", "union"
         )
 
     def one_of_each(self) -> DataFrame:
         """The input, with all its columns, but only the first row by id of each component."""
         affected, (rows, repeated_leaders) = stage_measured(
-            self._classified()
+            self._classified(count_links=False)
             .where(F.col("leader").isNotNull())
             .groupBy("doc_id", "text_hash", (_row_key() == F.col("leader")).alias("leads"))
             .count()
             .where(~F.col("leads") | (F.col("count") > 1)),
             F.array(F.count("*"), F.count_if("leads")),
         )
-        documents, affected = self._documents, _broadcast_if_few(affected, rows)
+        documents, affected = self._documents, tiles.broadcast_if_few(affected, rows)
         same_row = documents["doc_id"].cast("long").eqNullSafe(affected["doc_id"])
         same_row &= F.xxhash64(documents["text"]) == affected["text_hash"]
         kept = documents.join(affected, same_row, "left_anti")
@@ -150,14 +94,14 @@ class JaccardJoin:
             kept = kept.union(repeats.dropDuplicates(["doc_id", "text"]))
         return kept
 
-    def _classified(self) -> DataFrame:
-        """The signatures, with ``leader``, ``n_links`` and ``set_id`` where there is any link."""
-        threshold = self._similarity.fraction
-        schema = "node long, root long, links long"
-        found = stage(map_chunks(self._tiles, lambda chunks: _summarize(chunks, threshold), schema))
-        edges = found.where(F.col("node") != F.col("root")).select("node", "root")
+    def _classified(self, count_links: bool) -> DataFrame:
+        """The signatures. Those with any link have their set's ``first_row`` and the ``leader``."""
+        if count_links:
+            found = self._verified(self._sets, self._candidates)
+        else:
+            found = self._enough_for_components()
         linked = stage(
-            self._sets.join(connected_components(edges), "node", "left")
+            self._sets.join(_components_of(found), "node", "left")
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .select(
                 "digest",
@@ -168,85 +112,60 @@ class JaccardJoin:
             .where(F.col("n_links") > 0)
         )
         leaders = linked.groupBy("component").agg(F.min("first_row").alias("leader"))
-        led = spread_join(linked, leaders, spread_by="digest").select(
-            "digest", "leader", "n_links", F.col("first_row.doc_id").alias("set_id")
+        led = spread_join(linked, leaders, spread_by="digest")
+        by_digest = led.select("digest", "first_row", "leader", "n_links")
+        return spread_join(self._signatures.drop("prefix"), by_digest, spread_by="doc_id")
+
+    def _enough_for_components(self) -> DataFrame:
+        """The verified links, without most of those inside the cores of crowds."""
+        loads = tiles.bundle_loads(self._sets, self._similarity)
+        crowds, crowd_count = stage_counted(loads.where(F.col("load") > 1))
+        if not crowd_count:
+            return self._verified(self._sets, self._candidates)
+        with_a_crowd = (
+            self._candidates.join(crowds.toDF("left", "left_load"), "left", "left")
+            .join(crowds.toDF("right", "right_load"), "right", "left")
+            .where(F.coalesce("left_load", "right_load").isNotNull())
         )
-        return spread_join(self._signatures.drop("prefix"), led, spread_by="doc_id")
+        scouted = self._verified(self._sets, with_a_crowd, scouting=True)
+        rest = _split_off_cores(self._sets, self._candidates, _components_of(scouted))
+        return scouted.union(self._verified(*rest))
+
+    def _verified(self, sets: DataFrame, pairs: DataFrame, scouting: bool = False) -> DataFrame:
+        return tiles.linked_sets(self._tiles(sets, pairs, scouting), self._similarity.fraction)
+
+    def _tiles(self, sets: DataFrame, pairs: DataFrame, scouting: bool = False) -> DataFrame:
+        seats = tiles.seat_sets(sets, pairs, self._similarity, scouting)
+        return tiles.fill_tiles(seats, self._texts, self._similarity.width)
 
 
 def _row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_hash")
 
 
-def _broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys
-
-
-def _seats(sets: DataFrame, bundle_pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each set in each of its tiles. A tile is a ``left`` and a ``right`` cell."""
-    least = F.lit(similarity.cell_shingles / similarity.cell_sets)
-    needed = F.ceil(F.sum(F.greatest("n_shingles", least)) / similarity.cell_shingles)
-    crowded = stage(sets.groupBy("bundle").agg(needed.alias("cells")).where(F.col("cells") > 1))
-    cells = F.coalesce("cells", F.lit(1))
-
-    tiles = bundle_pairs
-    for side in ("left", "right"):
-        first_cell = F.col(side) * CELLS_PER_BUNDLE
-        tiles = tiles.join(crowded.toDF(side, "cells"), side, "left")
-        tiles = tiles.withColumn(side, F.explode(F.sequence(first_cell, first_cell + cells - 1)))
-        tiles = tiles.drop("cells")
-    cell = F.col("bundle") * CELLS_PER_BUNDLE + F.pmod(F.xxhash64("digest"), cells)
-    members = sets.join(crowded, "bundle", "left").withColumn("cell", cell)
-    either_side = F.explode(F.array_distinct(F.array("left", "right")))
-    seats = tiles.where(F.col("left") <= F.col("right")).withColumn("cell", either_side)
-    return seats.join(members, "cell").select(
-        "left", "right", "cell", "node", "digest", "copies", "first_row.*"
-    )
-
+def _components_of(found: DataFrame) -> DataFrame:
+    return connected_components(found.where("node != root").select("node", "root"))
 
-def _with_shingles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The seats with their sets, tile by tile. Only these sets are ever shuffled or stored."""
-
-    def shingle(chunks: Batches) -> Batches:
-        for chunk in chunks:
-            sets = [found.tobytes() for found in shingle_sets(chunk["text"], similarity.width)]
-            yield pa.record_batch({"digest": list(map(xxh3_128_digest, sets)), "shingles": sets})
-
-    seats, rows = stage_counted(seats)
-    row_hash = F.xxhash64("doc_id", "text_hash")
-    wanted = _broadcast_if_few(seats.select(row_hash.alias("wanted")).distinct(), rows)
-    chosen = texts.join(wanted, row_hash == F.col("wanted"), "left_semi").select("text")
-    sets = stage(map_chunks(chosen, shingle, "digest binary, shingles binary").distinct())
-    return (
-        seats.join(sets, "digest")
-        .select("left", "right", "cell", "node", "copies", "shingles", seats.doc_id.alias("set_id"))
-        .repartition("left", "right")
-        .sortWithinPartitions("left", "right", "node")
-    )
 
+def _split_off_cores(
+    sets: DataFrame, candidates: DataFrame, components: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The sets and candidate pairs, with each bundle's largest known component a bundle apart.
 
-def _verify(chunks: Batches, threshold: Fraction) -> Iterator[_Tile]:
-    rows = (row for chunk in chunks for row in chunk.to_pylist())
-    for (left, right), seated in groupby(rows, itemgetter("left", "right")):
-        members = list(seated)
-        sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
-        sizes = np.array(list(map(len, sets)))
-        cells = np.array([member["cell"] for member in members])
-        lefts, rights = np.flatnonzero(cells == left), np.flatnonzero(cells == right)
-        shared = intersection_sizes(sets, lefts, rights)
-        union = sizes[lefts, None] + sizes[rights] - shared
-        links = shared * threshold.denominator >= union * threshold.numerator
-        found = np.nonzero(np.triu(links, 1) if left == right else links)
-        if len(found[0]):
-            yield _Tile(members, lefts[found[0]], rights[found[1]], shared[found], union[found])
-
-
-def _summarize(chunks: Batches, threshold: Fraction) -> Batches:
-    """Per linked set of a tile: one set of its component, and how many documents it links with."""
-    for tile in _verify(chunks, threshold):
-        nodes, copies = tile.column("node").to_numpy(), tile.column("copies").to_numpy()
-        links = np.zeros_like(copies)
-        np.add.at(links, tile.first, copies[tile.second])
-        np.add.at(links, tile.second, copies[tile.first])
-        roots = nodes[smallest_connected(tile.first, tile.second, len(nodes))]
-        yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+    The pairs whose two sides lie in one component are left out.
+    """
+    placed = stage(sets.join(components, "node", "left"))
+    sizes = placed.dropna(subset="component").groupBy("bundle", "component").count()
+    cores = stage(sizes.groupBy("bundle").agg(F.max_by("component", "count").alias("core")))
+    core = F.when(F.col("component") == F.col("core"), F.col("core"))
+    part = F.col("bundle").cast("long") * 2 + core.isNotNull().cast("long")
+    split = spread_join(placed, cores, spread_by="node").withColumns({"core": core, "part": part})
+
+    parts = stage(split.select("bundle", "part", "core").distinct())
+    pairs = (
+        candidates.join(parts.toDF("left", "left_part", "left_core"), "left")
+        .join(parts.toDF("right", "right_part", "right_core"), "right")
+        .where("left_part <= right_part AND (left_core = right_core) IS NOT TRUE")
+        .selectExpr("left_part AS left", "right_part AS right")
+    )
+    return split.withColumn("bundle", F.col("part")), pairs

@@ -14,8 +14,9 @@ from tillhouse.llm.arrays import TOKEN_ID
 from tillhouse.llm.exact_search import exact_top_k, quantized
 from tillhouse.llm.examples import in_fold
 from tillhouse.llm.graph_search import build_graph_index, search_graph_index
-from tillhouse.llm.jaccard import JaccardJoin, Similarity
+from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.quality import fit_quality_model
+from tillhouse.llm.shingles import Similarity
 from tillhouse.llm.tokenizing import tokenizer_file
 from tillhouse.llm.toxicity import fit_toxicity_model
 from tillhouse.llm.urls import ALLOW, BLOCK, Rule, judge_urls

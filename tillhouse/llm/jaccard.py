@@ -48,6 +48,8 @@ class JaccardJoin:
             .withColumn("node", F.monotonically_increasing_id())
         )
         self._candidates = stage(candidate_bundles(self._signatures, similarity.fraction))
+        involved = self._candidates.select(F.explode(F.array("left", "right")).alias("bundle"))
+        self._members = stage(self._sets.join(involved, "bundle", "left_semi"))
 
     def classes(self, count_links: bool = False) -> DataFrame:
         """``(doc_id, n_shingles, component_id, set_id)`` for every document.
@@ -69,7 +71,7 @@ class JaccardJoin:
 
         The sets are named as in ``classes``. Unlike it, this grows with the square of a crowd.
         """
-        filled = self._tiles(self._sets, self._candidates)
+        filled = self._tiles(self._members, self._candidates)
         ends = F.array_sort(F.array("a", "b"))
         return tiles.linked_pairs(filled, self._similarity.fraction).select(
             ends[0].alias("left_id"), ends[1].alias("right_id"), "intersection", "union"
@@ -97,7 +99,7 @@ class JaccardJoin:
     def _classified(self, count_links: bool) -> DataFrame:
         """The signatures. Those with any link have their set's ``first_row`` and the ``leader``."""
         if count_links:
-            found = self._verified(self._sets, self._candidates)
+            found = self._verified(self._members, self._candidates)
         else:
             found = self._enough_for_components()
         linked = stage(
@@ -118,17 +120,17 @@ class JaccardJoin:
 
     def _enough_for_components(self) -> DataFrame:
         """The verified links, without most of those inside the cores of crowds."""
-        loads = tiles.bundle_loads(self._sets, self._similarity)
+        loads = tiles.bundle_loads(self._members, self._similarity)
         crowds, crowd_count = stage_counted(loads.where(F.col("load") > 1))
         if not crowd_count:
-            return self._verified(self._sets, self._candidates)
+            return self._verified(self._members, self._candidates)
         with_a_crowd = (
             self._candidates.join(crowds.toDF("left", "left_load"), "left", "left")
             .join(crowds.toDF("right", "right_load"), "right", "left")
             .where(F.coalesce("left_load", "right_load").isNotNull())
         )
-        scouted = self._verified(self._sets, with_a_crowd, scouting=True)
-        rest = _split_off_cores(self._sets, self._candidates, _components_of(scouted))
+        scouted = self._verified(self._members, with_a_crowd, scouting=True)
+        rest = _split_off_cores(self._members, self._candidates, _components_of(scouted))
         return scouted.union(self._verified(*rest))
 
     def _verified(self, sets: DataFrame, pairs: DataFrame, scouting: bool = False) -> DataFrame:
@@ -159,7 +161,8 @@ def _split_off_cores(
     cores = stage(sizes.groupBy("bundle").agg(F.max_by("component", "count").alias("core")))
     core = F.when(F.col("component") == F.col("core"), F.col("core"))
     part = F.col("bundle").cast("long") * 2 + core.isNotNull().cast("long")
-    split = spread_join(placed, cores, spread_by="node").withColumns({"core": core, "part": part})
+    with_cores = spread_join(placed, cores, spread_by="node")
+    split = stage(with_cores.withColumns({"core": core, "part": part}))
 
     parts = stage(split.select("bundle", "part", "core").distinct())
     pairs = (

@@ -44,8 +44,8 @@ def sign_documents(texts: DataFrame, width: int, threshold: Fraction, counters:
 
     counts = count_indexes(texts.select("text"), counters_of, counters)
     # Only their order matters, and narrow ranks are quicker to send, look up and sort.
-    levels, ranks = np.unique(counts, return_inverse=True)
-    ranks = ranks.astype(np.min_scalar_type(len(levels)))
+    levels = np.unique(counts)
+    ranks = np.searchsorted(levels, counts).astype(np.min_scalar_type(len(levels)))
     rarity = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def prefix_and_bundle(shingles: np.ndarray) -> tuple[bytes, int]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.llm.arrays import binary_array, bounds_of, flat_bytes, flat_values, owners_of
+from tillhouse.llm.arrays import binary_array, bounds_of, flat_bytes
 from tillhouse.llm.examples import labelled_sample
 from tillhouse.llm.tasks import Batches, column_function, count_indexes, map_chunks, whole_text
 from tillhouse.llm.words import hash_words, split_words
@@ -96,10 +96,10 @@ def fit_quality_model(
     sample = labelled_sample(documents, labels, label, max_examples)
     counted = map_chunks(sample, _sparse_counts, "key long, label double, terms binary")
     table = counted.toArrow().sort_by("key")
-    entries, bounds = flat_values(table["terms"].combine_chunks(), TERM_COUNT)
     matrix = np.zeros((len(table), TERMS), np.float32)
-    terms = entries["term"]
-    matrix[owners_of(bounds), terms] = np.sqrt(entries["count"]) * term_weights[terms]
+    for row, packed in zip(matrix, table["terms"]):
+        entries = np.frombuffer(packed.as_py(), TERM_COUNT)
+        row[entries["term"]] = np.sqrt(entries["count"]) * term_weights[entries["term"]]
 
     basis = _leading_directions(_unit(matrix), dimensions)
     examples = _unit((matrix @ basis).astype(float))

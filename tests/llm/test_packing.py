@@ -111,3 +111,9 @@ def test_a_whole_corpus_is_packed_with_little_padding(spark, tiny_dir):
         covered[doc_id] += length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert sum(covered.values()) > 0.99 * 1024 * len(checked_sequences(pieces, Limits()))
+
+
+def test_sequences_stay_apart_when_one_task_packs_several_partitions(spark):
+    rows = documents(spark, [(number, prose(number, 200)) for number in range(30)])
+    pieces = pack_examples(rows, BYTE_VOCABULARY, end_id=0)
+    assert sorted(pieces.coalesce(1).collect()) == sorted(pieces.collect())

@@ -9,12 +9,11 @@ is no shuffle, and a task leaves at most one sequence short for want of pieces.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long,"
     " sequence_id long, offset long, loss_tokens long, token_ids binary"
 )
-SEQUENCES_PER_TASK = 2**32
+SEQUENCES_PER_PARTITION = 2**32
 
 
 class Limits(NamedTuple):
@@ -83,10 +82,12 @@ def pack_examples(
     definition = share_tokenizer(examples.sparkSession, tokenizer_path)
 
     def pack(chunks: Batches) -> Batches:
-        sequence_ids = count(TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
+        if (first := next(chunks, None)) is None:
+            return
+        sequence_ids = count(first["origin"][0].as_py() * SEQUENCES_PER_PARTITION)
         pools = (
             list(_pieces(chunk, library_encoder(definition.value), end_id, limits))
-            for chunk in chunks
+            for chunk in chain([first], chunks)
         )
         for sequences in pack_pools(pools, limits, fill_gaps):
             yield _as_batch(sequences, sequence_ids)
@@ -94,6 +95,8 @@ def pack_examples(
     texts = {"prompt": prompt, "text": "text"} if prompt else {"text": "text"}
     rows = examples.select(
         F.col("doc_id").cast("long"),
+        # Not the task's number: after a ``coalesce``, one task packs several partitions.
+        F.spark_partition_id().alias("origin"),
         *(whole_text(column).alias(name) for name, column in texts.items()),
     )
     # In a fixed order, a task that is run again builds the same sequences.

@@ -6,17 +6,18 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import SYLLABLES, with_clashing_columns
-from tests.support import assert_same_rows
-from tillhouse.llm import queries
-from tillhouse.llm.url_model import SYMBOL_BITS, SYMBOLS, fit_url_model, ngrams
+from tests.support import assert_same_rows, largest_partition_share
+from tillhouse.llm import queries, url_ratios
+from tillhouse.llm.url_model import fit_url_model
 from tillhouse.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
+HOT_URL = "https://bet.test/"
+
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     """Gambling hosts are rejected, but one label in ten is wrong."""
@@ -48,7 +49,7 @@ def plain_log_likelihood(training: list[str], url: str, order=3, smoothing=16) -
         for context in contexts:
             followers[context][symbol] += 1
     for contexts, symbol in steps(url):
-        chance = 1 / SYMBOLS
+        chance = 1 / url_ratios.SYMBOLS
         for seen in filter(None, map(followers.get, contexts)):
             escapes = smoothing * len(seen)
             chance = (seen[symbol] + escapes * chance) / (seen.total() + escapes)
@@ -56,21 +57,44 @@ def plain_log_likelihood(training: list[str], url: str, order=3, smoothing=16) -
     return total / (len(url) + 1)
 
 
-def test_ratios_are_those_of_plainly_counted_models(spark):
-    rows, urls = labelled_urls(1, 200), ["", "http://unseen", *dict(labelled_urls(2, 5))]
+@pytest.fixture(params=["broadcast", "joined"])
+def either_way(request, monkeypatch) -> None:
+    if request.param == "joined":
+        monkeypatch.setattr(url_ratios, "MAX_BROADCAST_GRAMS", -1)
+
+
+def test_ratios_are_those_of_plainly_counted_models(spark, either_way):
+    rows = labelled_urls(1, 200)
+    urls = [None, "", "", "http://unseen", "x" * 20_000, *dict(labelled_urls(2, 5))]
     accepted, rejected = ([url for url, label in rows if label == side] for side in (False, True))
     model = fit_url_model(examples(spark, [*rows, ("unlabelled", None)]), order=3)
-    expected = [plain_log_likelihood(rejected, u) - plain_log_likelihood(accepted, u) for u in urls]
-    assert model.ratios(pa.array(urls)) == pytest.approx(expected)
+    scored = url_ratios.with_ratios(pages(spark, urls), "score", model.grams, order=3).collect()
+    assert Counter(row.url for row in scored) == Counter(urls)
+    for row in scored:
+        likelihoods = [plain_log_likelihood(side, row.url or "") for side in (accepted, rejected)]
+        assert row.score == pytest.approx(likelihoods[1] - likelihoods[0])
+
+
+def test_a_model_without_examples_is_undecided(spark, either_way):
+    model = fit_url_model(examples(spark, []))
+    assert model.with_rejection_chances(pages(spark, ["a"])).first().rejection_chance == 0.5
+
+
+def test_a_rare_url_is_still_known_among_very_many_others(spark):
+    few = examples(spark, [("http://a.test/", False), ("http://qzj.test/", False)])
+    many = few.union(spark.range(100_000).select(F.lit("http://a.test/"), F.lit(False)))
+    assert fit_url_model(many).grams.count() == fit_url_model(few).grams.count()
 
 
-def test_a_pruned_model_is_small_and_still_a_distribution(spark):
-    model = fit_url_model(examples(spark, labelled_urls(1, 500)), order=4, min_share=0.003).rejected
-    assert 0 < len(model.grams) <= 5 / 0.003
-    grams, _ = ngrams(pa.array(["https://wi"]), 4)
-    contexts = (last >> SYMBOL_BITS for *_, last in grams)
-    every_next = [context << SYMBOL_BITS | np.arange(1, SYMBOLS + 1) for context in contexts]
-    assert np.exp(model.log_chances(every_next)).sum() == pytest.approx(1)
+def test_joining_a_hot_url_gives_what_broadcasting_does(cluster_like, monkeypatch):
+    model = fit_url_model(examples(cluster_like, labelled_urls(1, 300)), order=url_ratios.MAX_ORDER)
+    others = [None, "http://É.test", *(url for url, _ in labelled_urls(2, 10_000))]
+    rows = pages(cluster_like, [url for other in others for url in (other, HOT_URL, HOT_URL)])
+    broadcast = judge_urls(rows, [], model).orderBy("url").toPandas()
+    monkeypatch.setattr(url_ratios, "MAX_BROADCAST_GRAMS", 0)
+    joined = judge_urls(rows, [], model)
+    assert largest_partition_share(joined) < 0.5
+    pd.testing.assert_frame_equal(joined.orderBy("url").toPandas(), broadcast, rtol=1e-9)
 
 
 def test_unseen_urls_get_accurate_and_calibrated_chances(spark):

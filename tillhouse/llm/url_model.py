@@ -1,167 +1,116 @@
 """Two character language models of URLs, accepted and rejected, and the ratio between them.
 
-Each is a variable-order Markov model over bytes. A context is only as long as the counts support
-(Ron, Singer and Tishby, 1996), and is blended with the next shorter one by the smoothing of Witten
-and Bell, 1991. The difference of the log-likelihoods per byte becomes a probability by a logistic
-curve that is fitted on URLs which the models have not seen (Platt, 1999).
+Each is a variable-order Markov model over bytes. A symbol is predicted from the longest context
+that its class has seen, which is blended with the shorter ones by the smoothing of Witten and Bell,
+1991. The difference of the log-likelihoods per byte becomes a probability by a logistic curve that
+is fitted on URLs which the models have not seen (Platt, 1999).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat_bytes, ranges
+from tillhouse.llm.arrays import owners_of
 from tillhouse.llm.logistic import fit_logistic
-from tillhouse.llm.tasks import Batches, column_function, map_chunks, whole_text
-from tillhouse.sources.scratch import releasing_scratch, stage_measured
-
-# An n-gram is an integer with nine bits per symbol and its last symbol lowest. The symbols are the
-# bytes, from 1, and the edge of a URL.
-SYMBOL_BITS = 9
-EDGE = SYMBOLS = 257
-MAX_ORDER = 6
-CALIBRATION_FOLDS = 5
-
-
-@dataclass(frozen=True)
-class MarkovModel:
-    """The ``shares`` that sorted ``grams`` have of their contexts; shorter ones get the rest."""
-
-    grams: np.ndarray
-    shares: np.ndarray
+from tillhouse.llm.tasks import Batches, map_chunks, whole_text
+from tillhouse.llm.url_ratios import (
+    CLASSES,
+    MAX_ORDER,
+    SYMBOL_BITS,
+    grams_in,
+    windows_of,
+    with_ratios,
+)
+from tillhouse.sources.scratch import releasing_scratch, stage
 
-    def log_chances(self, grams_by_order: list[np.ndarray]) -> np.ndarray:
-        """The logarithm of each symbol's probability, given the n-grams that end in it."""
-        contexts, context_of = np.unique(self.grams >> SYMBOL_BITS, return_inverse=True)
-        taken = np.bincount(context_of, self.shares)
-        chances = 1 / SYMBOLS
-        for grams in grams_by_order:
-            left_over = 1 - _look_up(contexts, taken, grams >> SYMBOL_BITS)
-            chances = _look_up(self.grams, self.shares, grams) + left_over * chances
-        return np.log(chances)
+CALIBRATION_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two models, and the line that turns their ratio into the log-odds of rejection."""
+    """The table of both models, and the line that turns their ratio into log-odds of rejection.
 
-    order: int
-    accepted: MarkovModel
-    rejected: MarkovModel
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def ratio(self, url: Column | str) -> Column:
-        """How much likelier the whole URL is among the rejected ones, in nats per symbol."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        ratios = column_function(lambda urls: pa.array(shared.value.ratios(urls)), "double")
-        return ratios(whole_text(url))
+    ``grams`` is a scratch table. To use the model in another application, write it somewhere.
+    """
 
-    def rejection_chance(self, url: Column | str) -> Column:
-        return 1 / (1 + F.exp(-(self.ratio(url) * self.slope + self.intercept)))
+    grams: DataFrame
+    order: int
+    slope: float
+    intercept: float
 
-    def ratios(self, urls: pa.Array) -> np.ndarray:
-        grams, bounds = ngrams(urls, self.order)
-        difference = self.rejected.log_chances(grams) - self.accepted.log_chances(grams)
-        return np.add.reduceat(difference, bounds[:-1]) / np.diff(bounds)
+    def with_rejection_chances(self, rows: DataFrame, name: str = "rejection_chance") -> DataFrame:
+        """Add, or replace, the calibrated probability that each ``url`` is a rejected one."""
+        log_odds = F.col(name) * self.slope + self.intercept
+        scored = with_ratios(rows, name, self.grams, self.order)
+        return scored.withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
 
-@releasing_scratch()
-def fit_url_model(
-    examples: DataFrame, order: int = 5, smoothing: float = 16, min_share: float = 5e-6
-) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = 5, smoothing: float = 16) -> UrlModel:
     """Count all ``(url, rejected)`` rows, with contexts of up to ``order`` bytes, and calibrate.
 
-    Each distinct symbol that follows a context gives the shorter context ``smoothing`` counts. Well
-    above 1, that keeps the models from learning single URLs, and their wrong labels, by heart.
-    An n-gram with less than ``min_share`` of its class's symbols is left to the shorter context.
-    A model thus has at most ``(order + 1) / min_share`` entries, however many URLs there are.
+    Every n-gram is kept, however rare, so the models grow with the examples. Each distinct symbol
+    that follows a context gives the shorter context ``smoothing`` counts. Well above 1, that keeps
+    the models from learning single URLs, and their wrong labels, by heart.
+
     Case is ignored, a null URL is empty, repeated rows count each time, and rows with a null label
-    are left out. Without examples every URL has the rejection chance 0.5.
+    are left out, as are other columns. Without examples every URL has the rejection chance 0.5.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
+    if not 0 <= order <= MAX_ORDER or smoothing <= 0:
+        raise ValueError(f"the order must be from 0 to {MAX_ORDER}, and the smoothing over 0")
     examples = examples.where(F.col("rejected").isNotNull()).select(
         whole_text("url").alias("url"),
-        "rejected",
+        F.col("rejected").cast("int").alias("label"),
         (F.pmod(F.xxhash64("url"), CALIBRATION_FOLDS) == 0).alias("held_back"),
     )
-    schema = "rejected boolean, gram long, overall long, unheld long"
-    partial = map_chunks(examples, lambda chunks: _count_grams(chunks, order), schema)
-    sums = (F.sum(name).alias(name) for name in ("overall", "unheld"))
-    symbols = F.when(F.col("gram") <= SYMBOLS, F.col("overall"))
-    counts, totals = stage_measured(
-        partial.groupBy("rejected", "gram").agg(*sums),
-        F.array(*(F.sum(F.when(F.col("rejected") == side, symbols)) for side in (False, True))),
+    counted_in = {name: F.col("label") == label for label, name in enumerate(CLASSES)}
+    counted_in |= {f"trial_{name}": rows & ~F.col("held_back") for name, rows in counted_in.items()}
+    sums = (
+        F.sum(F.when(rows, F.col("count")).otherwise(0)).alias(name)
+        for name, rows in counted_in.items()
     )
+    windows = _count_windows(examples, order)
+    counts = windows.withColumn("gram", grams_in("window", order)).groupBy("gram").agg(*sums)
 
     # A context has at most one row for each symbol.
-    context = Window.partitionBy("rejected", F.shiftright("gram", SYMBOL_BITS))
-    for name in ("overall", "unheld"):
-        weight = F.sum(F.col(name) + smoothing * F.sign(name)).over(context)
-        counts = counts.withColumn(f"{name}_share", F.try_divide(name, weight))
-    least = F.lit([float(min_share * (total or 0)) for total in totals])
-    is_frequent = F.col("overall") >= F.get(least, F.col("rejected").cast("int"))
-    kept = counts.where(is_frequent).toArrow().sort_by("gram")
-
-    def model_from(share: str) -> UrlModel:
-        sides = (kept.filter(pc.field("rejected") == side) for side in (False, True))
-        arrays = ((side["gram"].to_numpy(), side[share].fill_null(0).to_numpy()) for side in sides)
-        return UrlModel(order, *(MarkovModel(*side) for side in arrays))
-
-    slope, intercept = _calibrate(model_from("unheld_share"), examples.where("held_back"))
-    return replace(model_from("overall_share"), slope=slope, intercept=intercept)
-
-
-def ngrams(urls: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each context length, the n-gram that ends in each symbol; and the bounds of the URLs."""
-    data, bounds = flat_bytes(pc.ascii_lower(urls))
-    symbols = np.insert(data.astype(np.int64) + 1, bounds[1:], EDGE)
-    bounds = bounds + np.arange(len(bounds))
-    places = ranges(np.zeros(len(urls), int), np.diff(bounds))
-    grams = [symbols]
-    for back in range(1, order + 1):
-        earlier = np.where(places >= back, np.roll(symbols, back), EDGE)
-        grams.append(grams[-1] | earlier << SYMBOL_BITS * back)
-    return grams, bounds
-
-
-def _count_grams(chunks: Batches, order: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        for rejected in (False, True):
-            side = chunk.filter(pc.equal(chunk["rejected"], rejected))
-            grams, bounds = ngrams(side["url"], order)
-            distinct, codes = np.unique(np.concatenate(grams), return_inverse=True)
-            held_back = np.repeat(np.array(side["held_back"], bool), np.diff(bounds))
-            unheld = np.tile(~held_back, order + 1)
-            yield pa.record_batch(
-                {
-                    "rejected": np.full(len(distinct), rejected),
-                    "gram": distinct,
-                    "overall": np.bincount(codes),
-                    "unheld": np.bincount(codes[unheld], minlength=len(distinct)),
-                }
-            )
-
-
-def _calibrate(model: UrlModel, examples: DataFrame) -> list[float]:
+    context = Window.partitionBy(F.shiftright("gram", SYMBOL_BITS))
+    shares = {
+        name: F.try_divide(name, F.sum(F.col(name) + smoothing * F.sign(name)).over(context))
+        for name in counted_in
+    }
+    grams = stage(counts.withColumns(shares).fillna(0.0))
+
+    trial = grams.select("gram", *(F.col(f"trial_{name}").alias(name) for name in CLASSES))
+    slope, intercept = _calibrate(examples.where("held_back"), trial, order)
+    return UrlModel(grams.select("gram", *CLASSES), order, slope, intercept)
+
+
+def _count_windows(examples: DataFrame, order: int) -> DataFrame:
+    """How often each chunk has each window. The counts of shorter n-grams are sums of these."""
+
+    def count(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            windows, bounds = windows_of(chunk["url"], order)
+            kinds = pa.table(chunk.drop_columns("url")).take(owners_of(bounds))
+            symbols = kinds.append_column("window", pa.array(windows))
+            grouped = symbols.group_by(symbols.column_names, use_threads=False)
+            counted = grouped.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "count"}).to_batches()
+
+    return map_chunks(examples, count, "label int, held_back boolean, window long, count long")
+
+
+@releasing_scratch()
+def _calibrate(examples: DataFrame, grams: DataFrame, order: int) -> list[float]:
     # Smoothing bounds the ratio, and so the number of its values in hundredths.
-    binned = examples.groupBy(F.round(model.ratio("url"), 2), F.col("rejected").cast("int")).count()
+    scored = with_ratios(examples, "ratio", grams, order)
+    binned = scored.groupBy(F.round("ratio", 2), "label").count()
     ratios, rejected, counts = np.array(sorted(binned.collect()), float).reshape(-1, 3).T
     all_rejected, all_accepted = counts @ rejected, counts @ (1 - rejected)
     targets = np.where(rejected, 1 - 1 / (all_rejected + 2), 1 / (all_accepted + 2))
     features = np.column_stack([ratios, np.ones_like(ratios)])
     return fit_logistic(features.dot, features.T.dot, targets, np.full(2, 1e-3), counts).tolist()
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the ``wanted`` among sorted ``keys``, and 0 for the others."""
-    places = np.searchsorted(keys, wanted)
-    return np.append(values, 0)[places] * (np.append(keys, -1)[places] == wanted)

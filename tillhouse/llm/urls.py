@@ -43,7 +43,7 @@ def judge_urls(
     if model is None:
         model = fit_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected")))
     by_model = F.when(F.col("rejection_chance") > block_above, BLOCK).otherwise(ALLOW)
-    scored = ruled.withColumn("rejection_chance", model.rejection_chance("url"))
+    scored = model.with_rejection_chances(ruled)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
 
 

@@ -47,7 +47,9 @@ class JaccardJoin:
             .agg(F.count("*").alias("copies"), F.min(_row_key()).alias("first_row"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        self._candidates = stage(candidate_bundles(self._signatures, similarity.fraction))
+        self._candidates = stage(
+            candidate_bundles(self._signatures, similarity.fraction, similarity.cell_sets)
+        )
         involved = self._candidates.select(F.explode(F.array("left", "right")).alias("bundle"))
         self._members = stage(self._sets.join(involved, "bundle", "left_semi"))
 

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import flat_values, owners_of
+from tillhouse.llm.rarity import count_shingles
 from tillhouse.llm.shingles import shingle_sets
-from tillhouse.llm.tasks import Batches, count_indexes, map_chunks
-from tillhouse.sources.scratch import stage
+from tillhouse.llm.tasks import Batches, map_chunks
+from tillhouse.operators.hot_keys import spread_join
+from tillhouse.sources.scratch import stage, stage_counted
 
 SIGNATURE_SCHEMA = (
     "doc_id long, text_hash long, n_shingles long, digest binary, prefix binary, bundle int"
@@ -33,31 +35,19 @@ LOOSEST = {"smallest": "min", "largest": "max", "reach": "max", "sets": "sum"}
 
 
 def sign_documents(texts: DataFrame, width: int, threshold: Fraction, counters: int) -> DataFrame:
-    """The size, 128-bit digest, prefix and bundle of the set of each ``(doc_id, text_hash, text)``.
+    """The size, 128-bit digest, prefix and bundle of each ``(doc_id, text_hash, text)``'s set."""
+    texts, frequencies_of = count_shingles(texts, width, counters)
 
-    The shingles of all documents are first counted in a hashed table of ``counters`` counters.
-    Shingles that share a counter look less rare than they are, which costs time but no result.
-    """
-
-    def counters_of(chunk: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate(shingle_sets(chunk["text"], width)) % counters
-
-    counts = count_indexes(texts.select("text"), counters_of, counters)
-    # Only their order matters, and narrow ranks are quicker to send, look up and sort.
-    levels = np.unique(counts)
-    ranks = np.searchsorted(levels, counts).astype(np.min_scalar_type(len(levels)))
-    rarity = texts.sparkSession.sparkContext.broadcast(ranks)
-
-    def prefix_and_bundle(shingles: np.ndarray) -> tuple[bytes, int]:
+    def prefix_and_bundle(shingles: np.ndarray, frequencies: np.ndarray) -> tuple[bytes, int]:
         length = len(shingles) + (-len(shingles) * threshold.numerator // threshold.denominator) + 1
-        order = np.argsort(rarity.value[shingles % counters], kind="stable")
+        order = np.argsort(frequencies, kind="stable")
         rarest = shingles[order[: 2 * length]]
         return rarest[:length].tobytes(), rarest[length - 1 :].min(initial=2**63 - 1)
 
     def sign(chunks: Batches) -> Batches:
         for chunk in chunks:
             sets = shingle_sets(chunk["text"], width)
-            prefixes, bundles = zip(*map(prefix_and_bundle, sets))
+            prefixes, bundles = zip(*map(prefix_and_bundle, sets, frequencies_of(chunk, sets)))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -72,7 +62,7 @@ def sign_documents(texts: DataFrame, width: int, threshold: Fraction, counters:
     return map_chunks(texts, sign, SIGNATURE_SCHEMA)
 
 
-def candidate_bundles(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+def candidate_bundles(signatures: DataFrame, threshold: Fraction, cell_size: int) -> DataFrame:
     """``(left, right)``, with ``left <= right``, for all bundles that may hold a similar pair."""
     fingerprint = F.xxhash64("digest")
     groups = (
@@ -99,8 +89,7 @@ def candidate_bundles(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     both_sizes = F.min(a["smallest"] + b["smallest"])
     overlap_fits = most_shared * (part + whole) > both_sizes * part * whole
     between = (
-        shared.alias("a")
-        .join(shared.alias("b"), "shingle")
+        meet_by_shingle(shared, cell_size)
         .where((a["bundle"] < b["bundle"]) & sizes_fit)
         .groupBy(a["bundle"].alias("left"), b["bundle"].alias("right"))
         .agg((F.bool_or(early_enough) & overlap_fits).alias("passes"))
@@ -111,6 +100,26 @@ def candidate_bundles(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     return between.union(within.select("bundle", "bundle"))
 
 
+def meet_by_shingle(postings: DataFrame, cell_size: int) -> DataFrame:
+    """The self-join of ``(shingle, bundle)`` rows on the shingle, with sides ``a`` and ``b``.
+
+    The postings of a shingle that has more than ``cell_size`` are cut into cells of about that
+    many, and each pair of cells is a join key of its own. So no task gets a whole long list.
+    """
+    needed = F.ceil(F.count("*") / cell_size).alias("cells")
+    long_lists, count = stage_counted(postings.groupBy("shingle").agg(needed).where("cells > 1"))
+    if not count:
+        return postings.alias("a").join(postings.alias("b"), "shingle")
+    cells = F.coalesce("cells", F.lit(1))
+    dealt = (
+        spread_join(postings, long_lists, spread_by="bundle")
+        .withColumn("own", F.pmod(F.xxhash64("bundle"), cells))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), cells - 1)))
+    )
+    mirrored = dealt.withColumns({"own": F.col("other"), "other": F.col("own")})
+    return dealt.alias("a").join(mirrored.alias("b"), ["shingle", "own", "other"])
+
+
 def _postings(chunks: Batches, threshold: Fraction) -> Batches:
     """A row per prefix shingle and bundle of each chunk of groups.
 

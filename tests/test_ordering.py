@@ -34,6 +34,20 @@ def test_dense_rank_equals_a_single_window(scores, by, within):
     assert_same_rows(dense_rank(scores, "rank", by, within).collect(), expected.collect())
 
 
+def test_a_small_table_gets_the_same_ranks_in_fewer_jobs(spark, scores, tmp_path):
+    scores.write.parquet(path := str(tmp_path / "scores"))
+
+    def ranks_and_jobs(session) -> tuple[list, int]:
+        rows, tracker = session.read.parquet(path), session.sparkContext.statusTracker()
+        before = set(tracker.getJobIdsForGroup())
+        ranked = dense_rank(rows, "rank", ["x", "y"], ["team"]).collect()
+        return ranked, len(set(tracker.getJobIdsForGroup()) - before)
+
+    (in_one_range, few), (in_several, many) = map(ranks_and_jobs, (spark, scores.sparkSession))
+    assert_same_rows(in_one_range, in_several)
+    assert few <= 3 < many
+
+
 def test_dense_rank_of_one_value_that_spans_all_ranges(cluster_like):
     rows = cluster_like.range(200, numPartitions=8).withColumn("x", F.lit(None).cast("int"))
     assert [row.rank for row in dense_rank(rows, "rank", ["x"]).collect()] == [1] * 200

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.joins import join_with_nulls
-from tillhouse.operators.sizes import shuffle_tasks
+from tillhouse.operators.sizes import from_small_tables, shuffle_tasks
 from tillhouse.sources.scratch import stage, stage_measured
 
 
@@ -106,6 +106,9 @@ def top_ranks(rows: DataFrame, name: str, by: Sequence[str], ranks: int) -> Data
 
 
 def _in_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    if from_small_tables(rows):
+        # One range needs no sample for its borders, and no second shuffle for its window.
+        return rows.repartition(1).withColumn("_range", F.spark_partition_id())
     # The input partition is the last sort key, so that a border can fall inside a huge tie. Left
     # to itself, a window over ``_range`` would hash it and give some tasks several ranges.
     return (

@@ -14,6 +14,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _plan(rows).stats().sizeInBytes() <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def from_small_tables(rows: DataFrame) -> bool:
+    """Whether all tables behind the rows are, together, within Spark's limit for a broadcast."""
+    return scanned_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """``spark.sql.shuffle.partitions``, or fewer if the rows come from small tables.
 

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from tillhouse.catalog import named_queries
+from tillhouse.incremental import repair
 from tillhouse.operators import joins
+from tillhouse.sources.scratch import stage
 from tillhouse.star.entities import ENTITIES, STORE
 
 QUERIES = named_queries()
@@ -84,3 +86,16 @@ def test_sale_keys_are_not_numbered_in_one_task(plan_of):
 @pytest.mark.parametrize("name", ["flatten_star", "sales_cube", "reconcile_report_totals"])
 def test_no_dimension_is_broadcast_against_the_size_limit(plan_of, name):
     assert "Broadcast" not in plan_of(name)
+
+
+def test_stored_keys_are_not_broadcast_to_find_missing_members(
+    spark, awkward_dir, capsys, monkeypatch
+):
+    def explained(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(repair, "stage", explained)
+    QUERIES["restore_missing_members"](spark, awkward_dir).explain()
+    plans = capsys.readouterr().out
+    assert "LeftAnti" in plans and "LeftOuter" in plans and "Broadcast" not in plans

@@ -25,7 +25,7 @@ def restore_members(fact_sales: DataFrame, raw_sales: DataFrame, warehouse: Ware
 
     def orphans_of(table: Table) -> DataFrame:
         used = fact_sales.groupBy(table.key).agg(F.count(F.lit(1)).alias("line_count"))
-        return stage(used.dropna().join(warehouse.read(table), table.key, "left_anti"))
+        return stage(used.dropna().join(_stored_keys(table, warehouse), table.key, "left_anti"))
 
     orphans = side_by_side(warehouse.spark, orphans_of, DIMENSION_TABLES)
     found = {
@@ -39,13 +39,19 @@ def restore_members(fact_sales: DataFrame, raw_sales: DataFrame, warehouse: Ware
     return union_all(_outcome(table, keys, warehouse) for table, keys in orphans.items())
 
 
+def _stored_keys(table: Table, warehouse: Warehouse) -> DataFrame:
+    # Spark takes the key for a small part of a dimension's bytes, though it is most of them.
+    # Without the hint it would collect and broadcast keys of many times its size limit.
+    return warehouse.read(table).select(table.key).hint("merge")
+
+
 def _missing_dates(orphans: DataFrame, dim_dates: DataFrame) -> DataFrame:
     days = date_dimension(orphans.select(date_of_key("date_key").alias("sale_date")))
     return days.join(dim_dates, "date", "left_anti")
 
 
 def _outcome(table: Table, orphans: DataFrame, warehouse: Warehouse) -> DataFrame:
-    members = warehouse.read(table).withColumn("stored", F.lit(True))
+    members = _stored_keys(table, warehouse).withColumn("stored", F.lit(True))
     return look_up(orphans, members, "stored").select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).cast("string").alias("member_key"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import spread_join
+from tillhouse.operators.short_keys import short_key_join
 from tillhouse.schemas import DIM_DATES, FACT_SALES
 from tillhouse.sources.store import Source
 from tillhouse.star.entities import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
@@ -27,7 +27,7 @@ def dated(rows: DataFrame, dim_dates: DataFrame) -> DataFrame:
 
 def described(lines: DataFrame, *lookups: DataFrame) -> DataFrame:
     """Every fact row with the columns of the lookups, null where one lacks the row's key."""
-    return spread_join(lines, *lookups, spread_by="sale_key")
+    return short_key_join(lines, *lookups, spread_by="sale_key")
 
 
 def with_category(lines: DataFrame, dim_products: DataFrame) -> DataFrame:

@@ -191,3 +191,37 @@ def test_a_customer_who_owns_nearly_all_gets_the_rest(cluster_like, awkward_dir,
     assert sorted(rows) == sorted(in_one_tile)
     history = products_by_customer(awkward_dir, "date < '2023-10-01'")
     assert len(checked_recommendations(rows, history)["k0"]) < 10
+
+
+def test_short_product_vectors_are_skipped_without_changing_the_best(spark, monkeypatch):
+    """Customer n bought product n. The vectors include ties, a zero and one that dislikes all."""
+    random, day = np.random.default_rng(0), date(2023, 1, 1)
+    tastes, traits = random.integers(1, 4, (2, 400, 4)).astype(float)
+    tastes[0], tastes[1] = 0, -1
+    traits[5::8] *= 16
+    names = [f"{number:03d}" for number in range(400)]
+    lines = ({"customer_key": key, "product_key": key, "date_key": day_key(day)} for key in names)
+    tables = frame(spark, FACT_SALES, fact_rows(*lines)), frame(spark, DIM_DATES, date_rows([day]))
+    factors = {
+        side: spark.createDataFrame(enumerate(vectors.tolist(), 1), "id int, features array<float>")
+        for side, vectors in {"customer": tastes, "product": traits}.items()
+    }
+    pairs, best_of_tile = spark.sparkContext.accumulator(0), recommendations._best_of_tile
+
+    def counted(members, owned, wanted):
+        pairs.add(int(members["customer"].count() * members["product"].count()))
+        return best_of_tile(members, owned, wanted)
+
+    monkeypatch.setattr(recommendations, "_factors", lambda *_: factors)
+    monkeypatch.setattr(recommendations, "_best_of_tile", counted)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 80)
+    rows = recommendations.recommendations(*tables, cutoff=day + timedelta(1)).collect()
+
+    scores = tastes @ traits.T
+    np.fill_diagonal(scores, -np.inf)
+    assert sorted(rows) == [
+        (names[customer], position, names[product], scores[customer, product])
+        for customer, ranked in enumerate(np.argsort(-scores, kind="stable"))
+        for position, product in enumerate(ranked[:10], 1)
+    ]
+    assert 0 < pairs.value < scores.size / 4

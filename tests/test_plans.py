@@ -9,8 +9,11 @@ import pytest
 from tillhouse.catalog import named_queries
 from tillhouse.incremental import repair
 from tillhouse.operators import joins
+from tillhouse.schemas import DIMENSION_TABLES, STAR_TABLES
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import stage
 from tillhouse.star.entities import ENTITIES, STORE
+from tillhouse.streaming.sales import member_line_counts
 
 QUERIES = named_queries()
 
@@ -75,6 +78,13 @@ def test_only_keys_that_a_small_batch_matches_reach_a_shuffle(cluster_like, caps
     assert joins.narrowed_to(dimension, batch, batch_rows=5) is dimension
 
 
+def test_one_scan_of_the_facts_counts_the_lines_of_all_members(spark, tiny_dir, warehouse, capsys):
+    warehouse.copy_from(Extract(spark, tiny_dir), *STAR_TABLES)
+    member_line_counts(warehouse).explain("formatted")
+    keys = [table.key for table in DIMENSION_TABLES]
+    assert scanned_columns(capsys.readouterr().out) == [*({key} for key in keys), set(keys)]
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(sale_date)]" in plan_of("build_dim_dates")
 

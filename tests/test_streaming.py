@@ -10,9 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, arrow_table, assert_matches_sql, by_key, csv_line
+from tests.support import (
+    HEADER,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    csv_line,
+    date_rows,
+    fact_rows,
+    write_extract,
+)
 from tillhouse.definitions import sql_definitions
-from tillhouse.schemas import FACT_SALES, RAW_SALES
+from tillhouse.schemas import FACT_SALES, RAW_SALES, STAR_TABLES
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import records, runner, sales
@@ -64,6 +74,28 @@ def test_crashes_on_both_sides_of_a_commit_lose_and_double_nothing(
         assert keys == list(range(1, len(keys) + 1))
 
 
+def test_members_are_counted_in_their_own_dimension_whatever_their_keys(spark, tmp_path, warehouse):
+    assert sales.member_line_counts(warehouse).collect() == []
+    line = {"customer_key": "a/b", "store_key": "20250102", "seller_key": "", "date_key": 20250102}
+    star = write_extract(
+        tmp_path / "star",
+        fact_sales=fact_rows(line, line, {**line, "date_key": None}, {}),
+        dim_customers=[{"customer_key": "a/b"}],
+        dim_sellers=[{"seller_key": ""}, {"seller_key": "a/b"}],
+        dim_stores=[{"store_key": "20250102"}],
+        dim_dates=date_rows([date(2025, 1, 2)]),
+    )
+    warehouse.copy_from(Extract(spark, star), *STAR_TABLES)
+    expected = [
+        ("dim_customers", "a/b", 3),
+        ("dim_sellers", "", 3),
+        ("dim_sellers", "a/b", 0),
+        ("dim_stores", "20250102", 3),
+        ("dim_dates", "20250102", 2),
+    ]
+    assert_same_rows(sales.member_line_counts(warehouse).collect(), expected)
+
+
 def test_a_file_that_was_written_years_ago_still_corrects_its_month(tmp_path, warehouse):
     inbox, job = tmp_path / "in", sales.monthly_sales()
     inbox.mkdir()

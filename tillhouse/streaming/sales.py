@@ -11,7 +11,7 @@ from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
@@ -88,16 +88,28 @@ def star_load() -> StreamJob:
 
 
 def member_line_counts(warehouse: Warehouse) -> DataFrame:
-    """Every member of every dimension, with the number of facts that refer to it."""
-    facts = warehouse.read_or_empty(FACT_SALES)
-    return union_all(
-        look_up(warehouse.read_or_empty(table), sales_totals(facts, table.key), "lines").select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).cast("string").alias("member_key"),
-            or_zero("lines").alias("line_count"),
-        )
+    """Every member of every dimension, with the number of facts that refer to it.
+
+    One scan of the facts serves all dimensions. Members of two dimensions can have the same key,
+    so a key goes by its table's name until the counts are joined.
+    """
+
+    def member(table: Table) -> Column:
+        return F.concat(F.lit(f"{table.name}/"), F.col(table.key).cast("string"))
+
+    members = union_all(
+        warehouse.read_or_empty(table).select(member(table).alias("member"))
         for table in DIMENSION_TABLES
     )
+    mentioned = [member(table).alias(table.name) for table in DIMENSION_TABLES]
+    facts = warehouse.read_or_empty(FACT_SALES)
+    mentions = facts.unpivot(["sale_quantity", "sale_total_price"], mentioned, "table", "member")
+    parts = F.split("member", "/", 2)
+    return look_up(members, sales_totals(mentions, "member"), "lines").select(
+        parts[0].alias("table_name"),
+        parts[1].alias("member_key"),
+        or_zero("lines").alias("line_count"),
+    )
 
 
 def distinct_sales() -> StreamJob:

@@ -6,14 +6,16 @@ import re
 
 import pytest
 
+from tests.support import frame
 from tillhouse.catalog import named_queries
 from tillhouse.incremental import repair
 from tillhouse.operators import joins
-from tillhouse.schemas import DIMENSION_TABLES, STAR_TABLES
+from tillhouse.schemas import DIM_PRODUCTS, DIMENSION_TABLES, RAW_SALES, STAR_TABLES
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import stage
+from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.star.entities import ENTITIES, STORE
-from tillhouse.streaming.sales import member_line_counts
+from tillhouse.streaming.sales import member_line_counts, star_load
 
 QUERIES = named_queries()
 
@@ -78,6 +80,23 @@ def test_only_keys_that_a_small_batch_matches_reach_a_shuffle(cluster_like, caps
     assert joins.narrowed_to(dimension, batch, batch_rows=5) is dimension
 
 
+@pytest.mark.parametrize(("lines", "is_narrowed"), [(2, True), (500, False)])
+def test_a_streamed_batch_builds_its_members_once_and_narrows_only_a_larger_dimension(
+    cluster_like, tiny_dir, tmp_path, capsys, monkeypatch, lines, is_narrowed
+):
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    warehouse.copy_from(Extract(cluster_like, tiny_dir), DIM_PRODUCTS)
+
+    def explained(tables):
+        tables[DIM_PRODUCTS].explain()
+        return Warehouse.write(warehouse, tables)
+
+    monkeypatch.setattr(warehouse, "write", explained)
+    star_load().commit(frame(cluster_like, RAW_SALES, [{}] * lines), warehouse, Batch("feed"))
+    plan = capsys.readouterr().out
+    assert (plan.count("Window ["), "LeftSemi" in plan) == (1, is_narrowed)
+
+
 def test_one_scan_of_the_facts_counts_the_lines_of_all_members(spark, tiny_dir, warehouse, capsys):
     warehouse.copy_from(Extract(spark, tiny_dir), *STAR_TABLES)
     member_line_counts(warehouse).explain("formatted")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_tables import awkward_tables
 from tests.support import (
     HEADER,
     arrow_table,
@@ -74,6 +75,19 @@ def test_crashes_on_both_sides_of_a_commit_lose_and_double_nothing(
         assert keys == list(range(1, len(keys) + 1))
 
 
+def test_a_small_batch_of_odd_lines_finds_its_members_in_larger_dimensions(cluster_like, tmp_path):
+    earlier = awkward_tables()["raw_sales"]
+    later = [{}, earlier[0], earlier[0], earlier[1], {"store_name": " new ", "seller_email": ""}]
+    inbox, warehouse = tmp_path / "in", Warehouse(cluster_like, str(tmp_path / "star"))
+    inbox.mkdir()
+    for name, lines in {"earlier": earlier, "later": later}.items():
+        pq.write_table(arrow_table(RAW_SALES, lines), inbox / f"{name}.parquet")
+        sales.star_load().start(str(inbox), warehouse).awaitTermination()
+    both = write_extract(tmp_path / "both", raw_sales=[*earlier, *later])
+    members = sales.member_line_counts(warehouse)
+    assert_matches_sql(members, both, sql_definitions()["stream_star_load"])
+
+
 def test_members_are_counted_in_their_own_dimension_whatever_their_keys(spark, tmp_path, warehouse):
     assert sales.member_line_counts(warehouse).collect() == []
     line = {"customer_key": "a/b", "store_key": "20250102", "seller_key": "", "date_key": 20250102}

@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_key
 from tillhouse.operators.joins import narrowed_to, union_all
 from tillhouse.schemas import DIMENSION_TABLES, FACT_SALES, STAR_TABLES, Table
 from tillhouse.sources.scratch import releasing_scratch
 from tillhouse.sources.warehouse import Batch, Warehouse
+from tillhouse.star.entities import ENTITIES
 from tillhouse.star.facts import facts
 from tillhouse.star.job import star_tables
 
@@ -35,7 +37,7 @@ def merge_star(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> list
         tables = star_tables(raw_sales, _last_sale_key(warehouse), lines)
         matches = {table: Observation() for table in DIMENSION_TABLES}
         unseen = {
-            table: _unseen(tables[table], lines, warehouse, table, matched)
+            table: _unseen(tables[table], raw_sales, lines, warehouse, table, matched)
             for table, matched in matches.items()
         }
         written = warehouse.write({**tables, **unseen})
@@ -80,11 +82,27 @@ def _last_sale_key(warehouse: Warehouse) -> int:
 
 
 def _unseen(
-    members: DataFrame, at_most: int, warehouse: Warehouse, table: Table, matches: Observation
+    members: DataFrame,
+    raw_sales: DataFrame,
+    lines: int,
+    warehouse: Warehouse,
+    table: Table,
+    matches: Observation,
 ) -> DataFrame:
     stored = warehouse.read_or_empty(table).select(table.key, F.lit(True).alias("stored"))
+    if raw_sales.is_cached:
+        # Spark doesn't reuse a shuffle that is fed by a cache, so it would build the members twice.
+        candidates = narrowed_to(stored, _keys(raw_sales, table), lines, warehouse.row_count(table))
+    else:
+        candidates = narrowed_to(stored, members, lines)
     return (
-        members.join(narrowed_to(stored, members, at_most), table.key, "left")
+        members.join(candidates, table.key, "left")
         .observe(matches, F.count("stored").alias("keys"))
         .where(F.col("stored").isNull())
     )
+
+
+def _keys(raw_sales: DataFrame, table: Table) -> DataFrame:
+    entities = {entity.table: entity for entity in ENTITIES}
+    key = entities[table].key_column() if table in entities else date_key("sale_date")
+    return raw_sales.select(key.alias(table.key)).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -43,14 +44,18 @@ def look_up(rows: DataFrame, dimension: DataFrame, *kept: str, **renamed: str) -
     return rows.join(dimension.select(key, *kept, *wanted), key, "left")
 
 
-def narrowed_to(dimension: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+def narrowed_to(
+    dimension: DataFrame, batch: DataFrame, batch_rows: int, dimension_rows: float = math.inf
+) -> DataFrame:
     """A dimension without most of the rows whose key, its first column, is not in ``batch``.
 
     The left side of a left join can't be broadcast, so even a tiny batch would have all of a large
     dimension shuffled. If the batch has no more than ``batch_rows`` rows and those are few enough,
     the hashes of its keys are broadcast to filter the scan. Otherwise the dimension stays whole.
+    So does one of no more ``dimension_rows`` than that: it isn't worth another pass over the batch.
     """
-    if fits_broadcast(dimension) or batch_rows > MAX_BROADCAST_HASHES:
+    is_small = dimension_rows <= batch_rows or fits_broadcast(dimension)
+    if is_small or batch_rows > MAX_BROADCAST_HASHES:
         return dimension
     hashed = F.xxhash64(F.col(dimension.columns[0]).cast("string"))
     wanted = F.broadcast(batch.select(hashed.alias("_wanted")))

@@ -110,6 +110,32 @@ def test_a_batch_is_known_by_its_rows_and_not_by_its_address(
     assert units_after_merging("archive", 2, 1, 1) == 9
 
 
+@pytest.mark.parametrize("batch", [None, "1 rows from Monday"], ids=["unnamed", "named"])
+@pytest.mark.parametrize(
+    "lines",
+    [[], [{"id": 7}, {}, {"id": 7, "store_name": " "}, {"id": 7}, {}]],
+    ids=["no lines", "null and repeated lines"],
+)
+def test_an_append_counts_its_extract_only_once(spark, tmp_path, monkeypatch, lines, batch):
+    source = write_extract(tmp_path, raw_sales=lines, fact_sales=fact_rows({}, {}))
+    read, lines_read = Extract.read, spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for rows in batches:
+            lines_read.add(rows.num_rows)
+            yield rows
+
+    def tallied(extract, table):
+        rows = read(extract, table)
+        return rows.mapInArrow(tally, rows.schema) if table == RAW_SALES else rows
+
+    monkeypatch.setattr(Extract, "read", tallied)
+    appended = named_queries()["append_fact_sales"](spark, source, batch=batch)
+    assert_matches_sql(appended, source, sql_definitions()["append_fact_sales"])
+    # Once each to count or name the lines, to draw ranges, to size them and to write the facts.
+    assert lines_read.value == 4 * len(lines)
+
+
 def test_sale_keys_stay_unique_after_lower_ones_were_transferred(spark, tmp_path, warehouse):
     for keys in ((3, 4), (1, 2)):
         stored = fact_rows(*({"sale_key": key} for key in keys))

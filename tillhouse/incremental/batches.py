@@ -17,3 +17,8 @@ def content_name(rows: DataFrame) -> str:
     halves = (F.xxhash64(F.lit(half), "digest").cast("decimal(28)") for half in range(2))
     count, *sums = digests.agg(F.count(F.lit(1)), *map(F.sum, halves)).first()
     return f"{count} rows " + "".join(f"{int(total or 0) % 2**64:016x}" for total in sums)
+
+
+def rows_in_name(name: str) -> int:
+    """The number of rows that were counted for a ``content_name``."""
+    return int(name.partition(" rows ")[0])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import totals
-from tillhouse.incremental.batches import content_name
+from tillhouse.incremental.batches import content_name, rows_in_name
 from tillhouse.incremental.history import price_history
 from tillhouse.incremental.repair import restore_members
 from tillhouse.incremental.star import append_facts, growth_summary, merge_star
@@ -91,7 +91,10 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _batch(merged_into: str, stored: Source, name: str | None) -> Batch:
-    return Batch(f"{merged_into} from {name or content_name(stored.read(RAW_SALES))}")
+    if name:
+        return Batch(f"{merged_into} from {name}")
+    content = content_name(stored.read(RAW_SALES))
+    return Batch(f"{merged_into} from {content}", rows=rows_in_name(content))
 
 
 def _upsert(spark: SparkSession, source: str, target: str | None, entity: Entity) -> DataFrame:

@@ -73,7 +73,7 @@ def growth_summary(warehouse: Warehouse, growth: list[TableGrowth]) -> DataFrame
 def append_facts(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append the lines to the fact table alone, unless the warehouse contains the batch."""
     if not warehouse.contains(batch):
-        lines = facts(raw_sales, after=_last_sale_key(warehouse))
+        lines = facts(raw_sales, after=_last_sale_key(warehouse), lines=batch.rows)
         warehouse.update(append={FACT_SALES: lines}, batch=batch)
 
 

@@ -20,7 +20,7 @@ import copy
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,10 +40,14 @@ SEVERAL_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 @dataclass(frozen=True)
 class Batch:
-    """Names one delivery of rows. Deliveries of one feed share a name and count up."""
+    """Names one delivery of rows. Deliveries of one feed share a name and count up.
+
+    ``rows`` is the number of its rows, if they have been counted already.
+    """
 
     name: str
     sequence: int = 0
+    rows: int | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)

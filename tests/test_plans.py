@@ -104,6 +104,14 @@ def test_one_scan_of_the_facts_counts_the_lines_of_all_members(spark, tiny_dir,
     assert scanned_columns(capsys.readouterr().out) == [*({key} for key in keys), set(keys)]
 
 
+def test_attribute_values_are_spread_over_tasks_without_hex_keys_or_names(plan_of):
+    plan = plan_of("dimension_attribute_conflicts")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(shuffled) == 2 and "Broadcast" not in plan
+    assert not {"entity", "member_key", "attribute"} & set(re.findall(r"(\w+)#", str(shuffled)))
+    assert re.search(r"hashpartitioning\(.*\bvalue#", plan)
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(sale_date)]" in plan_of("build_dim_dates")
 

Shuffle shorter rows in dimension_attribute_conflicts

Symptom: dimension_attribute_conflicts shuffled 186 MB for 0.04 GB of input (450,000 sale lines).
Evidence: Its two shuffles moved 1,730,166 and 688,437 rows in 134 and 53 MB. Every row repeated the member key as 64 hex digits, with the names of the entity and the attribute.
Fix: Group by the key's digest and the attribute's number, and spell out key and names only for the conflicts. Values are still combined before the shuffle and spread by value, so a hot member fills no single task. Nothing is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 292 -> 251 s, shuffle 1.90 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1056 -> 668 s, shuffle 12.24 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 282 -> 252 s, shuffle 2.39 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -9,6 +9,8 @@ from tillhouse.functions.measures import or_zero, summed
 from tillhouse.operators.joins import labels, union_all
 from tillhouse.star.entities import CUSTOMER, ENTITIES, PRODUCT, SELLER, Entity, cleaned_sales
 
+ATTRIBUTES = [(entity.name, attribute) for entity in ENTITIES for attribute in entity.attributes]
+
 
 def source_id_conflicts(raw_sales: DataFrame) -> DataFrame:
     """The source ids that stand for several members, each with the key that has most lines."""
@@ -57,15 +59,20 @@ def key_collisions(raw_sales: DataFrame) -> DataFrame:
 
 
 def attribute_conflicts(raw_sales: DataFrame) -> DataFrame:
-    """The members and attributes for which lines give different values; null counts as one."""
+    """The members and attributes for which lines give different values; null counts as one.
+
+    Each value is shuffled as a row of its own, which spreads a hot member over all tasks. To keep
+    those rows short, the key travels as its digest rather than as hex digits, and the entity and
+    attribute as their place in ``ATTRIBUTES``. Only the conflicts are spelled out again.
+    """
     lines = cleaned_sales(raw_sales)
     values = union_all(
         _attribute_values(lines, entity) for entity in ENTITIES if entity.attributes
     )
-    return (
-        values.groupBy("entity", "member_key", "attribute", "value")
+    conflicts = (
+        values.groupBy("digest", "place", "value")
         .agg(F.count(F.lit(1)).alias("lines"))
-        .groupBy("entity", "member_key", "attribute")
+        .groupBy("digest", "place")
         .agg(
             F.count(F.lit(1)).alias("value_count"),
             F.sum("lines").alias("line_count"),
@@ -73,6 +80,15 @@ def attribute_conflicts(raw_sales: DataFrame) -> DataFrame:
         )
         .where(F.col("value_count") > 1)
     )
+    place = F.col("place").cast("int")
+    return conflicts.select(
+        F.lit([entity for entity, _ in ATTRIBUTES])[place].alias("entity"),
+        F.lower(F.hex("digest")).alias("member_key"),
+        F.lit([attribute for _, attribute in ATTRIBUTES])[place].alias("attribute"),
+        "value_count",
+        "line_count",
+        "null_lines",
+    )
 
 
 def _members(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -85,7 +101,7 @@ def _members(lines: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _attribute_values(lines: DataFrame, entity: Entity) -> DataFrame:
-    as_text = (F.col(name).cast("string") for name in entity.attributes)
-    return lines.select(
-        F.lit(entity.name).alias("entity"), entity.key_column().alias("member_key"), *as_text
-    ).unpivot(["entity", "member_key"], entity.attributes, "attribute", "value")
+    places = {str(ATTRIBUTES.index((entity.name, name))): name for name in entity.attributes}
+    as_text = (F.col(name).cast("string").alias(place) for place, name in places.items())
+    keyed = lines.select(F.unhex(entity.key_column()).alias("digest"), *as_text)
+    return keyed.unpivot("digest", list(places), "place", "value")

@@ -97,6 +97,19 @@ def test_a_streamed_batch_builds_its_members_once_and_narrows_only_a_larger_dime
     assert (plan.count("Window ["), "LeftSemi" in plan) == (1, is_narrowed)
 
 
+def test_one_count_both_sizes_a_streamed_batch_and_fills_its_cache(spark, warehouse, monkeypatch):
+    lines = frame(spark, RAW_SALES, [{}, {}])
+    count, counted_in_cache = lines.count, []
+
+    def noted_count():
+        counted_in_cache.append(lines.is_cached)
+        return count()
+
+    monkeypatch.setattr(lines, "count", noted_count)
+    star_load().commit(lines, warehouse, Batch("feed"))
+    assert counted_in_cache == [True] and not lines.is_cached
+
+
 def test_one_scan_of_the_facts_counts_the_lines_of_all_members(spark, tiny_dir, warehouse, capsys):
     warehouse.copy_from(Extract(spark, tiny_dir), *STAR_TABLES)
     member_line_counts(warehouse).explain("formatted")

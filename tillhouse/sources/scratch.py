@@ -96,15 +96,17 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, *, fill: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors for a block of work that reads them several times.
 
     Unlike ``stage`` it leaves nothing behind, which suits streams. Lost parts are computed again.
+    A block that begins by counting the rows needs no ``fill``, as its count does the same.
     """
     rows = rows.persist()
     try:
-        # Filled up front, or jobs that read it side by side would hold cores while they wait.
-        rows.count()
+        if fill:
+            # Filled up front, or jobs that read it side by side would hold cores while they wait.
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

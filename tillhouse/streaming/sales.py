@@ -81,7 +81,8 @@ def star_load() -> StreamJob:
     """Insert each batch's unseen members into the dimensions and append its lines to the facts."""
 
     def commit(raw_sales: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-        with cached(raw_sales) as lines:
+        # The merge begins by counting the lines, which fills the cache.
+        with cached(raw_sales, fill=False) as lines:
             merge_star(lines, warehouse, batch)
 
     return StreamJob("star_load", RAW_SALES, commit)
